@@ -1,0 +1,22 @@
+"""The figures that a job reports about its own run."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import SparkSession
+
+from foreshock.sources.storage import Commits
+from foreshock.sources.tables import single_row
+
+log = logging.getLogger("foreshock")
+
+
+def report(spark: SparkSession, output_dir: str, **figures: float) -> None:
+    """Log ``figures`` and keep them as one line of JSON in ``<output_dir>/summary``."""
+    log.info("%s: %s", output_dir, figures)
+    Commits(spark, f"{output_dir}/summary").commit(single_row(spark, **figures).write.json)
+
+
+def last_report(spark: SparkSession, output_dir: str) -> dict:
+    return spark.read.json(Commits(spark, f"{output_dir}/summary").latest()).first().asDict()
