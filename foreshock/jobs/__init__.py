@@ -1 +1 @@
-"""Batch entry points: they take input and output locations and write their results."""
+"""Entry points: they take input and output locations and write their results."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVE
 from foreshock.functions.detection import alarm_notice, alarms, violates
 from foreshock.functions.numeric import quotient
 from foreshock.jobs import aggregation
-from foreshock.jobs.summary import report
 from foreshock.models import load_models, rhythm, risk
 from foreshock.models.load_models import CPU_MODEL, ModelStore
 from foreshock.models.transitions import TransitionModel
@@ -19,10 +19,18 @@ from foreshock.operators import labels, lateness, seconds
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.session import run_together
 from foreshock.sources import feed, training_logs
-from foreshock.sources.storage import Commits, replace_table, replace_tables
+from foreshock.sources.storage import Commits, Document, replace_table, replace_tables
 from foreshock.sources.tables import read_table, use_all_cores
 from foreshock.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+
+def _report(spark: SparkSession, output_dir: str, **figures: float) -> None:
+    """Log the figures of a run and keep them in ``<output_dir>/summary``."""
+    log.info("%s: %s", output_dir, figures)
+    Document(spark, f"{output_dir}/summary").save(figures)
+
 
 def _read_records(spark: SparkSession, feed_dir: str, phase: str) -> DataFrame:
     return materialize(feed.parse_records(feed.read_lines(spark, feed_dir, phase)))
@@ -42,7 +50,7 @@ def train_models(
     took_s, scores = time.monotonic() - started, scored.count()
     time_ms = round(1000 * took_s / max(scores, 1))
     Commits(spark, f"{output_dir}/logs").commit(lambda path: training_logs.write_logs(scored, time_ms, path))
-    report(spark, output_dir, scores=scores, training_seconds=took_s)
+    _report(spark, output_dir, scores=scores, training_seconds=took_s)
     return scored
 
 
@@ -74,7 +82,7 @@ def evaluate_model(
         alarms=raised.select("series_id", "model", "r", "epoch", "peak_score", alarm_notice().alias("notice")),
         quality=labels.confusion_stats(labelled, ["series_id"], lookahead),
     )
-    report(spark, output_dir, testing_seconds=time.monotonic() - started)
+    _report(spark, output_dir, testing_seconds=time.monotonic() - started)
     return labelled
 
 

@@ -17,8 +17,7 @@ from foreshock.defaults import LOOKAHEAD, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import violates
 from foreshock.functions.numeric import clip, is_true, or_zero
 from foreshock.operators.ordering import Neighbourhood, running, tally, total, up_to
-from foreshock.sources.storage import read_latest, replace_table
-from foreshock.sources.tables import single_row
+from foreshock.sources.storage import Document
 
 # Records in the short, middle and long moving average.
 SHORT, MIDDLE, LONG = 4, 16, 40
@@ -87,9 +86,9 @@ class RiskModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        replace_table(single_row(spark, intercept=self.intercept, **dict(zip(FEATURES, self.weights))), path)
+        Document(spark, path).save({"intercept": self.intercept, **dict(zip(FEATURES, self.weights))})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
-        saved = read_latest(spark, path).first()
+        saved = Document(spark, path).load()
         return cls(saved["intercept"], tuple(saved[name] for name in FEATURES))

@@ -21,8 +21,7 @@ from foreshock.functions.numeric import or_zero, ratio
 from foreshock.operators.joins import key_weights, lookup
 from foreshock.operators.ordering import running, tally
 from foreshock.operators.readings import cpu_buckets, cpu_history, cpu_mem_steps, cpu_steps
-from foreshock.sources.storage import Commits
-from foreshock.sources.tables import single_row
+from foreshock.sources.storage import Commits, Folder
 from foreshock.sources.workspace import materialize
 
 # A successor is expected if it makes up at least this share of its context's successors.
@@ -30,7 +29,7 @@ EXPECTED_SHARE = Fraction(15, 1000)
 
 PAIR = ["series_id", "step", "from_bucket", "to_bucket"]
 COUNTS_SCHEMA = "series_id string, step int, from_bucket int, to_bucket int, pairs bigint"
-ENCODER_SCHEMA = "low double, high double, active_bits int, width int"
+ENCODER_FILE = "encoder.json"
 
 
 def count_pairs(history: DataFrame, steps: int) -> DataFrame:
@@ -81,7 +80,7 @@ class TransitionModel:
 
         def write(path: str) -> None:
             self.counts.write.parquet(f"{path}/counts")
-            single_row(store.spark, **asdict(self.encoder)).write.json(f"{path}/encoder")
+            Folder(store.spark, path).write_json(ENCODER_FILE, asdict(self.encoder))
 
         store.commit(write, number)
 
@@ -92,8 +91,8 @@ class TransitionModel:
 
     @classmethod
     def read(cls, spark: SparkSession, commit_path: str) -> TransitionModel:
-        settings = spark.read.schema(ENCODER_SCHEMA).json(f"{commit_path}/encoder").first()
-        return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{commit_path}/counts"), ScalarEncoder(**settings.asDict()))
+        encoder = ScalarEncoder(**Folder(spark, commit_path).read_json(ENCODER_FILE))
+        return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{commit_path}/counts"), encoder)
 
     def materialized(self) -> TransitionModel:
         """The same model, cut loose from the readings or the store that it came from."""

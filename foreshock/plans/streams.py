@@ -14,7 +14,7 @@ from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.sources import topics
 from foreshock.sources.tables import load, table_path
 from foreshock.sources.workspace import scratch_folder
-from foreshock.streaming.aggregator import Aggregator, parsed_topics
+from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import MicroBatchJob
@@ -53,7 +53,7 @@ def aggregator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "aggregator")
     job = Aggregator(spark, folder, topic=f"{folder}/topic", archive_dir=f"{folder}/archive")
     replay = Replay(scratch_folder(spark, "replay"), _topics(spark, data_dir), F.expr(ARRIVAL))
-    messages = parsed_topics(*map(replay.stream, TOPICS))
+    messages = job.subscribe(*map(replay.path, TOPICS), start=topics.EARLIEST)
     replay.play(lambda: job.start(messages))
     job.drain()
     return job.records()

@@ -109,6 +109,13 @@ def stream_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
     return _as_lines(spark.readStream.text(path, recursiveFileLookup=True), phase)
 
 
+def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
+    """The messages of the aggregate topic as feed lines, which a series sends in order of their timestamp."""
+    timestamp = F.get_json_object("payload", "$.timestamp").try_cast("bigint")
+    lines = messages.select(timestamp.alias("line_id"), "series_id", F.lit(phase).alias("phase"), "payload")
+    return lines.dropna(subset=["line_id", "series_id"])
+
+
 def _as_lines(text: DataFrame, phase: str) -> DataFrame:
     """Accept exported lines and the aggregator's archive alike.
 

@@ -7,8 +7,10 @@ harmless. The file system must rename folders atomically, as Spark's own streami
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def write_json(self, name: str, content: dict) -> None:
+        """Keep a few settings or figures as a file, without the cost of a Spark job."""
+        with closing(self._files.create(self._hadoop_path(self._root, name), False)) as stream:
+            stream.write(bytearray(json.dumps(content).encode()))
+
+    def read_json(self, name: str) -> dict:
+        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
     def adopt(self, source: str, name: str) -> None:
         """Make the finished folder ``source`` appear here, all at once, as ``name``."""
         self.create()
@@ -91,6 +102,18 @@ class Commits(Folder):
         return f"{self.prefix}{number:010d}"
 
 
+class Document(Commits):
+    """A small JSON object, of which the last one saved counts."""
+
+    FILE = "content.json"
+
+    def save(self, content: dict) -> None:
+        self.commit(lambda path: Folder(self.spark, path).write_json(self.FILE, content))
+
+    def load(self) -> dict:
+        return Folder(self.spark, self.latest()).read_json(self.FILE)
+
+
 class Batches(Commits):
     """A folder of numbered writes that add up. Any Spark reader takes it for one partitioned table."""
 

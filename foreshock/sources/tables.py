@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = "msg_id bigint, series_id string, arrived_at timestamp, payload string"
 
@@ -56,8 +55,3 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores before costly parsing. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
-
-
-def single_row(spark: SparkSession, **values: object) -> DataFrame:
-    """A row of settings or run figures, ready to be written."""
-    return spark.range(1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
