@@ -39,6 +39,7 @@ COMMANDS: dict[str, Callable] = {
     "train": learning.train_models,
     "fit": learning.fit_models,
     "evaluate": learning.evaluate_model,
+    "sweep-models": learning.sweep_models,
     "verdicts": learning.messages_to_verdicts,
     "fit-transitions": learning.fit_transitions,
     "forecast": learning.forecast_load,

@@ -44,11 +44,9 @@ class CorrectedSeconds(MergedTable):
             return seconds.merge_figures(union_all(stored, added), *history)
 
         super().__init__(spark, path, self.SCHEMA, VALID_MESSAGE_SCHEMA, combine)
-        self._limit_ms = limit_ms
 
-    def create(self, on_time: DataFrame) -> None:
-        """Store the figures of the messages that came in time, unless the table exists."""
-        figures = seconds.merge_figures(seconds.as_figures(on_time, self._limit_ms))
+    def create(self, figures: DataFrame) -> None:
+        """Store the per-second figures of the messages that came in time, unless the table exists."""
         self.rows.write(figures.withColumns({"late_count": F.lit(0), "was_complete": seconds.is_complete()}), number=0)
 
     def records(self) -> DataFrame:
@@ -67,8 +65,8 @@ def merge_late(
 ) -> DataFrame:
     """Store the on-time figures on the first run, and merge in the late messages not merged before."""
     messages = read_messages(spark, responses_path, stats_path)
-    timed = lateness.with_closing_time(messages, lateness.openings(messages), delay)
+    in_time, late = lateness.split_off_late(seconds.as_figures(messages, limit_ms), delay)
     table = CorrectedSeconds(spark, table_dir, limit_ms)
-    table.create(timed.where(~lateness.is_late()))
-    table.merge(timed.where(lateness.is_late()))
+    table.create(in_time)
+    table.merge(late)
     return table.records()

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import alarm_notice, alarms, violates
 from foreshock.functions.numeric import quotient
-from foreshock.jobs import aggregation
+from foreshock.jobs import aggregation, judging
 from foreshock.models import load_models, rhythm, risk
 from foreshock.models.load_models import CPU_MODEL, ModelStore
 from foreshock.models.transitions import TransitionModel
-from foreshock.operators import labels, lateness, seconds
+from foreshock.operators import labels, lateness, seconds, sweep
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.session import run_together
 from foreshock.sources import feed, training_logs
@@ -86,6 +86,20 @@ def evaluate_model(
     return labelled
 
 
+def sweep_models(
+    spark: SparkSession,
+    feed_dir: str,
+    model_dir: str,
+    output_dir: str,
+    lookahead: int = LOOKAHEAD,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+) -> DataFrame:
+    """Score a feed with all three saved models, write their reports for 101 thresholds, and rank them at each."""
+    scored = load_models.score_all_frozen(_read_records(spark, feed_dir, TEST), ModelStore(spark, model_dir).load())
+    records = scored.withColumns({"peak_score": F.col("score"), "violation": violates("violations", "mean", limit_ms)})
+    return sweep.compare_models(judging.write_sweep(records, output_dir, lookahead))
+
+
 def messages_to_verdicts(
     spark: SparkSession,
     responses_path: str,

@@ -24,7 +24,7 @@ from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import clip, or_zero, quotient
 from foreshock.operators.forecast_errors import ERROR_SUMS, MATURED, PREDICTED, with_running_errors
 from foreshock.operators.joins import key_weights, lookup, union_all
-from foreshock.operators.ordering import Neighbourhood, previous, running, tally, up_to
+from foreshock.operators.ordering import Neighbourhood, number_records, previous, running, tally, up_to
 from foreshock.sources.storage import AppendedTable
 from foreshock.sources.workspace import materialize
 
@@ -72,6 +72,21 @@ def _cpu_context(bucket: Column | str) -> Column:
     return quotient(bucket, CPU_BAND).cast("int")
 
 
+def _contexts(bucket: str, mem_bucket: str, trend: str) -> Column:
+    """One row of ``model`` and ``context`` for each of the three models."""
+    second_level = {
+        CPU_MODEL: F.lit(0),
+        TWO_LEVEL_MODEL: clip(quotient(or_zero(trend), TREND_BAND), -2, 2) + 2,
+        CPU_MEM_MODEL: quotient(mem_bucket, MEM_BAND),
+    }
+    band = _cpu_context(bucket)
+    contexts = [
+        F.struct(F.lit(model).alias("model"), (level * 100 + band).cast("int").alias("context"))
+        for model, level in second_level.items()
+    ]
+    return F.inline(F.array(*contexts))
+
+
 def _expected() -> Column:
     """From a context's sums: the next change, its spread, and how far so many examples can be trusted."""
     return F.expr(
@@ -122,21 +137,12 @@ def _examples(records: DataFrame, save_every: int) -> DataFrame:
         {
             "version": near.block + 1,
             "is_new": is_new,
-            "trend": quotient(or_zero(bucket - near.back(bucket, TREND_RECORDS)), TREND_BAND),
+            "trend": bucket - near.back(bucket, TREND_RECORDS),
             "mem_change": near.ahead(F.when(is_new, mem_bucket)) - mem_bucket,
             **{name: near.ahead(learnable, step) - bucket for name, step in zip(CHANGES, STEPS)},
         }
     )
-    second_level = {
-        CPU_MODEL: F.lit(0),
-        TWO_LEVEL_MODEL: clip("trend", -2, 2) + 2,
-        CPU_MEM_MODEL: quotient(mem_bucket, MEM_BAND),
-    }
-    contexts = [
-        F.struct(F.lit(model).alias("model"), (level * 100 + _cpu_context(bucket)).cast("int").alias("context"))
-        for model, level in second_level.items()
-    ]
-    return rows.select("*", F.inline(F.array(*contexts))).selectExpr(
+    return rows.select("*", _contexts("bucket", "mem_bucket", "trend")).selectExpr(
         *CONTEXT,
         *RECORD,
         *[f"CAST({change} IS NOT NULL AS INT) AS {seen}" for change, seen in zip(CHANGES, SEEN)],
@@ -283,19 +289,19 @@ class ModelStore(AppendedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, VERSION_SCHEMA)
 
-    def load(self, model: int = CPU_MODEL, version: int | None = None) -> DataFrame:
-        """Each series' ``contexts`` as last saved, or as last saved under ``version``."""
+    def load(self, version: int | None = None) -> DataFrame:
+        """The ``contexts`` of each series and model as last saved, or as last saved under ``version``."""
         if not self.numbers():
             raise FileNotFoundError(f"No models have been saved in {self.path}")
-        saved = self.spark.read.schema(self.schema).parquet(self.path).where(F.col("model") == model)
+        saved = self.spark.read.schema(self.schema).parquet(self.path)
         if version is not None:
             saved = saved.where(F.col("version") == version)
-        return saved.groupBy("series_id").agg(F.max_by("contexts", F.struct("batch", "records_seen")).alias("contexts"))
+        return saved.groupBy(*MODEL).agg(F.max_by("contexts", F.struct("batch", "records_seen")).alias("contexts"))
 
 
-def freeze(cpu_models: DataFrame) -> DataFrame:
+def freeze(models: DataFrame) -> DataFrame:
     """Each series' processor model as the two maps by context that scoring needs."""
-    contexts = cpu_models.select("series_id", F.inline("contexts"))
+    contexts = models.where(F.col("model") == CPU_MODEL).select("series_id", F.inline("contexts"))
     maps = {"expected": _expected(), "changes": _mean_changes()}
     return contexts.groupBy("series_id").agg(
         *[F.map_from_entries(F.collect_list(F.struct("context", value))).alias(name) for name, value in maps.items()]
@@ -323,3 +329,21 @@ def score_frozen(records: DataFrame, frozen: DataFrame, last: DataFrame | None =
     scores = F.zip_with(F.slice(walk, 1, FORECAST_STEPS + 1), F.slice(walk, 2, FORECAST_STEPS + 1), surprise)
     scored = rows.withColumn("scores", scores)
     return scored.select(*steps.columns, F.col("scores")[0].alias("score"), F.array_max("scores").alias("peak_score"))
+
+
+def score_all_frozen(records: DataFrame, models: DataFrame) -> DataFrame:
+    """Each record once per saved model of its series, with ``r`` of ``n`` and its ``score``, without look-ahead."""
+    encoded = records.withColumns({"bucket": PERCENT.bucket("cpu"), "mem_bucket": PERCENT.bucket("mem")})
+    near = Neighbourhood(number_records(encoded, ["series_id"], "line_id"), ["series_id"], before=TREND_RECORDS + 1)
+    steps = near.with_columns(
+        from_bucket=near.back("bucket"),
+        from_mem=near.back("mem_bucket"),
+        trend=near.back("bucket") - near.back("bucket", TREND_RECORDS + 1),
+    )
+    weights = key_weights(records, "series_id")
+    trained = lookup(steps, models.select("series_id").distinct(), ["series_id"], ["line_id"], weights, how="inner")
+    known = models.select(*MODEL, F.inline("contexts")).select(*CONTEXT, _expected().alias("expected"))
+    rows = lookup(trained.select("*", _contexts("from_bucket", "from_mem", "trend")), known, CONTEXT, ["r"], weights)
+    mem_change = F.when(F.col("model") == CPU_MEM_MODEL, F.col("mem_bucket") - F.col("from_mem"))
+    score = _surprise(F.col("expected"), F.col("bucket") - F.col("from_bucket"), mem_change)
+    return rows.select(*records.columns, "model", "r", "n", score.alias("score"))

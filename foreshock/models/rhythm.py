@@ -20,8 +20,10 @@ from foreshock.operators.readings import RECORDING
 LAGS = 16
 TENTHS = 10
 
+EARLIER = [f"back_{lag}" for lag in range(1, LAGS + 1)]
+
 # A constant, the load, and how the earlier loads differ from it; 0 before the recording began.
-FEATURES = ["100D", "cpu", *[f"coalesce(back_{lag} - cpu, 0D)" for lag in range(1, LAGS + 1)]]
+FEATURES = ["100D", "cpu", *[f"coalesce({name} - cpu, 0D)" for name in EARLIER]]
 
 # Pulls the weights toward "no change", which is all that a series with few readings gets.
 RIDGE = 1000.0
@@ -37,7 +39,7 @@ def _windows(readings: DataFrame) -> DataFrame:
     loads = readings.where(is_finite("cpu")).select("reading_id", *RECORDING, clip("cpu", 0.0, 100.0).alias("cpu"))
     near = Neighbourhood(number_records(loads, RECORDING, "reading_id"), RECORDING, before=LAGS, after=FORECAST_STEPS)
     return near.with_columns(
-        **{f"back_{lag}": near.back("cpu", lag) for lag in range(1, LAGS + 1)},
+        **{name: near.back("cpu", lag) for lag, name in enumerate(EARLIER, start=1)},
         **{f"ahead_{step}": near.ahead("cpu", step) for step in STEPS},
     )
 
@@ -78,7 +80,7 @@ def forecast(readings: DataFrame, model: DataFrame) -> DataFrame:
     current load, and such loads are clipped before they enter the forecasts that follow them.
     """
     rows = lookup(_windows(readings), model, ["series_id"], ["reading_id"], key_weights(readings, "series_id"), "inner")
-    rows = rows.withColumns({f"back_{lag}": clip(f"back_{lag}", "low", "high") for lag in range(1, LAGS + 1)})
+    rows = rows.withColumns({name: F.expr(f"least(greatest(coalesce({name}, cpu), low), high)") for name in EARLIER})
     steps = rows.select("*", F.posexplode("weights").alias("index", "weight"))
     change = F.expr(" + ".join(f"weight[{index}] * {feature}" for index, feature in enumerate(FEATURES)))
     familiar = F.col("cpu").between(F.col("low"), F.col("high"))

@@ -4,26 +4,29 @@ A window partitioned by series alone puts the whole history of a busy server thr
 series is cut into *blocks* that are worked on side by side:
 
 * :func:`running` gives cumulative values. Each block is reduced to one summary row, the summaries are
-  accumulated, and every block starts from the value that the blocks before it reached.
+  accumulated, and every block starts from the value that the blocks before it reached. On a cluster the
+  summaries are accumulated in the same way, in groups, so that even they never meet in one task.
 * :class:`Neighbourhood` gives ``lag``, ``lead`` and bounded frames. Rows near the edge of a block are
   copied into the block beside it and dropped again afterwards.
 
-Key columns must not be null.
+Keys and positions must not be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import Operand, column, or_zero, quotient
-from foreshock.session import block_size
+from foreshock.session import block_group_size, block_size
 from foreshock.sources.workspace import materialize
 
 BLOCK = "_block"
+BEFORE_ALL_BLOCKS = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,9 @@ class Accumulator:
     def is_overall(self) -> bool:
         return self.frame_end == Window.unboundedFollowing
 
+    def over(self, frames: Callable[[int], WindowSpec]) -> Column:
+        return self.fold(self.value).over(frames(self.frame_end))
+
     def summary(self, order: Column) -> Column:
         """The value of a whole block, as an aggregate that needs no sorted input."""
         if self.fold is _last_known:
@@ -99,8 +105,9 @@ def running(
     block holds no more rows than positions. ``start`` continues an earlier run: it has one row per key,
     with the value that each accumulator had reached, under the accumulator's name.
     """
-    blocks = rows.withColumn(BLOCK, quotient(position, block_size(rows.sparkSession)))
-    return _accumulate(blocks, keys, [column(position)], accumulators, start)
+    spark = rows.sparkSession
+    blocks = rows.withColumn(BLOCK, quotient(position, block_size(spark)))
+    return _accumulate(blocks, keys, [column(position)], accumulators, start, block_group_size(spark))
 
 
 def running_sorted(
@@ -112,7 +119,7 @@ def running_sorted(
     sort. They are stored, because a second sample could cut them elsewhere.
     """
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
-    return _accumulate(blocks, keys, [F.col(name) for name in order], accumulators, None)
+    return _accumulate(blocks, keys, [F.col(name) for name in order], accumulators)
 
 
 def _accumulate(
@@ -120,33 +127,46 @@ def _accumulate(
     keys: Sequence[str],
     order: Sequence[Column],
     accumulators: Mapping[str, Accumulator],
-    start: DataFrame | None,
+    start: DataFrame | None = None,
+    blocks_per_group: int = 0,
 ) -> DataFrame:
+    # The join would add this filter to the summaries alone, and Spark could then not share the work upstream.
+    blocks = blocks.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, BLOCK)))
     sort_key = order[0] if len(order) == 1 else F.struct(*order)
-    carried = {name: f"_carried_{name}" for name in accumulators}
     summaries = blocks.groupBy(*keys, BLOCK).agg(
-        *[accumulator.summary(sort_key).alias(carried[name]) for name, accumulator in accumulators.items()]
+        *[accumulator.summary(sort_key).alias(name) for name, accumulator in accumulators.items()]
     )
     if start is not None:
-        # Its block number is null, which sorts before every real block.
-        opening = start.select(*keys, *[F.col(name).alias(carried[name]) for name in accumulators])
-        summaries = summaries.unionByName(opening, allowMissingColumns=True)
+        summaries = summaries.unionByName(start.select(*keys, F.lit(BEFORE_ALL_BLOCKS).alias(BLOCK), *accumulators))
+    carried = {name: f"_carried_{name}" for name in accumulators}
+    carries = _carry_across(summaries, keys, accumulators, blocks_per_group).withColumnsRenamed(carried)
 
-    across = Window.partitionBy(*keys).orderBy(BLOCK)
-    within = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    carries, results = {}, {}
+    within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+    results = {}
     for name, accumulator in accumulators.items():
-        carry = F.col(carried[name])
-        if accumulator.is_overall:
-            carries[carried[name]] = accumulator.fold(carry).over(up_to(across, Window.unboundedFollowing))
-            results[name] = carry
-        else:
-            carries[carried[name]] = accumulator.fold(carry).over(up_to(across, -1))
-            local = accumulator.fold(accumulator.value).over(up_to(within, accumulator.frame_end))
-            results[name] = accumulator.join(carry, local)
+        results[name] = F.col(carried[name])
+        if not accumulator.is_overall:
+            results[name] = accumulator.join(results[name], accumulator.over(within))
+    return blocks.join(carries, [*keys, BLOCK], "left").withColumns(results).drop(BLOCK, *carried.values())
+
+
+def _carry_across(
+    summaries: DataFrame, keys: Sequence[str], accumulators: Mapping[str, Accumulator], blocks_per_group: int
+) -> DataFrame:
+    """Replace each block's summary by that of the blocks before it, or by that of all where that is asked for."""
+    of_blocks = {
+        name: replace(accumulator if accumulator.is_overall else accumulator.before(), value=F.col(name))
+        for name, accumulator in accumulators.items()
+    }
+    if not blocks_per_group:
+        across = _frames(Window.partitionBy(*keys).orderBy(BLOCK))
+        return summaries.withColumns({name: accumulator.over(across) for name, accumulator in of_blocks.items()})
+    groups = summaries.withColumns({"_member": F.col(BLOCK), BLOCK: quotient(BLOCK, blocks_per_group)})
+    return _accumulate(groups, keys, [F.col("_member")], of_blocks).withColumnRenamed("_member", BLOCK)
+
 
-    joined = blocks.join(summaries.withColumns(carries), [*keys, BLOCK], "left")
-    return joined.withColumns(results).drop(BLOCK, *carried.values())
+def _frames(window: WindowSpec) -> Callable[[int], WindowSpec]:
+    return cache(partial(up_to, window))
 
 
 def up_to(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
@@ -177,10 +197,11 @@ class Neighbourhood:
         width = width or max(block_size(rows.sparkSession), before, after)
         self._keys = list(keys)
         self._position = column(position)
-        needed_by = F.sequence(quotient(self._position - after, width), quotient(self._position + before, width))
-        self.rows = rows.withColumn(BLOCK, F.explode(needed_by))
+        seen_from = [F.coalesce(F.try_add(self._position, F.lit(reach)), self._position) for reach in (-after, before)]
+        self.rows = rows.withColumn(BLOCK, F.explode(F.sequence(*[quotient(end, width) for end in seen_from])))
         self.block = F.col(BLOCK)
         self.is_own = self.block == quotient(self._position, width)
+        self._in_order = self.window()
 
     def window(self, *finer: Column | str, reverse: bool = False) -> WindowSpec:
         """A block's rows in order, split further by ``finer``. All such windows share one shuffle."""
@@ -195,7 +216,7 @@ class Neighbourhood:
         return self.trim(self.rows.withColumns(columns))
 
     def back(self, value: Operand, rows: int = 1) -> Column:
-        return F.lag(column(value), rows).over(self.window())
+        return F.lag(column(value), rows).over(self._in_order)
 
     def ahead(self, value: Operand, rows: int = 1) -> Column:
-        return F.lead(column(value), rows).over(self.window())
+        return F.lead(column(value), rows).over(self._in_order)

@@ -7,6 +7,8 @@ topics meet in it without a join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,9 @@ def as_figures(messages: DataFrame, limit_ms: int = VIOLATION_LIMIT_MS) -> DataF
     )
 
 
-def merge_figures(figures: DataFrame, *further: Column) -> DataFrame:
+def merge_figures(figures: DataFrame, *further: Column, by: Sequence[str] = SECOND) -> DataFrame:
     """One row of figures per second, with any ``further`` aggregates. The sample that arrived last wins."""
-    return figures.groupBy(*SECOND).agg(
+    return figures.groupBy(*by).agg(
         *[F.sum(name).alias(name) for name in ("summation", "count", "violations", "samples")],
         *[F.max(name).alias(name) for name in ("max", "sample_rank")],
         *[F.max_by(name, "sample_rank").alias(name) for name in ("cpu", "mem")],

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from foreshock.defaults import LOOKAHEAD, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import violates
 from foreshock.functions.numeric import floor_to, ratio
+from foreshock.operators.histogram import Histogram
 from foreshock.operators.ordering import Neighbourhood
 
 LOAD_BAND = 10
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 1000
-
 
 def record_measures(*names: str) -> list[Column]:
     """The named aggregates over per-second records. Latency weighs requests equally, load seconds."""
@@ -49,21 +47,12 @@ def tumbling_rollups(records: DataFrame, widths: Sequence[int] = (10, 60, 3600))
     return _windows(records, widths).groupBy("series_id", "width_s", "window_start").agg(*measures)
 
 
-def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per key the exact ``requests`` and ``max_ms``, and ``p<n>_ms`` from a sketch of bounded size."""
-    sketched = rows.groupBy(*keys).agg(
-        F.count("*").alias("requests"),
-        F.max(value).alias("max_ms"),
-        F.percentile_approx(value, [percent / 100 for percent in percents], PERCENTILE_ACCURACY).alias("_found"),
-    )
-    found = {f"p{percent}_ms": F.col("_found")[index] for index, percent in enumerate(percents)}
-    return sketched.withColumns(found).drop("_found")
-
-
 def latency_percentiles(responses: DataFrame, widths: Sequence[int] = (60, 3600)) -> DataFrame:
     """Median and tail response times per series and window."""
     keys = ["series_id", "width_s", "window_start"]
-    return percentiles(_windows(responses, widths), keys, "response_ms", [50, 95, 99])
+    times = Histogram(_windows(responses, widths), keys, "response_ms")
+    tails = [times.percentile(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)]
+    return times.summarize(times.count().alias("requests"), F.max("response_ms").alias("max_ms"), *tails)
 
 
 def hourly_attainment(records: DataFrame, limit_ms: int = VIOLATION_LIMIT_MS) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.defaults import ALARM_THRESHOLD, REPORT_EVERY
-from foreshock.functions.numeric import quotient, ratio
+from foreshock.functions.numeric import quotient
 from foreshock.operators.detectors import DETECTOR
-from foreshock.operators.ordering import number_records, running, total
+from foreshock.operators.histogram import Histogram
+from foreshock.operators.ordering import number_records
 from foreshock.sources import training_logs
-from foreshock.sources.workspace import materialize
 
 
 def logged_records(lines: DataFrame) -> DataFrame:
@@ -20,24 +20,20 @@ def logged_records(lines: DataFrame) -> DataFrame:
 
 
 def progress(records: DataFrame, block_records: int = REPORT_EVERY, threshold: float = ALARM_THRESHOLD) -> DataFrame:
-    """Scores and times per model and block of records, all series together.
-
-    The 95th percentile is exact. It is read off the running count over a block's distinct times.
-    """
-    keys = ["model", "block"]
-    blocks = records.withColumn("block", quotient(F.col("r") - 1, block_records))
-    times = blocks.groupBy(*keys, "time_ms").agg(
-        F.count("*").alias("records"),
+    """Scores and times per model and block of records, all series together."""
+    times = Histogram(
+        records.withColumn("block", quotient(F.col("r") - 1, block_records)),
+        ["model", "block"],
+        "time_ms",
         F.sum("anomaly_score").alias("score_sum"),
         F.count_if(F.col("anomaly_score") > threshold).alias("surprises"),
+        F.sum("time_ms").alias("time_sum"),
     )
-    ranked = running(materialize(times), keys, "time_ms", so_far=total("records"), in_all=total("records").overall())
-    covers_95_percent = F.col("so_far") * 100 >= F.col("in_all") * 95
-    return ranked.groupBy(*keys).agg(
-        F.sum("records").alias("records"),
-        ratio(F.sum("score_sum"), F.sum("records")).alias("avg_score"),
+    return times.summarize(
+        times.count().alias("records"),
+        (F.sum("score_sum") / times.count()).alias("avg_score"),
         F.sum("surprises").alias("surprises"),
-        ratio(F.sum(F.col("time_ms").cast("double") * F.col("records")), F.sum("records")).alias("avg_time_ms"),
+        (F.sum("time_sum") / times.count()).alias("avg_time_ms"),
         F.max("time_ms").alias("max_time_ms"),
-        F.min(F.when(covers_95_percent, F.col("time_ms"))).alias("p95_time_ms"),
+        times.percentile(95).alias("p95_time_ms"),
     )

@@ -10,7 +10,7 @@ from foreshock.jobs import judging
 from foreshock.operators import forecast_errors, labels, sweep
 from foreshock.operators.detectors import DETECTOR, flagged_records
 from foreshock.sources.tables import load, table_path
-from foreshock.sources.workspace import scratch_folder
+from foreshock.sources.workspace import materialize, scratch_folder
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def threshold_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked at every threshold, on the series that all of them watched."""
-    return sweep.compare_models(_swept(spark, data_dir))
+    return sweep.compare_models(materialize(_swept(spark, data_dir)))
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

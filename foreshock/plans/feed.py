@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foreshock.jobs import ingest, learning
-from foreshock.operators import audits, service_levels
+from foreshock.models.load_models import CPU_MODEL
+from foreshock.operators import audits, faults, service_levels
 from foreshock.operators.readings import TEST, TRAIN
+from foreshock.session import run_together
 from foreshock.sources import feed
 from foreshock.sources.tables import load, table_path, use_all_cores
 from foreshock.sources.workspace import scratch_folder
@@ -20,6 +23,17 @@ def _feed_files(spark: SparkSession, data_dir: str, phase: str) -> str:
     return ingest.export_feed(spark, table_path(data_dir, "feed_lines"), scratch_folder(spark, "feed"), phase)
 
 
+def _feed_and_models(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folders of the test feed, and of the models fitted on the training feed."""
+    model_dir = scratch_folder(spark, "models")
+    test_feed, _ = run_together(
+        spark,
+        lambda: _feed_files(spark, data_dir, TEST),
+        lambda: learning.fit_models(spark, _feed_files(spark, data_dir, TRAIN), model_dir),
+    )
+    return test_feed, model_dir
+
+
 def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's complete lines as typed records, numbered per series and phase."""
     return ingest.load_feed(spark, table_path(data_dir, "feed_lines"), scratch_folder(spark, "feed"))
@@ -43,12 +57,23 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test record scored seven steps ahead by its series' saved model, with its alarm and label."""
-    folder = scratch_folder(spark, "testing")
-    learning.fit_models(spark, _feed_files(spark, data_dir, TRAIN), f"{folder}/models")
-    labelled = learning.evaluate_model(spark, _feed_files(spark, data_dir, TEST), f"{folder}/models", folder)
+    labelled = learning.evaluate_model(spark, *_feed_and_models(spark, data_dir), scratch_folder(spark, "testing"))
     return labelled.select("series_id", "r", "epoch", "violation", "score", "peak_score", "alarm", "label", "lead_time")
 
 
+def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three trained models ranked on the test feed at each of 101 thresholds, to choose model and threshold."""
+    return learning.sweep_models(spark, *_feed_and_models(spark, data_dir), scratch_folder(spark, "sweep"))
+
+
+def trained_model_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fault injected into the test feed, whether the trained model warned before the first violation."""
+    flagged = evaluate_model(spark, data_dir).withColumn("model", F.lit(CPU_MODEL))
+    flags = [F.bool_or(name).alias(name) for name in ("alarm", "violation")]
+    seconds = flagged.groupBy("series_id", "model", "epoch").agg(*flags)
+    return faults.detection_per_fault(seconds, load(spark, data_dir, "fault_injections"))
+
+
 def messages_to_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain, from raw messages through aggregation, scoring and alarms to one verdict per series."""
     topics = table_path(data_dir, "response_msgs"), table_path(data_dir, "stats_msgs")

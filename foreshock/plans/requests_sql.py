@@ -1,6 +1,6 @@
 """The queries over the request log, stated in plain SQL."""
 
-from foreshock.plans.messages_sql import VALID_STATS, last_samples
+from foreshock.plans.messages_sql import VALID_STATS, last_samples, percentiles
 
 REQUESTS = "(SELECT DISTINCT *, coalesce(contains(html, 'ERROR'), false) AS error FROM request_log)"
 _THREAD = "(PARTITION BY thread_id ORDER BY ts, session_id, seq ROWS UNBOUNDED PRECEDING)"
@@ -13,7 +13,8 @@ _MOVES = f"""(
 
 def _after(key: str, pattern: str, data_type: str) -> str:
     text = f"""regexp_split_to_array(substr(html, instr(html, '{key}') + {len(key)}), '["?&>]')[1]"""
-    return f"if(contains(html, '{key}') AND regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
+    is_number = f"contains(html, '{key}') AND regexp_full_match({text}, '{pattern}')"
+    return f"if({is_number}, try_cast({text} AS {data_type}), NULL)"
 
 
 def _value(key: str, pattern: str = "[+-]?[0-9]+", data_type: str = "INT") -> str:
@@ -41,6 +42,10 @@ SELECT series_id, activity, requests, requests / sum(requests) OVER (PARTITION B
        total_ms, total_ms / nullif(sum(total_ms) OVER (PARTITION BY series_id), 0) AS time_share
 FROM mix"""
 
+STATE_LATENCY_PERCENTILES = f"""
+SELECT state, count(*) AS requests, {percentiles("elapsed_ms", 50, 90, 99)}
+FROM {REQUESTS} WHERE elapsed_ms IS NOT NULL GROUP BY state"""
+
 STATE_LATENCY_UNDER_LOAD = f"""
 SELECT state, coalesce(cpu // 10 * 10, -1) AS cpu_band, count(*) AS requests, count(*) FILTER (error) AS errors,
        count(*) FILTER (elapsed_ms >= 70) AS slow, avg(elapsed_ms) AS avg_ms

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,11 +12,16 @@ from pyspark.sql import SparkSession
 BLOCK_SIZE_SETTING = "spark.foreshock.blockSize"
 DEFAULT_BLOCK_SIZE = 8192
 
+BLOCK_GROUP_SETTING = "spark.foreshock.blocksPerGroup"
+CLUSTER_BLOCK_GROUP = 2**20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are narrow and compress well, so a small shuffle can still hold seconds of window work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,6 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that small writes don't wait for one another."""
     with ThreadPoolExecutor(len(actions)) as pool:
@@ -40,3 +50,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def block_size(spark: SparkSession) -> int:
     """How many consecutive positions of one series a task handles together. It never changes a result."""
     return int(spark.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
+
+
+def block_group_size(spark: SparkSession) -> int:
+    """How many consecutive blocks of one series a task adds up; 0, the default on one machine, means all."""
+    return int(spark.conf.get(BLOCK_GROUP_SETTING, str(0 if is_local(spark) else CLUSTER_BLOCK_GROUP)))

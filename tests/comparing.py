@@ -6,10 +6,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from foreshock.sources.tables import SCHEMAS, table_path
 
+TOLERANCE = 1e-9
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -32,7 +35,8 @@ def _close(left: object, right: object) -> bool:
         return True
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(map(_close, left, right))
-    return isinstance(left, float) and isinstance(right, float) and math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+    both_doubles = isinstance(left, float) and isinstance(right, float)
+    return both_doubles and math.isclose(left, right, rel_tol=TOLERANCE, abs_tol=TOLERANCE)
 
 
 def assert_same_rows(actual: list, expected: list) -> None:
@@ -44,4 +48,25 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
-    assert_same_rows(*(list(zip(*table.to_pydict().values())) for table in (actual, expected)))
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows for {expected.num_rows}"
+    keys = [(field.name, "ascending") for field in actual.schema if not _holds_doubles_or_lists(field.type)]
+    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
+    for name in actual.column_names:
+        _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
+
+
+def _holds_doubles_or_lists(data_type: pa.DataType) -> bool:
+    return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
+
+
+def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None:
+    assert actual.is_null().equals(expected.is_null()), f"{name}: nulls differ"
+    if pa.types.is_list(actual.type):
+        _assert_same_values(actual.value_lengths(), expected.value_lengths(), f"length of {name}")
+        _assert_same_values(actual.flatten(), expected.flatten(), f"elements of {name}")
+    elif pa.types.is_floating(actual.type):
+        left, right = (values.cast(pa.float64()).to_numpy(zero_copy_only=False) for values in (actual, expected))
+        np.testing.assert_allclose(left, right, rtol=TOLERANCE, atol=TOLERANCE, err_msg=name)
+    elif not actual.equals(expected.cast(actual.type)):
+        pairs = enumerate(zip(actual.to_pylist(), expected.to_pylist()))
+        raise AssertionError(f"{name}: {next(pair for pair in pairs if pair[1][0] != pair[1][1])}")
