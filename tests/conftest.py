@@ -3,12 +3,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from foreshock.session import BLOCK_SIZE_SETTING, build_session
+from foreshock.sources.storage import Folder
 from foreshock.streaming.replay import SLICES_SETTING
 from tests import made_up
 from tests.results import Results
@@ -58,3 +61,25 @@ def odd(spark: SparkSession, odd_dir: str, pool: ThreadPoolExecutor) -> Results:
 def recorded(default_spark: SparkSession, pool: ThreadPoolExecutor) -> Results:
     """Query results on the recorded tables."""
     return Results(default_spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"), pool)
+
+
+class Crash:
+    """Makes a job die at a chosen point, as it would if its machine were lost."""
+
+    @contextmanager
+    def before_writing(self, folder: str) -> Iterator[None]:
+        """Expect the job to fail just before a finished write appears in the folder whose path ends so."""
+        adopt = Folder.adopt
+
+        def failing(target: Folder, source: str, name: str) -> None:
+            if target.path.endswith(folder):
+                raise OSError("crash made up for the test")
+            adopt(target, source, name)
+
+        with patch.object(Folder, "adopt", failing), pytest.raises(Exception, match="crash made up for the test"):
+            yield
+
+
+@pytest.fixture
+def crash() -> Crash:
+    return Crash()
