@@ -21,7 +21,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foreshock.functions.numeric import Operand, column, or_zero, quotient
+from foreshock.functions.numeric import Operand, column, quotient
 from foreshock.session import block_group_size, block_size
 from foreshock.sources.workspace import materialize
 
@@ -31,11 +31,11 @@ BEFORE_ALL_BLOCKS = -(2**63)
 
 @dataclass(frozen=True)
 class Accumulator:
-    """A cumulative value: how to fold it over a frame, and how to join an earlier part to a later one."""
+    """A cumulative value: how to fold it over a frame, and the SQL that joins an earlier part to a later one."""
 
     value: Column
     fold: Callable[[Column], Column]
-    join: Callable[[Column, Column], Column]
+    join: str
     frame_end: int = Window.currentRow
 
     def before(self) -> Accumulator:
@@ -62,7 +62,7 @@ class Accumulator:
 
 def total(value: Operand) -> Accumulator:
     """The sum so far, 0 without any value."""
-    return Accumulator(column(value), F.sum, lambda earlier, later: or_zero(earlier) + or_zero(later))
+    return Accumulator(column(value), F.sum, "coalesce({earlier}, 0) + coalesce({later}, 0)")
 
 
 def tally(condition: Column | None = None) -> Accumulator:
@@ -71,16 +71,16 @@ def tally(condition: Column | None = None) -> Accumulator:
 
 
 def lowest(value: Operand) -> Accumulator:
-    return Accumulator(column(value), F.min, F.least)
+    return Accumulator(column(value), F.min, "least({earlier}, {later})")
 
 
 def highest(value: Operand) -> Accumulator:
-    return Accumulator(column(value), F.max, F.greatest)
+    return Accumulator(column(value), F.max, "greatest({earlier}, {later})")
 
 
 def latest(value: Operand) -> Accumulator:
     """The last value so far that is not null."""
-    return Accumulator(column(value), _last_known, lambda earlier, later: F.coalesce(later, earlier))
+    return Accumulator(column(value), _last_known, "coalesce({later}, {earlier})")
 
 
 def previous(value: Operand) -> Accumulator:
@@ -142,12 +142,13 @@ def _accumulate(
     carries = _carry_across(summaries, keys, accumulators, blocks_per_group).withColumnsRenamed(carried)
 
     within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(*order))
-    results = {}
-    for name, accumulator in accumulators.items():
-        results[name] = F.col(carried[name])
-        if not accumulator.is_overall:
-            results[name] = accumulator.join(results[name], accumulator.over(within))
-    return blocks.join(carries, [*keys, BLOCK], "left").withColumns(results).drop(BLOCK, *carried.values())
+    local = {name: accumulator.over(within) for name, accumulator in accumulators.items() if not accumulator.is_overall}
+    results = [
+        f"{accumulator.join.format(earlier=carried[name], later=name) if name in local else carried[name]} AS {name}"
+        for name, accumulator in accumulators.items()
+    ]
+    kept = [f"`{name}`" for name in blocks.columns if name not in (BLOCK, *accumulators)]
+    return blocks.withColumns(local).join(carries, [*keys, BLOCK], "left").selectExpr(*kept, *results)
 
 
 def _carry_across(

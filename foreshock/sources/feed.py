@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from foreshock.functions.numeric import finite_or_null
 from foreshock.functions.once import once
 from foreshock.functions.text import parse_as
+from foreshock.sources.tables import SCHEMAS
 
 FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean")
+RECORD_FIELDS = ("timestamp", "cpu", "mem", "violations", "mean")
+FILE_SCHEMA = ", ".join([SCHEMAS["feed_lines"], *[f"{name} string" for name in RECORD_FIELDS]])
 
 # What producers write for a value that they don't have.
 MISSING_MARKS = ("", "None", "null")
@@ -53,7 +56,7 @@ def as_number(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and ``is_record``. A number may stand in quotes."""
-    texts = lines.withColumn("_text", payload_fields(["timestamp", "cpu", "mem", "violations", "mean"]))
+    texts = lines.withColumn("_text", payload_fields(RECORD_FIELDS))
     values = {
         "epoch": parse_as(F.col("_text.timestamp"), INTEGER, "bigint"),
         "cpu": as_number(F.col("_text.cpu")),
@@ -101,12 +104,12 @@ def read_archive(spark: SparkSession, path: str, series_id: str | None = None) -
 
 def read_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
     """The feed lines of one phase, from the JSON-lines files below ``path``."""
-    return _as_lines(spark.read.text(path, recursiveFileLookup=True), phase)
+    return _as_lines(spark.read.json(path, FILE_SCHEMA, recursiveFileLookup=True), phase)
 
 
 def stream_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
     """As :func:`read_lines`, for files that keep coming."""
-    return _as_lines(spark.readStream.text(path, recursiveFileLookup=True), phase)
+    return _as_lines(spark.readStream.json(path, FILE_SCHEMA, recursiveFileLookup=True), phase)
 
 
 def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
@@ -116,17 +119,16 @@ def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
     return lines.dropna(subset=["line_id", "series_id"])
 
 
-def _as_lines(text: DataFrame, phase: str) -> DataFrame:
+def _as_lines(objects: DataFrame, phase: str) -> DataFrame:
     """Accept exported lines and the aggregator's archive alike.
 
     An archived record is its own payload, is ordered by its timestamp, and serves for either phase.
     """
-    schema = "line_id bigint, series_id string, phase string, payload string, timestamp bigint"
-    parsed = text.select("value", once(F.from_json("value", schema)).alias("line"))
-    lines = parsed.select(
-        F.coalesce("line.line_id", "line.timestamp").alias("line_id"),
-        "line.series_id",
-        F.coalesce("line.phase", F.lit(phase)).alias("phase"),
-        F.when(F.col("line.line_id").isNull(), F.col("value")).otherwise(F.col("line.payload")).alias("payload"),
+    is_archived = F.col("line_id").isNull()
+    lines = objects.select(
+        F.coalesce("line_id", F.col("timestamp").try_cast("bigint")).alias("line_id"),
+        "series_id",
+        F.coalesce("phase", F.lit(phase)).alias("phase"),
+        F.when(is_archived, F.to_json(F.struct(*RECORD_FIELDS))).otherwise(F.col("payload")).alias("payload"),
     )
     return lines.where(F.col("phase") == phase).dropna(subset=["line_id", "series_id"])
