@@ -9,10 +9,15 @@ from foreshock.defaults import CLOSE_DELAY, VIOLATION_LIMIT_MS
 from foreshock.operators import lateness, seconds
 from foreshock.operators.joins import union_all
 from foreshock.sources import feed
+from foreshock.sources.folders import Commits, Document
 from foreshock.sources.messages import VALID_MESSAGE_SCHEMA, valid_messages
-from foreshock.sources.storage import Commits, MergedTable
+from foreshock.sources.storage import MergedTable
 from foreshock.sources.tables import read_table
 
+# Whether a second had each of its two sides before any late message, and the figure that counts that side.
+SIDES_IN_TIME = {"responses_in_time": "count", "sample_in_time": "samples"}
+CORRECTED_SCHEMA = f"{seconds.FIGURES_SCHEMA}, late_count bigint, responses_in_time boolean, sample_in_time boolean"
+
 
 def read_messages(spark: SparkSession, responses_path: str, stats_path: str) -> DataFrame:
     responses, stats = read_table(spark, responses_path, "response_msgs"), read_table(spark, stats_path, "stats_msgs")
@@ -32,29 +37,6 @@ def backfill(
     return feed.read_archive(spark, replace_archive(records, archive_dir))
 
 
-class CorrectedSeconds(MergedTable):
-    """Stored per-second figures into which late messages are merged."""
-
-    SCHEMA = f"{seconds.FIGURES_SCHEMA}, late_count bigint, was_complete boolean"
-
-    def __init__(self, spark: SparkSession, path: str, limit_ms: int = VIOLATION_LIMIT_MS) -> None:
-        def combine(stored: DataFrame, late: DataFrame) -> DataFrame:
-            added = seconds.as_figures(late, limit_ms).selectExpr("*", "1L AS late_count", "false AS was_complete")
-            history = F.sum("late_count").alias("late_count"), F.bool_or("was_complete").alias("was_complete")
-            return seconds.merge_figures(union_all(stored, added), *history)
-
-        super().__init__(spark, path, self.SCHEMA, VALID_MESSAGE_SCHEMA, combine)
-
-    def create(self, figures: DataFrame) -> None:
-        """Store the per-second figures of the messages that came in time, unless the table exists."""
-        self.rows.write(figures.withColumns({"late_count": F.lit(0), "was_complete": seconds.is_complete()}), number=0)
-
-    def records(self) -> DataFrame:
-        """The complete seconds, with their number of late messages and what those did to them."""
-        action = F.when(F.col("late_count") == 0, "unchanged").when(F.col("was_complete"), "updated")
-        return seconds.complete_records(self.rows.read(), "late_count", action.otherwise("inserted").alias("action"))
-
-
 def merge_late(
     spark: SparkSession,
     responses_path: str,
@@ -63,10 +45,33 @@ def merge_late(
     limit_ms: int = VIOLATION_LIMIT_MS,
     delay: int = CLOSE_DELAY,
 ) -> DataFrame:
-    """Store the on-time figures on the first run, and merge in the late messages not merged before."""
+    """Merge late messages into a stored per-second table, so that it ends up as if none had been late.
+
+    The first run stores the figures of the messages that came in time. Every run then merges in the messages that
+    the table lacks: the late ones, and any that have arrived since the first run.
+    """
+
+    def combine(stored: DataFrame, messages: DataFrame) -> DataFrame:
+        added = _with_sides_in_time(seconds.as_figures(messages, limit_ms))
+        sides = [F.bool_or(side).alias(side) for side in SIDES_IN_TIME]
+        return seconds.merge_figures(union_all(stored, added), F.sum("late_count").alias("late_count"), *sides)
+
     messages = read_messages(spark, responses_path, stats_path)
-    in_time, late = lateness.split_off_late(seconds.as_figures(messages, limit_ms), delay)
-    table = CorrectedSeconds(spark, table_dir, limit_ms)
-    table.create(in_time)
-    table.merge(late)
-    return table.records()
+    first_run = Document(spark, f"{table_dir}/first_run")
+    if not first_run.numbers():
+        arrivals = union_all(*[read_table(spark, path, "response_msgs") for path in (responses_path, stats_path)])
+        first_run.save({"until_us": arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0})
+    base, others = lateness.split_off_late(seconds.as_figures(messages, limit_ms), first_run.load()["until_us"], delay)
+
+    table = MergedTable(spark, table_dir, CORRECTED_SCHEMA, f"{VALID_MESSAGE_SCHEMA}, late_count bigint", combine)
+    table.rows.write(_with_sides_in_time(base), number=0)
+    table.merge(others)
+    was_complete = F.col("responses_in_time") & F.col("sample_in_time")
+    action = F.when(F.col("late_count") == 0, "unchanged").when(was_complete, "updated").otherwise("inserted")
+    return seconds.complete_records(table.rows.read(), "late_count", action.alias("action"))
+
+
+def _with_sides_in_time(figures: DataFrame) -> DataFrame:
+    """For figures whose messages were either all in time or all late."""
+    in_time = F.col("late_count") == 0
+    return figures.withColumns({side: in_time & (F.col(count) > 0) for side, count in SIDES_IN_TIME.items()})

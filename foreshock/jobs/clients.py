@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.operators import requests
-from foreshock.sources.storage import AppendedTable, replace_table
+from foreshock.sources.storage import UniqueTable, replace_table
 from foreshock.sources.tables import MESSAGE_SCHEMA, read_table
+from foreshock.sources.topics import Publisher
 
 
-def publish_responses(spark: SparkSession, log_path: str, topic_dir: str) -> DataFrame:
-    """Add a message to the response-time topic for each successful request that is not there yet."""
-    topic = AppendedTable(spark, topic_dir, f"{MESSAGE_SCHEMA}, session_id string, seq bigint")
-    messages = requests.response_messages(read_table(spark, log_path, "request_log"))
-    topic.write(topic.unseen(messages, requests.REQUEST, "arrived_at"))
+def publish_responses(spark: SparkSession, log_path: str, topic_dir: str, forward_to: str | None = None) -> DataFrame:
+    """Add a message to the response-time topic for each successful request that is not there yet.
+
+    The folder is also the record of what has been published. With forward_to, its messages go on to that topic.
+    """
+    schema = f"{MESSAGE_SCHEMA}, session_id string, seq bigint"
+    topic = UniqueTable(spark, topic_dir, schema, requests.REQUEST, time="arrived_at")
+    topic.write(requests.response_messages(read_table(spark, log_path, "request_log")))
+    if forward_to:
+        onward = Publisher(spark, forward_to, receipts_dir=f"{topic_dir}/_forwarded")
+        for number in range(onward.batches.next_number(), topic.next_number()):
+            onward.publish(topic.read_commits(number), number)
     return topic.read().select(*requests.REQUEST, F.col("series_id").alias("message_key"), "payload")
 
 

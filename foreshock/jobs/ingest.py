@@ -10,8 +10,9 @@ from foreshock.operators.ordering import number_records
 from foreshock.operators.readings import RECORDING, in_phase
 from foreshock.operators.training_progress import logged_records
 from foreshock.sources import feed, sweep_reports, training_logs
+from foreshock.sources.folders import Commits
 from foreshock.sources.messages import RESPONSES, STATS, VALID, Topic
-from foreshock.sources.storage import Commits, replace_tables
+from foreshock.sources.storage import replace_tables
 from foreshock.sources.tables import read_table, use_all_cores
 from foreshock.sources.workspace import materialize
 

@@ -19,7 +19,8 @@ from foreshock.operators import labels, lateness, seconds, sweep
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.session import run_together
 from foreshock.sources import feed, training_logs
-from foreshock.sources.storage import Commits, Document, replace_table, replace_tables
+from foreshock.sources.folders import Commits, Document
+from foreshock.sources.storage import replace_table, replace_tables
 from foreshock.sources.tables import read_table, use_all_cores
 from foreshock.sources.workspace import materialize
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from foreshock.sources.storage import Commits
+from foreshock.sources.folders import Commits
 from foreshock.sources.tables import single_row
 
 log = logging.getLogger("foreshock")

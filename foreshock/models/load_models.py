@@ -142,6 +142,7 @@ def _examples(records: DataFrame, save_every: int) -> DataFrame:
             **{name: near.ahead(learnable, step) - bucket for name, step in zip(CHANGES, STEPS)},
         }
     )
+    rows = rows.where(F.col("is_new") | F.coalesce(*CHANGES).isNotNull())
     return rows.select("*", _contexts("bucket", "mem_bucket", "trend")).selectExpr(
         *CONTEXT,
         *RECORD,
@@ -223,7 +224,8 @@ def _outlooks(examples: DataFrame, totals: DataFrame) -> DataFrame:
     }
     forecasts = F.transform(_path(_mean_changes()), lambda bucket: F.rint(PERCENT.decode(bucket) * 10) / 10)
     issued = F.when(F.col("model") != CPU_MEM_MODEL, forecasts).alias("forecasts")
-    informed = examples.join(before, keys).withColumns(sums).where("is_new")
+    # The window needs the examples shuffled and sorted by these keys anyway, so a broadcast would save nothing.
+    informed = examples.join(before.hint("merge"), keys).withColumns(sums).where("is_new")
     return informed.select(*MODEL, *RECORD, _expected().alias("expected"), issued)
 
 

@@ -17,7 +17,7 @@ from foreshock.defaults import LOOKAHEAD, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import violates
 from foreshock.functions.numeric import clip, is_true, or_zero
 from foreshock.operators.ordering import Neighbourhood, running, tally, total, up_to
-from foreshock.sources.storage import Document
+from foreshock.sources.folders import Document
 
 # Records in the short, middle and long moving average.
 SHORT, MIDDLE, LONG = 4, 16, 40

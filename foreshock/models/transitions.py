@@ -21,7 +21,7 @@ from foreshock.functions.numeric import or_zero, ratio
 from foreshock.operators.joins import key_weights, lookup
 from foreshock.operators.ordering import running, tally
 from foreshock.operators.readings import cpu_buckets, cpu_history, cpu_mem_steps, cpu_steps
-from foreshock.sources.storage import Commits, Folder
+from foreshock.sources.folders import Commits, Folder
 from foreshock.sources.workspace import materialize
 
 # A successor is expected if it makes up at least this share of its context's successors.
@@ -208,7 +208,7 @@ def score_cpu_mem(train: DataFrame, test: DataFrame, encoder: ScalarEncoder = PE
 
 def drill(model: TransitionModel, injected: DataFrame, threshold: float = ALARM_THRESHOLD) -> DataFrame:
     """Per leak laid over the readings, how often and how soon the model alarms."""
-    replayed = injected.select("reading_id", "series_id", "phase", "injection_id", "secs", F.col("cpu_out").alias("cpu"))
+    replayed = injected.selectExpr("reading_id", "series_id", "phase", "injection_id", "secs", "cpu_out AS cpu")
     leaking = model.score(materialize(replayed)).where(F.col("injection_id").isNotNull())
     alarm = alarms("r", "score", threshold)
     return leaking.groupBy("injection_id", "series_id").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreshock.functions.encoding import PERCENT, ScalarEncoder
@@ -92,7 +92,7 @@ def audit_sweep_reports(reports: DataFrame) -> DataFrame:
 def _with_originals(reports: DataFrame) -> DataFrame:
     """Add ``copy_of``. Only digests are shuffled, and each copy is matched with the original alone."""
     body = trim_space(F.col("body"))
-    digest: Column = F.when(body != "", F.sha2(body, 256)).otherwise(F.col("report_id").cast("string"))
+    digest = F.when(body != "", F.sha2(body, 256)).otherwise(F.col("report_id").cast("string"))
     digests = materialize(reports.select("report_id", "series_id", "model", digest.alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("report_id").alias("original"))
     copy_of = F.when(F.col("original") < F.col("report_id"), F.col("original"))

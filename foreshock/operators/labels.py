@@ -47,7 +47,8 @@ def label_records(flagged: DataFrame, keys: Sequence[str], lookahead: int = LOOK
     )
     gap = F.when(alarm & at_risk, F.col("_hit") - r).cast("int")
     labelled = judged.withColumn("at_risk", is_true(F.col("_hit") <= r + lookahead))
-    return labelled.withColumns({"label": label, "gap": gap, "lead_time": lookahead - gap}).drop("_hit", "_confirmed_at")
+    labelled = labelled.withColumns({"label": label, "gap": gap, "lead_time": lookahead - gap})
+    return labelled.drop("_hit", "_confirmed_at")
 
 
 def label_by_time(flagged: DataFrame, keys: Sequence[str], horizon_s: int = LOOKAHEAD) -> DataFrame:
@@ -115,9 +116,8 @@ def ranking_quality(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     levels = scored.groupBy(*keys, "score").agg(
         F.count_if("positive").alias("hits"), F.count_if(~F.col("positive")).alias("others")
     )
-    ranked = running_sorted(
-        levels.withColumn("rank", -F.col("score")), keys, ["rank"], hits_so_far=total("hits"), others_so_far=total("others")
-    )
+    falling = levels.withColumn("rank", -F.col("score"))
+    ranked = running_sorted(falling, keys, ["rank"], hits_so_far=total("hits"), others_so_far=total("others"))
     hits, others = F.col("hits").cast("double"), F.col("others").cast("double")
     pairs_won = F.sum(others * (F.col("hits_so_far") - hits / 2))
     precision = ratio("hits_so_far", F.col("hits_so_far") + F.col("others_so_far"))

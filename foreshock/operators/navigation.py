@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreshock.defaults import STEP_CAP
@@ -76,18 +76,27 @@ def state_mix_by_step(log: DataFrame, steps: int = STEP_CAP) -> DataFrame:
     return _chains(log).groupBy("series_id").applyInPandas(project, schema)
 
 
-def expected_requests_left(log: DataFrame) -> DataFrame:
+def expected_requests_left(log: DataFrame, dense_states: int = 2000) -> DataFrame:
     """The mean number of requests that a session still makes from each page type, the current one included.
 
-    Every logged session ends, so a stop can be reached from every state and the system has one solution.
+    Every logged session ends, so a stop can be reached from every state and the system has one solution. With
+    more than ``dense_states`` page types no matrix is formed: the chances that a session is still going after
+    each further request are added up until they no longer change the sum.
     """
 
     def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
         states, source = np.unique(chain["state"], return_inverse=True)
-        system = np.eye(len(states))
-        np.subtract.at(system, (source, np.searchsorted(states, chain["to_state"])), chain["chance"].to_numpy())
+        target, chance = np.searchsorted(states, chain["to_state"]), chain["chance"].to_numpy()
+        expected = still_going = np.ones(len(states))
+        if len(states) <= dense_states:
+            system = np.eye(len(states))
+            np.subtract.at(system, (source, target), chance)
+            expected = np.linalg.solve(system, expected)
+        else:
+            while still_going.max() > np.finfo(float).eps:
+                still_going = np.bincount(source, chance * still_going[target])
+                expected = expected + still_going
         totals = chain.assign(stops=chain["requests"] * chain["stopped"]).groupby("state")[["requests", "stops"]].sum()
-        expected = np.linalg.solve(system, np.ones(len(states)))
         return totals.reset_index().assign(series_id=key[0], expected_requests=np.maximum(expected, 1.0))
 
     schema = "series_id string, state bigint, requests bigint, stops bigint, expected_requests double"
@@ -102,7 +111,7 @@ def recovery_steps(log: DataFrame, pages: DataFrame) -> DataFrame:
         last_state=F.when(near.back("seq") + 1 == F.col("seq"), near.back("state")),
         next_state=F.when(near.ahead("seq") - 1 == F.col("seq"), near.ahead("state")),
     ).where(F.col("cause").isNotNull())
-    start: Column = pages.where(F.col("state_name") == START_PAGE).agg(F.min("state")).scalar()
+    start = pages.where(F.col("state_name") == START_PAGE).agg(F.min("state")).scalar()
     expected = F.when(F.col("cause") == "error", start).otherwise(F.col("last_state"))
     followed = (F.col("expected_state") == F.col("next_state")).alias("followed")
     return setbacks.withColumn("expected_state", expected).select(

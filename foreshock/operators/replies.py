@@ -52,8 +52,8 @@ def pick_links(log: DataFrame, seed: int = 0) -> DataFrame:
     def value_at(pick: str, key: str, default: int) -> Column:
         return F.when(F.col(pick).isNull(), default).otherwise(as_integer(nth_value(key, pick)))
 
-    counted = log.withColumns({"item_links": occurrences(replies.ITEM_KEY), "page_links": occurrences(replies.PAGE_KEY)})
-    drawn = counted.withColumns(
+    links = {"item_links": occurrences(replies.ITEM_KEY), "page_links": occurrences(replies.PAGE_KEY)}
+    drawn = log.withColumns(links).withColumns(
         {
             "item_pick": draw(replies.ITEM_KEY, F.col("item_links")),
             "page_pick": draw(replies.PAGE_KEY, F.least("page_links", F.lit(PAGING_CHOICES))),

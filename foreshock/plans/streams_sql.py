@@ -1,6 +1,6 @@
 """What the streams must have produced by the end of their input, stated in plain SQL."""
 
-from foreshock.plans.detectors_sql import LABEL_COUNTS, LABELLED
+from foreshock.plans.detectors_sql import LABELLED, LABEL_COUNTS
 from foreshock.plans.messages_sql import TIMED_MESSAGES, VALID_RESPONSES, VALID_STATS, last_samples, records_of
 from foreshock.plans.requests_sql import REQUESTS
 from foreshock.plans.sensors_sql import STEP_PAIRS, TEST_STEPS, with_novelty

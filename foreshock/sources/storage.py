@@ -1,123 +1,27 @@
-"""Output folders that a failed or repeated run cannot damage.
-
-Spark writes into a hidden folder, which is then renamed to a numbered one: a *commit*. Readers therefore
-see a write whole or not at all, and writing a number twice does nothing, which makes a retried micro-batch
-harmless. The file system must rename folders atomically, as Spark's own streaming checkpoints expect.
-"""
+"""Parquet outputs that are replaced, appended to or merged into, each write being one commit."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foreshock.functions.numeric import floor_div
 from foreshock.session import run_together
+from foreshock.sources.folders import Batches, Commits, Folder
 
-
-class Folder:
-    """A folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def create(self) -> None:
-        self._files.mkdirs(self._root)
-
-    def names(self) -> list[str]:
-        """The names of the entries in the folder; none if it does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
-
-    def write_json(self, name: str, content: dict) -> None:
-        """Keep a few settings or figures as a file, without the cost of a Spark job."""
-        with closing(self._files.create(self._hadoop_path(self._root, name), False)) as stream:
-            stream.write(bytearray(json.dumps(content).encode()))
-
-    def read_json(self, name: str) -> dict:
-        with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
-
-    def adopt(self, source: str, name: str) -> None:
-        """Make the finished folder ``source`` appear here, all at once, as ``name``."""
-        self.create()
-        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(self._root, name)):
-            raise OSError(f"Could not rename {source} to {self.path}/{name}")
-
-
-class Commits(Folder):
-    """A folder of numbered writes, each of which stands for the whole."""
-
-    prefix = "version-"
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._written_here: list[str] = []
-
-    def numbers(self) -> list[int]:
-        return [int(name.removeprefix(self.prefix)) for name in self.names() if name.startswith(self.prefix)]
-
-    def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
-
-    def paths(self, before: int | None = None) -> list[str]:
-        """The committed folders, oldest first; with ``before``, only those of a smaller number."""
-        numbers = [number for number in self.numbers() if before is None or number < before]
-        return [f"{self.path}/{self._name(number)}" for number in numbers]
-
-    def latest(self) -> str:
-        """The newest committed folder."""
-        paths = self.paths()
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return paths[-1]
-
-    def commit(self, write: Callable[[str], None], number: int | None = None) -> str:
-        """Let ``write`` fill the folder of commit ``number``, by default the next, unless it exists."""
-        name = self._name(self.next_number() if number is None else number)
-        if not self._files.exists(self._hadoop_path(self._root, name)):
-            pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-            write(pending)
-            self.adopt(pending, name)
-            self._written_here.append(name)
-        return f"{self.path}/{name}"
-
-    def drop_own_commits(self, keep: int) -> None:
-        """Remove the commits that this very object wrote, but for the last ``keep``."""
-        while len(self._written_here) > keep:
-            self._files.delete(self._hadoop_path(self._root, self._written_here.pop(0)), True)
-
-    def _name(self, number: int) -> str:
-        return f"{self.prefix}{number:010d}"
+HOUR_S = 3600
 
 
-class Document(Commits):
-    """A small JSON object, of which the last one saved counts."""
+def _hour(time: str) -> Column:
+    return floor_div(F.col(time).cast("bigint"), HOUR_S).alias("hour")
 
-    FILE = "content.json"
 
-    def save(self, content: dict) -> None:
-        self.commit(lambda path: Folder(self.spark, path).write_json(self.FILE, content))
-
-    def load(self) -> dict:
-        return Folder(self.spark, self.latest()).read_json(self.FILE)
-
-
-class Batches(Commits):
-    """A folder of numbered writes that add up. Any Spark reader takes it for one partitioned table."""
-
-    prefix = "batch="
+def _hours_of(rows: DataFrame, time: str) -> set[int]:
+    return {row.hour for row in rows.select(_hour(time)).distinct().collect()}
 
 
 class _ParquetCommits(Commits):
@@ -130,15 +34,15 @@ class _ParquetCommits(Commits):
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         self.commit(self._conform(rows).write.parquet, number)
 
-    def read_commit(self, number: int) -> DataFrame:
-        return self._load([f"{self.path}/{self._name(number)}"])
+    def read_commits(self, *numbers: int) -> DataFrame:
+        return self._load(map(self.path_of, numbers))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         return rows.selectExpr(*casts)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        if paths:
+    def _load(self, paths: Iterable[str]) -> DataFrame:
+        if paths := list(paths):
             return self.spark.read.schema(self.schema).parquet(*paths)
         nulls = [f"NULL AS `{name}`" for name in self.schema.names]
         return self._conform(self.spark.range(1).selectExpr(*nulls)).limit(0)
@@ -148,58 +52,82 @@ class ReplacedTable(_ParquetCommits):
     """A table in which each write takes the place of the one before."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._load(self.paths(before)[-1:])
+        return self.read_commits(*self.numbers(before)[-1:])
 
 
 class AppendedTable(_ParquetCommits, Batches):
     """A table to which each write adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._load(self.paths(before))
+        return self.read_commits(*self.numbers(before))
+
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], time: str, before: int | None = None) -> DataFrame:
-        """The ``rows`` whose ``keys`` are not in the table yet.
+class UniqueTable(AppendedTable):
+    """An appended table that takes no row whose ``keys`` an earlier write had, however long ago.
 
-        Rows with equal keys must agree in the column ``time``. Only the span of time that ``rows``
-        cover is looked up, so Parquet's statistics skip the bulk of an old table.
-        """
-        paths = self.paths(before)
-        if not paths:
-            return rows
-        instant = F.col(time).cast("bigint")
-        first, last = rows.agg(F.min(instant), F.max(instant) + 1).first()
-        time_type = self.schema[time].dataType
-        span = F.col(time).between(F.lit(first).cast(time_type), F.lit(last).cast(time_type))
-        return rows.join(self._load(paths).where(span), list(keys), "left_anti")
+    Rows with equal keys must agree in the column ``time``. New rows are checked only against the commits that
+    reach into the same hours, so the cost of a write does not grow with the table's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str) -> None:
+        super().__init__(spark, path, schema)
+        self._keys, self._time = list(keys), time
+        self._hours_by_commit: dict[int, list[int]] = {}
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add the new ones among ``rows``, which must not repeat each other."""
+        earlier = self.numbers(before=number)
+        hours = _hours_of(rows, self._time) if earlier else set()
+        if hours:
+            self._note_hours([commit for commit in earlier if commit not in self._hours_by_commit])
+            near = self.read_commits(*[n for n in earlier if not hours.isdisjoint(self._hours_by_commit[n])])
+            time_type = self.schema[self._time].dataType
+            ends = [F.lit(hour * HOUR_S).cast(time_type) for hour in (min(hours), max(hours) + 1)]
+            rows = rows.join(near.where(F.col(self._time).between(*ends)), self._keys, "left_anti")
+        super().write(rows, number)
+
+    def _note_hours(self, numbers: Sequence[int]) -> None:
+        if numbers:
+            stored = self.spark.read.schema(self.schema).option("basePath", self.path)
+            by_commit = stored.parquet(*map(self.path_of, numbers)).groupBy("batch")
+            found = dict(by_commit.agg(F.collect_set(_hour(self._time))).collect())
+            self._hours_by_commit.update({number: found.get(number, []) for number in numbers})
 
 
 class HourlyTable(_ParquetCommits):
-    """A table of per-second rows that is updated in place, rewriting only the hours that change."""
+    """A table of per-second rows in which a write replaces only the hours that it holds.
 
-    def read(self) -> DataFrame:
-        return self._load(list(self._newest_by_hour().values()))
+    Each commit lists, for every hour of the table, the commit that has its rows.
+    """
 
-    def write(self, rows: DataFrame, number: int | None = None) -> None:
-        """Replace every hour that occurs in ``rows``."""
-        hourly = self._conform(rows).withColumn("hour", floor_div("epoch", 3600))
-        self.commit(hourly.write.partitionBy("hour").parquet, number)
+    LISTING = "_hours.json"
+
+    def read(self) -> DataFrame:
+        return self._load_hours(self._listing())
 
     def hours_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every hour that occurs in ``rows``."""
-        stored = self._newest_by_hour()
-        if not stored:
-            return self._load([])
-        hours = rows.select(floor_div("epoch", 3600).alias("hour"))
-        touched = hours.where(F.col("hour").between(min(stored), max(stored))).distinct().collect()
-        return self._load([stored[row.hour] for row in touched if row.hour in stored])
-
-    def _newest_by_hour(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix("hour=")): f"{path}/{name}"
-            for path in self.paths()
-            for name in Folder(self.spark, path).names()
-            if name.startswith("hour=")
-        }
+        listing = self._listing()
+        hours = _hours_of(rows, "epoch") if listing else set()
+        return self._load_hours({hour: number for hour, number in listing.items() if int(hour) in hours})
+
+    def write(self, rows: DataFrame, number: int | None = None) -> None:
+        number = self.next_number() if number is None else number
+        earlier = self._listing()
+
+        def write_hours(path: str) -> None:
+            self._conform(rows).select("*", _hour("epoch")).write.partitionBy("hour").parquet(path)
+            written = Folder(self.spark, path)
+            written.write_json(self.LISTING, earlier | dict.fromkeys(written.names("hour="), number))
+
+        self.commit(write_hours, number)
+        self.drop_own_commits(keep={*earlier.values(), self.next_number() - 1})
+
+    def _listing(self) -> dict[str, int]:
+        return Folder(self.spark, self.latest()).read_json(self.LISTING) if self.numbers() else {}
+
+    def _load_hours(self, listing: dict[str, int]) -> DataFrame:
+        return self._load(f"{self.path_of(number)}/hour={hour}" for hour, number in listing.items())
 
 
 class MergedTable:
@@ -218,22 +146,22 @@ class MergedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
         self.rows = HourlyTable(spark, f"{path}/rows", schema)
-        self._journal = AppendedTable(spark, f"{path}/journal", message_schema)
+        self._journal = UniqueTable(spark, f"{path}/journal", message_schema, ["topic", "msg_id"], "arrived_at")
         self._combine = combine
 
     def merge(self, messages: DataFrame) -> None:
-        unseen = self._journal.unseen(messages, ["topic", "msg_id"], "arrived_at").distinct()
-        self._journal.write(unseen, max(self._journal.next_number(), self.rows.next_number()))
-        for number in sorted(set(self._journal.numbers()) - set(self.rows.numbers())):
-            entered = self._journal.read_commit(number)
+        merged = self.rows.next_number()
+        last = max(self._journal.next_number(), merged)
+        self._journal.write(messages.select(*self._journal.schema.names).distinct(), last)
+        for number in range(merged, last + 1):
+            entered = self._journal.read_commits(number)
             self.rows.write(self._combine(self.rows.hours_of(entered), entered), number)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the table at ``path``, in place of its earlier content, and read them back."""
-    table = ReplacedTable(rows.sparkSession, path, rows.schema)
-    table.write(rows)
-    return table.read()
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(Commits(spark, path).commit(rows.write.parquet))
 
 
 def replace_tables(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:

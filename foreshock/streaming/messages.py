@@ -11,7 +11,7 @@ from foreshock.operators import seconds
 from foreshock.operators.joins import union_all
 from foreshock.sources import topics
 from foreshock.sources.messages import RESPONSES, STATS, VALID_STATS_SCHEMA, arrival_rank
-from foreshock.sources.storage import MergedTable
+from foreshock.sources.storage import MergedTable, UniqueTable
 from foreshock.streaming.micro_batches import MicroBatchJob, writer
 
 
@@ -35,13 +35,14 @@ class ViolationNotices:
 class FirstSamples(MicroBatchJob):
     """Passes on the first host sample of each second. The output is its own memory, so it never forgets."""
 
+    SCHEMA = "series_id string, epoch bigint, msg_id bigint, cpu int, mem int"
+
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         super().__init__(spark, job_dir)
-        self._samples = self._output("samples", "series_id string, epoch bigint, msg_id bigint, cpu int, mem int")
+        self._samples = UniqueTable(spark, f"{job_dir}/samples", self.SCHEMA, seconds.SECOND, time="epoch")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._samples.unseen(seconds.first_samples(STATS.valid(batch)), seconds.SECOND, "epoch", batch_id)
-        self._samples.write(unseen, batch_id)
+        self._samples.write(seconds.first_samples(STATS.valid(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self._samples.read()
@@ -94,10 +95,10 @@ class SlidingRollup(MicroBatchJob):
         self._width_s, self._slide_s, self._max_skew_s, self._limit_ms = width_s, slide_s, max_skew_s, limit_ms
         self._updates = self._output("updates", self.SCHEMA)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         plausible = F.abs(F.unix_seconds("arrived_at") - F.col("epoch")) <= self._max_skew_s
         slow = F.count_if(F.col("response_ms") >= self._limit_ms)
-        windows = (
+        return (
             RESPONSES.valid(rows)
             .where(plausible)
             .withColumn("ts", F.timestamp_seconds("epoch"))
@@ -111,10 +112,9 @@ class SlidingRollup(MicroBatchJob):
                 F.max("response_ms").alias("max_ms"),
             )
         )
-        return writer(windows, self.job_dir, every).outputMode("update").foreachBatch(self.process).start()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._updates.numbers():
+        if self._updates.has(batch_id):
             # The updates are there already, but Spark saves its window state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:

@@ -8,6 +8,8 @@ running it again after a failure changes nothing.
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -17,8 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foreshock.sources.storage import AppendedTable, ReplacedTable
 
-# A batch that is run again needs the state of the batch before it, and no older one.
-STATES_KEPT = 2
+log = logging.getLogger(__name__)
 
 
 def writer(rows: DataFrame, job_dir: str, every: str | None) -> DataStreamWriter:
@@ -35,12 +36,21 @@ class MicroBatchJob(ABC):
         self.job_dir = job_dir
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return writer(rows, self.job_dir, every).foreachBatch(self.process).start()
+        return writer(self.prepare(rows), self.job_dir, every).outputMode("update").foreachBatch(self._timed).start()
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The part of the job that is done on the stream itself, before it is handed over in batches."""
+        return rows
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch."""
 
+    def _timed(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.process(batch, batch_id)
+        log.info("%s: batch %d took %.1f s", self.job_dir, batch_id, time.monotonic() - started)
+
     def _output(self, name: str, schema: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.job_dir}/{name}", schema)
 
@@ -49,10 +59,10 @@ class State(ReplacedTable):
     """What one micro-batch worked out, kept for its outputs to be written from and for the next batch."""
 
     def keep(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store ``rows`` and return them as stored."""
+        """Store ``rows`` and return them as stored. The state before stays, in case this batch is run again."""
         self.write(rows, number)
-        self.drop_own_commits(keep=STATES_KEPT)
-        return self.read_commit(number)
+        self.drop_own_commits(keep=self.numbers()[-2:])
+        return self.read_commits(number)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], position: str, count: int) -> DataFrame:
@@ -69,6 +79,10 @@ class Tail:
         self._keys = keys
         self._length = length
 
+    def batches(self) -> int:
+        """The number of batches that have extended the tail."""
+        return self._state.next_number()
+
     def before(self, batch_id: int) -> DataFrame:
         """The tail as the earlier batches left it."""
         return last_rows(self._state.read(before=batch_id).drop("is_new"), self._keys, "r", self._length)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foreshock.operators.joins import union_all
 from foreshock.session import run_together
-from foreshock.sources.storage import Folder
+from foreshock.sources.folders import Folder
 
 SLICES_SETTING = "spark.foreshock.replaySlices"
 DEFAULT_SLICES = 2
@@ -58,7 +58,7 @@ class Replay:
         slice_no = self._waiting.pop(0)
         for name in self._tables:
             staged = Folder(self._spark, f"{self._folder}/staged/{name}")
-            if f"slice={slice_no}" in staged.names():
+            if staged.holds(f"slice={slice_no}"):
                 Folder(self._spark, self.path(name)).adopt(f"{staged.path}/slice={slice_no}", f"slice-{slice_no}")
 
     def play(self, *consumers: Callable[[], StreamingQuery]) -> None:

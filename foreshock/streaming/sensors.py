@@ -11,8 +11,8 @@ from foreshock.functions.encoding import PERCENT, ScalarEncoder
 from foreshock.models.transitions import COUNTS_SCHEMA, PAIR, TransitionModel, count_pairs
 from foreshock.operators.ordering import Neighbourhood, running, tally
 from foreshock.operators.readings import RECORDING, TEST, TRAIN, cpu_buckets, in_phase
-from foreshock.sources.storage import Commits
-from foreshock.streaming.micro_batches import STATES_KEPT, MicroBatchJob, Tail
+from foreshock.sources.folders import Commits
+from foreshock.streaming.micro_batches import MicroBatchJob, Tail
 
 
 class TransitionLearner(MicroBatchJob):
@@ -25,10 +25,11 @@ class TransitionLearner(MicroBatchJob):
         self._store = Commits(spark, model_dir)
         self._encoder = encoder
         self._tail = Tail(spark, f"{job_dir}/state", self.TAIL_SCHEMA, ["series_id"], FORECAST_STEPS)
+        self._store.require_free_from(self._tail.batches())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._store.paths(before=batch_id)
-        stored = TransitionModel.read(self.spark, earlier[-1]) if earlier else None
+        earlier = self._store.numbers(before=batch_id)
+        stored = TransitionModel.read(self.spark, self._store.path_of(earlier[-1])) if earlier else None
         encoder = stored.encoder if stored else self._encoder
         buckets = cpu_buckets(in_phase(batch, TRAIN), encoder)
         numbered = running(buckets, ["series_id"], "reading_id", self._tail.last_before(batch_id), r=tally())
@@ -38,7 +39,7 @@ class TransitionLearner(MicroBatchJob):
         if stored:
             counts = counts.unionByName(stored.counts).groupBy(*PAIR).agg(F.sum("pairs").alias("pairs"))
         TransitionModel(counts, encoder).save(self._store, batch_id)
-        self._store.drop_own_commits(keep=STATES_KEPT)
+        self._store.drop_own_commits(keep=[batch_id - 1, batch_id])
 
     def read(self) -> DataFrame:
         """The counts of the stored model; none before the first batch."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from foreshock.functions.replies import is_error
 from foreshock.operators.requests import REQUEST, as_visits, merge_visits
+from foreshock.sources.storage import UniqueTable
 from foreshock.streaming.micro_batches import MicroBatchJob, State
 
+REQUEST_SCHEMA = "session_id string, seq bigint, thread_id bigint, ts timestamp, error boolean"
 VISIT_SCHEMA = "thread_id bigint, first_ts timestamp, last_ts timestamp, requests bigint, errors bigint"
 
 
@@ -22,18 +23,16 @@ class Visits(MicroBatchJob):
     def __init__(self, spark: SparkSession, job_dir: str, max_pause_s: int = 30) -> None:
         super().__init__(spark, job_dir)
         self._max_pause_s = max_pause_s
-        self._requests = self._output(
-            "requests", "session_id string, seq bigint, thread_id bigint, ts timestamp, error boolean"
-        )
+        self._requests = UniqueTable(spark, f"{job_dir}/requests", REQUEST_SCHEMA, REQUEST, time="ts")
         self._recent = State(spark, f"{job_dir}/state", f"{VISIT_SCHEMA}, is_open boolean")
         self.ended = self._output("visits", VISIT_SCHEMA)
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return super().start(rows.select(*REQUEST, "thread_id", "ts", is_error().alias("error")), every)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*REQUEST, "thread_id", "ts", is_error().alias("error"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._requests.write(self._requests.unseen(batch.distinct(), REQUEST, "ts", batch_id), batch_id)
-        pieces = as_visits(self._requests.read_commit(batch_id)).unionByName(self._open(before=batch_id))
+        self._requests.write(batch.distinct(), batch_id)
+        pieces = as_visits(self._requests.read_commits(batch_id)).unionByName(self._open(before=batch_id))
         now = pieces.agg(F.max(F.unix_micros("last_ts"))).scalar()
         is_open = now - F.unix_micros("last_ts") <= self._max_pause_s * 1_000_000
         visits = self._recent.keep(merge_visits(pieces, self._max_pause_s).withColumn("is_open", is_open), batch_id)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from foreshock.session import BLOCK_SIZE_SETTING, build_session
-from foreshock.sources.storage import Folder
+from foreshock.sources.folders import Folder
 from foreshock.streaming.replay import SLICES_SETTING
 from tests import made_up
 from tests.results import Results

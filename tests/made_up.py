@@ -64,8 +64,8 @@ def _with_ids(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _messages(random: Random, is_stats: bool) -> list[tuple]:
     damage = [
-        *["{}\r\n", " {} ", "{},retry", "+{}", "-{}", "﻿{}", "{};", "{}.5", ",{}", "\x0b{}\n,"],
-        *["", "7", "7,", "None,null,1", "４２,1,1", "12345678901,12345678901,1", "\x1f{}", "{} "],
+        *["{}\r\n", " {} ", "{},retry", "+{}", "-{}", "\ufeff{}", "{};", "{}.5", ",{}", "\x0b{}\n,"],
+        *["", "7", "7,", "None,null,1", "４２,1,1", "12345678901,12345678901,1", "\x1f{}", "{}\u00a0"],
     ]
     rows = []
     for series, length in SERIES.items():
@@ -111,7 +111,8 @@ def _feed_payload(random: Random, second: int, phase: str) -> str | None:
 def _recordings() -> list[tuple[int, str, str]]:
     """Second, series and phase, interleaved. One series is never trained and one never tested."""
     phases = {name: ["train", "test"] for name in SERIES} | {"BUSY": ["test"], "untested": ["train"]}
-    return sorted((second, name, phase) for name in phases for phase in phases[name] for second in range(SERIES.get(name, 9)))
+    seconds = {name: range(SERIES.get(name, 9)) for name in phases}
+    return sorted((second, name, phase) for name in phases for phase in phases[name] for second in seconds[name])
 
 
 def _readings(random: Random) -> list[tuple]:
@@ -159,10 +160,12 @@ def _faults(random: Random) -> list[tuple]:
 
 
 def _reply(random: Random) -> str | None:
-    keys = ["itemId=", "userId=", "to=", "goto=", "&page=", "name=to value=", "name=maxQty value=", "name=minBid value="]
+    keys = ["itemId=", "userId=", "to=", "goto=", "&page="]
+    keys += ["name=to value=", "name=maxQty value=", "name=minBid value="]
     values = ["7", "42", "901", "+5", "-3", "007", "2147483647", "2147483648", "", " 8", "1.50", "1.", "٣", "9\n", "x"]
     pieces = [random.choice(keys) + random.choice(values) + random.choice(['"', "?", "&", ">", ""]) for _ in range(6)]
-    pieces += ['<IMG SRC="/a.png">', '<IMG SRC="">', '<IMG SRC="two\nlines ">', '<img src="b">', '<IMG SRC="open', "夜 𝄞"]
+    pieces += ['<IMG SRC="/a.png">', '<IMG SRC="">', '<IMG SRC="two\nlines ">']
+    pieces += ['<img src="b">', '<IMG SRC="open', "夜 𝄞"]
     chosen = random.sample(pieces, random.randint(0, 7)) + random.choices(["", "ERROR", "Sorry", "error"], [7, 1, 1, 1])
     return None if random.random() < 0.05 else "".join(chosen)
 
@@ -179,7 +182,8 @@ def _requests(random: Random) -> list[tuple]:
                 if random.random() < 0.05:
                     continue
                 server = series if random.random() < 0.97 else "single"
-                state, elapsed = random.choice([0, 1, 1, 2, 3, 99, 2**60 + 1]), random.choice([None, 0, -1500, 9, 70, 999])
+                state = random.choice([0, 1, 1, 2, 3, 99, 2**60 + 1])
+                elapsed = random.choice([None, 0, -1500, 9, 70, 999])
                 left = seq == length and random.random() < 0.4
                 rows.append((session, seq, server, thread, instant(clock), state, None, elapsed, _reply(random), left))
     return rows + random.choices(rows, k=30)
@@ -192,7 +196,8 @@ def _training_logs(random: Random) -> list[tuple]:
         lists = ["[" + ", ".join(random.choices(["36.0", "-1", "-1.0", "1e-05", " 2 "], k=7)) + "]" for _ in range(2)]
         score, time_ms = random.choice(["0.85", "0.875", "0", "2.5E-2"]), random.choice(["3", "007", "41", "999999999"])
         line = "|".join(["37.0", *([] if model == 3 else lists), score, time_ms])
-        damaged = [None, "", line[:-9], line + line, line + "0" * 9, line + "|", line.replace("37.0", "None"), "1|0.5|2"]
+        damaged = [None, "", line[:-9], line + line, line + "0" * 9, line + "|"]
+        damaged += [line.replace("37.0", "None"), "1|0.5|2"]
         tolerated = [line + "\r", line.replace("|", " |\t"), line.replace(", ", ",\t"), line.replace("[", "[1, ")]
         header = "actualVal|anomalyScore|time(ms)"
         kept = line if random.random() < 0.85 else random.choice([*damaged, *tolerated, header])
@@ -203,7 +208,8 @@ def _training_logs(random: Random) -> list[tuple]:
 def _sweep_reports(random: Random) -> list[tuple]:
     def block() -> str:
         tp, fp = random.choice([0, 3]), random.choice([5, 5, 6])
-        lines = ["0.5", f"TP: {tp} FP: {fp} TN: 10 FN: {5 - tp}", "Avg leadtime 31.5", f"Model accuracy{(tp + 10) / 20}"]
+        counts = f"TP: {tp} FP: {fp} TN: 10 FN: {5 - tp}"
+        lines = ["0.5", counts, "Avg leadtime 31.5", f"Model accuracy{(tp + 10) / 20}"]
         text = "\n".join(lines if tp else lines[:2] + lines[3:])
         odd = [text[:20], text.lower(), f"{text}\n{text}", text.replace("0.5", ".5"), text.replace("\n", " \r\n\t")]
         return random.choice([text] * 8 + odd + ["1\nTP: 0 FP: 0 TN: 0 FN: 0\nModel accuracy0"])

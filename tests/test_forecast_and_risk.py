@@ -86,7 +86,8 @@ def test_features_use_neither_later_load_nor_violations(spark):
     def features(later_cpu: float, violations: int) -> list:
         rows = [("a", i, later_cpu if i >= 45 else 30.0 + i % 7, 20.0, violations, 9) for i in range(90)]
         schema = "series_id string, line_id bigint, cpu double, mem double, violations bigint, mean bigint"
-        return sorted(risk.examples(spark.createDataFrame(rows, schema)).where("r <= 45").select("r", "features").collect())
+        examples = risk.examples(spark.createDataFrame(rows, schema))
+        return sorted(examples.where("r <= 45").select("r", "features").collect())
 
     assert features(later_cpu=10.0, violations=0) == features(later_cpu=99.0, violations=1)
 

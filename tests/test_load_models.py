@@ -13,7 +13,7 @@ from foreshock.models.load_models import ModelStore
 from foreshock.plans.feed_sql import READ_FEED_RECORDS
 from foreshock.plans.streams_sql import AGGREGATOR_STREAM
 from foreshock.sources import training_logs
-from foreshock.sources.storage import Document
+from foreshock.sources.folders import Document
 from foreshock.sources.tables import SCHEMAS, table_path
 from foreshock.streaming.learning import Trainer, Watcher
 from tests import by_hand
@@ -160,7 +160,8 @@ def test_watching_writes_each_notice_and_report_once_despite_a_crash(spark, odd,
         live.watch(spark, *folders)
 
     job, scored = Watcher(spark, folders[2], folders[1]), watched(trained, feed["test"])
-    notices = [(kind, series, 1, r) for series, s in scored.items() for kind in ("alarm", "violation") for r in s.r[s[kind]]]
+    kinds = ("alarm", "violation")
+    notices = [(kind, series, 1, r) for series, rows in scored.items() for kind in kinds for r in rows.r[rows[kind]]]
     assert_same_rows(job.notices.read().select("kind", "series_id", "model", "r").collect(), notices)
     reports = [
         (series, 1, r, records.epoch.iloc[r - 1], *by_hand.confusion(list(records.outcome)[: r - 50]))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from foreshock.operators.navigation import expected_requests_left
 from foreshock.operators.replies import pick_links
 from foreshock.operators.requests import cap_sessions
 from foreshock.sources.tables import load
@@ -18,7 +19,8 @@ REQUESTS = "SELECT DISTINCT session_id, seq, series_id, state, html FROM request
 
 def values_after(html: str | None, key: str) -> list[int | None]:
     texts = [re.match(r'[^"?&>]*', html[found.end() :])[0] for found in re.finditer(key, html or "")]
-    return [int(text) if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None for text in texts]
+    numbers = [int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else math.inf for text in texts]
+    return [number if -(2**31) <= number < 2**31 else None for number in numbers]
 
 
 def test_picks_point_at_links_of_the_reply(odd):
@@ -53,15 +55,20 @@ def test_expected_requests_solve_their_equations(request, tables):
     for (session, seq, series), state in states.items():
         successors[series, state][states.get((session, seq + 1, series))] += 1
 
-    rows = results.rows("expected_requests_left")
+    rows, expected = results.rows("expected_requests_left"), []
     solution = {row[:2]: row[4] for row in rows}
-    expected = [
-        (series, state, after.total(), after[None], 1 + sum(n * solution.get((series, to), 0) for to, n in after.items()) / after.total())
-        for (series, state), after in successors.items()
-    ]
+    for (series, state), after in successors.items():
+        onward = sum(moves * solution.get((series, to), 0) for to, moves in after.items()) / after.total()
+        expected.append((series, state, after.total(), after[None], 1 + onward))
     assert_same_rows(rows, expected)
 
 
+def test_a_site_too_large_for_a_matrix_gets_the_same_expectations(spark, odd):
+    added_up = expected_requests_left(load(spark, odd.data_dir, "request_log"), dense_states=0)
+    assert_same_rows(added_up.collect(), odd.rows("expected_requests_left"))
+
+
 def test_step_cap_is_a_parameter(spark):
-    log = spark.createDataFrame([("s", seq, 1, 5) for seq in (9, 2, 2, 4)], ["session_id", "seq", "state", "elapsed_ms"])
+    rows = [("s", seq, 1, 5) for seq in (9, 2, 2, 4)]
+    log = spark.createDataFrame(rows, ["session_id", "seq", "state", "elapsed_ms"])
     assert_same_rows(cap_sessions(log, cap=2).collect(), [("s", 2, 1, 1, 5, 1), ("s", 4, 2, 1, 5, 1)])

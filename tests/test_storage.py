@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from foreshock.sources import kafka
-from foreshock.sources.storage import AppendedTable, HourlyTable, ReplacedTable, read_latest, replace_table
+from foreshock.sources.storage import AppendedTable, HourlyTable, ReplacedTable, UniqueTable, read_latest, replace_table
+from foreshock.sources.topics import Publisher
 from foreshock.sources.workspace import scratch_folder, shared_folder
 from foreshock.streaming.micro_batches import State
 from tests.made_up import instant
@@ -33,7 +35,20 @@ def test_writing_a_batch_twice_adds_it_once(spark, tmp_path):
         table.write(spark.range(number, number + 1), number)
     assert ids(table.read()) == ids(spark.read.parquet(str(tmp_path))) == [0, 1]
     assert ids(table.read(before=1)) == [0]
-    assert ids(table.unseen(spark.range(1, 3), ["id"], "id")) == [2]
+
+
+def test_a_unique_table_refuses_known_keys_without_opening_other_hours(spark, tmp_path):
+    def opened() -> UniqueTable:
+        return UniqueTable(spark, str(tmp_path), "id bigint", ["id"], time="id")
+
+    opened().write(spark.range(-1, 2))
+    table = opened()
+    for first, end in [(7200, 7202), (0, 0), (-1, 3)]:
+        table.write(spark.range(first, end))
+    with patch.object(table, "read_commits", wraps=table.read_commits) as read_commits:
+        table.write(spark.range(7201, 7203))
+    read_commits.assert_called_once_with(1)
+    assert ids(table.read()) == [-1, 0, 1, 2, 7200, 7201, 7202]
 
 
 def test_only_the_hours_that_change_are_rewritten(spark, tmp_path):
@@ -44,6 +59,11 @@ def test_only_the_hours_that_change_are_rewritten(spark, tmp_path):
     assert ids(table.read()) == [-1, 0, 3599, 3600]
     assert [path.name for path in tmp_path.glob("version-*1/hour=*")] == ["hour=0"]
 
+    for _ in range(2):
+        table.write(addition)
+    assert table.numbers() == [0, 2, 3]
+    assert ids(table.read()) == [-1, 3599, 3600]
+
 
 def test_state_drops_only_what_the_same_run_wrote(spark, tmp_path):
     ReplacedTable(spark, str(tmp_path), "id bigint").write(spark.range(1), 0)
@@ -72,6 +92,13 @@ def test_kafka_records_map_to_messages_and_back(spark):
     assert set(kafka.as_records(messages).collect()) == {("web", "42,100")}
 
 
+def test_a_batch_is_handed_to_kafka_once(spark, tmp_path):
+    with patch.object(kafka, "publish_messages") as sent:
+        for number in (0, 0, 1):
+            Publisher(spark, "kafka://broker:9092/aggregate", str(tmp_path)).publish(spark.range(1), number)
+    assert sent.call_count == 2
+
+
 def test_kafka_locations():
     assert kafka.split_location("kafka://a:9092,b:9092/stats") == ("a:9092,b:9092", "stats")
     with pytest.raises(ValueError):

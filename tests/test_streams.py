@@ -54,7 +54,7 @@ def job_dir(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
-def test_aggregator_across_split_instants_a_lagging_topic_and_a_crash(spark, responses, stats, job_dir, tmp_path, crash):
+def test_aggregator_across_split_instants_lag_and_a_crash(spark, responses, stats, job_dir, tmp_path, crash):
     topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
 
     def run(**options) -> list:
@@ -76,17 +76,22 @@ def test_aggregator_across_split_instants_a_lagging_topic_and_a_crash(spark, res
     assert_same_rows(run(input_ends=True), [first, second])
 
     published = spark.read.parquet(topic)
-    assert_same_rows([(row.series_id, *json.loads(row.payload).values()) for row in published.collect()], [first, second])
+    decoded = [(row.series_id, *json.loads(row.payload).values()) for row in published.collect()]
+    assert_same_rows(decoded, [first, second])
     assert sorted(row.line_id for row in feed.messages_as_lines(published, "test").collect()) == [100, 101]
     assert spark.read.parquet(f"{job_dir}/counts").groupBy().sum("records", "invalid", "late").first() == (2, 1, 2)
 
+    with pytest.raises(FileExistsError, match="another job"):
+        live.aggregate(spark, responses.path, stats.path, topic, archive, f"{job_dir}-fresh")
+
 
 def test_a_consumer_starts_at_the_end_by_default_but_misses_nothing_while_stopped(spark, responses, stats, job_dir):
     responses.send((1, "old"))
     live.count_messages(spark, responses.path, stats.path, job_dir)
     responses.send((2, "sent while stopped"))
     live.count_messages(spark, responses.path, stats.path, job_dir)
-    assert TopicConsumer(spark, job_dir, responses.path, stats.path).read().collect() == [("responsetime", "web", 1, 1, 1)]
+    accounts = TopicConsumer(spark, job_dir, responses.path, stats.path).read()
+    assert accounts.collect() == [("responsetime", "web", 1, 1, 1)]
 
 
 def test_violation_notices_use_the_given_limit(spark, responses, job_dir):
@@ -128,8 +133,8 @@ def test_open_windows_survive_a_crash_and_the_most_skewed_clocks(spark, response
 
 def test_a_visit_stays_open_across_batches_and_repeats_count_once(spark, tmp_path, job_dir):
     log = Inbox(tmp_path / "log", "request_log")
-    first, second, third = (("s", n, "web", 7, instant(at), 1, None, 1, "ERROR", False) for n, at in enumerate([0, 30, 60.001]))
-    for batch in ([first], [first, second, third]):
+    requests = [("s", n, "web", 7, instant(at), 1, None, 1, "ERROR", False) for n, at in enumerate([0, 30, 60.001])]
+    for batch in (requests[:1], requests):
         log.put(*batch)
         live.cut_visits(spark, log.path, job_dir)
     job, counted = Visits(spark, job_dir), ["unix_seconds(first_ts)", "unix_seconds(last_ts)", "requests", "errors"]
