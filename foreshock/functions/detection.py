@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foreshock.defaults import ALARM_THRESHOLD, VIOLATION_LIMIT_MS
-from foreshock.functions.numeric import Operand, column, is_finite, is_true, ratio
+from foreshock.functions.numeric import Operand, column, is_true, ratio
 
 
 def violates(violations: Operand, mean_ms: Operand, limit_ms: int = VIOLATION_LIMIT_MS) -> Column:
@@ -16,7 +18,8 @@ def violates(violations: Operand, mean_ms: Operand, limit_ms: int = VIOLATION_LI
 
 def peak(scores: Operand) -> Column:
     """The greatest finite element of a list of scores, null without one."""
-    return F.array_max(F.filter(column(scores), is_finite))
+    below_infinity = F.array_remove(F.array_remove(column(scores), math.nan), math.inf)
+    return F.nullif(F.array_max(below_infinity), F.lit(-math.inf))
 
 
 def alarms(r: Operand, score: Operand, threshold: float = ALARM_THRESHOLD) -> Column:

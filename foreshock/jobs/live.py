@@ -6,6 +6,8 @@ Each keeps its checkpoint, state and outputs in ``job_dir`` and resumes from the
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
@@ -41,12 +43,13 @@ def aggregate(
     job_dir: str,
     limit_ms: int = VIOLATION_LIMIT_MS,
     delay: int = CLOSE_DELAY,
+    max_ahead_s: float = math.inf,
     start: str = LATEST,
     every: str | None = None,
     input_ends: bool = False,
 ) -> None:
     """Turn the two topics into one closed record per series and second, published and archived as JSON."""
-    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, limit_ms, delay)
+    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, limit_ms, delay, max_ahead_s=max_ahead_s)
     job.start(job.subscribe(responses_topic, stats_topic, start), every).awaitTermination()
     if input_ends:
         job.drain()

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are narrow and compress well, so a small shuffle can still hold seconds of window work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A micro-batch of training uses over 300 generated classes, which the default of 100 would compile each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import finite_or_null
 from foreshock.functions.once import once
-from foreshock.functions.text import parse_as
+from foreshock.functions.text import matches, parse_as
 from foreshock.sources.tables import SCHEMAS
 
 FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean")
@@ -51,7 +51,7 @@ def payload_fields(fields: Sequence[str]) -> Column:
 
 
 def as_number(text: Column) -> Column:
-    return finite_or_null(parse_as(text, JSON_NUMBER, "double"))
+    return F.when(matches(text, JSON_NUMBER), finite_or_null(text.try_cast("double")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from foreshock.jobs import live
 from foreshock.plans.streams_sql import PERIODIC_STATS_STREAM
 from foreshock.sources import feed
 from foreshock.sources.tables import load
+from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
@@ -29,8 +30,9 @@ class Inbox:
         self.path, self._table, self._files, self._messages = str(folder), table, 0, 0
 
     def put(self, *rows: tuple) -> None:
+        """The file is hidden until it is complete, in case a stream is looking."""
         self._files += 1
-        write_table(f"{self.path}/{self._files}.parquet", self._table, rows)
+        Path(write_table(f"{self.path}/_writing", self._table, rows)).rename(f"{self.path}/{self._files}.parquet")
 
     def send(self, *messages: tuple[float, str], series: str = "web") -> None:
         """Messages as arrival second and payload."""
@@ -85,6 +87,22 @@ def test_aggregator_across_split_instants_lag_and_a_crash(spark, responses, stat
         live.aggregate(spark, responses.path, stats.path, topic, archive, f"{job_dir}-fresh")
 
 
+def test_a_running_aggregator_can_ignore_a_clock_that_is_far_ahead(spark, responses, stats, job_dir):
+    job = Aggregator(spark, job_dir, f"{job_dir}/topic", f"{job_dir}/archive", max_wait_s=20, max_ahead_s=60)
+    responses.send((100, "1,3700"), (101, "10,100"))
+    stats.send((101, "100,5,5"))
+    query = job.start(job.subscribe(responses.path, stats.path, **EARLIEST), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.records().collect() == []
+        # The stats topic falls silent, which holds the responses up for 20 seconds and no longer.
+        responses.send((105, "10,105"), (126, "10,126"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.records("web").collect() == [("web", 100, 5, 5, 10, 1, 10, 0, 10)]
+
+
 def test_a_consumer_starts_at_the_end_by_default_but_misses_nothing_while_stopped(spark, responses, stats, job_dir):
     responses.send((1, "old"))
     live.count_messages(spark, responses.path, stats.path, job_dir)
