@@ -104,6 +104,8 @@ def running(
     ``position`` is an integer that is unique within a key, such as a line number or a second, so a
     block holds no more rows than positions. ``start`` continues an earlier run: it has one row per key,
     with the value that each accumulator had reached, under the accumulator's name.
+
+    For example, ``running(readings, ["series_id"], "reading_id", r=tally(), last_cpu=previous("cpu"))``.
     """
     spark = rows.sparkSession
     blocks = rows.withColumn(BLOCK, quotient(position, block_size(spark)))
@@ -143,10 +145,8 @@ def _accumulate(
 
     within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(*order))
     local = {name: accumulator.over(within) for name, accumulator in accumulators.items() if not accumulator.is_overall}
-    results = [
-        f"{accumulator.join.format(earlier=carried[name], later=name) if name in local else carried[name]} AS {name}"
-        for name, accumulator in accumulators.items()
-    ]
+    joined = {name: accumulators[name].join.format(earlier=carried[name], later=name) for name in local}
+    results = [f"{value} AS {name}" for name, value in (carried | joined).items()]
     kept = [f"`{name}`" for name in blocks.columns if name not in (BLOCK, *accumulators)]
     return blocks.withColumns(local).join(carries, [*keys, BLOCK], "left").selectExpr(*kept, *results)
 
@@ -167,6 +167,7 @@ def _carry_across(
 
 
 def _frames(window: WindowSpec) -> Callable[[int], WindowSpec]:
+    """The frames of ``window`` by their end, each built once, since building one takes several calls to the JVM."""
     return cache(partial(up_to, window))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from foreshock.functions.numeric import finite_or_null
 from foreshock.functions.once import once
 from foreshock.functions.text import matches, parse_as
+from foreshock.sources.folders import newest_version
 from foreshock.sources.tables import SCHEMAS
 
 FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean")
@@ -96,7 +97,7 @@ def write_archive(records: DataFrame, path: str) -> None:
 
 def read_archive(spark: SparkSession, path: str, series_id: str | None = None) -> DataFrame:
     """The records that :func:`write_archive` wrote; for one series, only its shard is read."""
-    lines = spark.read.schema(ARCHIVE_SCHEMA).json(path)
+    lines = spark.read.schema(ARCHIVE_SCHEMA).json(newest_version(spark, path))
     if series_id is not None:
         lines = lines.where((F.col("shard") == _shard(F.lit(series_id))) & (F.col("series_id") == series_id))
     return lines.select("series_id", F.col("timestamp").alias("epoch"), *FIELDS[1:])
@@ -104,7 +105,7 @@ def read_archive(spark: SparkSession, path: str, series_id: str | None = None) -
 
 def read_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
     """The feed lines of one phase, from the JSON-lines files below ``path``."""
-    return _as_lines(spark.read.json(path, FILE_SCHEMA, recursiveFileLookup=True), phase)
+    return _as_lines(spark.read.json(newest_version(spark, path), FILE_SCHEMA, recursiveFileLookup=True), phase)
 
 
 def stream_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:

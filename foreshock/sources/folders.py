@@ -33,9 +33,8 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The entries that begin with ``prefix``, without it; none if the folder does not exist."""
-        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
-        names = [entry.getPath().getName() for entry in entries]
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        entries = self._files.globStatus(self._hadoop_path(self._root, f"{prefix}*")) or []
+        return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
 
     def write_json(self, name: str, content: dict) -> None:
         """Keep a few settings or figures as a file, without the cost of a Spark job."""
@@ -122,3 +121,9 @@ class Document(Commits):
 
     def load(self) -> dict:
         return Folder(self.spark, self.latest()).read_json(self.FILE)
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The newest version in ``path``, or ``path`` itself if it is not a folder of versions."""
+    versions = Commits(spark, path)
+    return versions.latest() if versions.numbers() else path

@@ -37,8 +37,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """All Parquet files at or below ``path``, with the schema of the table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    """A Parquet file or folder, partitioned or not, with the columns of the table ``name``."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
+    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*columns)
 
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -54,4 +55,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out over all cores before costly parsing. A large input is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -55,11 +55,11 @@ class Replay:
 
     def deliver(self) -> None:
         """Let the next slice of every table appear."""
-        slice_no = self._waiting.pop(0)
+        part = f"slice={self._waiting.pop(0)}"
         for name in self._tables:
             staged = Folder(self._spark, f"{self._folder}/staged/{name}")
-            if staged.holds(f"slice={slice_no}"):
-                Folder(self._spark, self.path(name)).adopt(f"{staged.path}/slice={slice_no}", f"slice-{slice_no}")
+            if staged.holds(part):
+                Folder(self._spark, self.path(name)).adopt(f"{staged.path}/{part}", part)
 
     def play(self, *consumers: Callable[[], StreamingQuery]) -> None:
         """Deliver the remaining slices. The consumers are started after each, catch up and stop."""

@@ -9,6 +9,7 @@ import pytest
 
 from foreshock.sources import kafka
 from foreshock.sources.storage import AppendedTable, HourlyTable, ReplacedTable, UniqueTable, read_latest, replace_table
+from foreshock.sources.tables import SCHEMAS, read_table
 from foreshock.sources.topics import Publisher
 from foreshock.sources.workspace import scratch_folder, shared_folder
 from foreshock.streaming.micro_batches import State
@@ -73,6 +74,12 @@ def test_state_drops_only_what_the_same_run_wrote(spark, tmp_path):
     assert state.numbers() == [0, 2, 3]
 
 
+def test_an_input_may_be_partitioned_by_any_column(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "start", "browse", 2025)], f"{SCHEMAS['page_states']}, year int")
+    pages.write.partitionBy("year", "state").parquet(str(tmp_path / "pages"))
+    assert read_table(spark, str(tmp_path / "pages"), "page_states").collect() == [(1, "start", "browse")]
+
+
 def test_scratch_folders_are_fresh_and_shared(spark):
     first, second = scratch_folder(spark, "trial"), scratch_folder(spark, "trial")
     assert first != second and first.startswith(shared_folder(spark))
