@@ -46,6 +46,9 @@ REACH = (ACTIVE_COLUMNS - ACTIVATION_THRESHOLD) // 2 // TILE
 # A cell stands for one of three short-range cases and one of four paces of the load.
 PACES = CELLS_PER_COLUMN // 3
 
+# The cells that were active at the reading before.
+STATE = ["from_cell", "from_a", "from_b"]
+
 # The upper level sees the mean of this many of the lower level's patterns.
 POOLED_READINGS = 4
 
@@ -76,9 +79,36 @@ def _time() -> Column:
     return F.when(F.col("phase") == TRAIN, F.col("r")).otherwise(F.col("r") + TEST_PHASE_START)
 
 
-def _active_tiles() -> Column:
-    runs = [F.col("site_a"), F.col("site_b") + BANK_TILES]
-    return F.concat(*[F.sequence(first, first + (RUN_TILES - 1)) for first in runs])
+def _active_runs() -> list[Column]:
+    """The first tile of each bank's active run, counted across both banks."""
+    return [F.col("site_a"), F.col("site_b") + BANK_TILES]
+
+
+def _predictions(steps: DataFrame, memory: Sequence[str]) -> DataFrame:
+    """Per state that occurs, the ``runs`` of columns that it predicts, each with the record ``since`` which it does.
+
+    A state hears the segments of the at most ``(2 * REACH + 1) ** 2`` learned states that lie near it, and it
+    cannot predict more runs than there are tiles.
+    """
+    state = [*memory, *STATE]
+    grown = steps.where(F.col("phase") == TRAIN).withColumn("run", F.explode(F.array(*_active_runs())))
+    segments = grown.groupBy(*state, "run").agg(F.min("r").alias("since"))
+    sources = segments.withColumnsRenamed({"from_a": "source_a", "from_b": "source_b"})
+
+    near_a = F.explode(F.sequence(F.col("from_a") - REACH, F.col("from_a") + REACH))
+    near_b = F.abs(F.col("source_b") - F.col("from_b")) <= REACH
+    probes = steps.select(*state).distinct().withColumn("source_a", near_a)
+    heard = probes.join(sources, [*memory, "from_cell", "source_a"]).where(near_b)
+    runs = heard.groupBy(*state, "run").agg(F.min("since").alias("since"))
+    return runs.groupBy(*state).agg(F.collect_list(F.struct("run", "since")).alias("runs"))
+
+
+def _predicted_tiles(active_run: Column) -> Column:
+    """The tiles of an active run that the ``predicted`` runs cover. Only the nearest on either side matters."""
+    offsets = F.transform("predicted", lambda run: run - active_run)
+    from_below = RUN_TILES + F.array_max(F.filter(offsets, lambda offset: offset <= 0))
+    from_above = RUN_TILES - F.array_min(F.filter(offsets, lambda offset: offset > 0))
+    return F.least(F.greatest(from_below, F.lit(0)) + F.greatest(from_above, F.lit(0)), F.lit(RUN_TILES))
 
 
 def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
@@ -90,26 +120,11 @@ def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
     steps = materialize(
         near.with_columns(from_a=near.back("site_a"), from_b=near.back("site_b"), from_cell=near.back("cell"))
     )
-    state = [*memory, "from_cell", "from_a", "from_b"]
-    followed = steps.dropna(subset=state)
-
-    grown = followed.where(F.col("phase") == TRAIN).withColumn("tile", F.explode(_active_tiles()))
-    segments = grown.groupBy(*state, "tile").agg(F.min("r").alias("since"))
-    listed = F.collect_list(F.struct("tile", "since"))
-    by_source = segments.groupBy(*state).agg(listed.alias("segments"))
-
-    # Each state is joined with the at most (2 * REACH + 1)**2 learned states that lie near it.
-    sources = by_source.withColumnsRenamed({"from_a": "source_a", "from_b": "source_b"})
-    near_a = F.explode(F.sequence(F.col("from_a") - REACH, F.col("from_a") + REACH))
-    near_b = F.abs(F.col("source_b") - F.col("from_b")) <= REACH
-    probes = followed.select(*state).distinct().withColumn("source_a", near_a)
-    heard = probes.join(sources, [*memory, "from_cell", "source_a"]).where(near_b)
-    tiles = heard.select(*state, F.inline("segments")).groupBy(*state, "tile").agg(F.min("since").alias("since"))
-    predictions = tiles.groupBy(*state).agg(F.map_from_entries(listed).alias("since"))
-
-    rows = lookup(steps, predictions, state, ["reading_id"], key_weights(steps, *memory))
-    predicted = F.size(F.filter(_active_tiles(), lambda tile: F.try_element_at("since", tile) < _time())) * TILE
-    scored = rows.select(*patterns.columns, predicted.alias("predicted_columns"))
+    predictions = _predictions(steps.dropna(subset=STATE), memory)
+    rows = lookup(steps, predictions, [*memory, *STATE], ["reading_id"], key_weights(steps, *memory))
+    rows = rows.withColumn("predicted", F.filter("runs", lambda run: run["since"] < _time())["run"])
+    columns = sum(map(_predicted_tiles, _active_runs())) * TILE
+    scored = rows.select(*patterns.columns, columns.alias("predicted_columns"))
     return scored.withColumn("anomaly_score", (ACTIVE_COLUMNS - F.col("predicted_columns")) / ACTIVE_COLUMNS)
 
 
