@@ -61,21 +61,38 @@ COMMANDS: dict[str, Callable] = {
     "live-quality": live.report_quality,
 }
 
+OPTION_HELP = {
+    "delay": "seconds that the aggregator holds open",
+    "every": 'keep running and look for input at this interval, such as "10 seconds"',
+    "forward_to": "a further topic to send the messages to, such as kafka://host:9092/responsetime",
+    "input_ends": "no more input will come, so finish what is still waiting",
+    "limit_ms": "response time from which a request breaks the service level",
+    "lookahead": "records within which a violation makes an alarm true",
+    "max_ahead_s": "a message stamped more than this after its arrival is invalid",
+    "max_pause_s": "a longer pause begins a new visit",
+    "output_dir": "write the result here as a table",
+    "save_every": "records of a series per saved model version",
+    "start": '"earliest" or "latest": where to begin in a topic on the first run',
+    "steps": "count pairs of readings up to this many places apart",
+    "threshold": "a score above this raises an alarm",
+}
+
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        meaning = OPTION_HELP.get(parameter.name, "")
         if default is parameter.empty:
             choices = QUERIES if job is run_query and parameter.name == "name" else None
             parser.add_argument(parameter.name, choices=choices, metavar=parameter.name)
         elif default is False:
-            parser.add_argument(option, action="store_true")
+            parser.add_argument(option, action="store_true", help=meaning)
         elif default is None:
-            parser.add_argument(option)
+            parser.add_argument(option, help=meaning)
         else:
-            parser.add_argument(option, type=type(default), default=default, help="default: %(default)s")
+            parser.add_argument(option, type=type(default), default=default, help=f"{meaning} (default: {default})")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -104,9 +104,9 @@ def _mean_changes() -> Column:
     return F.expr(f"array({', '.join(means)})").cast("array<int>")
 
 
-def _path(changes: Column) -> Column:
+def _path(bucket: Column, changes: Column) -> Column:
     """The buckets forecast to follow ``bucket``."""
-    return F.transform(changes, lambda change: clip(F.col("bucket") + change, 0, PERCENT.last_bucket))
+    return F.transform(changes, lambda change: clip(bucket + change, 0, PERCENT.last_bucket))
 
 
 def _surprise(expected: Column, change: Column, mem_change: Column | None = None) -> Column:
@@ -222,7 +222,8 @@ def _outlooks(examples: DataFrame, totals: DataFrame) -> DataFrame:
     sums = {
         name: F.col(f"before_{name}") + or_zero(F.sum(name).over(completed[step])) for name, step in STEP_OF_SUM.items()
     }
-    forecasts = F.transform(_path(_mean_changes()), lambda bucket: F.rint(PERCENT.decode(bucket) * 10) / 10)
+    path = _path(F.col("bucket"), _mean_changes())
+    forecasts = F.transform(path, lambda bucket: F.rint(PERCENT.decode(bucket) * 10) / 10)
     issued = F.when(F.col("model") != CPU_MEM_MODEL, forecasts).alias("forecasts")
     # The window needs the examples shuffled and sorted by these keys anyway, so a broadcast would save nothing.
     informed = examples.join(before.hint("merge"), keys).withColumns(sums).where("is_new")
@@ -301,14 +302,31 @@ class ModelStore(AppendedTable):
         return saved.groupBy(*MODEL).agg(F.max_by("contexts", F.struct("batch", "records_seen")).alias("contexts"))
 
 
+def _frozen_surprise(from_bucket: Column, bucket: Column) -> Column:
+    return _surprise(F.try_element_at("expected", _cpu_context(from_bucket)), bucket - from_bucket)
+
+
 def freeze(models: DataFrame) -> DataFrame:
-    """Each series' processor model as the two maps by context that scoring needs."""
+    """Each series' processor model as two maps by context: ``expected``, and ``peaks_ahead`` of the band's buckets.
+
+    The forecast path depends on a record's bucket alone, so it is scored here, once per bucket and not per record.
+    """
     contexts = models.where(F.col("model") == CPU_MODEL).select("series_id", F.inline("contexts"))
     maps = {"expected": _expected(), "changes": _mean_changes()}
-    return contexts.groupBy("series_id").agg(
+    packed = contexts.groupBy("series_id").agg(
         *[F.map_from_entries(F.collect_list(F.struct("context", value))).alias(name) for name, value in maps.items()]
     )
 
+    def peaks_of_band(band: Column, changes: Column) -> Column:
+        def peak_ahead(bucket: Column) -> Column:
+            path = _path(bucket, changes)
+            path_before = F.slice(F.array_prepend(path, bucket), 1, FORECAST_STEPS)
+            return F.array_max(F.zip_with(path_before, path, _frozen_surprise))
+
+        return F.transform(F.sequence(band * CPU_BAND, (band + 1) * CPU_BAND - 1), peak_ahead)
+
+    return packed.select("series_id", "expected", F.transform_values("changes", peaks_of_band).alias("peaks_ahead"))
+
 
 def score_frozen(records: DataFrame, frozen: DataFrame, last: DataFrame | None = None) -> DataFrame:
     """Add ``r`` of ``n``, ``bucket``, ``score``, and ``peak_score`` over the record and its forecast successors.
@@ -321,16 +339,10 @@ def score_frozen(records: DataFrame, frozen: DataFrame, last: DataFrame | None =
         encoded, ["series_id"], "line_id", start, r=tally(), n=tally().overall(), from_bucket=previous("bucket")
     )
     rows = lookup(steps, frozen, ["series_id"], ["line_id"], key_weights(records, "series_id"), how="inner")
-
-    def surprise(from_bucket: Column, bucket: Column) -> Column:
-        return _surprise(F.try_element_at("expected", _cpu_context(from_bucket)), bucket - from_bucket)
-
-    unchanged = F.array_repeat(F.lit(0), FORECAST_STEPS)
-    rows = rows.withColumn("path", _path(F.coalesce(F.try_element_at("changes", _cpu_context("bucket")), unchanged)))
-    walk = F.concat(F.array("from_bucket", "bucket"), "path")
-    scores = F.zip_with(F.slice(walk, 1, FORECAST_STEPS + 1), F.slice(walk, 2, FORECAST_STEPS + 1), surprise)
-    scored = rows.withColumn("scores", scores)
-    return scored.select(*steps.columns, F.col("scores")[0].alias("score"), F.array_max("scores").alias("peak_score"))
+    ahead = F.get(F.try_element_at("peaks_ahead", _cpu_context("bucket")), F.col("bucket") % CPU_BAND)
+    peak = F.greatest("score", F.coalesce(ahead, F.lit(1.0))).alias("peak_score")
+    scored = rows.withColumn("score", _frozen_surprise(F.col("from_bucket"), F.col("bucket")))
+    return scored.select(*steps.columns, "score", peak)
 
 
 def score_all_frozen(records: DataFrame, models: DataFrame) -> DataFrame:

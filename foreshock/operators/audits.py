@@ -20,7 +20,7 @@ ACCURACY_TOLERANCE = 0.000001
 
 def audit_feed(lines: DataFrame) -> DataFrame:
     """Per series and field, how many lines are unreadable and how many values missing, usable or malformed."""
-    texts = lines.select("series_id", feed.payload_fields(feed.FIELDS).alias("texts"))
+    texts = feed.with_texts(lines, feed.FIELDS)
     fields = [F.struct(F.lit(name).alias("field"), F.col("texts")[name].alias("text")) for name in feed.FIELDS]
     values = texts.select("series_id", F.col("texts").isNotNull().alias("readable"), F.inline(F.array(*fields)))
     text = F.col("text")

@@ -35,20 +35,18 @@ ARCHIVE_SCHEMA = (
 )
 
 
-def payload_fields(fields: Sequence[str]) -> Column:
-    """The text of ``fields`` as a struct; null unless ``payload`` is exactly one JSON object.
+def with_texts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``texts`` with the text of each field; it is null unless ``payload`` is exactly one JSON object.
 
     Spark's parser stops after the first value and would accept two records run together. So the payload
     is read as a list, followed by a marker that is in second place only if nothing came in between.
     """
-    marker = F.xxhash64("payload").cast("string")
+    marker = F.xxhash64("payload")
     listed = F.concat(F.lit("["), "payload", F.lit(',{"_end":"'), marker, F.lit('"}]'))
     schema = ", ".join(f"`{name}`: string" for name in (*fields, "_end"))
-
-    def only_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)["_end"] == marker), F.get(values, 0))
-
-    return F.explode(F.transform(F.array(F.from_json(listed, f"array<struct<{schema}>>", STRICT_JSON)), only_object))
+    parsed = lines.withColumn("_objects", once(F.from_json(listed, f"array<struct<{schema}>>", STRICT_JSON)))
+    is_alone = F.get("_objects", 1)["_end"].try_cast("bigint") == marker
+    return parsed.withColumn("texts", F.when(is_alone, F.get("_objects", 0))).drop("_objects")
 
 
 def as_number(text: Column) -> Column:
@@ -57,13 +55,13 @@ def as_number(text: Column) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and ``is_record``. A number may stand in quotes."""
-    texts = lines.withColumn("_text", payload_fields(RECORD_FIELDS))
+    texts = with_texts(lines, RECORD_FIELDS)
     values = {
-        "epoch": parse_as(F.col("_text.timestamp"), INTEGER, "bigint"),
-        "cpu": as_number(F.col("_text.cpu")),
-        "mem": as_number(F.col("_text.mem")),
-        "violations": parse_as(F.col("_text.violations"), INTEGER, "bigint"),
-        "mean": parse_as(F.col("_text.mean"), INTEGER, "bigint"),
+        "epoch": parse_as(F.col("texts.timestamp"), INTEGER, "bigint"),
+        "cpu": as_number(F.col("texts.cpu")),
+        "mem": as_number(F.col("texts.mem")),
+        "violations": parse_as(F.col("texts.violations"), INTEGER, "bigint"),
+        "mean": parse_as(F.col("texts.mean"), INTEGER, "bigint"),
     }
     typed = texts.withColumn("_values", once(F.struct(*[value.alias(name) for name, value in values.items()])))
     is_record = F.expr(" AND ".join(f"_values.{name} IS NOT NULL" for name in values))
