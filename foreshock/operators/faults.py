@@ -1,18 +1,27 @@
-"""Leaks from the operators' diary: laid over recorded load, or held against what happened."""
+"""Leaks from the operators' diary: laid over recorded load, or held against what happened.
+
+A fault covers its series' seconds from ``start_epoch`` up to, not including, ``end_epoch``. Faults may overlap and
+be of any length, so seconds are never paired with the faults that cover them. A second is covered exactly if, of
+the faults that have not ended by then, the one that starts first has started.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foreshock.defaults import VIOLATION_LIMIT_MS
 from foreshock.functions.detection import violates
 from foreshock.functions.numeric import is_finite
-from foreshock.operators.joins import join_covering, key_weights, lookup
+from foreshock.operators.detectors import DETECTOR
+from foreshock.operators.joins import from_then_on, lookup
+from foreshock.operators.ordering import lowest, total
 from foreshock.operators.seconds import SECOND
 from foreshock.operators.service_levels import record_measures
 from foreshock.sources.workspace import materialize
 
+KINDS = ("cpu", "mem")
+
 # A leak whose stop was not noted ran this long.
 UNNOTED_DURATION_S = 100
 
@@ -22,19 +31,24 @@ FULL_LOAD = 100.0
 
 
 def intervals(diary: DataFrame, executed: bool) -> DataFrame:
-    """The faults that ran, or those only planned, each with an ``end_epoch``."""
+    """The faults that ran, or those only planned, that cover at least one second. Each has an ``end_epoch``."""
     end = F.coalesce("end_epoch", F.try_add("start_epoch", F.lit(UNNOTED_DURATION_S)))
-    return diary.where(F.col("executed") == executed).withColumn("end_epoch", end).drop("executed")
+    chosen = diary.where((F.col("executed") == executed) & (F.col("start_epoch") < end))
+    return chosen.withColumn("end_epoch", end).drop("executed")
+
+
+def _by_last_second(faults: DataFrame) -> GroupedData:
+    return faults.groupBy("series_id", (F.col("end_epoch") - 1).alias("epoch"))
 
 
 def _under_planned_leak(readings: DataFrame, diary: DataFrame, kind: str) -> DataFrame:
     """Add the ``injection_id`` of the earliest planned leak over each reading, and its age ``secs``."""
     leaks = intervals(diary, executed=False).where(F.col("kind") == kind)
-    covered = join_covering(readings.select(*SECOND).distinct(), leaks)
-    earliest = covered.groupBy(*SECOND).agg(F.min(F.struct("start_epoch", "injection_id")).alias("leak"))
-    marked = lookup(readings, earliest, SECOND, ["reading_id"], key_weights(readings, "series_id"))
-    age = F.col("epoch") - F.col("leak.start_epoch")
-    return marked.withColumns({"injection_id": F.col("leak.injection_id"), "secs": age}).drop("leak")
+    ending = _by_last_second(leaks).agg(F.min(F.struct("start_epoch", "injection_id")).alias("leak"))
+    marked = from_then_on(readings, ending, ["series_id"], ["reading_id"], leak=lowest("leak"))
+    leak = F.when(F.col("leak.start_epoch") <= F.col("epoch"), F.col("leak"))
+    age = F.col("epoch") - leak["start_epoch"]
+    return marked.withColumns({"injection_id": leak["injection_id"], "secs": age}).drop("leak")
 
 
 def inject_cpu_ramp(readings: DataFrame, diary: DataFrame) -> DataFrame:
@@ -52,37 +66,53 @@ def inject_memory_leak(readings: DataFrame, diary: DataFrame) -> DataFrame:
 
 
 def onset_delay(records: DataFrame, diary: DataFrame, limit_ms: int = VIOLATION_LIMIT_MS) -> DataFrame:
-    """Per executed fault, the seconds until its first violating feed record, beside the mean of its kind."""
-    seconds = records.groupBy(*SECOND).agg(
-        F.count("*").alias("records"), F.bool_or(violates("violations", "mean", limit_ms)).alias("violation")
-    )
-    age = F.col("epoch") - F.col("start_epoch")
-    delays = materialize(
-        join_covering(seconds, intervals(diary, executed=True))
-        .groupBy("injection_id", "series_id", "kind")
-        .agg(F.sum("records").alias("records"), F.min(F.when(F.col("violation"), age)).alias("delay_s"))
+    """Per executed fault, the seconds until its first violating feed record, beside the mean of its kind.
+
+    A fault's records are those that lie ahead at its start, less those that still do at its end.
+    """
+    violating = F.min(F.when(violates("violations", "mean", limit_ms), F.col("epoch"))).alias("violating")
+    seconds = materialize(records.groupBy(*SECOND).agg(F.count("*").alias("records"), violating))
+    ends = intervals(diary, executed=True).withColumn("epoch", F.explode(F.array("start_epoch", "end_epoch")))
+    seen = from_then_on(ends, seconds, ["series_id"], ["injection_id"], ahead=total("records"), hit=lowest("violating"))
+    delay = F.when(F.col("hit") < F.col("end_epoch"), F.col("hit") - F.col("start_epoch"))
+    faults = seen.groupBy("injection_id", "series_id", "kind").agg(
+        (F.max("ahead") - F.min("ahead")).alias("records"), F.min(delay).alias("delay_s")
     )
+    delays = materialize(faults.where(F.col("records") > 0))
     means = delays.groupBy("kind").agg(F.avg("delay_s").alias("kind_avg_delay_s"))
     return lookup(delays, means, ["kind"], spread_by=["injection_id"]).select(*delays.columns, "kind_avg_delay_s")
 
 
 def impact_by_kind(records: DataFrame, diary: DataFrame) -> DataFrame:
     """Load and latency of each series under processor leaks, memory leaks, both and neither."""
-    records = materialize(records)
-    leaks = intervals(diary, executed=True).where(F.col("kind").isin("cpu", "mem"))
-    is_cpu = F.col("kind") == "cpu"
-    state = F.when(F.bool_and(is_cpu), "cpu").when(F.bool_or(is_cpu), "both").otherwise("mem")
-    states = join_covering(records.select(*SECOND), leaks).groupBy(*SECOND).agg(state.alias("fault_state"))
-    seconds = records.join(states, SECOND, "left").fillna({"fault_state": "none"})
-    return seconds.groupBy("series_id", "fault_state").agg(
+    starts = [F.min(F.when(F.col("kind") == kind, F.col("start_epoch"))).alias(f"{kind}_start") for kind in KINDS]
+    ending = _by_last_second(intervals(diary, executed=True)).agg(*starts)
+    first_starts = {f"{kind}_start": lowest(f"{kind}_start") for kind in KINDS}
+    seconds = from_then_on(materialize(records), ending, ["series_id"], ["epoch"], **first_starts)
+    cpu, mem = (F.col(start) <= F.col("epoch") for start in first_starts)
+    state = F.when(cpu & mem, "both").when(cpu, "cpu").when(mem, "mem").otherwise("none")
+    return seconds.groupBy("series_id", state.alias("fault_state")).agg(
         *record_measures("seconds", "violating_seconds", "avg_cpu", "avg_mem", "avg_ms")
     )
 
 
 def detection_per_fault(flagged: DataFrame, diary: DataFrame) -> DataFrame:
-    """Per executed fault and model, whether the first ``alarm`` came before the first ``violation``."""
-    firsts = [F.min(F.when(F.col(flag), F.col("epoch"))).alias(f"first_{flag}") for flag in ("alarm", "violation")]
-    faults = join_covering(flagged, intervals(diary, executed=True)).groupBy("injection_id", "model").agg(*firsts)
+    """Per executed fault and model, whether the first ``alarm`` came before the first ``violation``.
+
+    ``flagged`` has one row per detector and second.
+    """
+    flags = ("alarm", "violation")
+    seconds = materialize(flagged.select(*DETECTOR, "epoch", *flags))
+    starts = intervals(diary, executed=True).withColumnRenamed("start_epoch", "epoch")
+    watched = lookup(starts, seconds.select(*DETECTOR).distinct(), ["series_id"], ["injection_id"], how="inner")
+
+    epoch, end = F.col("epoch"), F.col("end_epoch")
+    firsts = {f"first_{flag}": lowest(F.when(F.col(flag), epoch)) for flag in flags}
+    first_record = lowest(F.when(F.col("alarm").isNotNull(), epoch))
+    seen = from_then_on(materialize(watched), seconds, DETECTOR, ["injection_id"], first_record=first_record, **firsts)
+    covered = [F.when(F.col(first) < end, F.col(first)).alias(first) for first in firsts]
+    faults = seen.where(F.col("first_record") < end).select("injection_id", "model", *covered)
+
     warning = F.col("first_violation") - F.col("first_alarm")
     outcome = (
         F.when(warning >= 0, "warned")

@@ -1,21 +1,22 @@
-"""Joins that stay balanced when one key holds much of the data, and joins of seconds to intervals."""
+"""Joins that stay balanced when one key holds much of the data, and that never form the pairs of a range join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foreshock.operators.ordering import Accumulator, running
 from foreshock.session import block_size
+from foreshock.sources.workspace import materialize
 
 # Only the heaviest keys are salted. Any other key holds less than one in this many rows.
 HEAVY_KEYS = 1024
 
-# An interval is filed in cells of 2**shift seconds, at the finest scale where it needs few of them.
-CELL_SHIFTS = (6, 12, 18, 24, 30, 36, 42, 48, 54, 60)
-CELLS_PER_INTERVAL = 64
+# Several shares per shuffle partition even out the collisions of hashing.
+SHARES_PER_PARTITION = 4
 
 
 def key_weights(rows: DataFrame, *keys: str) -> DataFrame:
@@ -23,6 +24,21 @@ def key_weights(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("weight"))
 
 
+def heavy_keys(weights: DataFrame) -> DataFrame:
+    """At most ``HEAVY_KEYS`` keys, with the number of ``shares`` to cut each into.
+
+    The keys divide a fixed number of shares among them by weight, and no share is much smaller than a block.
+    """
+    spark = weights.sparkSession
+    smallest_share = block_size(spark)
+    all_shares = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [name for name in weights.columns if name != "weight"]
+    top = weights.where(F.col("weight") > smallest_share).orderBy(F.desc("weight"), *keys).limit(HEAVY_KEYS)
+    share = F.greatest(F.sum("weight") / all_shares, F.lit(smallest_share)).alias("_share")
+    listed = top.agg(F.collect_list(F.struct(*keys, "weight")).alias("_top"), share).select(F.inline("_top"), "_share")
+    return listed.select(*keys, F.ceil(F.col("weight") / F.col("_share")).alias("shares"))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,53 +47,36 @@ def lookup(
     weights: DataFrame | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, spreading heavy keys over many tasks.
+    """Join ``rows`` to a ``table`` that has one row per key, or a few, spreading heavy keys over many tasks.
+
+    A heavy key's rows are dealt out by a hash of ``spread_by`` and its table rows are copied once per share; other
+    keys are not copied. Only the short list of heavy keys is broadcast on purpose.
 
-    A heavy key's rows are dealt out by a hash of ``spread_by`` and its table row is copied once per
-    share; other keys are not copied. ``weights`` says which keys are heavy. It may count by only some of
-    the join columns, and is worth passing when that is cheaper than computing ``rows`` a second time.
-    Only the list of heavy keys, at most ``HEAVY_KEYS`` rows, is broadcast on purpose.
+    ``weights`` is worth passing when it is cheaper to get than by computing ``rows`` a second time. It may count by
+    only some of the join columns if the table is of bounded size for each of their values, as a series' model is.
     """
-    spark = rows.sparkSession
     weights = key_weights(rows, *on) if weights is None else weights
-    keys = [name for name in weights.columns if name != "weight"]
-    share = block_size(spark)
-    most_shares = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heavy = F.broadcast(
-        weights.where(F.col("weight") > share)
-        .orderBy(F.desc("weight"), *keys)
-        .limit(HEAVY_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("weight") / share), F.lit(most_shares)).alias("_shares"))
-    )
+    heavy = F.broadcast(heavy_keys(weights).withColumnRenamed("shares", "_shares"))
+    keys = heavy.columns[:-1]
     shares = F.coalesce("_shares", F.lit(1))
     dealt = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     copied = table.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
-def join_covering(seconds: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pair each row of ``seconds`` with the intervals of its series that hold its ``epoch``.
+def from_then_on(
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **accumulators: Accumulator
+) -> DataFrame:
+    """Give each of ``rows`` the accumulators over its key's ``events`` from the row's ``epoch`` onward.
 
-    An interval runs from ``start_epoch`` up to, not including, ``end_epoch``. The join is on series and
-    time cell, so a second meets only intervals near it, and a long series spreads over many tasks. Long
-    intervals use wider cells and so are never copied more than ``CELLS_PER_INTERVAL`` times. Reduce the
-    input to one row per second first, so that repeated readings and repeated intervals don't multiply.
+    ``events`` has one row per key and epoch. The seconds asked about are slotted in among them, and one pass back
+    in time answers them all. The work is linear, however many events lie ahead of however many rows.
     """
-    first, last = F.col("start_epoch"), F.col("end_epoch") - 1
-    fitting = [
-        F.when(F.shiftright(last, shift) - F.shiftright(first, shift) < CELLS_PER_INTERVAL, shift)
-        for shift in CELL_SHIFTS
-    ]
-    scaled = intervals.where(first < F.col("end_epoch")).withColumn("_shift", F.coalesce(*fitting))
-    shifts_in_use = scaled.agg(F.collect_set("_shift")).first()[0] or CELL_SHIFTS[:1]
-
-    def cell(epoch: Column) -> Column:
-        return F.call_function("shiftright", epoch, F.col("_shift"))
-
-    filed = scaled.withColumn("_cell", F.explode(F.sequence(cell(first), cell(last))))
-    probes = seconds.withColumn("_shift", F.explode(F.lit(sorted(shifts_in_use))))
-    pairs = probes.withColumn("_cell", cell(F.col("epoch"))).join(filed, ["series_id", "_shift", "_cell"])
-    return pairs.where(F.col("epoch").between(first, last)).drop("_shift", "_cell")
+    second = [*keys, "epoch"]
+    asked = materialize(key_weights(rows, *second))
+    ahead = running(events.join(asked, second, "full"), keys, F.bitwise_not("epoch"), **accumulators)
+    answers = ahead.where(F.col("weight").isNotNull()).select(*second, *accumulators)
+    return lookup(rows, answers, second, spread_by, asked)
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from foreshock.defaults import STEP_CAP, VIOLATION_LIMIT_MS
 from foreshock.functions.numeric import floor_div, floor_to, is_true, or_zero, quotient, ratio
 from foreshock.functions.replies import is_error
 from foreshock.operators.histogram import Histogram
-from foreshock.operators.joins import key_weights, lookup
 from foreshock.operators.ordering import highest, running, running_sorted, tally, total
 from foreshock.operators.seconds import SECOND, as_samples, last_samples
 from foreshock.operators.service_levels import LOAD_BAND
@@ -99,13 +98,17 @@ def latency_under_load(log: DataFrame, stats: DataFrame, limit_ms: int = VIOLATI
     """Errors and latency per page type and band of processor load; the band is -1 without a host sample."""
     second = F.unix_seconds("ts").alias("epoch")
     requests = distinct_requests(log, "series_id", second, "state", "elapsed_ms", is_error().alias("error"))
-    load = last_samples(as_samples(stats)).select(*SECOND, "cpu")
-    loaded = lookup(requests, load, SECOND, spread_by=REQUEST, weights=key_weights(log, "series_id"))
-    return loaded.groupBy("state", F.coalesce(floor_to("cpu", LOAD_BAND), F.lit(-1)).alias("cpu_band")).agg(
+    by_second = requests.groupBy(*SECOND, "state").agg(
         F.count("*").alias("requests"),
         F.count_if("error").alias("errors"),
         F.count_if(F.col("elapsed_ms") >= limit_ms).alias("slow"),
-        F.avg("elapsed_ms").alias("avg_ms"),
+        F.count("elapsed_ms").alias("timed"),
+        F.sum(F.col("elapsed_ms").cast("double")).alias("total_ms"),
+    )
+    loaded = by_second.join(last_samples(as_samples(stats)).select(*SECOND, "cpu"), SECOND, "left")
+    return loaded.groupBy("state", F.coalesce(floor_to("cpu", LOAD_BAND), F.lit(-1)).alias("cpu_band")).agg(
+        *[F.sum(name).alias(name) for name in ("requests", "errors", "slow")],
+        ratio(F.sum("total_ms"), F.sum("timed")).alias("avg_ms"),
     )
 
 

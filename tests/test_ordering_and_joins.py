@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreshock.operators.joins import join_covering, key_weights, lookup
+from foreshock.operators.faults import inject_cpu_ramp
+from foreshock.operators.joins import from_then_on, heavy_keys, key_weights, lookup
 from foreshock.operators.ordering import (
     Neighbourhood,
     highest,
@@ -22,6 +23,7 @@ from foreshock.operators.ordering import (
     up_to,
 )
 from foreshock.session import BLOCK_GROUP_SETTING, BLOCK_SIZE_SETTING
+from foreshock.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 
 
@@ -111,13 +113,32 @@ def test_lookup_equals_a_plain_join(large, how, counted_by):
     assert_same_rows(salted.collect(), rows.join(table, ["key", "value"], how).collect())
 
 
-def test_intervals_of_any_length_find_their_seconds(large):
-    epochs = [-(2**62), -65, -64, -1, 0, 63, 64, 4095, 4096, 10**12]
-    spans = [(0, 64), (63, 65), (5, 5), (9, 2), (-64, 0), (0, 4097), (1, 10**12), (-(2**63), 2**63 - 1)]
-    seconds = large.createDataFrame([(s, e) for s in "ab" for e in epochs], "series_id string, epoch bigint")
-    intervals = large.createDataFrame([("a", *s) for s in spans], "series_id string, start_epoch long, end_epoch long")
-    expected = [("a", epoch, start, end) for epoch in epochs for start, end in spans if start <= epoch < end]
-    assert_same_rows(join_covering(seconds, intervals).collect(), expected)
+def test_heavy_keys_divide_a_fixed_number_of_shares(large):
+    weights = large.range(5000).selectExpr("id AS key", "IF(id = 0, 1023000000, 1000000) AS weight")
+    shares = dict(heavy_keys(weights).collect())
+    assert len(shares) == 1024 and shares.pop(0) == 4 * 12 / 2 and set(shares.values()) == {1}
+
+
+def test_rows_see_all_events_from_their_second_on(large):
+    events = random_rows(large).withColumnRenamed("at", "epoch")
+    asking = [(key, epoch, n) for n, epoch in enumerate([*range(-250, 450, 7), *[5] * 40]) for key in ("a", "absent")]
+    rows = large.createDataFrame(asking, "key string, epoch bigint, n bigint")
+    known = events.collect()
+    expected = [(*row, sum(value or 0 for key, at, value in known if key == row[0] and at >= row[1])) for row in asking]
+    assert_same_rows(from_then_on(rows, events, ["key"], ["n"], ahead=total("value")).collect(), expected)
+
+
+def test_leaks_of_any_length_find_their_seconds(large):
+    epochs = [-(2**61), -65, -64, -1, 0, 63, 64, 4095, 4096, 10**12]
+    spans = [(0, 64), (63, 65), (5, 5), (9, 2), (-64, 0), (0, 4097), (1, 10**12), (-(2**62), 2**63 - 1)]
+    readings = [(str(n), epoch, 0, 1.0) for n in range(len(spans)) for epoch in epochs]
+    diary = [(n, str(n), "cpu", *span, False) for n, span in enumerate(spans)]
+    injected = inject_cpu_ramp(
+        large.createDataFrame(readings, ["series_id", "epoch", "reading_id", "cpu"]),
+        large.createDataFrame(diary, SCHEMAS["fault_injections"]),
+    )
+    expected = [(n, at, at - start) for at in epochs for n, (start, end) in enumerate(spans) if start <= at < end]
+    assert_same_rows(injected.select("injection_id", "epoch", "secs").dropna().collect(), expected)
 
 
 def test_no_task_gets_the_whole_of_a_hot_key(large):
