@@ -25,7 +25,7 @@ from foreshock.defaults import FORECAST_STEPS, STEPS
 from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import Operand, clip, column, is_finite, or_zero, quotient, ratio
 from foreshock.models.load_models import CPU_MEM_MODEL, TWO_LEVEL_MODEL
-from foreshock.operators.joins import key_weights, lookup, union_all
+from foreshock.operators.joins import lookup, union_all
 from foreshock.operators.ordering import Neighbourhood, number_records, running, tally, total
 from foreshock.operators.readings import RECORDING, TEST, TRAIN
 from foreshock.sources.workspace import materialize
@@ -121,7 +121,7 @@ def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
         near.with_columns(from_a=near.back("site_a"), from_b=near.back("site_b"), from_cell=near.back("cell"))
     )
     predictions = _predictions(steps.dropna(subset=STATE), memory)
-    rows = lookup(steps, predictions, [*memory, *STATE], ["reading_id"], key_weights(steps, *memory))
+    rows = lookup(steps, predictions, [*memory, *STATE], spread_by=["reading_id"])
     rows = rows.withColumn("predicted", F.filter("runs", lambda run: run["since"] < _time())["run"])
     columns = sum(map(_predicted_tiles, _active_runs())) * TILE
     scored = rows.select(*patterns.columns, columns.alias("predicted_columns"))

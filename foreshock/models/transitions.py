@@ -55,9 +55,9 @@ def _novelty(distance: Column | str, encoder: ScalarEncoder) -> Column:
     return encoder.unshared_bits(distance) / encoder.active_bits
 
 
-def _consult(rows: DataFrame, table: DataFrame, context: Sequence[str], readings: DataFrame) -> DataFrame:
-    """Look a model's ``table`` up for ``rows`` that were derived from ``readings``."""
-    return lookup(rows, table, ["series_id", *context], ["reading_id"], key_weights(readings, "series_id"))
+def _consult(rows: DataFrame, table: DataFrame, bucket: str, readings: DataFrame) -> DataFrame:
+    """Look a ``table`` by series and ``bucket`` up for ``rows`` that were derived from ``readings``."""
+    return lookup(rows, table, ["series_id", bucket], ["reading_id"], key_weights(readings, "series_id"))
 
 
 @dataclass(frozen=True)
@@ -110,14 +110,14 @@ class TransitionModel:
 
     def score(self, readings: DataFrame, start: DataFrame | None = None) -> DataFrame:
         """Add ``r``, ``bucket``, its ``distance`` from the nearest expected bucket, and ``score`` in 0..1."""
-        steps = _consult(cpu_steps(readings, self.encoder, start), self.expectations(), ["from_bucket"], readings)
+        steps = _consult(cpu_steps(readings, self.encoder, start), self.expectations(), "from_bucket", readings)
         measured = steps.withColumn("distance", _distance("bucket")).drop("expected")
         return measured.withColumn("score", _novelty("distance", self.encoder))
 
     def forecast(self, readings: DataFrame) -> DataFrame:
         """Per reading and step, the most frequent later level and its share."""
         outlook = _by_step(self._most_frequent(), F.struct("forecast_bucket", "support", "confidence"))
-        found = _consult(cpu_buckets(readings, self.encoder), outlook, ["bucket"], readings)
+        found = _consult(cpu_buckets(readings, self.encoder), outlook, "bucket", readings)
         steps = found.withColumn("step", F.explode(F.lit(list(STEPS))))
         return steps.withColumn("best", F.try_element_at("by_step", "step")).select(
             "reading_id",
@@ -135,7 +135,7 @@ class TransitionModel:
         model and not once per reading.
         """
         model = self.materialized()
-        scored = _consult(model.score(readings), model._path_scores(), ["bucket"], readings)
+        scored = _consult(model.score(readings), model._path_scores(), "bucket", readings)
         ahead = [F.coalesce(F.try_element_at("by_step", F.lit(step)), F.lit(1.0)) for step in STEPS]
         return scored.withColumn("scores", F.array("score", *ahead)).select(
             "reading_id",
@@ -185,8 +185,9 @@ def score_two_level(train: DataFrame, test: DataFrame, encoder: ScalarEncoder =
     upper = _expectations(triples, ["back_2", "back_1"], F.col("bucket")).withColumnRenamed("expected", "upper")
     lower = _expectations(pairs, ["back_1"], F.col("bucket")).withColumnRenamed("expected", "lower")
 
-    rows = _consult(cpu_history(test, 2, encoder), upper, ["back_2", "back_1"], test)
-    rows = _consult(rows, lower, ["back_1"], test)
+    context = ["series_id", "back_2", "back_1"]
+    rows = materialize(cpu_history(test, 2, encoder).select("reading_id", *context, "bucket"))
+    rows = _consult(lookup(rows, upper, context, spread_by=["reading_id"]), lower, "back_1", test)
     level = F.when(F.col("upper").isNotNull(), 2).when(F.col("lower").isNotNull(), 1).otherwise(0)
     score = _novelty(_distance("bucket", F.coalesce("upper", "lower")), encoder)
     return rows.select("reading_id", level.alias("level"), score.alias("score"))
@@ -196,7 +197,8 @@ def score_cpu_mem(train: DataFrame, test: DataFrame, encoder: ScalarEncoder = PE
     """Score processor and memory load as one pattern, so that memory leaks show too."""
     context, pattern = ["from_cpu", "from_mem"], ["cpu_bucket", "mem_bucket"]
     counts = cpu_mem_steps(train, encoder).groupBy("series_id", *context, *pattern).agg(F.count("*").alias("pairs"))
-    rows = _consult(cpu_mem_steps(test, encoder), _expectations(counts, context, F.struct(*pattern)), context, test)
+    steps = materialize(cpu_mem_steps(test, encoder).select("reading_id", "series_id", *context, *pattern))
+    rows = lookup(steps, _expectations(counts, context, F.struct(*pattern)), ["series_id", *context], ["reading_id"])
 
     def unshared(candidate: Column) -> Column:
         cpu, mem = (encoder.unshared_bits(candidate[name] - F.col(name)) for name in pattern)

@@ -53,7 +53,7 @@ def lookup(
     keys are not copied. Only the short list of heavy keys is broadcast on purpose.
 
     ``weights`` is worth passing when it is cheaper to get than by computing ``rows`` a second time. It may count by
-    only some of the join columns if the table is of bounded size for each of their values, as a series' model is.
+    only some of the join columns if each of their values has far fewer table rows than a block has positions.
     """
     weights = key_weights(rows, *on) if weights is None else weights
     heavy = F.broadcast(heavy_keys(weights).withColumnRenamed("shares", "_shares"))

@@ -116,7 +116,8 @@ class HourlyTable(_ParquetCommits):
         earlier = self._listing()
 
         def write_hours(path: str) -> None:
-            self._conform(rows).select("*", _hour("epoch")).write.partitionBy("hour").parquet(path)
+            hourly = self._conform(rows).select("*", _hour("epoch"))
+            hourly.hint("rebalance", "hour").write.partitionBy("hour").parquet(path)
             written = Folder(self.spark, path)
             written.write_json(self.LISTING, earlier | dict.fromkeys(written.names("hour="), number))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from statistics import fmean
 
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from foreshock.jobs import ingest, learning, live
-from foreshock.models.load_models import ModelStore
+from foreshock.models.load_models import SCORED_COLUMNS, ModelStore
 from foreshock.plans.feed_sql import READ_FEED_RECORDS
 from foreshock.plans.streams_sql import AGGREGATOR_STREAM
 from foreshock.sources import training_logs
@@ -65,23 +66,27 @@ def versions(feed, trained, save_every: int) -> list[tuple]:
     return rows
 
 
-def read_logs(spark, folder, series: str) -> list[tuple]:
-    """The logs of one series as the library's own reader sees them, after checking that each has one header."""
+def read_logs(spark, folder) -> list[tuple]:
+    """The written logs as the library's own reader sees them."""
     lines = []
-    for model, header in {1: training_logs.FORECAST_HEADER, 3: training_logs.SCORE_HEADER}.items():
-        text = "".join(part.read_text() for part in sorted(folder.glob(f"[!_]*/model={model}/series={series}/part-*")))
-        assert text.startswith(header + "\n") and text.count("actualVal") == 1
-        lines += [(number, series, model, line) for number, line in enumerate(text.splitlines())]
+    for model in (1, 2, 3):
+        header = training_logs.SCORE_HEADER if model == 3 else training_logs.FORECAST_HEADER
+        for part in folder.glob(f"[!_]*/model={model}/part-*"):
+            before_header, *stretches = part.read_text(encoding="utf-8").split(f"{header}\n# ")
+            assert before_header == ""
+            for origin, *values in map(str.splitlines, stretches):
+                series, first = json.loads(origin).values()
+                lines += [(r, series, model, line) for r, line in enumerate(values, start=first)]
     parsed = training_logs.parse_lines(spark.createDataFrame(lines, SCHEMAS["training_logs"]))
-    return parsed.select("model", "line_id", "actual", "anomaly_score", "predictions", "avg_error").collect()
+    return parsed.withColumnRenamed("line_id", "r").select(*SCORED_COLUMNS).collect()
 
 
-def as_logged(trained, series: str) -> list[tuple]:
+def as_logged(trained) -> list[tuple]:
     """The log format has -1 for an error that is not known yet, and its reader keeps that as it stands."""
     return [
-        (model, *entry, errors and [-1.0 if error is None else error for error in errors])
-        for model in (1, 3)
-        for *entry, errors in trained[series, model][1]
+        (*key, *entry, errors and [-1.0 if error is None else error for error in errors])
+        for key, (_, log) in trained.items()
+        for *entry, errors in log
     ]
 
 
@@ -109,7 +114,7 @@ def test_training_job_saves_versions_logs_and_its_time(spark, odd, feed, trained
     store = ModelStore(spark, str(tmp_path / "models"))
 
     assert_same_rows(store.read().drop("score_sum", "contexts").collect(), versions(feed, trained, 11))
-    assert_same_rows(read_logs(spark, tmp_path / "logs", "busy"), as_logged(trained, "busy"))
+    assert_same_rows(read_logs(spark, tmp_path / "logs"), as_logged(trained))
     assert Document(spark, str(tmp_path / "summary")).load()["training_seconds"] > 0
 
     third = store.load(version=3).where("series_id = 'busy'").collect()
@@ -128,7 +133,7 @@ def test_live_training_resumes_after_a_crash(spark, odd, feed, trained, tmp_path
         live.train(spark, *folders, save_every=25, input_ends=part == 1)
 
     assert_same_rows(Trainer(spark, folders[2], folders[1]).read().collect(), versions(feed, trained, 25))
-    assert_same_rows(read_logs(spark, tmp_path / "job" / "logs", "busy"), as_logged(trained, "busy"))
+    assert_same_rows(read_logs(spark, tmp_path / "job" / "logs"), as_logged(trained))
 
 
 def test_frozen_scores_alarms_and_labels(odd, feed, trained):
