@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreshock.functions.numeric import finite_or_null
+from foreshock.functions.numeric import finite_or_null, quotient
 from foreshock.functions.once import once
 from foreshock.functions.text import matches, parse_as
+from foreshock.session import block_size
 from foreshock.sources.folders import newest_version
 from foreshock.sources.tables import SCHEMAS
 
@@ -85,11 +86,11 @@ def _shard(series_id: Column) -> Column:
 def write_archive(records: DataFrame, path: str) -> None:
     """Write aggregate records as JSON lines, in folders by a hash of the series.
 
-    A folder per series would mean millions of tiny files. Spark splits a shard that is too large for one
-    task and joins those that are too small.
+    A folder per series would mean millions of tiny files. A shard's stretches of time are written side by side.
     """
-    sharded = records.withColumn("shard", _shard(F.col("series_id"))).hint("rebalance", "shard")
-    ordered = sharded.sortWithinPartitions("shard", "series_id", "epoch")
+    stretch = quotient("epoch", block_size(records.sparkSession))
+    sharded = records.withColumns({"shard": _shard(F.col("series_id")), "stretch": stretch})
+    ordered = sharded.hint("rebalance", "shard", "stretch").sortWithinPartitions("shard", "series_id", "epoch")
     ordered.select("shard", record_json("series_id").alias("line")).write.partitionBy("shard").text(path)
 
 

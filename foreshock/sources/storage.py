@@ -15,6 +15,9 @@ from foreshock.sources.folders import Batches, Commits, Folder
 
 HOUR_S = 3600
 
+# A task writes five minutes of an hour; Spark splits those further if they are large, and joins them if small.
+FILE_SPAN_S = 300
+
 
 def _hour(time: str) -> Column:
     return floor_div(F.col(time).cast("bigint"), HOUR_S).alias("hour")
@@ -116,8 +119,8 @@ class HourlyTable(_ParquetCommits):
         earlier = self._listing()
 
         def write_hours(path: str) -> None:
-            hourly = self._conform(rows).select("*", _hour("epoch"))
-            hourly.hint("rebalance", "hour").write.partitionBy("hour").parquet(path)
+            hourly = self._conform(rows).select("*", _hour("epoch"), floor_div("epoch", FILE_SPAN_S).alias("span"))
+            hourly.hint("rebalance", "span").drop("span").write.partitionBy("hour").parquet(path)
             written = Folder(self.spark, path)
             written.write_json(self.LISTING, earlier | dict.fromkeys(written.names("hour="), number))
 
