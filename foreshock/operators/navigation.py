@@ -52,7 +52,9 @@ def _chains(log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("requests"), F.count_if(F.col("seq") == 1).alias("openings"))
     )
     share = ratio("requests", F.sum("requests").over(Window.partitionBy("series_id", "state")))
-    return counts.repartition("series_id").withColumn("chance", F.when(F.col("stopped"), 0.0).otherwise(share))
+    # Left to itself, Spark would give these few bytes to one task, though each chain costs a call into Python.
+    spread = counts.repartition(log.sparkSession.sparkContext.defaultParallelism, "series_id")
+    return spread.withColumn("chance", F.when(F.col("stopped"), 0.0).otherwise(share))
 
 
 def state_mix_by_step(log: DataFrame, steps: int = STEP_CAP) -> DataFrame:

@@ -53,10 +53,10 @@ class Accumulator:
     def over(self, frames: Callable[[int], WindowSpec]) -> Column:
         return self.fold(self.value).over(frames(self.frame_end))
 
-    def summary(self, order: Column) -> Column:
+    def summary(self, position: Column) -> Column:
         """The value of a whole block, as an aggregate that needs no sorted input."""
         if self.fold is _last_known:
-            return F.max_by(self.value, F.when(self.value.isNotNull(), order))
+            return F.max_by(self.value, F.when(self.value.isNotNull(), position))
         return self.fold(self.value)
 
 
@@ -109,7 +109,7 @@ def running(
     """
     spark = rows.sparkSession
     blocks = rows.withColumn(BLOCK, quotient(position, block_size(spark)))
-    return _accumulate(blocks, keys, [column(position)], accumulators, start, block_group_size(spark))
+    return _accumulate(blocks, keys, column(position), accumulators, start, block_group_size(spark))
 
 
 def running_sorted(
@@ -117,33 +117,32 @@ def running_sorted(
 ) -> DataFrame:
     """As :func:`running`, for any columns ``order`` that are together unique within a key.
 
-    Nothing is known about the density of timestamps or scores, so the blocks are the ranges of a sampled
-    sort. They are stored, because a second sample could cut them elsewhere.
+    Nothing is known about the density of timestamps or scores, so a distributed sort first gives each row a
+    position. The positions are stored, because a second sort could cut its ranges elsewhere.
     """
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
-    return _accumulate(blocks, keys, [F.col(name) for name in order], accumulators)
+    placed = materialize(rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id()))
+    return running(placed, keys, "_position", **accumulators).drop("_position")
 
 
 def _accumulate(
     blocks: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    position: Column,
     accumulators: Mapping[str, Accumulator],
     start: DataFrame | None = None,
     blocks_per_group: int = 0,
 ) -> DataFrame:
     # The join would add this filter to the summaries alone, and Spark could then not share the work upstream.
     blocks = blocks.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, BLOCK)))
-    sort_key = order[0] if len(order) == 1 else F.struct(*order)
     summaries = blocks.groupBy(*keys, BLOCK).agg(
-        *[accumulator.summary(sort_key).alias(name) for name, accumulator in accumulators.items()]
+        *[accumulator.summary(position).alias(name) for name, accumulator in accumulators.items()]
     )
     if start is not None:
         summaries = summaries.unionByName(start.select(*keys, F.lit(BEFORE_ALL_BLOCKS).alias(BLOCK), *accumulators))
     carried = {name: f"_carried_{name}" for name in accumulators}
     carries = _carry_across(summaries, keys, accumulators, blocks_per_group).withColumnsRenamed(carried)
 
-    within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(*order))
+    within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(position))
     local = {name: accumulator.over(within) for name, accumulator in accumulators.items() if not accumulator.is_overall}
     joined = {name: accumulators[name].join.format(earlier=carried[name], later=name) for name in local}
     results = [f"{value} AS {name}" for name, value in (carried | joined).items()]
@@ -163,7 +162,7 @@ def _carry_across(
         across = _frames(Window.partitionBy(*keys).orderBy(BLOCK))
         return summaries.withColumns({name: accumulator.over(across) for name, accumulator in of_blocks.items()})
     groups = summaries.withColumns({"_member": F.col(BLOCK), BLOCK: quotient(BLOCK, blocks_per_group)})
-    return _accumulate(groups, keys, [F.col("_member")], of_blocks).withColumnRenamed("_member", BLOCK)
+    return _accumulate(groups, keys, F.col("_member"), of_blocks).withColumnRenamed("_member", BLOCK)
 
 
 def _frames(window: WindowSpec) -> Callable[[int], WindowSpec]:

@@ -15,8 +15,8 @@ from foreshock.sources.folders import Batches, Commits, Folder
 
 HOUR_S = 3600
 
-# A task writes five minutes of an hour; Spark splits those further if they are large, and joins them if small.
-FILE_SPAN_S = 300
+# An hour is dealt out to the writing tasks by the minute; Spark splits large minutes further and joins small ones.
+FILE_SPAN_S = 60
 
 
 def _hour(time: str) -> Column:

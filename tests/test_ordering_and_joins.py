@@ -89,7 +89,9 @@ def test_running_carries_on_from_an_earlier_run(large, blocks_per_group):
     assert_same_rows(resumed.collect(), with_plain_windows(rows).where("at >= 90").collect())
 
 
-def test_running_sorted_equals_a_plain_window(large):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_running_sorted_equals_a_plain_window(large, adaptive):
+    large.conf.set("spark.sql.adaptive.enabled", adaptive)
     rows = random_rows(large)
     ordered = running_sorted(rows.withColumn("tie", F.lit("same")), ["key"], ["tie", "at"], **accumulators())
     assert_same_rows(ordered.drop("tie").collect(), with_plain_windows(rows).collect())
