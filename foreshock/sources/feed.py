@@ -22,6 +22,9 @@ FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations",
 RECORD_FIELDS = ("timestamp", "cpu", "mem", "violations", "mean")
 FILE_SCHEMA = ", ".join([SCHEMAS["feed_lines"], *[f"{name} string" for name in RECORD_FIELDS]])
 
+# The feed of a single server need not name it.
+ONLY_SERIES = "default"
+
 # What producers write for a value that they don't have.
 MISSING_MARKS = ("", "None", "null")
 
@@ -116,7 +119,7 @@ def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
     """The messages of the aggregate topic as feed lines, which a series sends in order of their timestamp."""
     timestamp = F.get_json_object("payload", "$.timestamp").try_cast("bigint")
     lines = messages.select(timestamp.alias("line_id"), "series_id", F.lit(phase).alias("phase"), "payload")
-    return lines.dropna(subset=["line_id", "series_id"])
+    return lines.dropna(subset=["line_id"]).fillna({"series_id": ONLY_SERIES})
 
 
 def _as_lines(objects: DataFrame, phase: str) -> DataFrame:
@@ -127,8 +130,8 @@ def _as_lines(objects: DataFrame, phase: str) -> DataFrame:
     is_archived = F.col("line_id").isNull()
     lines = objects.select(
         F.coalesce("line_id", F.col("timestamp").try_cast("bigint")).alias("line_id"),
-        "series_id",
+        F.coalesce("series_id", F.lit(ONLY_SERIES)).alias("series_id"),
         F.coalesce("phase", F.lit(phase)).alias("phase"),
         F.when(is_archived, F.to_json(F.struct(*RECORD_FIELDS))).otherwise(F.col("payload")).alias("payload"),
     )
-    return lines.where(F.col("phase") == phase).dropna(subset=["line_id", "series_id"])
+    return lines.where(F.col("phase") == phase).dropna(subset=["line_id"])

@@ -97,6 +97,7 @@ def test_kafka_records_map_to_messages_and_back(spark):
     messages = kafka.as_messages(records)
     assert len(set(ids(messages))) == 4
     assert set(kafka.as_records(messages).collect()) == {("web", "42,100")}
+    assert {row.series_id for row in kafka.as_messages(records, "shop").collect()} == {"shop"}
 
 
 def test_a_batch_is_handed_to_kafka_once(spark, tmp_path):
@@ -107,6 +108,7 @@ def test_a_batch_is_handed_to_kafka_once(spark, tmp_path):
 
 
 def test_kafka_locations():
-    assert kafka.split_location("kafka://a:9092,b:9092/stats") == ("a:9092,b:9092", "stats")
+    assert kafka.split_location("kafka://a:9092,b:9092/stats") == ("a:9092,b:9092", "stats", None)
+    assert kafka.split_location("kafka://a:9092/stats?series=shop") == ("a:9092", "stats", "shop")
     with pytest.raises(ValueError):
         kafka.split_location("kafka://a:9092")
