@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.operators.ordering import Accumulator, running
-from foreshock.session import block_size
+from foreshock.session import block_size, broadcast_bytes
 from foreshock.sources.workspace import materialize
 
 # Only the heaviest keys are salted. Any other key holds less than one in this many rows.
@@ -64,6 +64,28 @@ def lookup(
     return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
+class SideTable:
+    """A table that is stored once, measured, and then joined to many rows.
+
+    It is broadcast only if its measured size is within ``spark.foreshock.broadcastBytes``. A larger one is joined by
+    a shuffle in which heavy keys are salted. The result is the same either way.
+    """
+
+    def __init__(self, table: DataFrame, row_bytes: Column | int = 64, **figures: Column) -> None:
+        """``figures`` are further aggregates of the table, taken while it is measured."""
+        self.rows = materialize(table)
+        measures = {"count": F.count("*"), "bytes": F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0)), **figures}
+        self.figures = self.rows.agg(*[value.alias(name) for name, value in measures.items()]).first().asDict()
+        self.count = self.figures["count"]
+        self.is_small = self.figures["bytes"] <= broadcast_bytes(table.sparkSession)
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
+        """``rows`` joined to this table. The rows of a heavy key are dealt out by a hash of ``spread_by``."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return lookup(rows, self.rows, on, spread_by, how=how)
+
+
 def from_then_on(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **accumulators: Accumulator
 ) -> DataFrame:

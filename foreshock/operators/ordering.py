@@ -4,8 +4,7 @@ A window partitioned by series alone puts the whole history of a busy server thr
 series is cut into *blocks* that are worked on side by side:
 
 * :func:`running` gives cumulative values. Each block is reduced to one summary row, the summaries are
-  accumulated, and every block starts from the value that the blocks before it reached. On a cluster the
-  summaries are accumulated in the same way, in groups, so that even they never meet in one task.
+  accumulated, and every block starts from the value that the blocks before it reached.
 * :class:`Neighbourhood` gives ``lag``, ``lead`` and bounded frames. Rows near the edge of a block are
   copied into the block beside it and dropped again afterwards.
 
@@ -22,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import Operand, column, quotient
-from foreshock.session import block_group_size, block_size
+from foreshock.session import block_size, id_block_size
 from foreshock.sources.workspace import materialize
 
 BLOCK = "_block"
 BEFORE_ALL_BLOCKS = -(2**63)
 
+# Positions that all series draw from one counter. Their blocks are wider, or one might hold a single row of a series.
+SHARED_IDS = ("line_id", "reading_id")
+
 
 @dataclass(frozen=True)
 class Accumulator:
@@ -107,9 +109,13 @@ def running(
 
     For example, ``running(readings, ["series_id"], "reading_id", r=tally(), last_cpu=previous("cpu"))``.
     """
-    spark = rows.sparkSession
-    blocks = rows.withColumn(BLOCK, quotient(position, block_size(spark)))
-    return _accumulate(blocks, keys, column(position), accumulators, start, block_group_size(spark))
+    return _accumulate(with_blocks(rows, position), keys, column(position), accumulators, start)
+
+
+def with_blocks(rows: DataFrame, position: Operand) -> DataFrame:
+    """``rows`` with the number of the block that their ``position`` lies in."""
+    width = id_block_size if isinstance(position, str) and position in SHARED_IDS else block_size
+    return rows.withColumn(BLOCK, quotient(position, width(rows.sparkSession)))
 
 
 def running_sorted(
@@ -129,8 +135,7 @@ def _accumulate(
     keys: Sequence[str],
     position: Column,
     accumulators: Mapping[str, Accumulator],
-    start: DataFrame | None = None,
-    blocks_per_group: int = 0,
+    start: DataFrame | None,
 ) -> DataFrame:
     # The join would add this filter to the summaries alone, and Spark could then not share the work upstream.
     blocks = blocks.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, BLOCK)))
@@ -140,7 +145,7 @@ def _accumulate(
     if start is not None:
         summaries = summaries.unionByName(start.select(*keys, F.lit(BEFORE_ALL_BLOCKS).alias(BLOCK), *accumulators))
     carried = {name: f"_carried_{name}" for name in accumulators}
-    carries = _carry_across(summaries, keys, accumulators, blocks_per_group).withColumnsRenamed(carried)
+    carries = _carry_across(summaries, keys, accumulators).withColumnsRenamed(carried)
 
     within = _frames(Window.partitionBy(*keys, BLOCK).orderBy(position))
     local = {name: accumulator.over(within) for name, accumulator in accumulators.items() if not accumulator.is_overall}
@@ -150,19 +155,14 @@ def _accumulate(
     return blocks.withColumns(local).join(carries, [*keys, BLOCK], "left").selectExpr(*kept, *results)
 
 
-def _carry_across(
-    summaries: DataFrame, keys: Sequence[str], accumulators: Mapping[str, Accumulator], blocks_per_group: int
-) -> DataFrame:
+def _carry_across(summaries: DataFrame, keys: Sequence[str], accumulators: Mapping[str, Accumulator]) -> DataFrame:
     """Replace each block's summary by that of the blocks before it, or by that of all where that is asked for."""
     of_blocks = {
         name: replace(accumulator if accumulator.is_overall else accumulator.before(), value=F.col(name))
         for name, accumulator in accumulators.items()
     }
-    if not blocks_per_group:
-        across = _frames(Window.partitionBy(*keys).orderBy(BLOCK))
-        return summaries.withColumns({name: accumulator.over(across) for name, accumulator in of_blocks.items()})
-    groups = summaries.withColumns({"_member": F.col(BLOCK), BLOCK: quotient(BLOCK, blocks_per_group)})
-    return _accumulate(groups, keys, F.col("_member"), of_blocks).withColumnRenamed("_member", BLOCK)
+    across = _frames(Window.partitionBy(*keys).orderBy(BLOCK))
+    return summaries.withColumns({name: accumulator.over(across) for name, accumulator in of_blocks.items()})
 
 
 def _frames(window: WindowSpec) -> Callable[[int], WindowSpec]:

@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 BLOCK_SIZE_SETTING = "spark.foreshock.blockSize"
 DEFAULT_BLOCK_SIZE = 8192
 
-BLOCK_GROUP_SETTING = "spark.foreshock.blocksPerGroup"
-CLUSTER_BLOCK_GROUP = 2**20
+ID_BLOCK_SIZE_SETTING = "spark.foreshock.idBlockSize"
+BLOCKS_PER_ID_BLOCK = 128
+
+BROADCAST_SETTING = "spark.foreshock.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,6 +57,11 @@ def block_size(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_SIZE)))
 
 
-def block_group_size(spark: SparkSession) -> int:
-    """How many consecutive blocks of one series a task adds up; 0, the default on one machine, means all."""
-    return int(spark.conf.get(BLOCK_GROUP_SETTING, str(0 if is_local(spark) else CLUSTER_BLOCK_GROUP)))
+def id_block_size(spark: SparkSession) -> int:
+    """As :func:`block_size`, for ids that all series draw from one counter, so that each has only a few of them."""
+    return int(spark.conf.get(ID_BLOCK_SIZE_SETTING, str(BLOCKS_PER_ID_BLOCK * block_size(spark))))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a side table is broadcast. It never changes a result."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from foreshock.session import BLOCK_SIZE_SETTING, build_session
+from foreshock.session import BLOCK_SIZE_SETTING, ID_BLOCK_SIZE_SETTING, build_session
 from foreshock.sources.folders import Folder
 from foreshock.streaming.replay import SLICES_SETTING
 from tests import made_up
@@ -35,6 +35,7 @@ def spark(default_spark: SparkSession) -> SparkSession:
     """A session in which even a few rows span many blocks, count as heavy keys and take several micro-batches."""
     session = default_spark.newSession()
     session.conf.set(BLOCK_SIZE_SETTING, "16")
+    session.conf.set(ID_BLOCK_SIZE_SETTING, "16")
     session.conf.set(SLICES_SETTING, "3")
     return session
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreshock.operators.faults import inject_cpu_ramp
-from foreshock.operators.joins import from_then_on, heavy_keys, key_weights, lookup
+from foreshock.operators.joins import SideTable, from_then_on, heavy_keys, key_weights, lookup
 from foreshock.operators.ordering import (
+    BLOCK,
     Neighbourhood,
     highest,
     latest,
@@ -21,8 +22,9 @@ from foreshock.operators.ordering import (
     tally,
     total,
     up_to,
+    with_blocks,
 )
-from foreshock.session import BLOCK_GROUP_SETTING, BLOCK_SIZE_SETTING
+from foreshock.session import BLOCK_SIZE_SETTING, BROADCAST_SETTING
 from foreshock.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 
@@ -71,16 +73,12 @@ def with_plain_windows(rows: DataFrame) -> DataFrame:
     )
 
 
-@pytest.mark.parametrize("blocks_per_group", [0, 3])
-def test_running_equals_a_plain_window(large, blocks_per_group):
-    large.conf.set(BLOCK_GROUP_SETTING, str(blocks_per_group))
+def test_running_equals_a_plain_window(large):
     rows = random_rows(large)
     assert_same_rows(running(rows, ["key"], "at", **accumulators()).collect(), with_plain_windows(rows).collect())
 
 
-@pytest.mark.parametrize("blocks_per_group", [0, 3])
-def test_running_carries_on_from_an_earlier_run(large, blocks_per_group):
-    large.conf.set(BLOCK_GROUP_SETTING, str(blocks_per_group))
+def test_running_carries_on_from_an_earlier_run(large):
     rows = random_rows(large)
     last = "max_by(value, IF(value IS NULL, NULL, at))"
     reached = ["count(*)", "sum(value)", "min(value)", last, "max(value)", last, "count(*)"]
@@ -155,3 +153,18 @@ def test_no_task_gets_the_whole_of_a_hot_key(large):
     for name, result in results.items():
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("found")).collect()
         assert max(task[1] for task in tasks) < 6000 / 4, name
+
+
+def test_thousands_of_series_with_interleaved_ids_have_few_block_summaries(default_spark):
+    rows = default_spark.range(200_000).selectExpr("id AS line_id", "id % 5000 AS series_id")
+    assert with_blocks(rows, "line_id").select("series_id", BLOCK).distinct().count() == 5000
+    assert running(rows, ["series_id"], "line_id", r=tally()).where("r = line_id div 5000 + 1").count() == 200_000
+
+
+@pytest.mark.parametrize(("limit", "is_small"), [(128, True), (127, False)])
+def test_a_side_table_is_broadcast_only_within_its_limit(large, limit, is_small):
+    large.conf.set(BROADCAST_SETTING, str(limit))
+    rows, table = large.range(90).selectExpr("id", "id % 3 AS key"), large.range(2).selectExpr("id AS key", "-id AS x")
+    side = SideTable(table, row_bytes=64)
+    assert side.is_small == is_small
+    assert_same_rows(side.join_to(rows, ["key"], ["id"]).collect(), rows.join(table, "key", "left").collect())
