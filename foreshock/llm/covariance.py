@@ -20,8 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.frames import SideTable
-from foreshock.operators.joins import union_all
+from foreshock.operators.joins import SideTable, union_all
 from foreshock.sources.workspace import materialize
 
 SUPPORT = 0.75

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from foreshock.llm.frames import SideTable, document_key, packed
+from foreshock.llm.frames import document_key, packed
 from foreshock.llm.tasks import per_row, utf8
+from foreshock.operators.joins import SideTable
 from foreshock.operators.ordering import up_to
 from foreshock.sources.workspace import materialize
 

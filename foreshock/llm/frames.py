@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.functions.once import once
-from foreshock.operators.joins import lookup
-from foreshock.sources.workspace import materialize
-
-BROADCAST_SETTING = "spark.foreshock.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
 
 def fresh_name(rows: DataFrame, stem: str) -> str:
@@ -32,31 +26,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
-class SideTable:
-    """A table that is stored once, measured, and then joined to many rows.
-
-    It is broadcast only if its measured size is within ``spark.foreshock.broadcastBytes``. A larger one is joined by
-    a shuffle in which heavy keys are salted. The result is the same either way.
-    """
-
-    def __init__(self, table: DataFrame, row_bytes: Column | int = 64, **figures: Column) -> None:
-        """``figures`` are further aggregates of the table, taken while it is measured."""
-        self.rows = materialize(table)
-        measures = {"count": F.count("*"), "bytes": F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0)), **figures}
-        self.figures = self.rows.agg(*[value.alias(name) for name, value in measures.items()]).first().asDict()
-        self.count = self.figures["count"]
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = self.figures["bytes"] <= limit
-
-    def join_to(
-        self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
-    ) -> DataFrame:
-        """``rows`` joined to this table. The rows of a heavy key are dealt out by a hash of ``spread_by``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        return lookup(rows, self.rows, on, spread_by, how=how)
-
-
 def packed(rows: DataFrame, **beside: Column) -> DataFrame:
     """Each row as one struct ``row``, with the columns ``beside`` it, so that no name of the input can clash."""
     whole = F.struct(*map(named, rows.columns)).alias("row")

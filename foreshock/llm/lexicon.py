@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.frames import SideTable
 from foreshock.llm.tasks import per_row
+from foreshock.operators.joins import SideTable
 from foreshock.sources.workspace import materialize
 
 WORD_PATTERN = r"\w+(?:['’]\w+)*"

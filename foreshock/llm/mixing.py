@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.frames import SideTable, document_key, packed
-from foreshock.operators.joins import lookup, union_all
+from foreshock.llm.frames import document_key, packed
+from foreshock.operators.joins import SideTable, lookup, union_all
 from foreshock.operators.ordering import running_sorted, tally
 from foreshock.sources.workspace import materialize
 

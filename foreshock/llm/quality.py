@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.covariance import SUPPORT, MinimumCovariance, chi_square_quantile
-from foreshock.llm.frames import SideTable
 from foreshock.llm.tasks import per_row, utf8
+from foreshock.operators.joins import SideTable
 from foreshock.sources.workspace import materialize
 
 MIN_WORDS = 50

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreshock.llm.frames import SideTable, packed, unpacked
+from foreshock.llm.frames import packed, unpacked
+from foreshock.operators.joins import SideTable
 from foreshock.operators.ordering import up_to
 from foreshock.sources.workspace import materialize
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from foreshock.llm.frames import SideTable, packed, unpacked, with_fields
+from foreshock.llm.frames import packed, unpacked, with_fields
 from foreshock.llm.page_tree import Page
 from foreshock.llm.tasks import per_row
 from foreshock.llm.urls import url_host
+from foreshock.operators.joins import SideTable
 from foreshock.sources.workspace import materialize
 
 MIN_PAGES = 4

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.llm.frames import SideTable, with_fields
+from foreshock.llm.frames import with_fields
 from foreshock.llm.json_values import canonical, is_reference, parse, violations
 from foreshock.llm.tasks import per_row
 from foreshock.llm.topology import delayed_nodes
-from foreshock.operators.joins import lookup, union_all
+from foreshock.operators.joins import SideTable, lookup, union_all
 from foreshock.operators.ordering import running_sorted, tally
 from foreshock.sources.workspace import materialize
 

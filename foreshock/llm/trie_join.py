@@ -24,9 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.components import LINK_SCHEMA, stars, unite
-from foreshock.llm.frames import SideTable
 from foreshock.llm.tasks import whole_groups
-from foreshock.operators.joins import union_all
+from foreshock.operators.joins import SideTable, union_all
 from foreshock.sources.workspace import materialize
 
 BITS = 64
