@@ -1,4 +1,4 @@
-"""Exact percentiles of whole numbers, such as milliseconds."""
+"""Percentiles of whole numbers, such as milliseconds: estimated in one aggregation, or exact."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 from foreshock.operators.ordering import running, total
 
+# An estimate's rank is off by at most one in this many of its key's rows.
+ACCURACY = 1000
+
+
+def estimate_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], *further: Column
+) -> DataFrame:
+    """Per key, the ``further`` aggregates and ``p<percent>_ms``. Tasks shuffle a bounded sketch of each key."""
+    sketched = F.percentile_approx(value, [percent / 100 for percent in percents], ACCURACY).alias("_estimates")
+    estimates = {f"p{percent}_ms": F.col("_estimates")[place] for place, percent in enumerate(percents)}
+    return rows.groupBy(*keys).agg(*further, sketched).withColumns(estimates).drop("_estimates")
+
 
 class Histogram:
     """How often each ``value`` occurs per key, with any ``further`` aggregates per value.

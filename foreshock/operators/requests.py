@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foreshock.defaults import STEP_CAP, VIOLATION_LIMIT_MS
 from foreshock.functions.numeric import floor_div, floor_to, is_true, or_zero, quotient, ratio
 from foreshock.functions.replies import is_error
-from foreshock.operators.histogram import Histogram
+from foreshock.operators.histogram import estimate_percentiles
 from foreshock.operators.ordering import highest, running, running_sorted, tally, total
 from foreshock.operators.seconds import SECOND, as_samples, last_samples
 from foreshock.operators.service_levels import LOAD_BAND
@@ -89,9 +89,7 @@ def workload_mix(log: DataFrame, pages: DataFrame) -> DataFrame:
 def state_percentiles(log: DataFrame) -> DataFrame:
     """Median and tail response times per page type."""
     timed = distinct_requests(log.where(F.col("elapsed_ms").isNotNull()), "state", "elapsed_ms")
-    times = Histogram(timed, ["state"], "elapsed_ms")
-    tails = [times.percentile(percent).alias(f"p{percent}_ms") for percent in (50, 90, 99)]
-    return times.summarize(times.count().alias("requests"), *tails)
+    return estimate_percentiles(timed, ["state"], "elapsed_ms", (50, 90, 99), F.count("*").alias("requests"))
 
 
 def latency_under_load(log: DataFrame, stats: DataFrame, limit_ms: int = VIOLATION_LIMIT_MS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foreshock.defaults import LOOKAHEAD, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import violates
 from foreshock.functions.numeric import floor_to, ratio
-from foreshock.operators.histogram import Histogram
+from foreshock.operators.histogram import estimate_percentiles
 from foreshock.operators.ordering import Neighbourhood
 
 LOAD_BAND = 10
@@ -50,9 +50,8 @@ def tumbling_rollups(records: DataFrame, widths: Sequence[int] = (10, 60, 3600))
 def latency_percentiles(responses: DataFrame, widths: Sequence[int] = (60, 3600)) -> DataFrame:
     """Median and tail response times per series and window."""
     keys = ["series_id", "width_s", "window_start"]
-    times = Histogram(_windows(responses, widths), keys, "response_ms")
-    tails = [times.percentile(percent).alias(f"p{percent}_ms") for percent in (50, 95, 99)]
-    return times.summarize(times.count().alias("requests"), F.max("response_ms").alias("max_ms"), *tails)
+    exact = F.count("*").alias("requests"), F.max("response_ms").alias("max_ms")
+    return estimate_percentiles(_windows(responses, widths), keys, "response_ms", (50, 95, 99), *exact)
 
 
 def hourly_attainment(records: DataFrame, limit_ms: int = VIOLATION_LIMIT_MS) -> DataFrame:

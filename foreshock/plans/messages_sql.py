@@ -50,11 +50,6 @@ def last_samples(messages: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY series_id, epoch ORDER BY arrived_at DESC, msg_id DESC) = 1)"""
 
 
-def percentiles(value: str, *percents: int) -> str:
-    ranked = f"list({value} ORDER BY {value})"
-    return ", ".join(f"{ranked}[({percent} * count(*) + 99) // 100] AS p{percent}_ms" for percent in percents)
-
-
 def records_of(messages: str) -> str:
     return f"""
     SELECT series_id, epoch, cpu, mem, summation, "count", "max", violations, mean
@@ -113,11 +108,6 @@ SELECT series_id, width_s, floor(epoch / width_s)::BIGINT * width_s AS window_st
        avg(cpu) AS avg_cpu, max(cpu) AS max_cpu, avg(mem) AS avg_mem
 FROM (SELECT *, unnest([10, 60, 3600]) AS width_s FROM ({AGGREGATOR_BACKFILL})) r GROUP BY 1, 2, 3"""
 
-LATENCY_PERCENTILES = f"""
-SELECT series_id, width_s, floor(epoch / width_s)::BIGINT * width_s AS window_start, count(*) AS requests,
-       max(response_ms) AS max_ms, {percentiles("response_ms", 50, 95, 99)}
-FROM (SELECT *, unnest([60, 3600]) AS width_s FROM {VALID_RESPONSES}) GROUP BY 1, 2, 3"""
-
 VIOLATION_EPISODES = f"""
 WITH seconds AS ({RESPONSE_PER_SECOND}),
 slow AS (
