@@ -6,6 +6,8 @@ set by the site and not by the traffic, so the linear algebra on it runs inside
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -78,28 +80,39 @@ def state_mix_by_step(log: DataFrame, steps: int = STEP_CAP) -> DataFrame:
     return _chains(log).groupBy("series_id").applyInPandas(project, schema)
 
 
-def expected_requests_left(log: DataFrame, dense_states: int = 2000) -> DataFrame:
+def expected_requests_left(log: DataFrame) -> DataFrame:
     """The mean number of requests that a session still makes from each page type, the current one included.
 
-    Every logged session ends, so a stop can be reached from every state and the system has one solution. With
-    more than ``dense_states`` page types no matrix is formed: the chances that a session is still going after
-    each further request are added up until they no longer change the sum.
+    States are eliminated from the chain one by one, the least connected first, each handing its moves on to the
+    states that lead to it. That is exact, forms no matrix, and takes no longer for long sessions than for short
+    ones. Every logged session ends, so every state keeps a chance of being left.
     """
 
     def solve(key: tuple, chain: pd.DataFrame) -> pd.DataFrame:
-        states, source = np.unique(chain["state"], return_inverse=True)
-        target, chance = np.searchsorted(states, chain["to_state"]), chain["chance"].to_numpy()
-        expected = still_going = np.ones(len(states))
-        if len(states) <= dense_states:
-            system = np.eye(len(states))
-            np.subtract.at(system, (source, target), chance)
-            expected = np.linalg.solve(system, expected)
-        else:
-            while still_going.max() > np.finfo(float).eps:
-                still_going = np.bincount(source, chance * still_going[target])
-                expected = expected + still_going
         totals = chain.assign(stops=chain["requests"] * chain["stopped"]).groupby("state")[["requests", "stops"]].sum()
-        return totals.reset_index().assign(series_id=key[0], expected_requests=np.maximum(expected, 1.0))
+        visits, stops = totals["requests"].to_dict(), totals["stops"].to_dict()
+        moves, sources = {state: Counter() for state in visits}, {state: set() for state in visits}
+        for move in chain[chain["state"] != chain["to_state"]].itertuples():
+            moves[move.state][move.to_state] = move.requests
+            sources[move.to_state].add(move.state)
+
+        order = sorted(visits, key=lambda state: len(moves[state]) * len(sources[state]))
+        leaving = {}
+        for state in order:
+            leaving[state] = stops[state] + moves[state].total()
+            for source in [source for source in sources[state] if source not in leaving]:
+                share = moves[source].pop(state) / leaving[state]
+                visits[source] += share * visits[state]
+                stops[source] += share * stops[state]
+                for target in moves[state].keys() - {source}:
+                    moves[source][target] += share * moves[state][target]
+                    sources[target].add(source)
+
+        expected = {}
+        for state in reversed(order):
+            onward = sum(count * expected[target] for target, count in moves[state].items())
+            expected[state] = max((visits[state] + onward) / leaving[state], 1.0)
+        return totals.assign(series_id=key[0], expected_requests=pd.Series(expected)).reset_index()
 
     schema = "series_id string, state bigint, requests bigint, stops bigint, expected_requests double"
     return _chains(log).groupBy("series_id").applyInPandas(solve, schema)

@@ -63,9 +63,15 @@ def test_expected_requests_solve_their_equations(request, tables):
     assert_same_rows(rows, expected)
 
 
-def test_a_site_too_large_for_a_matrix_gets_the_same_expectations(spark, odd):
-    added_up = expected_requests_left(load(spark, odd.data_dir, "request_log"), dense_states=0)
-    assert_same_rows(added_up.collect(), odd.rows("expected_requests_left"))
+def test_very_long_sessions_over_very_many_or_very_few_pages(default_spark):
+    steps = default_spark.range(50_000).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
+    log = steps.selectExpr(
+        "*", "stack(2, 'line', 'line', seq, 'loop', 'loop', seq % 2) AS (session_id, series_id, state)"
+    )
+    expected = [
+        ("line", state, 50_000.0 - state) for state in range(50_000)
+    ] + [("loop", 0, 50_000.0), ("loop", 1, 49_999.0)]
+    assert_same_rows(expected_requests_left(log).select("series_id", "state", "expected_requests").collect(), expected)
 
 
 def test_step_cap_is_a_parameter(spark):
