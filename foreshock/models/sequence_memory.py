@@ -3,7 +3,8 @@
 The idea is that of the paper "Why Neurons Have Thousands of Synapses" (Frontiers in Neural Circuits, 2016),
 with fixed rules in place of the parts that would force one reading after another through one task:
 
-* The columns form two banks. A load activates a run of 20 columns in its bank, so near loads share columns.
+* The columns form two banks. A load activates a run of 20 columns in its bank, so near loads share columns. The
+  first bank sees the processor load, and the second its change since the reading before, or else the memory load.
 * Which cell of the active columns fires depends on how the load got there, so the same load is a different
   state on the way up and on the way down.
 * A reading grows, on each of its columns, a segment that listens to the cells of the reading before. A column
@@ -17,6 +18,7 @@ reading is scored before it is learned, and is frozen in the test phase.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +63,12 @@ def _site(load: Operand) -> Column:
     return quotient(PERCENT.bucket(load) * (BANK_TILES - RUN_TILES), PERCENT.last_bucket).cast("int")
 
 
+def _change_site(change: Operand) -> Column:
+    """The first tile of the run that a change of so many tiles activates; no change lies in the middle of the bank."""
+    middle = (BANK_TILES - RUN_TILES) // 2
+    return clip(middle + quotient(or_zero(change), 2), 0, 2 * middle).cast("int")
+
+
 def _direction(change: Operand) -> Column:
     """0 for falling, 1 for steady and 2 for rising, from a change in tiles."""
     return clip(quotient(or_zero(change), 2), -1, 1) + 1
@@ -103,18 +111,23 @@ def _predictions(steps: DataFrame, memory: Sequence[str]) -> DataFrame:
     return runs.groupBy(*state).agg(F.collect_list(F.struct("run", "since")).alias("runs"))
 
 
-def _predicted_tiles(active_run: Column) -> Column:
+def _predicted_tiles(active_run: Column, predicted: Column | str) -> Column:
     """The tiles of an active run that the ``predicted`` runs cover. Only the nearest on either side matters."""
-    offsets = F.transform("predicted", lambda run: run - active_run)
+    offsets = F.transform(predicted, lambda run: run - active_run)
     from_below = RUN_TILES + F.array_max(F.filter(offsets, lambda offset: offset <= 0))
     from_above = RUN_TILES - F.array_min(F.filter(offsets, lambda offset: offset > 0))
     return F.least(F.greatest(from_below, F.lit(0)) + F.greatest(from_above, F.lit(0)), F.lit(RUN_TILES))
 
 
+def _unpredicted_share(predicted: Column | str) -> Column:
+    """The share of the active columns that none of the ``predicted`` runs covers."""
+    return (ACTIVE_COLUMNS - TILE * sum(_predicted_tiles(run, predicted) for run in _active_runs())) / ACTIVE_COLUMNS
+
+
 def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
     """Run one memory per value of the columns ``memory`` over patterns with ``site_a``, ``site_b`` and ``cell``.
 
-    Adds ``predicted_columns`` and ``anomaly_score``, the share of the active columns that was not predicted.
+    Adds the runs that it ``predicted`` at the reading before, and the unpredicted share as ``anomaly_score``.
     """
     near = Neighbourhood(patterns, [*memory, "phase"], before=1)
     steps = materialize(
@@ -123,9 +136,7 @@ def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
     predictions = _predictions(steps.dropna(subset=STATE), memory)
     rows = lookup(steps, predictions, [*memory, *STATE], spread_by=["reading_id"])
     rows = rows.withColumn("predicted", F.filter("runs", lambda run: run["since"] < _time())["run"])
-    columns = sum(map(_predicted_tiles, _active_runs())) * TILE
-    scored = rows.select(*patterns.columns, columns.alias("predicted_columns"))
-    return scored.withColumn("anomaly_score", (ACTIVE_COLUMNS - F.col("predicted_columns")) / ACTIVE_COLUMNS)
+    return rows.select(*patterns.columns, "predicted", _unpredicted_share("predicted").alias("anomaly_score"))
 
 
 def _with_forecasts(scored: DataFrame) -> DataFrame:
@@ -153,42 +164,56 @@ def single_level(readings: DataFrame) -> DataFrame:
     near = Neighbourhood(number_records(loads, RECORDING, "reading_id"), RECORDING, before=3, after=FORECAST_STEPS)
     site, tenths = F.col("site_a"), F.rint(F.col("cpu") * 10).cast("int")
     patterns = near.with_columns(
-        site_b=site,
+        site_b=_change_site(site - near.back(site)),
         cell=_cell(_direction(site - near.back(site)), _pace(site - near.back(site, 3))),
         **{f"change_{step}": near.ahead(tenths, step) - tenths for step in STEPS},
     )
-    return _with_forecasts(remember(patterns, ["series_id"])).select(
-        "reading_id", *RECORDING, "r", "cpu", "predicted_columns", "anomaly_score", "forecasts"
+    predicted_columns = F.rint(ACTIVE_COLUMNS * (1 - F.col("anomaly_score"))).cast("int").alias("predicted_columns")
+    return _with_forecasts(remember(patterns, ["series_id"]).drop("predicted")).select(
+        "reading_id", *RECORDING, "r", "cpu", predicted_columns, "anomaly_score", "forecasts"
     )
 
 
-def two_levels(readings: DataFrame) -> DataFrame:
+def two_levels(readings: DataFrame, feedback: bool = True) -> DataFrame:
     """Per reading, the scores of two stacked memories: model 2 on processor load, model 3 with memory load.
 
-    Upward, the upper level sees the lower level's pooled columns, and how well they were predicted picks its
-    cells. Downward, the pace that the upper level sees picks the lower level's cells.
+    Upward, the upper level sees the lower level's pooled columns, and how well they were predicted picks its cells.
+    Downward, with ``feedback``, the columns that the upper level predicted at the reading before count as predicted
+    below too. The loop is unrolled once, so that readings need not take turns: both levels run, the lower is scored
+    again with that help, and the upper runs again on the result.
     """
     memory = ["series_id", "model"]
     recording = [*memory, "phase"]
-    second_bank = {TWO_LEVEL_MODEL: "cpu", CPU_MEM_MODEL: "mem"}
-    models = [F.struct(F.lit(model).alias("model"), _site(name).alias("site_b")) for model, name in second_bank.items()]
-    sites = readings.select("reading_id", *RECORDING, _site("cpu").alias("site_a"), F.inline(F.array(*models)))
-    usable = sites.where(F.col("phase").isin(TRAIN, TEST)).dropna()
+    model = F.explode(F.lit([TWO_LEVEL_MODEL, CPU_MEM_MODEL])).alias("model")
+    sites = readings.select("reading_id", *RECORDING, model, _site("cpu").alias("site_a"), _site("mem").alias("site_b"))
+    sees_memory, site = F.col("model") == CPU_MEM_MODEL, F.col("site_a")
+    usable = sites.where(
+        F.col("phase").isin(TRAIN, TEST) & site.isNotNull() & ~(sees_memory & F.col("site_b").isNull())
+    )
 
     near = Neighbourhood(number_records(usable, recording, "reading_id"), recording, before=2 * POOLED_READINGS)
+    second_bank = F.when(sees_memory, F.col("site_b")).otherwise(_change_site(site - near.back(site)))
     pool = near.window().rowsBetween(1 - POOLED_READINGS, 0)
-    pooled = near.rows.withColumns({f"pooled_{bank}": F.avg(f"site_{bank}").over(pool).cast("int") for bank in "ab"})
+    means = {f"pooled_{bank}": F.avg(f"site_{bank}").over(pool).cast("int") for bank in "ab"}
+    pooled = near.rows.withColumn("site_b", second_bank).withColumns(means)
     pace = _pace(F.col("pooled_a") - near.back("pooled_a", POOLED_READINGS))
-    cell = _cell(_direction(F.col("site_a") - near.back("site_a")), pace)
+    cell = _cell(_direction(site - near.back(site)), pace)
     lower = remember(near.trim(pooled.withColumns({"pace": pace, "cell": cell})), memory)
 
-    upper_patterns = lower.select(
-        "reading_id",
-        *recording,
-        "r",
-        F.col("anomaly_score").alias("lower_score"),
-        F.col("pooled_a").alias("site_a"),
-        F.col("pooled_b").alias("site_b"),
-        _cell(F.floor(F.col("anomaly_score") * 2), "pace").alias("cell"),
-    )
-    return remember(upper_patterns, memory).select("reading_id", *recording, "r", "lower_score", "anomaly_score")
+    # Swapping the sites with the pooled ones turns a row of one level into that of the other.
+    other_level = {
+        f"{one}_{bank}": F.col(f"{other}_{bank}") for one, other in permutations(["site", "pooled"]) for bank in "ab"
+    }
+
+    def run_upper(below: DataFrame, lower_score: Column) -> DataFrame:
+        scored = below.withColumn("lower_score", lower_score).drop("anomaly_score", "predicted")
+        return remember(
+            scored.withColumns({**other_level, "cell": _cell(F.floor(2 * F.col("lower_score")), "pace")}), memory
+        )
+
+    upper = run_upper(lower.withColumn("predicted_below", F.col("predicted")), F.col("anomaly_score"))
+    if feedback:
+        helped = F.flatten(F.array_compact(F.array("predicted_below", "predicted")))
+        lower = upper.withColumns({**other_level, "predicted": helped}).drop("predicted_below")
+        upper = run_upper(lower, _unpredicted_share("predicted"))
+    return upper.select("reading_id", *recording, "r", "lower_score", "anomaly_score")

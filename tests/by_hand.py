@@ -99,9 +99,10 @@ class LoadModel:
         cpu, mem = buckets(records)
         scores = []
         for index in range(len(cpu)):
-            walk = [cpu[index], *self.path(cpu, mem, index)]
+            walk = [*cpu[: index + 1], *self.path(cpu, mem, index)]
             own = self.score(cpu, mem, index)
-            scores.append((own, max(own, *(self.score(walk, [mem[index]] * 8, step) for step in STEPS))))
+            ahead = [self.score(walk, [0] * len(walk), index + step) for step in STEPS if self.model != 3]
+            scores.append((own, max([own, *ahead])))
         return scores
 
 
@@ -115,19 +116,23 @@ class SequenceMemory:
     def __init__(self) -> None:
         self.segments: dict[int, set[tuple[frozenset, frozenset]]] = defaultdict(set)
 
-    def run(self, patterns: Sequence[tuple[int, int, int]], learning: bool) -> list[float]:
-        """The unpredicted share of each pattern, given as the starts of its two runs and its cell."""
-        scores, heard = [], None
-        for site_a, site_b, cell in patterns:
-            banks = [range(first, first + 20) for first in (4 * site_a, 1024 + 4 * site_b)]
-            columns = [*banks[0], *banks[1]]
-            assert len(set(columns)) == 40 and max(columns) < 2048 and 0 <= cell < 12
-            scores.append(sum(not self._predicts(column, heard) for column in columns) / 40)
+    def run(self, patterns: Sequence[tuple], learning: bool, asked: Sequence[tuple] | None = None) -> list[set[int]]:
+        """The unpredicted columns of each pattern, given as the starts of its two runs and its cell.
+
+        With ``asked``, the memory runs on ``patterns`` as always, but tells the columns of those other patterns.
+        """
+        unpredicted, heard = [], None
+        for pattern, question in zip(patterns, asked or patterns):
+            unpredicted.append({at for bank in self._banks(*question) for at in bank if not self._predicts(at, heard)})
             if learning and heard:
-                for column in columns:
+                for column in (column for bank in self._banks(*pattern) for column in bank):
                     self.segments[column].add(heard)
-            heard = tuple(frozenset((column, cell) for column in bank) for bank in banks)
-        return scores
+            heard = tuple(frozenset((column, pattern[2]) for column in bank) for bank in self._banks(*pattern))
+        return unpredicted
+
+    def _banks(self, site_a: int, site_b: int, cell: int) -> list[range]:
+        assert 0 <= 4 * site_a <= 1004 and 0 <= 4 * site_b <= 1004 and 0 <= cell < 12
+        return [range(first, first + 20) for first in (4 * site_a, 1024 + 4 * site_b)]
 
     def _predicts(self, column: int, heard: tuple[frozenset, frozenset] | None) -> bool:
         return bool(heard) and any(len(a & heard[0]) >= 6 and len(b & heard[1]) >= 6 for a, b in self.segments[column])
