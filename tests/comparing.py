@@ -59,7 +59,14 @@ def _holds_doubles_or_lists(data_type: pa.DataType) -> bool:
     return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
 
 
+def _kind(data_type: pa.DataType) -> tuple[bool, ...]:
+    """Types of one kind differ only in their width."""
+    kinds = pa.types.is_floating, pa.types.is_boolean, pa.types.is_string, pa.types.is_timestamp, pa.types.is_list
+    return tuple(is_kind(data_type) for is_kind in kinds)
+
+
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None:
+    assert _kind(actual.type) == _kind(expected.type), f"{name}: {actual.type} for {expected.type}"
     assert actual.is_null().equals(expected.is_null()), f"{name}: nulls differ"
     if pa.types.is_list(actual.type):
         _assert_same_values(actual.value_lengths(), expected.value_lengths(), f"length of {name}")
