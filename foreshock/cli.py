@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from foreshock.jobs import aggregation, clients, ingest, judging, learning, live
+from foreshock.jobs import aggregation, clients, ingest, judging, learning, live, result_files
 from foreshock.plans.catalogue import QUERIES
 from foreshock.session import build_session
 from foreshock.sources.storage import replace_table
@@ -32,6 +32,7 @@ COMMANDS: dict[str, Callable] = {
     "export-feed": ingest.export_feed,
     "load-training-logs": ingest.load_training_logs,
     "load-sweep-reports": ingest.load_sweep_reports,
+    "import-results": result_files.import_results,
     "publish-responses": clients.publish_responses,
     "report-run": clients.report_run,
     "backfill": aggregation.backfill,
@@ -49,6 +50,7 @@ COMMANDS: dict[str, Callable] = {
     "live-aggregate": live.aggregate,
     "live-train": live.train,
     "live-watch": live.watch,
+    "live-chain": live.run_chain,
     "live-violations": live.announce_violations,
     "live-rollup": live.roll_up,
     "live-dedupe": live.dedupe_samples,
@@ -59,6 +61,7 @@ COMMANDS: dict[str, Callable] = {
     "live-novelty": live.alarm_on_novelty,
     "live-outcomes": live.settle_alarms,
     "live-quality": live.report_quality,
+    "progress": live.show_progress,
 }
 
 OPTION_HELP = {
@@ -66,15 +69,19 @@ OPTION_HELP = {
     "every": 'keep running and look for input at this interval, such as "10 seconds"',
     "forward_to": "a further topic to send the messages to, such as kafka://host:9092/responsetime",
     "input_ends": "no more input will come, so finish what is still waiting",
+    "lateness_s": "seconds for which a record waits for older ones that may still come",
     "limit_ms": "response time from which a request breaks the service level",
     "lookahead": "records within which a violation makes an alarm true",
     "max_ahead_s": "a message stamped more than this after its arrival is invalid",
     "max_pause_s": "a longer pause begins a new visit",
+    "max_wait_s": "stop waiting for a silent topic after this long, and lose what it sends for closed seconds",
+    "models": "a list of model[@version][:threshold], such as 1,2:0.99,3@4,1@previous",
     "output_dir": "write the result here as a table",
     "save_every": "records of a series per saved model version",
     "start": '"earliest" or "latest": where to begin in a topic on the first run',
     "steps": "count pairs of readings up to this many places apart",
     "threshold": "a score above this raises an alarm",
+    "versions": "how many of the last versions to save",
 }
 
 

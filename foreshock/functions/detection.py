@@ -22,9 +22,9 @@ def peak(scores: Operand) -> Column:
     return F.nullif(F.array_max(below_infinity), F.lit(-math.inf))
 
 
-def alarms(r: Operand, score: Operand, threshold: float = ALARM_THRESHOLD) -> Column:
+def alarms(r: Operand, score: Operand, threshold: Operand = ALARM_THRESHOLD) -> Column:
     """A score above the threshold alarms, except on the first record, which no model can expect."""
-    return (column(r) > 1) & is_true(column(score) > threshold)
+    return (column(r) > 1) & is_true(column(score) > column(threshold))
 
 
 def quality_measures(*names: str) -> list[Column]:

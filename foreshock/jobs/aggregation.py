@@ -11,7 +11,7 @@ from foreshock.operators.joins import union_all
 from foreshock.sources import feed
 from foreshock.sources.folders import Commits, Document
 from foreshock.sources.messages import VALID_MESSAGE_SCHEMA, valid_messages
-from foreshock.sources.storage import MergedTable
+from foreshock.sources.storage import MergedTable, ReplacedTable
 from foreshock.sources.tables import read_table
 
 # Whether a second had each of its two sides before any late message, and the figure that counts that side.
@@ -48,7 +48,9 @@ def merge_late(
     """Merge late messages into a stored per-second table, so that it ends up as if none had been late.
 
     The first run stores the figures of the messages that came in time. Every run then merges in the messages that
-    the table lacks: the late ones, and any that have arrived since the first run.
+    the table lacks: the late ones, and any that have arrived since the first run. The topics grow in order of
+    arrival, so a run judges only the messages from where the slower topic ended in the run before, against the
+    newest epoch that each series had sent by then.
     """
 
     def combine(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -56,19 +58,27 @@ def merge_late(
         sides = [F.bool_or(side).alias(side) for side in SIDES_IN_TIME]
         return seconds.merge_figures(union_all(stored, added), F.sum("late_count").alias("late_count"), *sides)
 
-    messages = read_messages(spark, responses_path, stats_path)
+    arrival, clocks = F.col("arrived_at"), ReplacedTable(spark, f"{table_dir}/clocks", "series_id string, epoch bigint")
+    judged_until = clocks.notes(clocks.last_before(None)).get("until_us")
+    is_unjudged = F.lit(True) if judged_until is None else arrival >= F.timestamp_micros(F.lit(judged_until))
+    recent = [read_table(spark, path, "response_msgs").where(is_unjudged) for path in (responses_path, stats_path)]
+    until_us = min(topic.agg(F.unix_micros(F.max(arrival))).first()[0] or judged_until or 0 for topic in recent)
     first_run = Document(spark, f"{table_dir}/first_run")
     if not first_run.numbers():
-        arrivals = union_all(*[read_table(spark, path, "response_msgs") for path in (responses_path, stats_path)])
-        first_run.save({"until_us": arrivals.agg(F.max(F.unix_micros("arrived_at"))).first()[0] or 0})
-    base, others = lateness.split_off_late(seconds.as_figures(messages, limit_ms), first_run.load()["until_us"], delay)
+        first_run.save({"until_us": until_us})
 
+    figures = union_all(seconds.as_figures(valid_messages(*recent), limit_ms), lateness.as_already_there(clocks.read()))
+    base, others = lateness.split_off_late(figures, first_run.load()["until_us"], delay)
     table = MergedTable(spark, table_dir, CORRECTED_SCHEMA, f"{VALID_MESSAGE_SCHEMA}, late_count bigint", combine)
-    table.rows.write(_with_sides_in_time(base), number=0)
+    if not table.rows.numbers():
+        table.rows.write(_with_sides_in_time(base), number=0)
     table.merge(others)
+    judged = union_all(base, others.where(F.unix_micros(arrival) < until_us))
+    clocks.write(judged.groupBy("series_id").agg(F.max("epoch").alias("epoch")), until_us=until_us)
+
     was_complete = F.col("responses_in_time") & F.col("sample_in_time")
     action = F.when(F.col("late_count") == 0, "unchanged").when(was_complete, "updated").otherwise("inserted")
-    return seconds.complete_records(table.rows.read(), "late_count", action.alias("action"))
+    return seconds.complete_records(table.read(), "late_count", action.alias("action"))
 
 
 def _with_sides_in_time(figures: DataFrame) -> DataFrame:

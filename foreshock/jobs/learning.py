@@ -13,7 +13,8 @@ from foreshock.functions.detection import alarm_notice, alarms, violates
 from foreshock.functions.numeric import quotient
 from foreshock.jobs import aggregation, judging
 from foreshock.models import load_models, rhythm, risk
-from foreshock.models.load_models import CPU_MODEL, ModelStore
+from foreshock.models.load_models import VERSION
+from foreshock.models.saved_models import Choice, FrozenModels, ModelStore, encode, parse_choices
 from foreshock.models.transitions import TransitionModel
 from foreshock.operators import labels, lateness, seconds, sweep
 from foreshock.operators.readings import TEST, TRAIN, in_phase
@@ -33,31 +34,44 @@ def _report(spark: SparkSession, output_dir: str, **figures: float) -> None:
     Document(spark, f"{output_dir}/summary").save(figures)
 
 
-def _read_records(spark: SparkSession, feed_dir: str, phase: str) -> DataFrame:
-    return materialize(feed.parse_records(feed.read_lines(spark, feed_dir, phase)))
-
-
 def train_models(
     spark: SparkSession, feed_dir: str, model_dir: str, output_dir: str, save_every: int = SAVE_EVERY
 ) -> DataFrame:
     """Train and save each series' three models, logging every record's score, forecasts and running error."""
     started = time.monotonic()
-    training = load_models.train(_read_records(spark, feed_dir, TRAIN), save_every)
+    training = load_models.train(feed.read_records(spark, feed_dir, TRAIN), save_every)
     scored, _ = run_together(
         spark,
         lambda: replace_table(training.scored.select(*load_models.SCORED_COLUMNS), f"{output_dir}/scores"),
         lambda: ModelStore(spark, model_dir).write(training.versions),
     )
     took_s, scores = time.monotonic() - started, scored.count()
-    time_ms = round(1000 * took_s / max(scores, 1))
-    Commits(spark, f"{output_dir}/logs").commit(lambda path: training_logs.write_logs(scored, time_ms, path))
+    mean_ms = 1000 * took_s / max(scores, 1)
+    Commits(spark, f"{output_dir}/logs").commit(lambda path: training_logs.write_logs(scored, mean_ms, path))
     _report(spark, output_dir, scores=scores, training_seconds=took_s)
     return scored
 
 
-def fit_models(spark: SparkSession, feed_dir: str, model_dir: str, save_every: int = SAVE_EVERY) -> None:
+def fit_models(
+    spark: SparkSession, feed_dir: str, model_dir: str, save_every: int = SAVE_EVERY, versions: int = 1
+) -> None:
     """Save the same final models as full training, much faster, because no record is scored or logged."""
-    ModelStore(spark, model_dir).write(load_models.fit(_read_records(spark, feed_dir, TRAIN), save_every))
+    ModelStore(spark, model_dir).write(load_models.fit(feed.read_records(spark, feed_dir, TRAIN), save_every, versions))
+
+
+def _score_feed(
+    spark: SparkSession, feed_dir: str, model_dir: str, output_dir: str, choices: list[Choice], limit_ms: int
+) -> DataFrame:
+    """The test records under each chosen model. Versions that the store lacks go to the table ``missing``."""
+
+    def load() -> FrozenModels:
+        models, missing = ModelStore(spark, model_dir).load(choices)
+        if lacking := replace_table(missing, f"{output_dir}/missing").count():
+            log.warning("%s lacks %d of the chosen models; see %s/missing", model_dir, lacking, output_dir)
+        return FrozenModels(models)
+
+    frozen, records = run_together(spark, load, lambda: feed.read_records(spark, feed_dir, TEST))
+    return frozen.score(encode(records)).withColumn("violation", violates("violations", "mean", limit_ms))
 
 
 def evaluate_model(
@@ -68,20 +82,18 @@ def evaluate_model(
     threshold: float = ALARM_THRESHOLD,
     lookahead: int = LOOKAHEAD,
     limit_ms: int = VIOLATION_LIMIT_MS,
+    models: str = "1",
 ) -> DataFrame:
-    """Score a feed with the saved processor models; write labelled records, alarms and each series' quality."""
+    """Score a feed with saved models; write labelled records, alarms and the quality per series, model and version."""
     started = time.monotonic()
-    frozen = load_models.freeze(ModelStore(spark, model_dir).load())
-    scored = load_models.score_frozen(_read_records(spark, feed_dir, TEST), frozen)
-    violation = violates("violations", "mean", limit_ms).alias("violation")
-    alarm = alarms("r", "peak_score", threshold).alias("alarm")
-    flagged = scored.select("series_id", "r", "n", "epoch", "score", "peak_score", violation, alarm)
-    labelled = replace_table(labels.label_records(flagged, ["series_id"], lookahead), f"{output_dir}/records")
-    raised = labelled.where("alarm").withColumn("model", F.lit(CPU_MODEL))
+    scored = _score_feed(spark, feed_dir, model_dir, output_dir, parse_choices(models, threshold), limit_ms)
+    alarm = alarms("r", "peak_score", "threshold").alias("alarm")
+    flagged = scored.select(*VERSION, "r", "records_seen", "n", "epoch", "violation", "score", "peak_score", alarm)
+    labelled = replace_table(labels.label_records(flagged, VERSION, lookahead), f"{output_dir}/records")
     replace_tables(
         output_dir,
-        alarms=raised.select("series_id", "model", "r", "epoch", "peak_score", alarm_notice().alias("notice")),
-        quality=labels.confusion_stats(labelled, ["series_id"], lookahead),
+        alarms=labelled.where("alarm").select(*VERSION, "r", "epoch", "peak_score", alarm_notice().alias("notice")),
+        quality=labels.confusion_stats(labelled, VERSION, lookahead),
     )
     _report(spark, output_dir, testing_seconds=time.monotonic() - started)
     return labelled
@@ -95,10 +107,9 @@ def sweep_models(
     lookahead: int = LOOKAHEAD,
     limit_ms: int = VIOLATION_LIMIT_MS,
 ) -> DataFrame:
-    """Score a feed with all three saved models, write their reports for 101 thresholds, and rank them at each."""
-    scored = load_models.score_all_frozen(_read_records(spark, feed_dir, TEST), ModelStore(spark, model_dir).load())
-    records = scored.withColumns({"peak_score": F.col("score"), "violation": violates("violations", "mean", limit_ms)})
-    return sweep.compare_models(judging.write_sweep(records, output_dir, lookahead))
+    """Score a feed with all three models as a watch would, write their reports for 101 thresholds, and rank them."""
+    scored = _score_feed(spark, feed_dir, model_dir, output_dir, parse_choices("1,2,3"), limit_ms)
+    return sweep.compare_models(judging.write_sweep(scored, output_dir, lookahead))
 
 
 def messages_to_verdicts(
@@ -128,7 +139,7 @@ def messages_to_verdicts(
 def fit_transitions(spark: SparkSession, readings_path: str, model_dir: str, steps: int = 1) -> DataFrame:
     """Count which processor level follows which in the training readings, and save that as the model."""
     readings = in_phase(read_table(spark, readings_path, "sensor_rows"), TRAIN)
-    TransitionModel.fit(readings, steps).save(Commits(spark, model_dir))
+    TransitionModel.fit(readings, steps).save(model_dir)
     return TransitionModel.load(spark, model_dir).probabilities()
 
 

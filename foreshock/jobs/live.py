@@ -11,13 +11,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
+from foreshock.operators.joins import union_all
 from foreshock.operators.readings import TEST, TRAIN
-from foreshock.sources import feed, kafka
+from foreshock.sources import feed, kafka, text_files
 from foreshock.sources.tables import stream_table
 from foreshock.sources.topics import LATEST, subscribe
 from foreshock.streaming.aggregator import Aggregator
+from foreshock.streaming.chain import STAGES, Chain
 from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
+from foreshock.streaming.micro_batches import Progress, sum_up_progress
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
 from foreshock.streaming.visits import Visits
@@ -31,7 +34,7 @@ def _feed(spark: SparkSession, source: str, job_dir: str, phase: str) -> DataFra
     """The feed from a Kafka topic, or from a folder of JSON lines such as the aggregator's archive."""
     if kafka.is_kafka(source):
         return feed.messages_as_lines(_messages(spark, source, job_dir, LATEST), phase)
-    return feed.stream_lines(spark, source, phase)
+    return text_files.stream_lines(spark, source)
 
 
 def aggregate(
@@ -43,13 +46,14 @@ def aggregate(
     job_dir: str,
     limit_ms: int = VIOLATION_LIMIT_MS,
     delay: int = CLOSE_DELAY,
+    max_wait_s: float = math.inf,
     max_ahead_s: float = math.inf,
     start: str = LATEST,
     every: str | None = None,
     input_ends: bool = False,
 ) -> None:
     """Turn the two topics into one closed record per series and second, published and archived as JSON."""
-    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, limit_ms, delay, max_ahead_s=max_ahead_s)
+    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, limit_ms, delay, max_wait_s, max_ahead_s)
     job.start(job.subscribe(responses_topic, stats_topic, start), every).awaitTermination()
     if input_ends:
         job.drain()
@@ -79,13 +83,39 @@ def watch(
     threshold: float = ALARM_THRESHOLD,
     lookahead: int = LOOKAHEAD,
     limit_ms: int = VIOLATION_LIMIT_MS,
+    models: str = "1",
     every: str | None = None,
 ) -> None:
-    """Watch the feed with frozen models: announce alarms and violations, and report quality as it goes."""
-    job = Watcher(spark, job_dir, model_dir, threshold, lookahead, limit_ms)
+    """Watch the feed with the models pinned at the first start: announce alarms and violations, and report quality."""
+    job = Watcher(spark, job_dir, model_dir, threshold, lookahead, limit_ms, models=models)
     job.start(_feed(spark, feed_source, job_dir, TEST), every).awaitTermination()
 
 
+def run_chain(
+    spark: SparkSession,
+    training_feed: str,
+    responses_topic: str,
+    stats_topic: str,
+    job_dir: str,
+    start: str = LATEST,
+    every: str | None = None,
+    input_ends: bool = False,
+) -> None:
+    """Train on a fault-free feed, then aggregate the two topics and watch the records that this publishes."""
+    chain = Chain(spark, job_dir, responses_topic, stats_topic, start)
+    chain.trainer.start(_feed(spark, training_feed, chain.trainer.job_dir, TRAIN)).awaitTermination()
+    chain.monitor(every, input_ends)
+
+
+def show_progress(spark: SparkSession, job_dir: str) -> None:
+    """Show the rows and times of a stream's batches so far, or of each stream of a chain."""
+    folders = [f"{job_dir}{stage}/progress" for stage in ("", *(f"/{name}" for name in STAGES))]
+    tables = [table.read() for table in (Progress(spark, folder) for folder in folders) if table.numbers()]
+    if not tables:
+        raise FileNotFoundError(f"No stream has finished a batch in {job_dir}")
+    sum_up_progress(union_all(*tables)).show()
+
+
 def announce_violations(
     spark: SparkSession,
     responses_topic: str,
@@ -162,16 +192,26 @@ def alarm_on_novelty(
 
 
 def settle_alarms(
-    spark: SparkSession, log_dir: str, job_dir: str, threshold: float = ALARM_THRESHOLD, every: str | None = None
+    spark: SparkSession,
+    log_dir: str,
+    job_dir: str,
+    threshold: float = ALARM_THRESHOLD,
+    lateness_s: int = 0,
+    every: str | None = None,
 ) -> None:
     """Confirm or refute each alarm in the detector log as its feedback arrives."""
     log = stream_table(spark, log_dir, "detector_log")
-    AlarmOutcomes(spark, job_dir, threshold).start(log, every).awaitTermination()
+    AlarmOutcomes(spark, job_dir, threshold, lateness_s=lateness_s).start(log, every).awaitTermination()
 
 
 def report_quality(
-    spark: SparkSession, log_dir: str, job_dir: str, threshold: float = ALARM_THRESHOLD, every: str | None = None
+    spark: SparkSession,
+    log_dir: str,
+    job_dir: str,
+    threshold: float = ALARM_THRESHOLD,
+    lateness_s: int = 0,
+    every: str | None = None,
 ) -> None:
     """Report each logged detector's cumulative quality after every 60 records."""
     log = stream_table(spark, log_dir, "detector_log")
-    PeriodicStats(spark, job_dir, threshold).start(log, every).awaitTermination()
+    PeriodicStats(spark, job_dir, threshold, lateness_s=lateness_s).start(log, every).awaitTermination()

@@ -14,22 +14,23 @@ side, and a stream that feeds the records in pieces gets exactly the same figure
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreshock.defaults import FORECAST_STEPS, SAVE_EVERY, STEPS
 from foreshock.functions.encoding import PERCENT
-from foreshock.functions.numeric import clip, or_zero, quotient
+from foreshock.functions.numeric import Operand, clip, or_zero, quotient
 from foreshock.operators.forecast_errors import ERROR_SUMS, MATURED, PREDICTED, with_running_errors
-from foreshock.operators.joins import key_weights, lookup, union_all
-from foreshock.operators.ordering import Neighbourhood, number_records, previous, running, tally, up_to
-from foreshock.sources.storage import AppendedTable
+from foreshock.operators.joins import lookup, union_all
+from foreshock.operators.ordering import Accumulator, Neighbourhood, running, tally, up_to
 from foreshock.sources.workspace import materialize
 
-CPU_MODEL, TWO_LEVEL_MODEL, CPU_MEM_MODEL = 1, 2, 3
+MODELS = CPU_MODEL, TWO_LEVEL_MODEL, CPU_MEM_MODEL = 1, 2, 3
 MODEL = ["series_id", "model"]
+VERSION = [*MODEL, "version"]
 CONTEXT = [*MODEL, "context"]
 RECORD = ["version", "r", "is_new", "line_id", "epoch", "actual", "bucket", "mem_bucket"]
 
@@ -47,12 +48,15 @@ CHANGES = [f"change_{step}" for step in STEPS]
 SUMS = [*SEEN, *CHANGES, "squares", "mem_squares"]
 STEP_OF_SUM = dict(zip(SUMS, [*STEPS, *STEPS, 1, 1]))
 
-VERSION_COLUMNS = [*MODEL, "version", "records_seen", "last_line_id", "last_epoch", "mean_score"]
-VERSION_SCHEMA = (
+LAST_RECORD = {"r": "records_seen", "line_id": "last_line_id", "epoch": "last_epoch"}
+VERSION_COLUMNS = [*VERSION, *LAST_RECORD.values(), "mean_score"]
+HEADER_SCHEMA = (
     "series_id string, model int, version bigint, records_seen bigint, last_line_id bigint, last_epoch bigint, "
-    "mean_score double, score_sum bigint, "
-    f"contexts array<struct<context: int, {', '.join(name + ': bigint' for name in SUMS)}>>"
+    "mean_score double, score_sum bigint"
 )
+SUMS_SCHEMA = ", ".join(f"{name} bigint" for name in SUMS)
+LESSON_SCHEMA = f"series_id string, model int, context int, {SUMS_SCHEMA}"
+VERSION_SCHEMA = f"{HEADER_SCHEMA}, contexts array<struct<context int, {SUMS_SCHEMA}>>"
 
 # What a later run needs to know of the last records that each model has scored.
 RECENT_RECORDS = FORECAST_STEPS + TREND_RECORDS
@@ -68,26 +72,23 @@ SCORED_SCHEMA = ", ".join(
 )
 
 
-def _cpu_context(bucket: Column | str) -> Column:
-    return quotient(bucket, CPU_BAND).cast("int")
-
-
-def _contexts(bucket: str, mem_bucket: str, trend: str) -> Column:
-    """One row of ``model`` and ``context`` for each of the three models."""
+def context_of(model: int, bucket: Operand, mem_bucket: Operand, trend: Operand) -> Column:
+    """The context into which ``model`` sorts a record."""
     second_level = {
         CPU_MODEL: F.lit(0),
         TWO_LEVEL_MODEL: clip(quotient(or_zero(trend), TREND_BAND), -2, 2) + 2,
         CPU_MEM_MODEL: quotient(mem_bucket, MEM_BAND),
     }
-    band = _cpu_context(bucket)
-    contexts = [
-        F.struct(F.lit(model).alias("model"), (level * 100 + band).cast("int").alias("context"))
-        for model, level in second_level.items()
-    ]
-    return F.inline(F.array(*contexts))
+    return (second_level[model] * 100 + quotient(bucket, CPU_BAND)).cast("int")
 
 
-def _expected() -> Column:
+def _contexts() -> Column:
+    """One row of ``model`` and ``context`` for each of the three models."""
+    contexts = {model: context_of(model, "bucket", "mem_bucket", "trend").alias("context") for model in MODELS}
+    return F.inline(F.array(*[F.struct(F.lit(model).alias("model"), context) for model, context in contexts.items()]))
+
+
+def expectation() -> Column:
     """From a context's sums: the next change, its spread, and how far so many examples can be trusted."""
     return F.expr(
         """struct(
@@ -98,7 +99,7 @@ def _expected() -> Column:
     )
 
 
-def _mean_changes() -> Column:
+def mean_changes() -> Column:
     """From a context's sums: the mean change at each step, in whole buckets; 0 without an example."""
     means = [f"coalesce(rint(try_divide({change}, {seen})), 0)" for change, seen in zip(CHANGES, SEEN)]
     return F.expr(f"array({', '.join(means)})").cast("array<int>")
@@ -109,7 +110,7 @@ def _path(bucket: Column, changes: Column) -> Column:
     return F.transform(changes, lambda change: clip(bucket + change, 0, PERCENT.last_bucket))
 
 
-def _surprise(expected: Column, change: Column, mem_change: Column | None = None) -> Column:
+def surprise(expected: Column, change: Column, mem_change: Column | None = None) -> Column:
     """The share of the encoding's active bits that lie beyond what was expected; 1 in a new context."""
     beyond = F.abs(change - expected["drift"]) - expected["spread"]
     if mem_change is not None:
@@ -118,13 +119,13 @@ def _surprise(expected: Column, change: Column, mem_change: Column | None = None
     return F.rint((1 - or_zero(foreseen)) * SCORE_UNIT) / SCORE_UNIT
 
 
-def _encode(records: DataFrame, start: DataFrame | None = None) -> DataFrame:
+def _encode(records: DataFrame, start: DataFrame | None = None, **further: Accumulator) -> DataFrame:
     buckets = PERCENT.bucket("cpu").alias("bucket"), PERCENT.bucket("mem").alias("mem_bucket")
     encoded = records.select("series_id", "line_id", "epoch", F.col("cpu").alias("actual"), *buckets)
-    return running(encoded, ["series_id"], "line_id", start, r=tally()).withColumn("is_new", F.lit(True))
+    return running(encoded, ["series_id"], "line_id", start, r=tally(), **further).withColumn("is_new", F.lit(True))
 
 
-def _examples(records: DataFrame, save_every: int) -> DataFrame:
+def _examples(records: DataFrame, save_every: int, *further: str) -> DataFrame:
     """Per version, model and record: its context, and what it adds to the context's sums in that version.
 
     A change is learned in the version of the record at which it ends. So the last records of a version
@@ -143,9 +144,10 @@ def _examples(records: DataFrame, save_every: int) -> DataFrame:
         }
     )
     rows = rows.where(F.col("is_new") | F.coalesce(*CHANGES).isNotNull())
-    return rows.select("*", _contexts("bucket", "mem_bucket", "trend")).selectExpr(
+    return rows.select("*", _contexts()).selectExpr(
         *CONTEXT,
         *RECORD,
+        *further,
         *[f"CAST({change} IS NOT NULL AS INT) AS {seen}" for change, seen in zip(CHANGES, SEEN)],
         *[f"coalesce({change}, 0) AS {change}" for change in CHANGES],
         "coalesce(change_1 * change_1, 0) AS squares",
@@ -163,52 +165,72 @@ def _packed() -> Column:
 
 
 @dataclass(frozen=True)
-class Training:
-    """Scored records in ``SCORED_SCHEMA``, and the models in ``VERSION_SCHEMA``.
+class Learned:
+    """What training needs to carry on from an earlier run.
 
-    ``versions`` has every model as it stood at the end of each version that the records touch, and the
-    newest state of all models, with the flag ``is_new`` on those that learned something.
+    That is each model's last ``RECENT_RECORDS`` rows in ``SCORED_SCHEMA``, its newest row in ``HEADER_SCHEMA``, and the
+    sums of all its ``lessons`` per context.
     """
 
     scored: DataFrame
-    versions: DataFrame
+    headers: DataFrame
+    lessons: DataFrame
 
 
-def train(records: DataFrame, save_every: int = SAVE_EVERY, earlier: Training | None = None) -> Training:
-    """Let the models score and learn feed records in order of ``line_id``.
+@dataclass(frozen=True)
+class Training:
+    """A run's ``scored`` records, the ``headers`` of the versions it touched, and the ``lessons`` that it added.
 
-    To carry on, pass as ``earlier`` the last ``RECENT_RECORDS`` scored rows and the newest version of each model.
+    The headers include each model's newest, with ``is_new`` set on those that learned something. ``versions`` has the
+    models to save: every version of a first run, and only the completed ones of a run that carries on.
     """
+
+    scored: DataFrame
+    headers: DataFrame
+    lessons: DataFrame
+    versions: DataFrame
+
+
+def train(records: DataFrame, save_every: int = SAVE_EVERY, earlier: Learned | None = None) -> Training:
+    """Let the models score and learn feed records in order of ``line_id``, carrying on from ``earlier``."""
     if earlier is None:
         numbered = _encode(records)
     else:
         one_model = F.col("model") == CPU_MODEL
-        start = earlier.versions.where(one_model).withColumnRenamed("records_seen", "r")
+        start = earlier.headers.where(one_model).withColumnRenamed("records_seen", "r")
         recent = earlier.scored.where(one_model).selectExpr("series_id", "r", "bucket", "mem_bucket", "false AS is_new")
         numbered = union_all(_encode(records, start), recent)
 
     examples = materialize(_examples(numbered, save_every))
-    totals = _totals(examples, earlier)
+    totals = materialize(_totals(examples, earlier, save_every))
     judged = materialize(_judge(_outlooks(examples, totals), earlier))
     scored = with_running_errors(judged, MODEL, None if earlier is None else _last_scored(earlier))
     has_forecasts = F.col("model") != CPU_MEM_MODEL
     lists = {"predictions": F.array(*PREDICTED), "avg_error": F.col("avg_error")}
     scored = scored.withColumns({name: F.when(has_forecasts, values) for name, values in lists.items()})
-    return Training(scored, _versions(judged, totals, earlier, save_every))
+    headers = materialize(_headers(judged, earlier, save_every))
+    due = headers if earlier is None else headers.where(f"is_new AND records_seen % {save_every} = 0")
+    return Training(scored, headers, _add_up(totals.where("is_new")), _versions(due, totals))
 
 
-def _last_scored(earlier: Training) -> DataFrame:
-    last = earlier.versions.select(*MODEL, F.col("records_seen").alias("r"))
+def _last_scored(earlier: Learned) -> DataFrame:
+    last = earlier.headers.select(*MODEL, F.col("records_seen").alias("r"))
     return earlier.scored.join(last, [*MODEL, "r"], "left_semi")
 
 
-def _totals(examples: DataFrame, earlier: Training | None) -> DataFrame:
-    """Per context and version, the sums learned in that version and, as ``all_<sum>``, up to its end."""
+def _totals(examples: DataFrame, earlier: Learned | None, save_every: int) -> DataFrame:
+    """Per context and version, the sums learned in that version and, as ``all_<sum>``, up to its end.
+
+    Of what was learned ``earlier``, only the contexts that occur again are taken up, and the models that are due to
+    be saved.
+    """
     lessons = _add_up(examples, "version").withColumn("is_new", F.lit(True))
     if earlier is not None:
-        known = earlier.versions.select(*MODEL, "version", F.inline("contexts"), F.lit(False).alias("is_new"))
-        lessons = lessons.unionByName(known)
-    in_order = Window.partitionBy(*CONTEXT).orderBy("version", "is_new")
+        due = examples.where(f"is_new AND r % {save_every} = 0").select(*MODEL).distinct()
+        again = earlier.lessons.join(lessons, CONTEXT, "semi").join(due, MODEL, "anti")
+        known = again.unionByName(earlier.lessons.join(due, MODEL, "semi"))
+        lessons = lessons.unionByName(known.withColumns({"version": F.lit(0), "is_new": F.lit(False)}))
+    in_order = Window.partitionBy(*CONTEXT).orderBy("version")
     so_far = {f"all_{name}": F.sum(name).over(up_to(in_order)) for name in SUMS}
     return lessons.withColumns({"next_version": F.lead("version").over(in_order), **so_far})
 
@@ -222,15 +244,15 @@ def _outlooks(examples: DataFrame, totals: DataFrame) -> DataFrame:
     sums = {
         name: F.col(f"before_{name}") + or_zero(F.sum(name).over(completed[step])) for name, step in STEP_OF_SUM.items()
     }
-    path = _path(F.col("bucket"), _mean_changes())
+    path = _path(F.col("bucket"), mean_changes())
     forecasts = F.transform(path, lambda bucket: F.rint(PERCENT.decode(bucket) * 10) / 10)
     issued = F.when(F.col("model") != CPU_MEM_MODEL, forecasts).alias("forecasts")
     # The window needs the examples shuffled and sorted by these keys anyway, so a broadcast would save nothing.
     informed = examples.join(before.hint("merge"), keys).withColumns(sums).where("is_new")
-    return informed.select(*MODEL, *RECORD, _expected().alias("expected"), issued)
+    return informed.select(*MODEL, *RECORD, expectation().alias("expected"), issued)
 
 
-def _judge(outlooks: DataFrame, earlier: Training | None) -> DataFrame:
+def _judge(outlooks: DataFrame, earlier: Learned | None) -> DataFrame:
     """Hold each record against the outlooks of the records before it."""
     if earlier is not None:
         recent = earlier.scored.select(*MODEL, "r", "bucket", "mem_bucket", "expected", "forecasts")
@@ -241,123 +263,47 @@ def _judge(outlooks: DataFrame, earlier: Training | None) -> DataFrame:
     rows = near.with_columns(
         foreseen=near.back("expected"), change=F.col("bucket") - near.back("bucket"), mem_change=mem_change, **due
     )
-    score = _surprise(F.col("foreseen"), F.col("change"), F.col("mem_change"))
+    score = surprise(F.col("foreseen"), F.col("change"), F.col("mem_change"))
     return rows.where("is_new").withColumn("anomaly_score", score).drop("foreseen", "change", "mem_change")
 
 
-def _versions(judged: DataFrame, totals: DataFrame, earlier: Training | None, save_every: int) -> DataFrame:
-    keys = [*MODEL, "version"]
-    parts = judged.selectExpr(
-        *keys,
-        "r AS records_seen",
-        "line_id AS last_line_id",
-        "epoch AS last_epoch",
-        f"CAST(rint(anomaly_score * {SCORE_UNIT}) AS BIGINT) AS score_sum",
-        "is_new",
-    )
+def _headers(judged: DataFrame, earlier: Learned | None, save_every: int) -> DataFrame:
+    scores = f"CAST(rint(anomaly_score * {SCORE_UNIT}) AS BIGINT) AS score_sum"
+    parts = judged.withColumnsRenamed(LAST_RECORD).selectExpr(*VERSION, *LAST_RECORD.values(), scores, "is_new")
     if earlier is not None:
-        parts = parts.unionByName(earlier.versions.withColumn("is_new", F.lit(False)).select(*parts.columns))
-    headers = parts.groupBy(*keys).agg(
-        F.max("records_seen").alias("records_seen"),
-        *[F.max_by(name, "records_seen").alias(name) for name in ("last_line_id", "last_epoch")],
-        F.sum("score_sum").alias("score_sum"),
-        F.bool_or("is_new").alias("is_new"),
+        parts = parts.unionByName(earlier.headers.withColumn("is_new", F.lit(False)).select(*parts.columns))
+    headers = parts.groupBy(*VERSION).agg(
+        *_last_record(), F.sum("score_sum").alias("score_sum"), F.bool_or("is_new").alias("is_new")
     )
-    newest = headers.select(*keys, F.max("version").over(Window.partitionBy(*MODEL)).alias("newest"))
-
-    # A context stays as it is through the versions in which it does not occur.
-    holds_until = F.coalesce(F.col("next_version") - 1, "newest")
-    standing = totals.join(newest, keys).where(holds_until >= F.col("version"))
-    contexts = standing.withColumn("version", F.explode(F.sequence("version", holds_until)))
-    packed = contexts.withColumns({name: F.col(f"all_{name}") for name in SUMS}).groupBy(*keys).agg(_packed())
     in_version = F.col("records_seen") - (F.col("version") - 1) * save_every
-    return headers.join(packed, keys).withColumn("mean_score", F.col("score_sum") / SCORE_UNIT / in_version)
+    return headers.withColumn("mean_score", F.col("score_sum") / SCORE_UNIT / in_version)
 
 
-def fit(records: DataFrame, save_every: int = SAVE_EVERY) -> DataFrame:
-    """The last version of each model that :func:`train` would reach, without scoring any record on the way."""
-    packed = _add_up(_examples(_encode(records), save_every)).groupBy(*MODEL).agg(_packed())
-    headers = records.groupBy("series_id").agg(
-        (quotient(F.count("*") - 1, save_every) + 1).alias("version"),
-        F.count("*").alias("records_seen"),
-        F.max("line_id").alias("last_line_id"),
-        F.max_by("epoch", "line_id").alias("last_epoch"),
-    )
-    return packed.join(headers, "series_id").withColumns({"mean_score": F.lit(None), "score_sum": F.lit(None)})
-
+def _last_record() -> list[Column]:
+    return [F.max_by(name, "records_seen").alias(name) for name in LAST_RECORD.values()]
 
-class ModelStore(AppendedTable):
-    """Saved models, one self-contained row per series, model and version."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, VERSION_SCHEMA)
+def _versions(headers: DataFrame, totals: DataFrame) -> DataFrame:
+    """``headers`` with their contexts. A context stays as it is through the versions in which it does not occur."""
+    wanted = headers.groupBy(*MODEL).agg(F.min("version").alias("oldest"), F.max("version").alias("newest"))
+    first, last = F.greatest("version", "oldest"), F.least(F.col("next_version") - 1, F.col("newest"))
+    standing = lookup(totals, wanted, MODEL, ["version"], how="inner").where(first <= last)
+    contexts = standing.withColumn("version", F.explode(F.sequence(first, last)))
+    return with_contexts(headers, contexts.withColumns({name: F.col(f"all_{name}") for name in SUMS}), VERSION)
 
-    def load(self, version: int | None = None) -> DataFrame:
-        """The ``contexts`` of each series and model as last saved, or as last saved under ``version``."""
-        if not self.numbers():
-            raise FileNotFoundError(f"No models have been saved in {self.path}")
-        saved = self.spark.read.schema(self.schema).parquet(self.path)
-        if version is not None:
-            saved = saved.where(F.col("version") == version)
-        return saved.groupBy(*MODEL).agg(F.max_by("contexts", F.struct("batch", "records_seen")).alias("contexts"))
 
+def with_contexts(headers: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whole models in ``VERSION_SCHEMA``, from their headers and the ``sums`` of their contexts."""
+    return headers.join(sums.groupBy(*keys).agg(_packed()), list(keys))
 
-def _frozen_surprise(from_bucket: Column, bucket: Column) -> Column:
-    return _surprise(F.try_element_at("expected", _cpu_context(from_bucket)), bucket - from_bucket)
 
-
-def freeze(models: DataFrame) -> DataFrame:
-    """Each series' processor model as two maps by context: ``expected``, and ``peaks_ahead`` of the band's buckets.
-
-    The forecast path depends on a record's bucket alone, so it is scored here, once per bucket and not per record.
-    """
-    contexts = models.where(F.col("model") == CPU_MODEL).select("series_id", F.inline("contexts"))
-    maps = {"expected": _expected(), "changes": _mean_changes()}
-    packed = contexts.groupBy("series_id").agg(
-        *[F.map_from_entries(F.collect_list(F.struct("context", value))).alias(name) for name, value in maps.items()]
-    )
-
-    def peaks_of_band(band: Column, changes: Column) -> Column:
-        def peak_ahead(bucket: Column) -> Column:
-            path = _path(bucket, changes)
-            path_before = F.slice(F.array_prepend(path, bucket), 1, FORECAST_STEPS)
-            return F.array_max(F.zip_with(path_before, path, _frozen_surprise))
-
-        return F.transform(F.sequence(band * CPU_BAND, (band + 1) * CPU_BAND - 1), peak_ahead)
-
-    return packed.select("series_id", "expected", F.transform_values("changes", peaks_of_band).alias("peaks_ahead"))
-
-
-def score_frozen(records: DataFrame, frozen: DataFrame, last: DataFrame | None = None) -> DataFrame:
-    """Add ``r`` of ``n``, ``bucket``, ``score``, and ``peak_score`` over the record and its forecast successors.
-
-    Series without a model give no rows. To carry on, pass each series' ``last`` scored record.
-    """
-    encoded = records.withColumn("bucket", PERCENT.bucket("cpu"))
-    start = None if last is None else last.selectExpr("series_id", "r", "r AS n", "bucket AS from_bucket")
-    steps = running(
-        encoded, ["series_id"], "line_id", start, r=tally(), n=tally().overall(), from_bucket=previous("bucket")
-    )
-    rows = lookup(steps, frozen, ["series_id"], ["line_id"], key_weights(records, "series_id"), how="inner")
-    ahead = F.get(F.try_element_at("peaks_ahead", _cpu_context("bucket")), F.col("bucket") % CPU_BAND)
-    peak = F.greatest("score", F.coalesce(ahead, F.lit(1.0))).alias("peak_score")
-    scored = rows.withColumn("score", _frozen_surprise(F.col("from_bucket"), F.col("bucket")))
-    return scored.select(*steps.columns, "score", peak)
-
-
-def score_all_frozen(records: DataFrame, models: DataFrame) -> DataFrame:
-    """Each record once per saved model of its series, with ``r`` of ``n`` and its ``score``, without look-ahead."""
-    encoded = records.withColumns({"bucket": PERCENT.bucket("cpu"), "mem_bucket": PERCENT.bucket("mem")})
-    near = Neighbourhood(number_records(encoded, ["series_id"], "line_id"), ["series_id"], before=TREND_RECORDS + 1)
-    steps = near.with_columns(
-        from_bucket=near.back("bucket"),
-        from_mem=near.back("mem_bucket"),
-        trend=near.back("bucket") - near.back("bucket", TREND_RECORDS + 1),
+def fit(records: DataFrame, save_every: int = SAVE_EVERY, versions: int = 1) -> DataFrame:
+    """The last ``versions`` of each model that :func:`train` would reach, without scoring any record on the way."""
+    examples = _examples(_encode(records, n=tally().overall()), save_every, "n").withColumnsRenamed(LAST_RECORD)
+    newest = quotient(F.col("n") - 1, save_every) + 1
+    counted = examples.withColumn(
+        "version", F.explode(F.sequence(F.greatest("version", newest - versions + 1), newest))
     )
-    weights = key_weights(records, "series_id")
-    trained = lookup(steps, models.select("series_id").distinct(), ["series_id"], ["line_id"], weights, how="inner")
-    known = models.select(*MODEL, F.inline("contexts")).select(*CONTEXT, _expected().alias("expected"))
-    rows = lookup(trained.select("*", _contexts("from_bucket", "from_mem", "trend")), known, CONTEXT, ["r"], weights)
-    mem_change = F.when(F.col("model") == CPU_MEM_MODEL, F.col("mem_bucket") - F.col("from_mem"))
-    score = _surprise(F.col("expected"), F.col("bucket") - F.col("from_bucket"), mem_change)
-    return rows.select(*records.columns, "model", "r", "n", score.alias("score"))
+    contexts = counted.groupBy(*VERSION, "context").agg(*[F.sum(name).alias(name) for name in SUMS], *_last_record())
+    fitted = contexts.groupBy(*VERSION).agg(_packed(), *_last_record())
+    return fitted.withColumns({"mean_score": F.lit(None), "score_sum": F.lit(None)})

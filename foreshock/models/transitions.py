@@ -21,7 +21,7 @@ from foreshock.functions.numeric import or_zero, ratio
 from foreshock.operators.joins import key_weights, lookup
 from foreshock.operators.ordering import running, tally
 from foreshock.operators.readings import cpu_buckets, cpu_history, cpu_mem_steps, cpu_steps
-from foreshock.sources.folders import Commits, Folder
+from foreshock.sources.storage import SummedTable
 from foreshock.sources.workspace import materialize
 
 # A successor is expected if it makes up at least this share of its context's successors.
@@ -29,7 +29,14 @@ EXPECTED_SHARE = Fraction(15, 1000)
 
 PAIR = ["series_id", "step", "from_bucket", "to_bucket"]
 COUNTS_SCHEMA = "series_id string, step int, from_bucket int, to_bucket int, pairs bigint"
-ENCODER_FILE = "encoder.json"
+
+
+def transition_store(spark: SparkSession, store_dir: str) -> SummedTable:
+    return SummedTable(spark, store_dir, COUNTS_SCHEMA, PAIR)
+
+
+def stored_encoder(store: SummedTable, number: int) -> ScalarEncoder:
+    return ScalarEncoder(**store.notes(number)["encoder"])
 
 
 def count_pairs(history: DataFrame, steps: int) -> DataFrame:
@@ -75,28 +82,22 @@ class TransitionModel:
             history = cpu_history(readings, steps, encoder)
         return cls(count_pairs(history, steps), encoder)
 
-    def save(self, store: Commits, number: int | None = None) -> None:
+    def save(self, store_dir: str) -> None:
         """Store the counts and the encoder's settings together, in place of the model stored before."""
+        store = transition_store(self.counts.sparkSession, store_dir)
+        store.replace(self.counts, store.next_number(), encoder=asdict(self.encoder))
 
-        def write(path: str) -> None:
-            self.counts.write.parquet(f"{path}/counts")
-            Folder(store.spark, path).write_json(ENCODER_FILE, asdict(self.encoder))
-
-        store.commit(write, number)
+    def add_to(self, store: SummedTable, number: int) -> DataFrame:
+        """Add the counts to those in ``store`` without rewriting them, and return the rows that this writes."""
+        return store.add(self.counts, number, encoder=asdict(self.encoder))
 
     @classmethod
     def load(cls, spark: SparkSession, store_dir: str) -> TransitionModel:
-        """The model last saved in ``store_dir``."""
-        return cls.read(spark, Commits(spark, store_dir).latest())
-
-    @classmethod
-    def read(cls, spark: SparkSession, commit_path: str) -> TransitionModel:
-        encoder = ScalarEncoder(**Folder(spark, commit_path).read_json(ENCODER_FILE))
-        return cls(spark.read.schema(COUNTS_SCHEMA).parquet(f"{commit_path}/counts"), encoder)
-
-    def materialized(self) -> TransitionModel:
-        """The same model, cut loose from the readings or the store that it came from."""
-        return TransitionModel(materialize(self.counts), self.encoder)
+        """The model as it last stood in ``store_dir``."""
+        store = transition_store(spark, store_dir)
+        if (last := store.last_before(None)) is None:
+            raise FileNotFoundError(f"No model has been saved in {store_dir}")
+        return cls(store.read(last + 1), stored_encoder(store, last))
 
     def probabilities(self) -> DataFrame:
         """The one-step transitions, each with its share of those from the same bucket."""
@@ -134,7 +135,7 @@ class TransitionModel:
         The forecast path depends on the reading's bucket alone, so it is scored once per bucket of the
         model and not once per reading.
         """
-        model = self.materialized()
+        model = TransitionModel(materialize(self.counts), self.encoder)
         scored = _consult(model.score(readings), model._path_scores(), "bucket", readings)
         ahead = [F.coalesce(F.try_element_at("by_step", F.lit(step)), F.lit(1.0)) for step in STEPS]
         return scored.withColumn("scores", F.array("score", *ahead)).select(

@@ -23,13 +23,13 @@ def _feed_files(spark: SparkSession, data_dir: str, phase: str) -> str:
     return ingest.export_feed(spark, table_path(data_dir, "feed_lines"), scratch_folder(spark, "feed"), phase)
 
 
-def _feed_and_models(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _feed_and_models(spark: SparkSession, data_dir: str, versions: int = 1) -> tuple[str, str]:
     """The folders of the test feed, and of the models fitted on the training feed."""
     model_dir = scratch_folder(spark, "models")
     test_feed, _ = run_together(
         spark,
         lambda: _feed_files(spark, data_dir, TEST),
-        lambda: learning.fit_models(spark, _feed_files(spark, data_dir, TRAIN), model_dir),
+        lambda: learning.fit_models(spark, _feed_files(spark, data_dir, TRAIN), model_dir, versions=versions),
     )
     return test_feed, model_dir
 
@@ -61,6 +61,13 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("series_id", "r", "epoch", "violation", "score", "peak_score", "alarm", "label", "lead_time")
 
 
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test records under the newest and the previous version of all three models, to decide on a rollout."""
+    folders = *_feed_and_models(spark, data_dir, versions=2), scratch_folder(spark, "testing")
+    labelled = learning.evaluate_model(spark, *folders, models="1,2,3,1@previous,2@previous,3@previous")
+    return labelled.drop("n", "at_risk", "gap")
+
+
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three trained models ranked on the test feed at each of 101 thresholds, to choose model and threshold."""
     return learning.sweep_models(spark, *_feed_and_models(spark, data_dir), scratch_folder(spark, "sweep"))

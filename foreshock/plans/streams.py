@@ -5,16 +5,19 @@ Each job is stopped after every slice of the replay and resumes from its checkpo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock.jobs import ingest, learning
+from foreshock.models.load_models import MODEL
+from foreshock.models.saved_models import ModelStore
 from foreshock.operators.joins import union_all
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.sources import topics
 from foreshock.sources.tables import load, table_path
 from foreshock.sources.workspace import scratch_folder
 from foreshock.streaming.aggregator import Aggregator
+from foreshock.streaming.chain import Chain
 from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import MicroBatchJob
@@ -35,15 +38,25 @@ STREAM_ORDER = {
 }
 
 
-def _play(
-    spark: SparkSession, data_dir: str, job: MicroBatchJob | ViolationNotices, table: str, phase: str | None = None
-) -> None:
+def _replay(spark: SparkSession, data_dir: str, table: str, phase: str | None = None) -> Replay:
     rows = load(spark, data_dir, table)
     recorded = {table: in_phase(rows, phase) if phase else rows}
-    replay = Replay(scratch_folder(spark, "replay"), recorded, F.expr(STREAM_ORDER[table]))
+    return Replay(scratch_folder(spark, "replay"), recorded, F.expr(STREAM_ORDER[table]))
+
+
+def _play(spark: SparkSession, data_dir: str, job: MicroBatchJob, table: str, phase: str | None = None) -> None:
+    replay = _replay(spark, data_dir, table, phase)
     replay.play(lambda: job.start(replay.stream(table)))
 
 
+def _fit(spark: SparkSession, data_dir: str, versions: int = 1) -> ModelStore:
+    """A new store with the last ``versions`` of every model, fitted on the training feed."""
+    folder = scratch_folder(spark, "models")
+    training_feed = ingest.export_feed(spark, table_path(data_dir, "feed_lines"), f"{folder}/feed", TRAIN)
+    learning.fit_models(spark, training_feed, f"{folder}/store", versions=versions)
+    return ModelStore(spark, f"{folder}/store")
+
+
 def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, name) for name in TOPICS}
 
@@ -152,9 +165,31 @@ def train_models_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live test feed under frozen models: each record's peak score, alarm and violation, and counts so far."""
-    folder = scratch_folder(spark, "watching")
-    training_feed = ingest.export_feed(spark, table_path(data_dir, "feed_lines"), f"{folder}/training-feed", TRAIN)
-    learning.fit_models(spark, training_feed, f"{folder}/models")
-    job = Watcher(spark, folder, f"{folder}/models")
+    job = Watcher(spark, scratch_folder(spark, "watching"), _fit(spark, data_dir).path)
     _play(spark, data_dir, job, "feed_lines", TEST)
-    return job.read()
+    return job.read().drop("model", "version")
+
+
+def watch_pinned_models_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live test feed under all three models, held to their versions although newer ones are saved meanwhile."""
+    folder = scratch_folder(spark, "watching")
+    fitted = _fit(spark, data_dir, versions=2).read()
+    ranked = fitted.withColumn("is_newer", F.col("version") > F.min("version").over(Window.partitionBy(*MODEL)))
+    store = ModelStore(spark, f"{folder}/models")
+    store.write(ranked.where("NOT is_newer"), 0)
+    replay = _replay(spark, data_dir, "feed_lines", TEST)
+    for _ in replay.deliveries():
+        job = Watcher(spark, folder, store.path, models="1:0.98,2:0.99,3:0.99")
+        job.start(replay.stream("feed_lines")).awaitTermination()
+        store.write(ranked.where("is_newer"), 1)
+    return job.read().drop("violations_so_far")
+
+
+def live_chain_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and times of training, aggregation and the watch run as chained streams, to see whether each keeps up."""
+    replay = Replay(scratch_folder(spark, "replay"), _topics(spark, data_dir), F.expr(ARRIVAL))
+    chain = Chain(spark, scratch_folder(spark, "chain"), *map(replay.path, TOPICS), start=topics.EARLIEST)
+    _play(spark, data_dir, chain.trainer, "feed_lines", TRAIN)
+    for is_last in replay.deliveries():
+        chain.monitor(input_ends=is_last)
+    return chain.progress()

@@ -15,15 +15,14 @@ from foreshock.functions.numeric import finite_or_null, quotient
 from foreshock.functions.once import once
 from foreshock.functions.text import matches, parse_as
 from foreshock.session import block_size
+from foreshock.sources import text_files
 from foreshock.sources.folders import newest_version
-from foreshock.sources.tables import SCHEMAS
+from foreshock.sources.tables import use_all_cores
+from foreshock.sources.workspace import materialize
 
 FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations", "mean")
 RECORD_FIELDS = ("timestamp", "cpu", "mem", "violations", "mean")
-FILE_SCHEMA = ", ".join([SCHEMAS["feed_lines"], *[f"{name} string" for name in RECORD_FIELDS]])
-
-# The feed of a single server need not name it.
-ONLY_SERIES = "default"
+ENVELOPE = ("line_id", "series_id", "phase", "payload")
 
 # What producers write for a value that they don't have.
 MISSING_MARKS = ("", "None", "null")
@@ -69,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     }
     typed = texts.withColumn("_values", once(F.struct(*[value.alias(name) for name, value in values.items()])))
     is_record = F.expr(" AND ".join(f"_values.{name} IS NOT NULL" for name in values))
-    return typed.select("line_id", "series_id", "phase", "_values.*", is_record.alias("is_record"))
+    return typed.select(*lines.drop("payload").columns, "_values.*", is_record.alias("is_record"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -105,33 +104,44 @@ def read_archive(spark: SparkSession, path: str, series_id: str | None = None) -
     return lines.select("series_id", F.col("timestamp").alias("epoch"), *FIELDS[1:])
 
 
-def read_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
-    """The feed lines of one phase, from the JSON-lines files below ``path``."""
-    return _as_lines(spark.read.json(newest_version(spark, path), FILE_SCHEMA, recursiveFileLookup=True), phase)
-
-
-def stream_lines(spark: SparkSession, path: str, phase: str) -> DataFrame:
-    """As :func:`read_lines`, for files that keep coming."""
-    return _as_lines(spark.readStream.json(path, FILE_SCHEMA, recursiveFileLookup=True), phase)
+def read_records(spark: SparkSession, path: str, phase: str) -> DataFrame:
+    """The records of one phase in the JSON-lines files below ``path``; see :func:`store_parsed`."""
+    return store_parsed(text_files.read_lines(spark, path), phase).where("is_record").drop("is_record")
 
 
 def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
-    """The messages of the aggregate topic as feed lines, which a series sends in order of their timestamp."""
-    timestamp = F.get_json_object("payload", "$.timestamp").try_cast("bigint")
-    lines = messages.select(timestamp.alias("line_id"), "series_id", F.lit(phase).alias("phase"), "payload")
-    return lines.dropna(subset=["line_id"]).fillna({"series_id": ONLY_SERIES})
+    """The messages of the aggregate topic as feed lines, in the order in which the topic took them."""
+    series_id = F.coalesce("series_id", F.lit(text_files.ONLY_SERIES)).alias("series_id")
+    return messages.select(F.col("msg_id").alias("line_id"), series_id, F.lit(phase).alias("phase"), "payload")
 
 
-def _as_lines(objects: DataFrame, phase: str) -> DataFrame:
-    """Accept exported lines and the aggregator's archive alike.
+def store_parsed(rows: DataFrame, phase: str) -> DataFrame:
+    """:func:`parse_lines` of one phase, computed once. ``rows`` are feed lines, or the lines of text files.
 
-    An archived record is its own payload, is ordered by its timestamp, and serves for either phase.
+    A line of a plain file is a payload, and serves for either phase. Its series is its own ``series_id``, or else that
+    of the file's path. Its ``line_id`` is its number, going through the files by name, so late and repeated records
+    stay where they stand. Two kinds of file that this library writes have their order elsewhere: an exported line
+    carries its id, series and phase around its payload, and the sharded archive is ordered by timestamp.
     """
-    is_archived = F.col("line_id").isNull()
-    lines = objects.select(
-        F.coalesce("line_id", F.col("timestamp").try_cast("bigint")).alias("line_id"),
-        F.coalesce("series_id", F.lit(ONLY_SERIES)).alias("series_id"),
-        F.coalesce("phase", F.lit(phase)).alias("phase"),
-        F.when(is_archived, F.to_json(F.struct(*RECORD_FIELDS))).otherwise(F.col("payload")).alias("payload"),
-    )
-    return lines.where(F.col("phase") == phase).dropna(subset=["line_id"])
+    from_files = "file" in rows.columns
+    lines = _as_lines(use_all_cores(text_files.with_places(rows)), phase) if from_files else use_all_cores(rows)
+    parsed = materialize(parse_lines(lines.where(F.col("phase") == phase)))
+    if from_files and not (plain := parsed.where("line_id IS NULL")).isEmpty():
+        numbered = text_files.number_lines(plain, ["phase"]).withColumn("line_id", F.col("line_no")).drop("line_no")
+        parsed = parsed.where("line_id IS NOT NULL").unionByName(numbered)
+    return parsed.drop("file", "split", "place")
+
+
+def _as_lines(placed: DataFrame, phase: str) -> DataFrame:
+    objects = with_texts(placed.withColumnRenamed("line", "payload"), [*ENVELOPE, "timestamp"])
+    is_exported = F.expr("texts.timestamp IS NULL AND texts.line_id IS NOT NULL AND texts.phase IS NOT NULL")
+    is_archived = F.col("file").rlike(r"/shard=\d+/part-[^/]*$")
+    line_id = F.when(is_exported, F.col("texts.line_id")).when(is_archived, F.col("texts.timestamp"))
+    return objects.withColumns(
+        {
+            "line_id": line_id.try_cast("bigint"),
+            "series_id": F.coalesce("texts.series_id", text_files.series_in_path()),
+            "phase": F.when(is_exported, F.col("texts.phase")).otherwise(phase),
+            "payload": F.when(is_exported, F.col("texts.payload")).otherwise(F.col("payload")),
+        }
+    ).select(*ENVELOPE, "file", "split", "place")

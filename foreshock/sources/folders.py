@@ -14,6 +14,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+NOTES_FILE = "_notes.json"
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -28,6 +30,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._root, name))
 
@@ -67,6 +72,16 @@ class Commits(Folder):
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
+    def last_before(self, number: int | None) -> int | None:
+        """The newest commit below ``number``, or of all. A stream finds its last one without listing the folder."""
+        nearest = () if number is None else (number - 1, number - 2)
+        found = next(filter(self.has, nearest), None)
+        return max(self.numbers(number), default=None) if found is None else found
+
+    def notes(self, number: int | None) -> dict:
+        """The few figures that were stored with a commit; none without a commit."""
+        return {} if number is None else self.read_json(f"{self._name(number)}/{NOTES_FILE}")
+
     def has(self, number: int) -> bool:
         return self.holds(self._name(number))
 
@@ -80,12 +95,14 @@ class Commits(Folder):
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.path_of(numbers[-1])
 
-    def commit(self, write: Callable[[str], None], number: int | None = None) -> str:
+    def commit(self, write: Callable[[str], None], number: int | None = None, **notes: object) -> str:
         """Let ``write`` fill the folder of commit ``number``, by default the next, unless it exists."""
         number = self.next_number() if number is None else number
         if not self.has(number):
             pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
             write(pending)
+            if notes:
+                Folder(self.spark, pending).write_json(NOTES_FILE, notes)
             self.adopt(pending, self._name(number))
             self._written_here.add(number)
         return self.path_of(number)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +11,15 @@ from pyspark.sql.types import StructType
 
 from foreshock.functions.numeric import floor_div
 from foreshock.session import run_together
+from foreshock.sources import time_spans
 from foreshock.sources.folders import Batches, Commits, Folder
+from foreshock.sources.workspace import materialize
 
 HOUR_S = 3600
 
+# A table of changes is folded into one after this many, so that neither a write nor a read grows with their number.
+COMPACT_EVERY = 64
+
 # An hour is dealt out to the writing tasks by the minute; Spark splits large minutes further and joins small ones.
 FILE_SPAN_S = 60
 
@@ -34,11 +39,12 @@ class _ParquetCommits(Commits):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def write(self, rows: DataFrame, number: int | None = None) -> None:
-        self.commit(self._conform(rows).write.parquet, number)
+    def write(self, rows: DataFrame, number: int | None = None, **notes: object) -> DataFrame:
+        """Store ``rows``, unless that commit exists, and return its rows as stored."""
+        return self._load([self.commit(self._conform(rows).write.parquet, number, **notes)])
 
-    def read_commits(self, *numbers: int) -> DataFrame:
-        return self._load(map(self.path_of, numbers))
+    def read_commits(self, *numbers: int | None) -> DataFrame:
+        return self._load(self.path_of(number) for number in numbers if number is not None)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
@@ -55,7 +61,7 @@ class ReplacedTable(_ParquetCommits):
     """A table in which each write takes the place of the one before."""
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self.read_commits(*self.numbers(before)[-1:])
+        return self.read_commits(self.last_before(before))
 
 
 class AppendedTable(_ParquetCommits, Batches):
@@ -68,33 +74,66 @@ class AppendedTable(_ParquetCommits, Batches):
 class UniqueTable(AppendedTable):
     """An appended table that takes no row whose ``keys`` an earlier write had, however long ago.
 
-    Rows with equal keys must agree in the column ``time``. New rows are checked only against the commits that
-    reach into the same hours, so the cost of a write does not grow with the table's age.
+    Rows with equal keys must agree in the column ``time``, and commits are numbered without gaps. Each commit notes
+    the spans of time that it covers, and those of a *run* of commits that ends with it. New rows are checked only
+    against the commits that overlap them, and whole runs of others are passed over at a glance, so the cost of a
+    write does not grow with the table's age, not even for a job that has just started.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str) -> None:
         super().__init__(spark, path, schema)
         self._keys, self._time = list(keys), time
-        self._hours_by_commit: dict[int, list[int]] = {}
 
-    def write(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add the new ones among ``rows``, which must not repeat each other."""
-        earlier = self.numbers(before=number)
-        hours = _hours_of(rows, self._time) if earlier else set()
-        if hours:
-            self._note_hours([commit for commit in earlier if commit not in self._hours_by_commit])
-            near = self.read_commits(*[n for n in earlier if not hours.isdisjoint(self._hours_by_commit[n])])
-            time_type = self.schema[self._time].dataType
-            ends = [F.lit(hour * HOUR_S).cast(time_type) for hour in (min(hours), max(hours) + 1)]
-            rows = rows.join(near.where(F.col(self._time).between(*ends)), self._keys, "left_anti")
-        super().write(rows, number)
-
-    def _note_hours(self, numbers: Sequence[int]) -> None:
-        if numbers:
-            stored = self.spark.read.schema(self.schema).option("basePath", self.path)
-            by_commit = stored.parquet(*map(self.path_of, numbers)).groupBy("batch")
-            found = dict(by_commit.agg(F.collect_set(_hour(self._time))).collect())
-            self._hours_by_commit.update({number: found.get(number, []) for number in numbers})
+    def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Add and return the new ones among ``rows``, which must not repeat each other."""
+        number = self.next_number() if number is None else number
+        rows = materialize(rows)
+        spans = time_spans.covering(rows, self._time)
+        if near := list(self._overlapping(spans, number)):
+            rows = rows.join(self.read_commits(*near).where(time_spans.within(self._time, spans)), self._keys, "anti")
+        run_spans, end = spans, number
+        while end > _start_of_run(number + 1):
+            run_spans, end = run_spans + self.notes(end - 1)["run_spans"], _start_of_run(end)
+        return super().write(rows, number, spans=spans, run_spans=time_spans.merged(run_spans))
+
+    def _overlapping(self, spans: time_spans.Spans, end: int) -> Iterator[int]:
+        while end:
+            notes = self.notes(end - 1)
+            if time_spans.overlap(notes["spans"], spans):
+                yield end - 1
+            end = end - 1 if time_spans.overlap(notes["run_spans"], spans) else _start_of_run(end)
+
+
+def _start_of_run(end: int) -> int:
+    """The run of commits before ``end`` is as long as the greatest power of two that divides ``end``."""
+    return end & (end - 1)
+
+
+class SummedTable(_ParquetCommits):
+    """Sums per key, of all other columns. A write stores only what it adds, and now and then the totals."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+
+    def add(self, rows: DataFrame, number: int, **notes: object) -> DataFrame:
+        """Add ``rows`` to the table as commit ``number - 1`` left it, and return what is stored for that."""
+        since = self.notes(number - 1)["since"] if number else 0
+        if number - since < COMPACT_EVERY:
+            return self.write(rows, number, since=since, **notes)
+        return self.replace(self._totals(self.read(number).unionByName(self._conform(rows))), number, **notes)
+
+    def replace(self, totals: DataFrame, number: int, **notes: object) -> DataFrame:
+        return self.write(totals, number, since=number, **notes)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        last = self.last_before(before)
+        since = self.notes(last).get("since")
+        return self.read_commits(last) if since == last else self._totals(self.read_commits(*range(since, last + 1)))
+
+    def _totals(self, rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self._keys]
+        return rows.groupBy(*self._keys).agg(*sums)
 
 
 class HourlyTable(_ParquetCommits):
@@ -108,11 +147,12 @@ class HourlyTable(_ParquetCommits):
     def read(self) -> DataFrame:
         return self._load_hours(self._listing())
 
-    def hours_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every hour that occurs in ``rows``."""
+    def split_by(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of every hour that occurs in ``rows``, and all others."""
         listing = self._listing()
         hours = _hours_of(rows, "epoch") if listing else set()
-        return self._load_hours({hour: number for hour, number in listing.items() if int(hour) in hours})
+        touched = {hour: listing.pop(hour) for hour in map(str, hours) if hour in listing}
+        return self._load_hours(touched), self._load_hours(listing)
 
     def write(self, rows: DataFrame, number: int | None = None) -> None:
         number = self.next_number() if number is None else number
@@ -135,10 +175,11 @@ class HourlyTable(_ParquetCommits):
 
 
 class MergedTable:
-    """An :class:`HourlyTable` into which each message is merged once, however often it is delivered.
+    """A table of per-second rows into which each message is merged once, however often it is delivered.
 
-    New messages are first added to a journal, and the table then catches up with the journal. A run that
-    fails in between is completed by the next. ``combine(stored, messages)`` gives the updated rows.
+    A merge only adds the new messages to a journal. Readers get the stored ``rows`` with the journal's recent
+    entries applied, and now and then those entries are folded into the hours that they touch. Commit N of ``rows``
+    includes the first N commits of the journal. ``combine(stored, messages)`` gives the updated rows.
     """
 
     def __init__(
@@ -153,13 +194,25 @@ class MergedTable:
         self._journal = UniqueTable(spark, f"{path}/journal", message_schema, ["topic", "msg_id"], "arrived_at")
         self._combine = combine
 
-    def merge(self, messages: DataFrame) -> None:
-        merged = self.rows.next_number()
-        last = max(self._journal.next_number(), merged)
-        self._journal.write(messages.select(*self._journal.schema.names).distinct(), last)
-        for number in range(merged, last + 1):
-            entered = self._journal.read_commits(number)
-            self.rows.write(self._combine(self.rows.hours_of(entered), entered), number)
+    def merge(self, messages: DataFrame, number: int | None = None) -> DataFrame:
+        """Take in and return those of ``messages`` that are new."""
+        number = self._journal.next_number() if number is None else number
+        new = self._journal.write(messages.select(*self._journal.schema.names).distinct(), number)
+        if len(recent := self._recent(number + 1)) >= COMPACT_EVERY:
+            self.rows.write(self._apply(recent)[0], number + 1)
+        return new
+
+    def read(self) -> DataFrame:
+        updated, untouched = self._apply(self._recent(self._journal.next_number()))
+        return untouched.unionByName(updated)
+
+    def _recent(self, end: int) -> range:
+        return range(self.rows.last_before(None) or 0, end)
+
+    def _apply(self, entries: range) -> tuple[DataFrame, DataFrame]:
+        entered = self._journal.read_commits(*entries)
+        touched, untouched = self.rows.split_by(entered)
+        return self._combine(touched, entered), untouched
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,42 +7,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foreshock.defaults import VIOLATION_LIMIT_MS
+from foreshock.functions.numeric import or_zero
 from foreshock.operators import seconds
 from foreshock.operators.joins import union_all
 from foreshock.sources import topics
-from foreshock.sources.messages import RESPONSES, STATS, VALID_STATS_SCHEMA, arrival_rank
+from foreshock.sources.messages import RESPONSES, STATS, VALID, VALID_STATS_SCHEMA, Topic, arrival_rank
 from foreshock.sources.storage import MergedTable, UniqueTable
-from foreshock.streaming.micro_batches import MicroBatchJob, writer
+from foreshock.streaming.micro_batches import Handled, MicroBatchJob
 
 
-class ViolationNotices:
-    """Announces each slow request as its message arrives. Spark's file sink writes every notice once."""
+def _handled(topic: Topic, batch: DataFrame, written: DataFrame) -> Handled:
+    rows, invalid = topic.parse(batch).agg(F.count("*"), F.count_if(F.col("status") != VALID)).first()
+    return Handled(rows, written.count(), invalid=invalid)
 
-    SCHEMA = "msg_id bigint, series_id string, epoch bigint, response_ms bigint"
+
+class ViolationNotices(MicroBatchJob):
+    """Announces each slow request once, as its message arrives."""
+
+    stage = "violations"
 
     def __init__(self, spark: SparkSession, job_dir: str, limit_ms: int = VIOLATION_LIMIT_MS) -> None:
-        self._spark, self._job_dir, self._limit_ms = spark, job_dir, limit_ms
+        super().__init__(spark, job_dir)
+        self._limit_ms = limit_ms
+        self._notices = self._output("notices", "msg_id bigint, series_id string, epoch bigint, response_ms bigint")
 
-    def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        slow = RESPONSES.valid(responses).where(F.col("response_ms") >= self._limit_ms)
-        notices = slow.select("msg_id", "series_id", "epoch", "response_ms")
-        return writer(notices, self._job_dir, every).start(f"{self._job_dir}/notices", format="parquet")
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        slow = RESPONSES.valid(batch).where(F.col("response_ms") >= self._limit_ms)
+        return _handled(RESPONSES, batch, self._notices.write(slow, batch_id))
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self.SCHEMA).parquet(f"{self._job_dir}/notices")
+        return self._notices.read()
 
 
 class FirstSamples(MicroBatchJob):
     """Passes on the first host sample of each second. The output is its own memory, so it never forgets."""
 
+    stage = "dedupe"
     SCHEMA = "series_id string, epoch bigint, msg_id bigint, cpu int, mem int"
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         super().__init__(spark, job_dir)
         self._samples = UniqueTable(spark, f"{job_dir}/samples", self.SCHEMA, seconds.SECOND, time="epoch")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._samples.write(seconds.first_samples(STATS.valid(batch)), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        return _handled(STATS, batch, self._samples.write(seconds.first_samples(STATS.valid(batch)), batch_id))
 
     def read(self) -> DataFrame:
         return self._samples.read()
@@ -51,6 +59,7 @@ class FirstSamples(MicroBatchJob):
 class LatestSamples(MicroBatchJob):
     """Keeps a table of each second's last host sample up to date, whatever order the messages are read in."""
 
+    stage = "upsert"
     SCHEMA = (
         "series_id string, epoch bigint, msg_id bigint, cpu int, mem int, samples bigint, sample_rank decimal(38, 0)"
     )
@@ -62,20 +71,22 @@ class LatestSamples(MicroBatchJob):
         super().__init__(spark, job_dir)
         self._table = MergedTable(spark, f"{job_dir}/load", self.SCHEMA, VALID_STATS_SCHEMA, combine)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(STATS.valid(batch))
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        return _handled(STATS, batch, self._table.merge(STATS.valid(batch), batch_id))
 
     def read(self) -> DataFrame:
-        return self._table.rows.read().drop("sample_rank")
+        return self._table.read().drop("sample_rank")
 
 
 class SlidingRollup(MicroBatchJob):
     """Each series' traffic over the last minute, refreshed every ten seconds.
 
     Messages whose clock is more than ``max_skew_s`` off are dropped. The rest can be at most twice that out
-    of order, so a watermark of that length frees old windows without ever losing a message.
+    of order, so a watermark of that length frees old windows without ever losing a message. Spark itself keeps the
+    windows, so the rows that this stream's progress counts are updates of windows.
     """
 
+    stage = "rollup"
     MEASURES = ["requests", "violations", "violation_share", "avg_ms", "max_ms"]
     SCHEMA = (
         "series_id string, window_start bigint, requests bigint, violations bigint, violation_share double, "
@@ -113,12 +124,14 @@ class SlidingRollup(MicroBatchJob):
             )
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
         if self._updates.has(batch_id):
             # The updates are there already, but Spark saves its window state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
-            self._updates.write(batch.withColumn("window_start", F.unix_seconds("window.start")), batch_id)
+        updated = self._updates.write(
+            batch.withColumn("window_start", F.unix_seconds("window.start")), batch_id
+        ).count()
+        return Handled(updated, updated)
 
     def read(self) -> DataFrame:
         """Each window as last updated, open ones included. A window's count of requests only grows."""
@@ -129,6 +142,7 @@ class SlidingRollup(MicroBatchJob):
 class TopicConsumer(MicroBatchJob):
     """Attaches to both topics, at their beginning or their end, and accounts for every message it receives."""
 
+    stage = "count"
     SOURCE = ["topic", "series_id"]
     SCHEMA = (
         "topic string, series_id string, messages bigint, first_msg_id bigint, last_msg_id bigint, "
@@ -149,13 +163,14 @@ class TopicConsumer(MicroBatchJob):
     def consume(self, every: str | None = None) -> StreamingQuery:
         return self.start(self._messages, every)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
         singles = batch.withColumn("rank", arrival_rank()).selectExpr(
             *self.SOURCE,
             "1L AS messages",
             *[f"{name} AS {end}_{name}" for name in ("msg_id", "rank") for end in ("first", "last")],
         )
-        self._accounts.write(self._add_up(singles), batch_id)
+        accounts = self._accounts.write(self._add_up(singles), batch_id)
+        return Handled(*accounts.agg(or_zero(F.sum("messages")), F.count("*")).first())
 
     def read(self) -> DataFrame:
         return self._add_up(self._accounts.read()).drop("first_rank", "last_rank")

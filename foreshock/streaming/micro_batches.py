@@ -11,45 +11,90 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from foreshock.functions.numeric import or_zero, ratio
+from foreshock.sources.folders import Commits, Folder
 from foreshock.sources.storage import AppendedTable, ReplacedTable
+from foreshock.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def writer(rows: DataFrame, job_dir: str, every: str | None) -> DataStreamWriter:
-    """A checkpointed writer. It looks for input at the interval ``every``, or else takes what is there and stops."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
+class Handled:
+    """How many rows a micro-batch took in and put out, and how many it ``skipped`` for each reason."""
+
+    def __init__(self, rows_in: int, rows_out: int, **skipped: int) -> None:
+        self.rows_in, self.rows_out, self.skipped = rows_in, rows_out, skipped
+        self.rows_skipped = sum(skipped.values())
+
+
+class Progress(Commits):
+    """A stream's table of one JSON row per micro-batch, which tells whether it keeps up with its input.
+
+    Batch N is step 2N. What a job does after it because the input has ended is step 2N + 1.
+    """
+
+    SCHEMA = (
+        "stage string, batch bigint, finished_at timestamp, rows_in bigint, rows_skipped bigint, rows_out bigint, "
+        "skipped map<string, bigint>, milliseconds double, step bigint"
+    )
+    prefix = "step="
+
+    def measure(self, stage: str, step: int, work: Callable[[], Handled]) -> None:
+        """Do ``work`` and add its row, unless an earlier attempt at that step has."""
+        started = time.perf_counter()
+        row = {"stage": stage, "batch": step // 2, **vars(work())}
+        row["milliseconds"] = 1000 * (time.perf_counter() - started)
+        row["finished_at"] = datetime.now(timezone.utc).isoformat()
+        log.info("%s", row)
+        self.commit(lambda path: Folder(self.spark, path).write_json("row.json", row), step)
+
+    def read(self) -> DataFrame:
+        self.create()
+        return self.spark.read.schema(self.SCHEMA).json(self.path)
+
+
+def sum_up_progress(progress: DataFrame) -> DataFrame:
+    """Per stage, the totals of rows of :class:`Progress`, its longest batch and its time per row."""
+    counts = [or_zero(F.sum(name)).alias(name) for name in ("rows_in", "rows_skipped", "rows_out")]
+    times = [or_zero(fold("milliseconds")).alias(name) for name, fold in (("busy_ms", F.sum), ("max_batch_ms", F.max))]
+    totals = progress.groupBy("stage").agg(*counts, F.count("batch").alias("batches"), *times)
+    return totals.withColumn("ms_per_row", ratio("busy_ms", "rows_in"))
 
 
 class MicroBatchJob(ABC):
-    """A stream that keeps its checkpoint, state and outputs in sub-folders of ``job_dir``."""
+    """A stream that keeps its checkpoint, state, outputs and ``progress`` in sub-folders of ``job_dir``."""
+
+    stage: str
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         self.spark = spark
         self.job_dir = job_dir
+        self.progress = Progress(spark, f"{job_dir}/progress")
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        return writer(self.prepare(rows), self.job_dir, every).outputMode("update").foreachBatch(self._timed).start()
+        """Look for input at the interval ``every``, or else take what is there and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.prepare(rows).writeStream.option("checkpointLocation", f"{self.job_dir}/checkpoint")
+        return writer.trigger(**trigger).outputMode("update").foreachBatch(self._measured).start()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of the job that is done on the stream itself, before it is handed over in batches."""
         return rows
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
         """Handle one micro-batch."""
 
-    def _timed(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        self.process(batch, batch_id)
-        log.info("%s: batch %d took %.1f s", self.job_dir, batch_id, time.monotonic() - started)
+    def _measured(self, batch: DataFrame, batch_id: int) -> None:
+        self.progress.measure(self.stage, 2 * batch_id, partial(self.process, batch, batch_id))
 
     def _output(self, name: str, schema: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.job_dir}/{name}", schema)
@@ -58,11 +103,11 @@ class MicroBatchJob(ABC):
 class State(ReplacedTable):
     """What one micro-batch worked out, kept for its outputs to be written from and for the next batch."""
 
-    def keep(self, rows: DataFrame, number: int) -> DataFrame:
+    def keep(self, rows: DataFrame, number: int, **notes: object) -> DataFrame:
         """Store ``rows`` and return them as stored. The state before stays, in case this batch is run again."""
-        self.write(rows, number)
-        self.drop_own_commits(keep=self.numbers()[-2:])
-        return self.read_commits(number)
+        stored = self.write(rows, number, **notes)
+        self.drop_own_commits(keep=[self.last_before(number), number])
+        return stored
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], position: str, count: int) -> DataFrame:
@@ -75,7 +120,7 @@ class Tail:
     """The last ``length`` records of each key, by their number ``r``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], length: int) -> None:
-        self._state = State(spark, path, f"{schema}, is_new boolean")
+        self._state = State(spark, path, schema)
         self._keys = keys
         self._length = length
 
@@ -85,13 +130,15 @@ class Tail:
 
     def before(self, batch_id: int) -> DataFrame:
         """The tail as the earlier batches left it."""
-        return last_rows(self._state.read(before=batch_id).drop("is_new"), self._keys, "r", self._length)
+        return self._state.read(before=batch_id)
 
     def last_before(self, batch_id: int) -> DataFrame:
-        return last_rows(self._state.read(before=batch_id).drop("is_new"), self._keys, "r", 1)
+        return last_rows(self.before(batch_id), self._keys, "r", 1)
 
     def extend(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the tail together with the batch's ``records``, which have ``is_new`` set."""
+        """Return the tail together with the batch's ``records``, which have ``is_new`` set, and store the new tail."""
         tail = self.before(batch_id)
         new = records.select(*tail.columns, F.lit(True).alias("is_new"))
-        return self._state.keep(new.unionByName(tail.withColumn("is_new", F.lit(False))), batch_id)
+        both = materialize(new.unionByName(tail.withColumn("is_new", F.lit(False))))
+        self._state.keep(last_rows(both, self._keys, "r", self._length), batch_id)
+        return both

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -61,9 +61,14 @@ class Replay:
             if staged.holds(part):
                 Folder(self._spark, self.path(name)).adopt(f"{staged.path}/{part}", part)
 
-    def play(self, *consumers: Callable[[], StreamingQuery]) -> None:
-        """Deliver the remaining slices. The consumers are started after each, catch up and stop."""
+    def deliveries(self) -> Iterator[bool]:
+        """Deliver the remaining slices, one per turn of a loop, and tell of each whether it is the last."""
         while self._waiting:
             self.deliver()
+            yield not self._waiting
+
+    def play(self, *consumers: Callable[[], StreamingQuery]) -> None:
+        """Deliver the remaining slices. The consumers are started after each, catch up and stop."""
+        for _ in self.deliveries():
             for query in [start() for start in consumers]:
                 query.awaitTermination()

@@ -8,38 +8,39 @@ from pyspark.sql import functions as F
 from foreshock.defaults import ALARM_THRESHOLD, FORECAST_STEPS, STEPS
 from foreshock.functions.detection import alarms
 from foreshock.functions.encoding import PERCENT, ScalarEncoder
-from foreshock.models.transitions import COUNTS_SCHEMA, PAIR, TransitionModel, count_pairs
+from foreshock.models.transitions import COUNTS_SCHEMA, TransitionModel, count_pairs, transition_store
 from foreshock.operators.ordering import Neighbourhood, running, tally
 from foreshock.operators.readings import RECORDING, TEST, TRAIN, cpu_buckets, in_phase
-from foreshock.sources.folders import Commits
-from foreshock.streaming.micro_batches import MicroBatchJob, Tail
+from foreshock.streaming.micro_batches import Handled, MicroBatchJob, Tail
+
+
+def _handled(batch: DataFrame, used: DataFrame, written: DataFrame) -> Handled:
+    rows = batch.count()
+    return Handled(rows, written.count(), unusable=rows - used.where("is_new").count())
 
 
 class TransitionLearner(MicroBatchJob):
     """Adds each batch of training readings to the stored seven-step model, which can be loaded at any time."""
 
+    stage = "transitions"
     TAIL_SCHEMA = "series_id string, r bigint, bucket int"
 
     def __init__(self, spark: SparkSession, job_dir: str, model_dir: str, encoder: ScalarEncoder = PERCENT) -> None:
         super().__init__(spark, job_dir)
-        self._store = Commits(spark, model_dir)
+        self._store = transition_store(spark, model_dir)
         self._encoder = encoder
         self._tail = Tail(spark, f"{job_dir}/state", self.TAIL_SCHEMA, ["series_id"], FORECAST_STEPS)
         self._store.require_free_from(self._tail.batches())
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._store.numbers(before=batch_id)
-        stored = TransitionModel.read(self.spark, self._store.path_of(earlier[-1])) if earlier else None
-        encoder = stored.encoder if stored else self._encoder
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        encoder = stored_encoder(self._store, batch_id - 1) if batch_id else self._encoder
         buckets = cpu_buckets(in_phase(batch, TRAIN), encoder)
         numbered = running(buckets, ["series_id"], "reading_id", self._tail.last_before(batch_id), r=tally())
-        near = Neighbourhood(self._tail.extend(numbered, batch_id), ["series_id"], before=FORECAST_STEPS)
+        readings = self._tail.extend(numbered, batch_id)
+        near = Neighbourhood(readings, ["series_id"], before=FORECAST_STEPS)
         history = near.with_columns(**{f"back_{step}": near.back("bucket", step) for step in STEPS})
         counts = count_pairs(history.where("is_new"), FORECAST_STEPS)
-        if stored:
-            counts = counts.unionByName(stored.counts).groupBy(*PAIR).agg(F.sum("pairs").alias("pairs"))
-        TransitionModel(counts, encoder).save(self._store, batch_id)
-        self._store.drop_own_commits(keep=[batch_id - 1, batch_id])
+        return _handled(batch, readings, TransitionModel(counts, encoder).add_to(self._store, batch_id))
 
     def read(self) -> DataFrame:
         """The counts of the stored model; none before the first batch."""
@@ -49,21 +50,26 @@ class TransitionLearner(MicroBatchJob):
 
 
 class NoveltyAlarms(MicroBatchJob):
-    """Scores test readings against the model that was saved when the job began, and writes the alarms."""
+    """Scores test readings and writes the alarms. The job copies its model at its first start, and keeps to that."""
 
+    stage = "novelty"
     SCHEMA = "reading_id bigint, series_id string, r bigint, epoch bigint, score double"
 
     def __init__(self, spark: SparkSession, job_dir: str, model_dir: str, threshold: float = ALARM_THRESHOLD) -> None:
         super().__init__(spark, job_dir)
-        self._model = TransitionModel.load(spark, model_dir).materialized()
+        pinned = f"{job_dir}/pinned"
+        if not transition_store(spark, pinned).numbers():
+            TransitionModel.load(spark, model_dir).save(pinned)
+        self._model = TransitionModel.load(spark, pinned)
         self._threshold = threshold
         self._tail = Tail(spark, f"{job_dir}/state", f"{self.SCHEMA}, phase string, bucket int", RECORDING, length=1)
         self._alarms = self._output("alarms", self.SCHEMA)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
         start = self._tail.last_before(batch_id).withColumnRenamed("bucket", "from_bucket")
         scored = self._tail.extend(self._model.score(in_phase(batch, TEST), start), batch_id)
-        self._alarms.write(scored.where(F.col("is_new") & alarms("r", "score", self._threshold)), batch_id)
+        raised = scored.where(F.col("is_new") & alarms("r", "score", self._threshold))
+        return _handled(batch, scored, self._alarms.write(raised, batch_id))
 
     def read(self) -> DataFrame:
         return self._alarms.read()

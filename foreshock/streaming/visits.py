@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foreshock.functions.replies import is_error
 from foreshock.operators.requests import REQUEST, as_visits, merge_visits
 from foreshock.sources.storage import UniqueTable
-from foreshock.streaming.micro_batches import MicroBatchJob, State
+from foreshock.streaming.micro_batches import Handled, MicroBatchJob, State
 
 REQUEST_SCHEMA = "session_id string, seq bigint, thread_id bigint, ts timestamp, error boolean"
 VISIT_SCHEMA = "thread_id bigint, first_ts timestamp, last_ts timestamp, requests bigint, errors bigint"
@@ -20,6 +20,8 @@ class Visits(MicroBatchJob):
     ``session_window`` would sort a whole thread in one task and keep the open visits out of sight.
     """
 
+    stage = "visits"
+
     def __init__(self, spark: SparkSession, job_dir: str, max_pause_s: int = 30) -> None:
         super().__init__(spark, job_dir)
         self._max_pause_s = max_pause_s
@@ -30,13 +32,14 @@ class Visits(MicroBatchJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*REQUEST, "thread_id", "ts", is_error().alias("error"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._requests.write(batch.distinct(), batch_id)
-        pieces = as_visits(self._requests.read_commits(batch_id)).unionByName(self._open(before=batch_id))
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        new = self._requests.write(batch.distinct(), batch_id)
+        pieces = as_visits(new).unionByName(self._open(before=batch_id))
         now = pieces.agg(F.max(F.unix_micros("last_ts"))).scalar()
         is_open = now - F.unix_micros("last_ts") <= self._max_pause_s * 1_000_000
         visits = self._recent.keep(merge_visits(pieces, self._max_pause_s).withColumn("is_open", is_open), batch_id)
-        self.ended.write(visits.where(~F.col("is_open")), batch_id)
+        ended, rows = self.ended.write(visits.where(~F.col("is_open")), batch_id), batch.count()
+        return Handled(rows, ended.count(), repeated=rows - new.count())
 
     def read(self) -> DataFrame:
         """All visits, ended or not."""

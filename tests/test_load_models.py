@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from statistics import fmean
 
 import pandas as pd
 import pytest
 
-from foreshock.jobs import ingest, learning, live
-from foreshock.models.load_models import SCORED_COLUMNS, ModelStore
+from foreshock.jobs import ingest, judging, learning, live, result_files
+from foreshock.models.load_models import SCORED_COLUMNS
+from foreshock.models.saved_models import ModelStore, parse_choices
 from foreshock.plans.feed_sql import READ_FEED_RECORDS
+from foreshock.plans.messages_sql import LATE_MESSAGES, VALID_RESPONSES, VALID_STATS
 from foreshock.plans.streams_sql import AGGREGATOR_STREAM
-from foreshock.sources import training_logs
 from foreshock.sources.folders import Document
-from foreshock.sources.tables import SCHEMAS, table_path
+from foreshock.sources.storage import read_latest
+from foreshock.sources.tables import table_path
 from foreshock.streaming.learning import Trainer, Watcher
 from tests import by_hand
 from tests.comparing import assert_same_rows
@@ -26,7 +27,8 @@ LEARNED = ["train_models", "evaluate_model", "messages_to_verdicts"]
 @pytest.fixture(scope="module", autouse=True)
 def start_queries(odd, recorded):
     odd.start(*LEARNED, "train_models_stream", "watch_feed_stream", "compare_trained_models", "trained_model_detection")
-    recorded.start(*LEARNED)
+    odd.start("live_chain_progress_stream")
+    recorded.start(*LEARNED, "evaluate_saved_models", "watch_pinned_models_stream")
 
 
 def by_series(records: pd.DataFrame) -> dict[str, pd.DataFrame]:
@@ -66,28 +68,22 @@ def versions(feed, trained, save_every: int) -> list[tuple]:
     return rows
 
 
-def read_logs(spark, folder) -> list[tuple]:
-    """The written logs as the library's own reader sees them."""
-    lines = []
-    for model in (1, 2, 3):
-        header = training_logs.SCORE_HEADER if model == 3 else training_logs.FORECAST_HEADER
-        for part in folder.glob(f"[!_]*/model={model}/part-*"):
-            before_header, *stretches = part.read_text(encoding="utf-8").split(f"{header}\n# ")
-            assert before_header == ""
-            for origin, *values in map(str.splitlines, stretches):
-                series, first = json.loads(origin).values()
-                lines += [(r, series, model, line) for r, line in enumerate(values, start=first)]
-    parsed = training_logs.parse_lines(spark.createDataFrame(lines, SCHEMAS["training_logs"]))
-    return parsed.withColumnRenamed("line_id", "r").select(*SCORED_COLUMNS).collect()
+def imported_logs(spark, folder) -> list[tuple]:
+    """The logs and any reports in a job's folder, as the library's importer reads them. None may be damaged."""
+    (folder / "reports").mkdir(exist_ok=True)
+    result_files.import_results(spark, f"{folder}/logs", f"{folder}/reports", f"{folder}/imported")
+    assert read_latest(spark, f"{folder}/imported/damaged").collect() == []
+    return read_latest(spark, f"{folder}/imported/log_lines").select(*SCORED_COLUMNS).collect()
 
 
 def as_logged(trained) -> list[tuple]:
-    """The log format has -1 for an error that is not known yet, and its reader keeps that as it stands."""
-    return [
-        (*key, *entry, errors and [-1.0 if error is None else error for error in errors])
-        for key, (_, log) in trained.items()
-        for *entry, errors in log
-    ]
+    return [(*key, *entry) for key, (_, log) in trained.items() for entry in log]
+
+
+def frozen_by_hand(feed, series: str, model: int, records_seen: int) -> list[tuple[float, float]]:
+    learner = by_hand.LoadModel(model)
+    learner.train(feed["train"][series][:records_seen])
+    return learner.watch(feed["test"][series])
 
 
 def deliver_in_parts(odd, folder, parts: int):
@@ -101,7 +97,7 @@ def deliver_in_parts(odd, folder, parts: int):
 
 
 def test_training_matches_a_record_by_record_learner(odd, trained):
-    assert_same_rows(odd.rows("train_models"), [(*key, *entry) for key, (_, log) in trained.items() for entry in log])
+    assert_same_rows(odd.rows("train_models"), as_logged(trained))
 
 
 def test_live_training_saves_each_model_at_the_end(odd, feed, trained):
@@ -114,14 +110,25 @@ def test_training_job_saves_versions_logs_and_its_time(spark, odd, feed, trained
     store = ModelStore(spark, str(tmp_path / "models"))
 
     assert_same_rows(store.read().drop("score_sum", "contexts").collect(), versions(feed, trained, 11))
-    assert_same_rows(read_logs(spark, tmp_path / "logs"), as_logged(trained))
-    assert Document(spark, str(tmp_path / "summary")).load()["training_seconds"] > 0
-
-    third = store.load(version=3).where("series_id = 'busy'").collect()
+    swept = judging.sweep_thresholds(
+        spark, table_path(odd.data_dir, "detector_log"), str(tmp_path)
+    ).drop("threshold_pct")
+    assert_same_rows(imported_logs(spark, tmp_path), as_logged(trained))
+    assert_same_rows(
+        read_latest(spark, f"{tmp_path}/imported/report_blocks").select(swept.columns).collect(), swept.collect()
+    )
+    logged_ms = read_latest(spark, f"{tmp_path}/imported/log_lines").groupBy().sum("time_ms").first()[0]
+    assert logged_ms == pytest.approx(
+        1000 * Document(spark, f"{tmp_path}/summary").load()["training_seconds"], abs=len(trained)
+    )
+
+    third = store.load(parse_choices("1@3,2@3,3@3"))[0].where("series_id = 'busy'").collect()
     assert [sum(context.seen_7 for context in row.contexts) for row in third] == [33 - 7] * 3
 
-    learning.fit_models(spark, feed_dir, str(tmp_path / "fitted"))
-    assert sorted(ModelStore(spark, str(tmp_path / "fitted")).load().collect()) == sorted(store.load().collect())
+    learning.fit_models(spark, feed_dir, str(tmp_path / "fitted"), save_every=11, versions=2)
+    last_two = store.load(parse_choices("1,2,3,1@previous,2@previous,3@previous"))[0]
+    fitted = ModelStore(spark, str(tmp_path / "fitted")).read().drop("mean_score", "score_sum")
+    assert sorted(fitted.collect()) == sorted(last_two.select(fitted.columns).collect())
 
 
 def test_live_training_resumes_after_a_crash(spark, odd, feed, trained, tmp_path, crash):
@@ -133,7 +140,55 @@ def test_live_training_resumes_after_a_crash(spark, odd, feed, trained, tmp_path
         live.train(spark, *folders, save_every=25, input_ends=part == 1)
 
     assert_same_rows(Trainer(spark, folders[2], folders[1]).read().collect(), versions(feed, trained, 25))
-    assert_same_rows(read_logs(spark, tmp_path / "job" / "logs"), as_logged(trained))
+    assert_same_rows(imported_logs(spark, tmp_path / "job"), as_logged(trained))
+
+    # Versions that were put together from the stored additions score as models that learned in one go.
+    tested = learning.evaluate_model(spark, *folders[:2], str(tmp_path / "test"), models="1@8,2,3@previous")
+    for (series, model, seen), rows in tested.toPandas().sort_values("r").groupby(
+        ["series_id", "model", "records_seen"]
+    ):
+        expected = [(r, *scores) for r, scores in enumerate(frozen_by_hand(feed, series, model, seen), start=1)]
+        assert_same_rows(list(zip(rows.r, rows.score, rows.peak_score)), expected)
+    missing = read_latest(spark, f"{tmp_path}/test/missing").where("model = 1").collect()
+    assert_same_rows(missing, [(series, 1, "8") for series, records in feed["train"].items() if len(records) <= 7 * 25])
+    assert tested.where("model = 1").select("series_id", "version").distinct().collect() == [("busy", 8)]
+
+
+def test_raw_payloads_in_text_files_score_as_the_table_does_even_across_a_refit(spark, odd, feed, tmp_path):
+    def write(name: str, payloads: pd.Series) -> None:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(
+            "".join(f"{line}\n" for line in payloads.fillna("").str.replace("\n", " ")).encode()
+        )
+
+    lines = dict(list(odd.sql("SELECT * FROM feed_lines WHERE series_id = 'busy' ORDER BY line_id").groupby("phase")))
+    write("train/series=busy/feed.txt", lines["train"].payload)
+    folders = f"{tmp_path}/test", f"{tmp_path}/models", f"{tmp_path}/job"
+    learning.fit_models(spark, f"{tmp_path}/train", folders[1])
+    write("test/series=busy/0.txt", lines["test"].payload[:100])
+    live.watch(spark, *folders, models="1,2,3")
+    write("test/series=busy/1.txt", lines["test"].payload[100:])
+    in_batch = learning.evaluate_model(spark, *folders[:2], f"{tmp_path}/out", models="1,2,3")
+    learning.fit_models(spark, *folders[:2])
+    live.watch(spark, *folders, models="1,2,3")
+
+    expected = [
+        (model, *record, peak)
+        for model in (1, 2, 3)
+        for record, (_, peak) in zip(
+            enumerate(feed["test"]["busy"].epoch, 1), frozen_by_hand(feed, "busy", model, 9999)
+        )
+    ]
+    for rows in (in_batch, Watcher(spark, folders[2], folders[1], models="1,2,3").read()):
+        assert_same_rows(rows.select("model", "r", "epoch", "peak_score").collect(), expected)
+    with pytest.raises(ValueError, match="name a new folder"):
+        live.watch(spark, *folders, models="1@1")
+
+
+@pytest.mark.parametrize("models", ["", "4", "1@latest", "1:high"])
+def test_unknown_models_are_refused(models):
+    with pytest.raises(ValueError):
+        parse_choices(models)
 
 
 def test_frozen_scores_alarms_and_labels(odd, feed, trained):
@@ -165,8 +220,13 @@ def test_watching_writes_each_notice_and_report_once_despite_a_crash(spark, odd,
         live.watch(spark, *folders)
 
     job, scored = Watcher(spark, folders[2], folders[1]), watched(trained, feed["test"])
-    kinds = ("alarm", "violation")
-    notices = [(kind, series, 1, r) for series, rows in scored.items() for kind in kinds for r in rows.r[rows[kind]]]
+    models = {"alarm": 1, "violation": None}
+    notices = [
+        (kind, series, models[kind], r)
+        for series, rows in scored.items()
+        for kind in models
+        for r in rows.r[rows[kind]]
+    ]
     assert_same_rows(job.notices.read().select("kind", "series_id", "model", "r").collect(), notices)
     reports = [
         (series, 1, r, records.epoch.iloc[r - 1], *by_hand.confusion(list(records.outcome)[: r - 50]))
@@ -189,12 +249,12 @@ def test_chain_judges_the_records_of_the_live_aggregator(odd, trained):
 
 
 @pytest.mark.parametrize("threshold_pct", [0, 20, 85, 100])
-def test_trained_models_are_compared_on_their_frozen_scores(odd, feed, trained, threshold_pct):
+def test_trained_models_are_compared_on_their_peak_scores(odd, feed, trained, threshold_pct):
     outcomes = defaultdict(list)
     for (series, number), (model, _) in trained.items():
         if series in feed["test"]:
             records = feed["test"][series]
-            alarms = [r > 0 and score > threshold_pct / 100 for r, (score, _) in enumerate(model.watch(records))]
+            alarms = [r > 0 and peak > threshold_pct / 100 for r, (_, peak) in enumerate(model.watch(records))]
             outcomes[number] += by_hand.labels(alarms, list(records["violation"]))[:-50]
     actual = [(row[0], *row[3:9]) for row in odd.rows("compare_trained_models") if row[1] == threshold_pct]
     assert_same_rows(actual, [(number, *by_hand.confusion(labels)) for number, labels in outcomes.items()])
@@ -224,3 +284,49 @@ def test_violating_records_score_higher(recorded):
 def test_alarms_of_the_chain_beat_chance(recorded):
     totals = recorded.frame("messages_to_verdicts").sum(numeric_only=True)
     assert totals.tp / (totals.tp + totals.fp) > totals.at_risk / (totals.tp + totals.fp + totals.tn + totals.fn)
+
+
+def test_the_sweep_counts_what_a_test_at_that_threshold_counts(odd):
+    records = odd.frame("evaluate_model")
+    judged = records[records.r <= records.groupby("series_id").r.transform("max") - 50]
+    [swept] = odd.frame("compare_trained_models").query("model == 1 and threshold_pct == 85").itertuples()
+    assert [swept.tp, swept.fp, swept.tn, swept.fn] == [
+        (judged.label == name).sum() for name in ("TP", "FP", "TN", "FN")
+    ]
+
+
+def test_every_saved_model_ranks_violations_higher_and_the_first_is_the_tested_one(recorded):
+    saved, tested = recorded.frame("evaluate_saved_models"), recorded.frame("evaluate_model").drop(columns="lead_time")
+    newest = saved[saved.version == saved.groupby(["series_id", "model"]).version.transform("max")]
+    assert len(newest) < len(saved)
+    assert all(by_hand.auc(rows.score, rows.violation) >= 0.75 for _, rows in newest.groupby("model"))
+    assert_same_rows(newest.query("model == 1")[tested.columns].values.tolist(), tested.values.tolist())
+
+
+def test_a_watch_keeps_to_the_versions_that_it_began_with(recorded):
+    saved, watched_rows = recorded.frame("evaluate_saved_models").sort_values("r"), recorded.frame(
+        "watch_pinned_models_stream"
+    )
+    older = saved[saved.version == saved.groupby(["series_id", "model"]).version.transform("min")]
+    older = older.assign(alarm=(older.r > 1) & (older.peak_score > older.model.map({1: 0.98, 2: 0.99, 3: 0.99})))
+    older = older.assign(alarms_so_far=older.groupby(["series_id", "model"]).alarm.cumsum())
+    assert_same_rows(watched_rows.values.tolist(), older[watched_rows.columns].values.tolist())
+
+
+def test_the_chain_accounts_for_every_row_of_each_stream(odd, feed):
+    def count(rows: str) -> int:
+        return odd.sql(f"SELECT count(*) FROM {rows}").iloc[0, 0]
+
+    lines, learned = count("feed_lines WHERE phase = 'train'"), sum(map(len, feed["train"].values()))
+    messages, published = count("response_msgs") + count("stats_msgs"), odd.sql(AGGREGATOR_STREAM)
+    dropped = messages - count(VALID_RESPONSES) - count(VALID_STATS) + count(f"({LATE_MESSAGES})")
+    scored = published.series_id.isin(feed["train"]).sum()
+    expected = [
+        ("train", lines, lines - learned, learned),
+        ("aggregate", messages, dropped, len(published)),
+        ("watch", len(published), len(published) - scored, scored),
+    ]
+    assert_same_rows([row[:4] for row in odd.rows("live_chain_progress_stream")], expected)
+    for stage in odd.frame("live_chain_progress_stream").itertuples():
+        assert stage.batches >= 3 and 0 < stage.max_batch_ms < stage.busy_ms
+        assert stage.ms_per_row == stage.busy_ms / stage.rows_in

@@ -7,8 +7,16 @@ from unittest.mock import patch
 
 import pytest
 
-from foreshock.sources import kafka
-from foreshock.sources.storage import AppendedTable, HourlyTable, ReplacedTable, UniqueTable, read_latest, replace_table
+from foreshock.sources import kafka, storage, time_spans
+from foreshock.sources.storage import (
+    AppendedTable,
+    HourlyTable,
+    ReplacedTable,
+    SummedTable,
+    UniqueTable,
+    read_latest,
+    replace_table,
+)
 from foreshock.sources.tables import SCHEMAS, read_table
 from foreshock.sources.topics import Publisher
 from foreshock.sources.workspace import scratch_folder, shared_folder
@@ -38,25 +46,42 @@ def test_writing_a_batch_twice_adds_it_once(spark, tmp_path):
     assert ids(table.read(before=1)) == [0]
 
 
-def test_a_unique_table_refuses_known_keys_without_opening_other_hours(spark, tmp_path):
+def test_a_unique_table_refuses_known_keys_without_opening_other_commits(spark, tmp_path):
     def opened() -> UniqueTable:
         return UniqueTable(spark, str(tmp_path), "id bigint", ["id"], time="id")
 
-    opened().write(spark.range(-1, 2))
+    for first, end in [(-1, 2), (20, 22), (0, 0), (-1, 3), *[(at, at + 1) for at in range(30, 34)]]:
+        opened().write(spark.range(first, end, numPartitions=1))
     table = opened()
-    for first, end in [(7200, 7202), (0, 0), (-1, 3)]:
-        table.write(spark.range(first, end))
     with patch.object(table, "read_commits", wraps=table.read_commits) as read_commits:
-        table.write(spark.range(7201, 7203))
+        with patch.object(table, "notes", wraps=table.notes) as notes:
+            assert ids(table.write(spark.range(21, 23))) == [22]
     read_commits.assert_called_once_with(1)
-    assert ids(table.read()) == [-1, 0, 1, 2, 7200, 7201, 7202]
+    assert [call.args[0] for call in notes.call_args_list] == [7, 6, 5, 3, 2, 1, 0]
+    assert ids(table.read()) == [-1, 0, 1, 2, 20, 21, 22, 30, 31, 32, 33]
+
+
+def test_spans_cover_wild_clocks_without_covering_what_lies_between(spark):
+    seconds = spark.range(3000).selectExpr("if(id < 2000, id, id * id * id * (id % 2 * 2 - 1)) AS epoch")
+    spans = time_spans.covering(seconds, "epoch")
+    assert len(spans) <= time_spans.MAX_SPANS and not time_spans.overlap(spans, [[2000, 10**9]])
+    assert seconds.where(time_spans.within("epoch", spans)).count() == 3000
+
+
+def test_sums_are_stored_as_additions_and_folded_now_and_then(spark, tmp_path):
+    with patch.object(storage, "COMPACT_EVERY", 3):
+        for number, written in enumerate([2, 2, 2, 5, 2]):
+            table = SummedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+            assert table.add(spark.range(number, number + 2).selectExpr("id", "1 AS n"), number).count() == written
+    assert dict(table.read().collect()) == {0: 1, 1: 2, 2: 2, 3: 2, 4: 2, 5: 1}
+    assert dict(table.read(before=2).collect()) == {0: 1, 1: 2, 2: 1}
 
 
 def test_only_the_hours_that_change_are_rewritten(spark, tmp_path):
     table = HourlyTable(spark, str(tmp_path), "epoch bigint")
     table.write(spark.createDataFrame([(-1,), (0,), (3600,)], "epoch bigint"))
     addition = spark.createDataFrame([(3599,)], "epoch bigint")
-    table.write(table.hours_of(addition).union(addition))
+    table.write(table.split_by(addition)[0].union(addition))
     assert ids(table.read()) == [-1, 0, 3599, 3600]
     assert [path.name for path in tmp_path.glob("version-*1/hour=*")] == ["hour=0"]
 
@@ -107,6 +132,14 @@ def test_a_batch_is_handed_to_kafka_once(spark, tmp_path):
     assert sent.call_count == 2
 
 
+def test_a_busy_series_goes_to_kafka_in_successive_slices_of_time(spark):
+    messages = spark.range(1200).selectExpr("id AS msg_id", "string(if(id % 3 = 0, -1, id)) AS series_id")
+    parts = kafka.time_slices(messages.selectExpr("*", "timestamp_seconds(msg_id) AS arrived_at"), per_series=100)
+    slices = [ids(part) for part in parts]
+    assert sum(slices, []) == list(range(1200))
+    assert max(sum(number % 3 == 0 for number in part) for part in slices) <= 125
+
+
 def test_kafka_locations():
     assert kafka.split_location("kafka://a:9092,b:9092/stats") == ("a:9092,b:9092", "stats", None)
     assert kafka.split_location("kafka://a:9092/stats?series=shop") == ("a:9092", "stats", "shop")

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from foreshock.jobs import live
 from foreshock.plans.streams_sql import PERIODIC_STATS_STREAM
-from foreshock.sources import feed
+from foreshock.sources import feed, storage
 from foreshock.sources.tables import load
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
+from foreshock.streaming.micro_batches import Progress
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
 from foreshock.streaming.visits import Visits
@@ -56,6 +61,29 @@ def job_dir(tmp_path) -> str:
     return str(tmp_path / "job")
 
 
+def progress(spark, job_dir: str, *counts: str) -> tuple:
+    return Progress(spark, f"{job_dir}/progress").read().selectExpr(*[f"sum({name})" for name in counts]).first()
+
+
+@pytest.mark.parametrize("slow", ["responses", "stats"])
+def test_a_topic_that_is_an_hour_behind_changes_no_record(default_spark, responses, stats, job_dir, slow):
+    spark, sinks = default_spark, (f"{job_dir}/topic", f"{job_dir}/archive")
+    topics = {"responses": (responses, "80,{}"), "stats": (stats, "{},5,6")}
+    for turn in range(3):
+        for name, (inbox, payload) in topics.items():
+            ends = (0, 400, 2000, 4010) if name == slow else (0, 4000, 4005, 4010)
+            inbox.send(*[(epoch, payload.format(epoch)) for epoch in range(*ends[turn : turn + 2])])
+        live.aggregate(spark, responses.path, stats.path, *sinks, job_dir, input_ends=turn == 2, **EARLIEST)
+
+    expected = [("web", epoch, 5, 6, 80, 1, 80, 1, 80) for epoch in range(4005)]
+    assert_same_rows(feed.read_archive(spark, sinks[1]).collect(), expected)
+    published = spark.read.parquet(sinks[0]).collect()
+    assert_same_rows([(row.series_id, *json.loads(row.payload).values()) for row in published], expected)
+    assert progress(spark, job_dir, "rows_in", "rows_skipped") == (8020, 0)
+    held = spark.read.parquet(f"{job_dir}/held")
+    assert held.count() == held.select("topic", "msg_id").distinct().count()
+
+
 def test_aggregator_across_split_instants_lag_and_a_crash(spark, responses, stats, job_dir, tmp_path, crash):
     topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
 
@@ -81,7 +109,7 @@ def test_aggregator_across_split_instants_lag_and_a_crash(spark, responses, stat
     decoded = [(row.series_id, *json.loads(row.payload).values()) for row in published.collect()]
     assert_same_rows(decoded, [first, second])
     assert sorted(row.line_id for row in feed.messages_as_lines(published, "test").collect()) == [100, 101]
-    assert spark.read.parquet(f"{job_dir}/counts").groupBy().sum("records", "invalid", "late").first() == (2, 1, 2)
+    assert progress(spark, job_dir, "rows_in", "rows_out", "skipped.invalid", "skipped.late") == (12, 2, 1, 2)
 
     with pytest.raises(FileExistsError, match="another job"):
         live.aggregate(spark, responses.path, stats.path, topic, archive, f"{job_dir}-fresh")
@@ -98,8 +126,11 @@ def test_a_running_aggregator_can_ignore_a_clock_that_is_far_ahead(spark, respon
         # The stats topic falls silent, which holds the responses up for 20 seconds and no longer.
         responses.send((105, "10,105"), (126, "10,126"))
         query.processAllAvailable()
+        stats.send((102, "100,9,9"))
+        query.processAllAvailable()
     finally:
         query.stop()
+    assert progress(spark, job_dir, "skipped.invalid", "skipped.late", "skipped.given_up") == (1, 0, 1)
     assert job.records("web").collect() == [("web", 100, 5, 5, 10, 1, 10, 0, 10)]
 
 
@@ -131,10 +162,47 @@ def test_upserts_survive_redelivery_disorder_and_a_crash(spark, stats, job_dir,
     stats.put(newer)
     live.upsert_samples(spark, stats.path, job_dir, **EARLIEST)
     stats.put(older, newer, older)
-    with crash.before_writing(f"{job_dir}/load/rows"):
+    with patch.object(storage, "COMPACT_EVERY", 2):
+        with crash.before_writing(f"{job_dir}/load/rows"):
+            live.upsert_samples(spark, stats.path, job_dir)
         live.upsert_samples(spark, stats.path, job_dir)
-    live.upsert_samples(spark, stats.path, job_dir)
     assert LatestSamples(spark, job_dir).read().collect() == [("web", 100, 1, 2, 2, 2)]
+    stats.put(older, (3, "web", instant(10), "100,3,3"))
+    live.upsert_samples(spark, stats.path, job_dir)
+    assert LatestSamples(spark, job_dir).read().collect() == [("web", 100, 3, 3, 3, 3)]
+
+
+GROWING = {
+    "dedupe": ("stats_msgs", lambda n: (n, "web", instant(n), f"{n},1,1"), partial(live.dedupe_samples, **EARLIEST)),
+    "upsert": ("stats_msgs", lambda n: (n, "web", instant(n), f"{n},1,1"), partial(live.upsert_samples, **EARLIEST)),
+    "visits": ("request_log", lambda n: ("s", n, "web", 7, instant(40 * n), 1, None, 1, "", False), live.cut_visits),
+    "transitions": (
+        "sensor_rows",
+        lambda n: (n, "web", "train", 1, False, n, float(n), 0.0),
+        lambda spark, source, job_dir: live.learn_transitions(spark, source, f"{job_dir}/model", job_dir),
+    ),
+}
+
+
+@pytest.mark.parametrize("stage", GROWING)
+def test_rows_read_and_written_by_a_fresh_job_do_not_grow_with_history(default_spark, tmp_path, job_dir, stage):
+    def rows_below(*folders: str) -> int:
+        return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("part-*"))
+
+    table, make_row, run = GROWING[stage]
+    inbox, costs = Inbox(tmp_path / "in", table), []
+    for batch in range(5):
+        # Every batch delivers the last row of the one before again.
+        inbox.put(*map(make_row, range(10 * batch, 10 * batch + 11)))
+        stored = rows_below(job_dir)
+        with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as opened:
+            run(default_spark, inbox.path, job_dir)
+        costs.append((sum(rows_below(*call.args[1:]) for call in opened.call_args_list), rows_below(job_dir) - stored))
+    assert costs[2] == costs[3] == costs[4] and min(costs[4]) > 0
+
+    rows = Progress(default_spark, f"{job_dir}/progress").read().orderBy("finished_at").collect()
+    assert [(row.stage, row.batch, row.rows_in) for row in rows] == [(stage, batch, 11) for batch in range(5)]
+    assert all(row.milliseconds > 0 and row.rows_out > 0 for row in rows)
 
 
 def test_open_windows_survive_a_crash_and_the_most_skewed_clocks(spark, responses, job_dir, crash):
@@ -168,6 +236,18 @@ def test_an_alarm_is_refuted_in_a_later_batch_without_any_violation(spark, tmp_p
     assert AlarmOutcomes(spark, job_dir).read().collect() == [("web", 1, 1, "FP", 52, None)]
 
 
+def test_a_late_violation_confirms_its_alarm_or_is_set_aside_and_counted(spark, tmp_path, job_dir):
+    log = Inbox(tmp_path / "log", "detector_log")
+    # Seconds 1 and 100 alarm. The violation at 3 comes far too late, and that at 102 within the lateness.
+    for epochs in ([0, 1, 5, 60, 100, 105], [3, 5, 102, 200]):
+        log.put(*[("web", 1, at, 1.0, None, [float(at in (1, 100))], int(at in (3, 102)), 9) for at in epochs])
+        live.settle_alarms(spark, log.path, job_dir, lateness_s=10)
+    job = AlarmOutcomes(spark, job_dir)
+    assert_same_rows(job.read().collect(), [("web", 1, 1, "FP", 60, None), ("web", 1, 100, "TP", 102, 48)])
+    assert job.late.read().collect() == [("web", 1, 3, 0.0, True)]
+    assert progress(spark, job_dir, "rows_in", "skipped.repeated", "skipped.late") == (10, 1, 1)
+
+
 def test_quality_reports_survive_overlapping_batches_and_a_crash(spark, odd_dir, tmp_path, job_dir, crash):
     log, log_dir = load(spark, odd_dir, "detector_log"), str(tmp_path / "log")
     middle = log.approxQuantile("epoch", [0.5], 0.01)[0]
@@ -191,3 +271,10 @@ def test_a_model_learned_live_scores_a_live_stream(spark, tmp_path, job_dir):
 
     live.alarm_on_novelty(spark, readings.path, model_dir, scoring_dir)
     assert NoveltyAlarms(spark, scoring_dir, model_dir).read().collect() == [(4, "web", 3, 4, 1.0)]
+
+    # The store now learns that 0 may follow 50, but the job keeps to the model that it began with.
+    loads = [("train", 0.0), ("test", 50.0), ("test", 0.0)]
+    readings.put(*[(n, "web", phase, 1, False, n, cpu, 0.0) for n, (phase, cpu) in enumerate(loads, start=5)])
+    live.learn_transitions(spark, readings.path, model_dir, job_dir)
+    live.alarm_on_novelty(spark, readings.path, model_dir, scoring_dir)
+    assert sorted(row.reading_id for row in NoveltyAlarms(spark, scoring_dir, model_dir).read().collect()) == [4, 7]
