@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foreshock.defaults import ALARM_THRESHOLD, FORECAST_STEPS, STEPS
 from foreshock.functions.detection import alarms
 from foreshock.functions.encoding import PERCENT, ScalarEncoder
-from foreshock.models.transitions import COUNTS_SCHEMA, TransitionModel, count_pairs, transition_store
+from foreshock.models.transitions import COUNTS_SCHEMA, TransitionModel, count_pairs, stored_encoder, transition_store
 from foreshock.operators.ordering import Neighbourhood, running, tally
 from foreshock.operators.readings import RECORDING, TEST, TRAIN, cpu_buckets, in_phase
 from foreshock.streaming.micro_batches import Handled, MicroBatchJob, Tail
