@@ -43,7 +43,8 @@ def assign_shards(
         raise ValueError("shards must be 1 or more")
     key = F.expr(f"named_struct('group', xxhash64({seed}, text), 'member', shiftrightunsigned(xxhash64(doc_id), 2))")
     rows = packed(documents, key=key, size=F.expr("coalesce(octet_length(text), 0) + 1L"))
-    rows = rows.withColumn("range", F.expr(f"named_struct('group', {LEAST}L, 'member', -1L)"))
+    # Not written as a constant, which Spark would fold out of the first join and so lose its key.
+    rows = rows.withColumn("range", F.expr(f"least(key, named_struct('group', {LEAST}L, 'member', -1L))"))
 
     keys = _distinct_keys(rows)
     total, heaviest = keys.agg(F.sum("bytes"), F.expr(f"max(if(count > {INSEPARABLE_REPEATS}, bytes, 0))")).first()

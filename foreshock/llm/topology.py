@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.operators.joins import lookup, union_all
+from foreshock.operators.joins import SideTable, union_all
 from foreshock.sources.workspace import materialize
 
+ROW_BYTES = 256
+
 
 def delayed_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that must wait for a later one: ``node``, ``anchor``, ``depth`` and ``cyclic``.
 
-    ``edges`` says that ``before`` precedes ``node``. A node's anchor is the last of its ancestors, and its depth is
-    the longest path from there. Any other node is its own anchor at depth 0; sorting by anchor, depth and node is then
-    topological. A node is ``cyclic`` if it is on a cycle or is delayed behind one; edges between such nodes are broken.
+    The stored table ``edges`` says that ``before`` precedes ``node``. A node's anchor is the last of its ancestors,
+    and its depth is the longest path from there. Any other node is its own anchor at depth 0; sorting by anchor, depth
+    and node is then topological. A node is ``cyclic`` if it is on a cycle or is delayed behind one; only edges between
+    such nodes may point backward in that order.
 
     The number of passes is that of the longest chain of delayed nodes. A chain that is in order costs none, however
     long it is, and no pass gathers a graph or a node's successors in one task.
     """
-    edges = materialize(edges)
-    anchors = _anchors(edges)
-    before_anchors = anchors.toDF("before", "before_anchor")
-    tied = lookup(edges.join(anchors, "node"), before_anchors, ["before"], ["node"])
+    anchors = SideTable(_anchors(edges), ROW_BYTES)
+    delayed = anchors.join_to(edges, ["node"], ["before"], "inner")
+    tied = SideTable(anchors.rows.toDF("before", "before_anchor"), ROW_BYTES).join_to(delayed, ["before"], ["node"])
     waiting = materialize(tied.where("anchor = coalesce(before_anchor, before)").select("node", "before", "anchor"))
 
     # Kahn's algorithm: each pass releases the edges whose source waits for nothing.
     levels, earlier_count = [], None
-    while (count := waiting.count()) not in (0, earlier_count):
+    while (blocked := SideTable(waiting.selectExpr("node AS before").distinct(), ROW_BYTES)).count != earlier_count:
         levels.append(waiting.withColumn("depth", F.lit(len(levels) + 1)))
-        blocked = waiting.selectExpr("node AS before").distinct()
-        waiting, earlier_count = materialize(lookup(waiting, blocked, ["before"], ["node"], how="semi")), count
+        waiting, earlier_count = materialize(blocked.join_to(waiting, ["before"], ["node"], "semi")), blocked.count
     stuck = waiting.withColumns({"depth": F.lit(len(levels)), "cyclic": F.lit(True)})
     return union_all(*levels, stuck).groupBy("node", "anchor").agg(
         F.max("depth").alias("depth"), (F.count("cyclic") > 0).alias("cyclic")
@@ -39,12 +40,10 @@ def delayed_nodes(edges: DataFrame) -> DataFrame:
 
 def _anchors(edges: DataFrame) -> DataFrame:
     """Start from the edges that point back in the order, and hand their sources on for as long as they delay a node."""
-    anchors = raised = materialize(edges.where("before >= node").groupBy("node").agg(F.max("before").alias("anchor")))
-    while not raised.isEmpty():
-        offered = lookup(
-            edges, raised.toDF("before", "anchor"), ["before"], ["node"], how="inner"
-        ).where("anchor >= node")
+    anchors = news = materialize(edges.where("before >= node").groupBy("node").agg(F.max("before").alias("anchor")))
+    while (raised := SideTable(news.toDF("before", "anchor"), ROW_BYTES)).count:
+        offered = raised.join_to(edges, ["before"], ["node"], "inner").where("anchor >= node")
         both = union_all(anchors.withColumn("known", F.col("anchor")), offered)
         merged = materialize(both.groupBy("node").agg(F.max("anchor").alias("anchor"), F.max("known").alias("known")))
-        anchors, raised = merged.drop("known"), merged.where("NOT anchor <=> known").drop("known")
+        anchors, news = merged.drop("known"), merged.where("NOT anchor <=> known").drop("known")
     return anchors
