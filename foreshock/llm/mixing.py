@@ -22,7 +22,7 @@ from foreshock.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
-LEAF_DOCUMENTS = 2**14
+LEAF_DOCUMENTS = 2**10
 FAN_IN = 2**10
 
 
