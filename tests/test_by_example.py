@@ -31,14 +31,22 @@ LOADS = [
 ]
 
 # Of 54 records the first four are judged. Only the fourth has the violation, at record 54, within reach.
-SCORES = {2: 0.3, 3: 0.5, 4: 0.6}
+SCORES = {2: 0.3, 3: 0.9, 4: 0.95}
 FORECASTS = {1: [3.0, 1.0], 53: [50.0, 50.0]}
 
 FEED = [
     {"timestamp": at, "cpu": 1, "mem": 1, "violations": 0, "mean": mean} for at, mean in [(5, 9), (8, 70), (20, 99)]
 ]
 
+# The second block is damaged on purpose, and the third contradicts both itself and the first.
+REPORT = (
+    "0.5\nTP: 1 FP: 1 TN: 2 FN: 0\nAvg leadtime 3.5\nModel accuracy0.75\n\ncut\n\n"
+    "1\nTP: 0 FP: 0 TN: 4 FN: 1\nModel accuracy0.9"
+)
+
 TABLES = {
+    "training_logs": [(at, "web", 3, line) for at, line in enumerate(["37.0|0.9|3", "37.0|None|3", "38|0.5|7"])],
+    "sweep_reports": [(1, "web", 1, REPORT), (2, "web", 2, REPORT + "\n")],
     "response_msgs": [(number, "web", instant(at), payload) for number, (at, payload) in enumerate(RESPONSES)],
     "stats_msgs": [(number, "web", instant(at), payload) for number, (at, payload) in enumerate(STATS)],
     "request_log": [(name, seq, "web", 1, instant(at), page, None, *rest) for name, seq, at, page, *rest in REQUESTS],
@@ -46,12 +54,124 @@ TABLES = {
     "sensor_rows": [(at, "web", phase, 1, False, at, cpu, 50.0) for at, (phase, cpu) in enumerate(LOADS)],
     "detector_log": [("web", 1, r, float(r), FORECASTS.get(r), [SCORES.get(r, 0.0)], r // 54, 9) for r in range(1, 55)],
     "fault_injections": [
-        (1, "web", "cpu", 1, 3, False), (2, "web", "cpu", 5, 20, True), (3, "web", "cpu", 19, None, True)
+        (1, "web", "cpu", 1, 3, False),
+        (2, "web", "cpu", 5, 20, True),
+        (3, "web", "cpu", 19, None, True),
+        (4, "web", "mem", 1, None, False),
     ],
     "feed_lines": [(number, "web", "test", json.dumps(record)) for number, record in enumerate(FEED)],
 }
 
+BUCKETS = [48, 53, 48, 53, 48, 57, None, 479]
+
+# Per range of thresholds: the four counts, lead time, accuracy, precision, recall and F1.
+SWEEP = {
+    range(30): (1, 2, 1, 0, 0.0, 0.5, 1 / 3, 1.0, 0.5),
+    range(30, 90): (1, 1, 2, 0, 0.0, 0.75, 0.5, 1.0, 2 / 3),
+    range(90, 95): (1, 0, 3, 0, 0.0, 1.0, 1.0, 1.0, 1.0),
+    range(95, 101): (0, 0, 3, 1, None, 0.75, None, 0.0, 0.0),
+}
+
 EXPECTED = {
+    "parse_response_messages": [
+        (number, "web", "valid", ms, epoch, instant(epoch))
+        for number, (ms, epoch) in enumerate([(10, 100), (15, 100), (70, 102), (90, 106), (5, 100), (80, 112)])
+    ],
+    "parse_stats_messages": [
+        (0, "web", "valid", 100, instant(100), 0, 30),
+        (1, "web", "valid", 100, instant(100), 40, 50),
+        (2, "web", "valid", 106, instant(106), 20, 10),
+        (3, "web", "valid", 107, instant(107), 5, 5),
+        (4, "web", "not_integer", None, None, None, None),
+    ],
+    "aggregator_backfill": [("web", 100, 40, 50, 30, 3, 15, 0, 10), ("web", 106, 20, 10, 90, 1, 90, 1, 90)],
+    "dedupe_samples_stream": [("web", 100, 0, 0, 30), ("web", 106, 2, 20, 10), ("web", 107, 3, 5, 5)],
+    "latest_stats_upsert": [("web", 100, 1, 40, 50, 2), ("web", 106, 2, 20, 10, 1), ("web", 107, 3, 5, 5, 1)],
+    "request_violations_stream": [(2, "web", 102, 70), (3, "web", 106, 90), (5, "web", 112, 80)],
+    "topic_start_policy_stream": [
+        ("earliest", "responsetime", "web", 6, 0, 5),
+        ("earliest", "stats", "web", 5, 0, 4),
+        ("latest", "responsetime", "web", 2, 4, 5),
+        ("latest", "stats", "web", 2, 3, 4),
+    ],
+    "sliding_rollup_stream": [
+        ("web", 50, 5, 2, 0.4, 38.0, 90),
+        *[("web", start, 6, 3, 0.5, 45.0, 90) for start in range(60, 110, 10)],
+        ("web", 110, 1, 1, 1.0, 80.0, 80),
+    ],
+    "latency_by_load": [(40, 50, 1, 0, 3, 10.0, 0.0), (20, 10, 1, 1, 1, 90.0, 1.0)],
+    "load_lead_correlation": [("web", 0, 2, -1.0, -1.0), ("web", 6, 1, None, None)],
+    "fault_kind_impact": [("web", "cpu", 2, 1, 30.0, 30.0, 30.0)],
+    "read_feed_records": [
+        (0, "web", "test", 1, 5, 1.0, 1.0, 0, 9),
+        (1, "web", "test", 2, 8, 1.0, 1.0, 0, 70),
+        (2, "web", "test", 3, 20, 1.0, 1.0, 0, 99),
+    ],
+    "feed_missing_values": [
+        *[("web", field, 3, 0, 0, 3, 0) for field in ("timestamp", "cpu", "mem", "violations", "mean")],
+        *[("web", field, 3, 0, 3, 0, 0) for field in ("summation", "count", "max")],
+    ],
+    "slo_attainment_hourly": [("web", 0, 3, 2, 2, 1 / 3)],
+    "read_training_logs": [(0, "web", 3, 1, 37.0, None, None, 0.9, 3), (2, "web", 3, 2, 38.0, None, None, 0.5, 7)],
+    "training_progress": [(3, 0, 2, 0.7, 1, 5.0, 7, 7)],
+    "read_sweep_reports": [
+        *[(report, 1, 0.5, 1, 1, 2, 0, 3.5, 0.75) for report in (1, 2)],
+        *[(report, 3, 1.0, 0, 0, 4, 1, None, 0.9) for report in (1, 2)],
+    ],
+    "audit_sweep_reports": [(1, "web", 1, 2, 1, 1, None), (2, "web", 2, 2, 1, 1, 1)],
+    "profile_fields": [
+        ("web", "train", "cpu", 4, 0, 0, 10.0, 11.0, 10.5),
+        ("web", "test", "cpu", 4, 1, 1, 10.0, 140.0, 54.0),
+        *[("web", phase, "mem", 4, 0, 0, 50.0, 50.0, 50.0) for phase in ("train", "test")],
+    ],
+    "sequence_check": [(at, "web", 1, at == 0, False, at == 0, False) for at in range(8)],
+    "encode_cpu": [
+        *[(at, bucket, bucket + 20, bucket * 100 / 479, at == 7) for at, bucket in enumerate(BUCKETS) if bucket],
+        (6, None, None, None, None),
+    ],
+    "encode_cpu_mem": [
+        *[(at, cpu, 240, [*range(cpu, cpu + 21), *range(740, 761)]) for at, cpu in enumerate(BUCKETS) if cpu],
+        (6, None, 240, [*range(740, 761)]),
+    ],
+    "forecast_steps": [
+        *[
+            (4, step, support, bucket, bucket * 100 / 479, 1.0)
+            for step, support, bucket in [(1, 2, 53), (2, 1, 48), (3, 1, 53)]
+        ],
+        *[(at, step, 0, None, None, None) for at in (4, 5, 7) for step in range(4 if at == 4 else 1, 8)],
+    ],
+    "merge_transitions_stream": [
+        ("web", *pairs) for pairs in [(1, 48, 53, 2), (1, 53, 48, 1), (2, 48, 48, 1), (2, 53, 53, 1), (3, 48, 53, 1)]
+    ],
+    "score_two_level": [(4, 0, 1.0), (5, 1, 4 / 21), (7, 0, 1.0)],
+    "score_cpu_mem": [(4, 48, 240, 1.0), (5, 57, 240, 4 / 42), (7, 479, 240, 1.0)],
+    "lookahead_scores": [
+        (4, 1, [1.0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 1.0], 1.0, 5, False),
+        (5, 2, [4 / 21] + [1.0] * 7, 1.0, 7, True),
+        (7, 3, [1.0] * 8, 1.0, 8, True),
+    ],
+    "novelty_alarms_stream": [(7, "web", 3, 7, 1.0)],
+    "inject_memory_leak": [
+        (0, "web", 0, None, None, 50.0),
+        *[(at, "web", at, 4, at - 1, mem) for at, mem in enumerate([51.0, 52.0, 54.0, 58.0, 66.0, 82.0, 100.0], 1)],
+    ],
+    "injection_drill": [(1, "web", 2, 1, 1, 1.0)],
+    "publish_responses": [("a", 1, "web", "10,0"), ("b", 2, "web", "10,11")],
+    "client_run_report": [
+        ("web", 0, "start", 3, 0.6, 1, 1, 3, 5, 75, 30.0),
+        ("web", 1, "search", 1, 0.2, 0, 0, 0, None, None, None),
+        ("web", 9, "unknown", 1, 0.2, 0, 0, 1, 10, 10, 10.0),
+    ],
+    "state_latency_under_load": [(0, -1, 3, 1, 1, 30.0), (1, -1, 1, 0, 0, None), (9, -1, 1, 0, 0, 10.0)],
+    "capped_sessions": [
+        *[("a", seq, seq, page, ms, 0) for seq, page, ms in [(1, 0, 10), (2, 1, None), (3, 0, 5)]],
+        *[("b", seq, seq, page, ms, 0) for seq, page, ms in [(1, 0, 75), (2, 9, 10)]],
+    ],
+    "state_mix_by_step": [
+        ("web", step, page, 3.0 ** -(step // 2)) for step in range(1, 26) for page in ([0] if step % 2 else [1, 9])
+    ],
+    "expected_requests_left": [("web", 0, 3, 1, 2.5), ("web", 1, 1, 0, 3.5), ("web", 9, 1, 1, 1.0)],
+    "gap_sessions_stream": [(1, instant(0), instant(11), 5, 1)],
     "response_per_second": [
         ("web", 100, 30, 3, 15, 0, 10),
         *[("web", epoch, ms, 1, ms, 1, ms) for epoch, ms in [(102, 70), (106, 90), (112, 80)]],
@@ -127,12 +247,31 @@ EXPECTED = {
         (2, "web", 2, 1, 1, 13.0),
     ],
     "onset_delay": [(2, "web", "cpu", 2, 3, 2.0), (3, "web", "cpu", 1, 1, 2.0)],
-    "tune_threshold": [("web", 1, goal, 59, 1.0, 1.0, 0.0, 0.75, True) for goal in ("accuracy", "f1")],
+    "tune_threshold": [("web", 1, goal, 94, 1.0, 1.0, 0.0, 0.75, True) for goal in ("accuracy", "f1")],
     "threshold_sweep_report": [
-        *[("web", 1, percent, 1, 2, 1, 0, 0.0, 0.5) for percent in range(30)],
-        *[("web", 1, percent, 1, 1, 2, 0, 0.0, 0.75) for percent in range(30, 50)],
-        *[("web", 1, percent, 1, 0, 3, 0, 0.0, 1.0) for percent in range(50, 60)],
-        *[("web", 1, percent, 0, 0, 3, 1, None, 0.75) for percent in range(60, 101)],
+        ("web", 1, percent, *row[:6]) for percents, row in SWEEP.items() for percent in percents
+    ],
+    "compare_models": [(1, percent, 1, *row, 1) for percents, row in SWEEP.items() for percent in percents],
+    "raise_alarms": [("web", 1, 3, 3, 1, 0.9, 0), ("web", 1, 4, 4, 1, 0.95, 0)],
+    "label_outcomes": [
+        *[("web", 1, r, r, r == 3, False, label, None, None) for r, label in enumerate(["TN", "TN", "FP"], start=1)],
+        ("web", 1, 4, 4, True, False, "TP", 50, 0),
+        *[("web", 1, r, r, False, r == 54, "FN", None, None) for r in range(5, 55)],
+    ],
+    "label_outcomes_by_time": [
+        *[("web", 1, epoch, None, label) for epoch, label in enumerate(["TN", "TN", "FP"], start=1)],
+        *[("web", 1, epoch, 54 - epoch, "TP" if epoch == 4 else "FN") for epoch in range(4, 55)],
+    ],
+    "lead_time_distribution": [(1, 50, 0, 1, 1.0)],
+    "confusion_stats": [("web", 1, 4, 1, 1, 2, 0, 0.0, 0.75, 0.5, 1.0, 2 / 3)],
+    "score_ranking_quality": [(1, 1, 2, 1.0, 1.0)],
+    "alarm_outcomes_stream": [("web", 1, 3, "FP", 54, None), ("web", 1, 4, "TP", 54, 0)],
+    "injection_detection": [(2, 1, None, None, None, "quiet"), (3, 1, None, 54, None, "missed")],
+    "running_horizon_error": [
+        ("web", 1, 1, 1, [0] * 7, [None] * 7),
+        ("web", 1, 2, 2, [1] + [0] * 6, [1.0] + [None] * 6),
+        *[("web", 1, r, r, [1, 1] + [0] * 5, [1.0, 2.0] + [None] * 5) for r in range(3, 54)],
+        ("web", 1, 54, 54, [2, 1] + [0] * 5, [2.5, 2.0] + [None] * 5),
     ],
     "align_forecasts": [
         ("web", 1, 2, 1, 2, 1, 3.0, 2.0, 1.0),
