@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Container
@@ -209,7 +210,8 @@ class Page:
             marked = element.role in ("main", "content") or 2 * prose[element] > prose[self.root]
             if marked and prose[element] > prose[title]:
                 return element
-        return next((each for each in self.elements if each.role == "main" and prose[each]), self.root)
+        enough = {"main": 0, "content": prose[self.root] / 2}
+        return next((each for each in self.elements if prose[each] > enough.get(each.role, math.inf)), self.root)
 
     def _link_blocks(self, kept: set[Element]) -> set[Element]:
         """The elements of blocks whose own text is mostly links: menus that nothing marks as such."""

@@ -77,6 +77,7 @@ def test_a_marked_article_loses_a_site_wide_notice_but_never_most_of_itself(smal
         ("<table><tr><td><a>Home</a> | <a>News</a><td><h1>Title</h1>The story<td>Weather</table>", "Title The story"),
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>Text with <a>a link</a> in it", "Text with a link in it"),
         ("<div class=post><h1>T</h1><p>Brief</div><div>A reader had a lot more to say</div>", "T Brief"),
+        ("<div>Aside</div><div id=content><h2>Title</h2><p>No first heading</div>", "Title No first heading"),
         ("<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>End</footer>", ""),
         ("</div></p>stray<p>cut <a href='x", "stray cut"),
     ],
