@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.defaults import CLOSE_DELAY, VIOLATION_LIMIT_MS
@@ -50,7 +50,7 @@ def merge_late(
     The first run stores the figures of the messages that came in time. Every run then merges in the messages that
     the table lacks: the late ones, and any that have arrived since the first run. The topics grow in order of
     arrival, so a run judges only the messages from where the slower topic ended in the run before, against the
-    newest epoch that each series had sent by then.
+    newest epoch that each series had sent by then. If older messages have been slipped in, it judges all again.
     """
 
     def combine(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -58,23 +58,32 @@ def merge_late(
         sides = [F.bool_or(side).alias(side) for side in SIDES_IN_TIME]
         return seconds.merge_figures(union_all(stored, added), F.sum("late_count").alias("late_count"), *sides)
 
-    arrival, clocks = F.col("arrived_at"), ReplacedTable(spark, f"{table_dir}/clocks", "series_id string, epoch bigint")
-    judged_until = clocks.notes(clocks.last_before(None)).get("until_us")
-    is_unjudged = F.lit(True) if judged_until is None else arrival >= F.timestamp_micros(F.lit(judged_until))
-    recent = [read_table(spark, path, "response_msgs").where(is_unjudged) for path in (responses_path, stats_path)]
-    until_us = min(topic.agg(F.unix_micros(F.max(arrival))).first()[0] or judged_until or 0 for topic in recent)
+    def arrived_before(instant_us: int) -> Column:
+        return F.col("arrived_at") < F.timestamp_micros(F.lit(instant_us))
+
+    topics = [read_table(spark, path, "response_msgs") for path in (responses_path, stats_path)]
+    clocks = ReplacedTable(spark, f"{table_dir}/clocks", "series_id string, epoch bigint")
+    last_run = clocks.last_before(None)
+    judged_until, judged_count = map(clocks.notes(last_run).get, ("until_us", "messages"))
+    if last_run is not None and union_all(*topics).where(arrived_before(judged_until)).count() > judged_count:
+        last_run = None
+    recent = topics if last_run is None else [topic.where(~arrived_before(judged_until)) for topic in topics]
+    until_us = min(topic.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or judged_until or 0 for topic in recent)
     first_run = Document(spark, f"{table_dir}/first_run")
     if not first_run.numbers():
         first_run.save({"until_us": until_us})
 
-    figures = union_all(seconds.as_figures(valid_messages(*recent), limit_ms), lateness.as_already_there(clocks.read()))
+    newest_so_far = lateness.as_already_there(clocks.read_commits(last_run))
+    figures = union_all(seconds.as_figures(valid_messages(*recent), limit_ms), newest_so_far)
     base, others = lateness.split_off_late(figures, first_run.load()["until_us"], delay)
     table = MergedTable(spark, table_dir, CORRECTED_SCHEMA, f"{VALID_MESSAGE_SCHEMA}, late_count bigint", combine)
     if not table.rows.numbers():
         table.rows.write(_with_sides_in_time(base), number=0)
     table.merge(others)
-    judged = union_all(base, others.where(F.unix_micros(arrival) < until_us))
-    clocks.write(judged.groupBy("series_id").agg(F.max("epoch").alias("epoch")), until_us=until_us)
+    newest = union_all(
+        base, others.where(arrived_before(until_us))
+    ).groupBy("series_id").agg(F.max("epoch").alias("epoch"))
+    clocks.write(newest, until_us=until_us, messages=union_all(*topics).where(arrived_before(until_us)).count())
 
     was_complete = F.col("responses_in_time") & F.col("sample_in_time")
     action = F.when(F.col("late_count") == 0, "unchanged").when(was_complete, "updated").otherwise("inserted")

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from foreshock import cli
 from foreshock.jobs import live
 from foreshock.plans.streams_sql import PERIODIC_STATS_STREAM
 from foreshock.sources import feed, storage
@@ -134,6 +135,26 @@ def test_a_running_aggregator_can_ignore_a_clock_that_is_far_ahead(spark, respon
     assert job.records("web").collect() == [("web", 100, 5, 5, 10, 1, 10, 0, 10)]
 
 
+def test_the_chain_runs_from_the_command_line_and_shows_its_progress(
+    spark, responses, stats, tmp_path, job_dir, capsys
+):
+    quiet = [{"timestamp": epoch, "cpu": 5, "mem": 6, "violations": 0, "mean": 9} for epoch in range(30)]
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "quiet.txt").write_text("\n".join(map(json.dumps, quiet)))
+    responses.send(*[(epoch, f"9,{epoch}") for epoch in range(9)], series="default")
+    stats.send(*[(epoch, f"{epoch},{90 if epoch == 3 else 5},6") for epoch in range(9)], series="default")
+    cli.main(
+        ["live-chain", f"{tmp_path}/feed", responses.path, stats.path, job_dir, "--start=earliest", "--input-ends"]
+    )
+    assert spark.read.parquet(
+        f"{job_dir}/watch/notices"
+    ).select("kind", "version", "epoch").collect() == [("alarm", 1, 3)]
+
+    cli.main(["progress", job_dir])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ("|train|30|0|30|", "|aggregate|18|0|4|", "|watch|4|0|4|"))
+
+
 def test_a_consumer_starts_at_the_end_by_default_but_misses_nothing_while_stopped(spark, responses, stats, job_dir):
     responses.send((1, "old"))
     live.count_messages(spark, responses.path, stats.path, job_dir)
@@ -205,6 +226,19 @@ def test_rows_read_and_written_by_a_fresh_job_do_not_grow_with_history(default_s
     assert all(row.milliseconds > 0 and row.rows_out > 0 for row in rows)
 
 
+def test_live_training_stores_what_a_batch_adds_and_not_whole_models(default_spark, tmp_path, job_dir):
+    (tmp_path / "feed").mkdir()
+    for batch, loads in enumerate([[*range(100), *[50] * 20], [50] * 20]):
+        records = [{"timestamp": 0, "cpu": cpu, "mem": 6, "violations": 0, "mean": 9} for cpu in loads]
+        (tmp_path / "feed" / f"{batch}.txt").write_text("\n".join(map(json.dumps, records)))
+        live.train(default_spark, f"{tmp_path}/feed", f"{tmp_path}/models", job_dir)
+    stored = {
+        name: storage.read_latest(default_spark, f"{job_dir}/state/{name}").count()
+        for name in ("lessons", "headers", "scored")
+    }
+    assert stored == {"lessons": 3, "headers": 3, "scored": 3 * 15}
+
+
 def test_open_windows_survive_a_crash_and_the_most_skewed_clocks(spark, responses, job_dir, crash):
     responses.send((1000, "80,1060"), (1000, "10,940"), (1000, "1,939"))
     live.roll_up(spark, responses.path, job_dir, **EARLIEST)
