@@ -85,8 +85,9 @@ def drop_near_duplicates(
 
     If several rows have the representative's id and text, the one whose other columns sort first as JSON stays.
     """
-    keepers = near_duplicate_groups(documents, shingle_words, max_distance).where("representative").select("key")
+    groups = near_duplicate_groups(documents, shingle_words, max_distance)
     others = F.to_json(F.struct(*[named(name) for name in documents.columns if name.lower() != "text"]))
-    rows = packed(documents, key=document_key(), others=others).join(keepers, "key", "semi")
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("others")))
-    return ranked.where("rank = 1").select("row.*")
+    # Spark cuts the repeats of a row down before the shuffle, which the join then uses too.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy("others"))
+    firsts = packed(documents, key=document_key(), others=others).withColumn("rank", rank).where("rank = 1")
+    return firsts.join(groups.where("representative").select("key").distinct(), "key").select("row.*")

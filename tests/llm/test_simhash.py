@@ -90,10 +90,12 @@ def test_odd_rows_and_a_crowd_of_copies(as_if_large):
     assert_same_rows([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found], plain_groups(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(small):
+def test_exactly_one_row_of_each_group_stays_and_repeats_are_not_shuffled(small, capsys):
     given = with_clashing_columns(documents(small, [*odd_documents(), (905, prose(905, 80), "de")]))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
+    kept.explain()
+    assert re.search("WindowGroupLimit.*Partial", capsys.readouterr().out)
     expected = [(901, "en"), (904, "en"), (905, "de"), (906, None), (906, None), (None, "de"), (909, "nl")]
     assert_same_rows(kept.select("doc_id", "lang").collect(), expected)
 
