@@ -282,6 +282,14 @@ def test_a_late_violation_confirms_its_alarm_or_is_set_aside_and_counted(spark,
     assert progress(spark, job_dir, "rows_in", "skipped.repeated", "skipped.late") == (10, 1, 1)
 
 
+def test_the_first_quality_report_judges_ten_records(default_spark, tmp_path, job_dir):
+    # Records 3 and 10 alarm, and only the tenth has the violation at record 60 within reach.
+    log = Inbox(tmp_path / "log", "detector_log")
+    log.put(*[("web", 1, r, 1.0, None, [float(r in (3, 10))], r // 60, 9) for r in range(1, 61)])
+    live.report_quality(default_spark, log.path, job_dir)
+    assert PeriodicStats(default_spark, job_dir).read().collect() == [("web", 1, 60, 60, 1, 1, 8, 0, 0.0, 0.9)]
+
+
 def test_quality_reports_survive_overlapping_batches_and_a_crash(spark, odd_dir, tmp_path, job_dir, crash):
     log, log_dir = load(spark, odd_dir, "detector_log"), str(tmp_path / "log")
     middle = log.approxQuantile("epoch", [0.5], 0.01)[0]
