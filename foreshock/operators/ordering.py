@@ -119,14 +119,18 @@ def with_blocks(rows: DataFrame, position: Operand) -> DataFrame:
 
 
 def running_sorted(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **accumulators: Accumulator
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+    **accumulators: Accumulator,
 ) -> DataFrame:
     """As :func:`running`, for any columns ``order`` that are together unique within a key.
 
     Nothing is known about the density of timestamps or scores, so a distributed sort first gives each row a
-    position. The positions are stored, because a second sort could cut its ranges elsewhere.
+    position. The positions are kept by ``store``, because a second sort could cut its ranges elsewhere.
     """
-    placed = materialize(rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id()))
+    placed = store(rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id()))
     return running(placed, keys, "_position", **accumulators).drop("_position")
 
 

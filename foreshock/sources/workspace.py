@@ -34,3 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, in Parquet: far smaller for wide rows, and each reader takes only its own columns.
+
+    Unlike a checkpoint, the table is not cleaned up by Spark.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
