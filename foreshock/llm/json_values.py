@@ -32,6 +32,8 @@ LIMITS = {
 }
 COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
 
+ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
 
 def parse(text: str) -> object:
     """The value of ``text``, whole numbers as integers. Repeated keys, NaN and half characters raise ``ValueError``."""
@@ -53,7 +55,7 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
 
 def canonical(value: object) -> str:
     """One spelling per value: keys sorted by code point, no spaces, shortest numbers, no needless escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return ENCODER.encode(value)
 
 
 def is_reference(value: object) -> bool:

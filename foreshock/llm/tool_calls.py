@@ -3,12 +3,16 @@
 A log has one row per message: ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (an array of ``id``, ``name``
 and JSON ``arguments``) and, for a tool's result, ``tool_call_id``. An argument ``{"$ref": "<id>"}`` stands for the
 result of another call of the conversation. Tools answer in their own time, so the log's order cannot be trusted.
+
+Linking and ordering work on an *outline* of the log, which has neither texts nor arguments. Those are read a second
+time at the end and shuffled once, to meet their places.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +23,10 @@ from foreshock.llm.tasks import per_row
 from foreshock.llm.topology import delayed_nodes
 from foreshock.operators.joins import SideTable, lookup, union_all
 from foreshock.operators.ordering import running_sorted, tally
-from foreshock.sources.workspace import materialize
+from foreshock.sources.workspace import as_table
 
 IDENTIFIER = ["conversation", "call_id"]
+CACHED_SCHEMAS = 256
 
 PROBLEMS = {
     "missing_id": "kind != 'text' AND call_id IS NULL",
@@ -48,45 +53,20 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     stay whole. Of several calls or results with one id, the first is linked; of several schemas for one tool, the
     least as text counts. No rows give no rows.
     """
-    events = materialize(_check_arguments(_events(messages), tools))
-    links = materialize(_link(events))
-
-    references = events.select("conversation", "node", F.explode("references").alias("call_id"))
-    edges = materialize(lookup(references, links, IDENTIFIER, ["node"]).selectExpr("node", "call AS before"))
-    delays = delayed_nodes(edges.where("before IS NOT NULL")).withColumnRenamed("node", "home")
-    dangling = edges.where("before IS NULL").selectExpr("node", "true AS dangling").distinct()
-
-    linked = lookup(events.where("call_id IS NOT NULL"), links, IDENTIFIER, ["node"])
-    homed = union_all(linked, events.where("call_id IS NULL")).withColumn(
-        "home", F.expr("if(node = result AND call IS NOT NULL, call, node)")
-    )
-    marks = SideTable(delays.join(dangling.withColumnRenamed("node", "home"), "home", "full"), row_bytes=256)
-    flagged = marks.join_to(homed, ["home"], ["node"]).withColumn("dangling", F.expr("dangling AND kind = 'call'"))
-    found = F.array(*[F.when(F.expr(condition), problem) for problem, condition in PROBLEMS.items()])
-    described = flagged.withColumn("tool", F.expr("if(kind = 'result', called_tool, tool)")).select(
-        "conversation",
-        F.coalesce("anchor", "home").alias("anchor"),
-        F.coalesce("depth", F.lit(0)).alias("depth"),
-        "home",
-        "turn",
+    events = _events(messages)
+    places = _order(_diagnose(as_table(_outline(events, tools))))
+    contents = events.drop("conversation").dropDuplicates(["node"])
+    tool = F.expr("if(kind = 'result', called_tool, tool)")
+    return contents.join(places, "node").select(
+        "node.conv_id",
+        "position",
+        "node.turn",
         "kind",
         "call_id",
-        "tool",
-        per_row(_serialise, "string", "kind", "role", "text", "call_id", "tool", "arguments").alias("json"),
-        F.concat(F.array_compact(found), "faults").alias("problems"),
-    )
-    counts = {"earlier": tally().before(), "unsound": tally(F.size("problems") > 0).overall()}
-    ordered = running_sorted(materialize(described), ["conversation"], ["anchor", "depth", "home", "kind"], **counts)
-    return ordered.selectExpr(
-        "conversation.conv_id",
-        "earlier AS position",
-        "turn",
-        "kind",
-        "call_id",
-        "tool",
-        "json",
+        tool.alias("tool"),
+        per_row(_serialise, "string", "kind", "role", "text", "call_id", tool, "arguments").alias("json"),
         "problems",
-        "unsound = 0 AS sound",
+        "sound",
     )
 
 
@@ -96,13 +76,11 @@ def _events(messages: DataFrame) -> DataFrame:
     is_result = "(tool_call_id IS NOT NULL OR role <=> 'tool')"
     calls = "coalesce(array_size(tool_calls), 0)"
     first_part = f"if({is_result} OR text IS NOT NULL OR {calls} = 0, -1, 0)"
-    distinct = messages.select("conv_id", "turn", *content).distinct()
-    hashed = distinct.withColumn("digest", F.xxhash64(F.to_json(F.struct(*content))))
+    hashed = messages.select("conv_id", "turn", *content, F.xxhash64(F.to_json(F.struct(*content))).alias("digest"))
     parts = hashed.selectExpr("*", f"explode(sequence({first_part}, {calls} - 1)) AS part")
     return parts.selectExpr(
         "struct(conv_id) AS conversation",
         "struct(conv_id, turn IS NULL AS unplaced, turn, digest, part) AS node",
-        "turn",
         f"CASE WHEN part >= 0 THEN 'call' WHEN {is_result} THEN 'result' ELSE 'text' END AS kind",
         "role",
         "if(part < 0, text, NULL) AS text",
@@ -112,32 +90,92 @@ def _events(messages: DataFrame) -> DataFrame:
     )
 
 
-def _check_arguments(events: DataFrame, tools: DataFrame) -> DataFrame:
-    """Make ``arguments`` canonical, and add the ``references`` in them and their ``faults``."""
-    schemas = tools.groupBy(F.col("name").alias("tool")).agg(
+def _outline(events: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each distinct event without its content, but with the ``references`` in its arguments and their ``faults``."""
+    # Inside a struct, the null of all events that call no tool is a key that can be salted like any other.
+    schemas = tools.where("name IS NOT NULL").groupBy(F.struct(F.col("name").alias("tool")).alias("tool_key")).agg(
         F.coalesce(F.min("parameters"), F.lit("true")).alias("schema")
     )
-    table = SideTable(schemas, 256 + F.octet_length("schema"))
-    calls = table.join_to(events.where("tool IS NOT NULL"), ["tool"], ["node"])
-    result_type = "arguments string, references array<string>, faults array<string>"
-    return with_fields(
-        union_all(calls, events.where("tool IS NULL")), per_row(_check, result_type, "kind", "arguments", "schema")
+    keyed = events.withColumn("tool_key", F.struct("tool"))
+    with_schemas = SideTable(schemas, 256 + F.octet_length("schema")).join_to(keyed, ["tool_key"], ["node"])
+    checked = per_row(_check, "references array<string>, faults array<string>", "kind", "arguments", "schema")
+    return with_fields(with_schemas, checked).select(
+        "conversation", "node", "kind", "call_id", "tool", "references", "faults"
+    ).distinct()
+
+
+def _diagnose(outline: DataFrame) -> DataFrame:
+    """Each event's ``problems``, and the key that orders it. A linked result has its call as its ``home``."""
+    links = as_table(_link(outline))
+    references = outline.select("conversation", "node", F.explode("references").alias("call_id"))
+    edges = as_table(lookup(references, links, IDENTIFIER, ["node"]).selectExpr("node", "call AS before"))
+    delays = delayed_nodes(edges.where("before IS NOT NULL"))
+    dangling = edges.where("before IS NULL").selectExpr("node", "true AS dangling").distinct()
+    marks = SideTable(delays.join(dangling, "node", "full").withColumnRenamed("node", "home"), row_bytes=256)
+
+    named, weights = outline.where("call_id IS NOT NULL"), links.select(*IDENTIFIER, "weight")
+    homed = union_all(lookup(named, links, IDENTIFIER, ["node"], weights), outline.where("call_id IS NULL")).withColumn(
+        "home", F.expr("if(node = result AND call IS NOT NULL, call, node)")
+    )
+    flagged = marks.join_to(homed, ["home"], ["node"]).withColumn("dangling", F.expr("dangling AND kind = 'call'"))
+    found = F.array(*[F.when(F.expr(condition), problem) for problem, condition in PROBLEMS.items()])
+    return flagged.select(
+        "conversation",
+        "node",
+        F.coalesce("anchor", "home").alias("anchor"),
+        F.coalesce("depth", F.lit(0)).alias("depth"),
+        "home",
+        "kind",
+        "called_tool",
+        F.concat(F.array_compact(found), "faults").alias("problems"),
+    )
+
+
+def _link(outline: DataFrame) -> DataFrame:
+    """Hash-join the first call and the first result of each identifier. ``weight`` counts all events that bear it."""
+    named = outline.where("call_id IS NOT NULL")
+    calls = named.where("kind = 'call'").groupBy(*IDENTIFIER).agg(
+        F.min("node").alias("call"), F.min_by("tool", "node").alias("called_tool"), F.count("*").alias("calls")
+    )
+    results = named.where("kind = 'result'").groupBy(*IDENTIFIER).agg(
+        F.min("node").alias("result"), F.count("*").alias("results")
+    )
+    return calls.join(results.hint("shuffle_hash"), IDENTIFIER, "full").selectExpr(
+        *IDENTIFIER, "call", "called_tool", "result", "coalesce(calls, 0) + coalesce(results, 0) AS weight"
     )
 
 
-def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[str | None, list[str], list[str]]:
+def _order(diagnosed: DataFrame) -> DataFrame:
+    """Each event's ``position`` in its conversation, and whether that is ``sound``."""
+    counts = {"earlier": tally().before(), "unsound": tally(F.size("problems") > 0).overall()}
+    ordered = running_sorted(diagnosed, ["conversation"], ["anchor", "depth", "home", "kind"], as_table, **counts)
+    return ordered.selectExpr("node", "earlier AS position", "called_tool", "problems", "unsound = 0 AS sound")
+
+
+def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[list[str], list[str]]:
     if kind != "call":
-        return None, [], []
+        return [], []
+    value, references = _read_arguments(arguments)
+    if references is None:
+        return [], ["bad_json"]
+    try:
+        return references, ["unknown_tool"] if schema is None else list(violations(value, _read_schema(schema)))
+    except (ValueError, TypeError, KeyError, AttributeError, RecursionError, re.error):
+        return references, ["bad_schema"]
+
+
+@lru_cache(CACHED_SCHEMAS)
+def _read_schema(schema: str) -> object:
+    return parse(schema)
+
+
+def _read_arguments(arguments: str | None) -> tuple[object, list[str] | None]:
+    """The value and the ids that it refers to. What is no JSON stays a string, and has null for its references."""
     try:
         value = parse("{}" if arguments is None else arguments)
-        references = sorted(set(_references(value)))
+        return value, sorted(set(_references(value)))
     except (ValueError, RecursionError):
-        return canonical(arguments), [], ["bad_json"]
-    try:
-        faults = ["unknown_tool"] if schema is None else list(violations(value, parse(schema)))
-    except (ValueError, TypeError, KeyError, AttributeError, RecursionError, re.error):
-        faults = ["bad_schema"]
-    return canonical(value), references, faults
+        return arguments, None
 
 
 def _references(value: object) -> Iterator[str]:
@@ -148,21 +186,12 @@ def _references(value: object) -> Iterator[str]:
             yield from _references(member)
 
 
-def _link(events: DataFrame) -> DataFrame:
-    """Hash-join the first call and the first result of each identifier. Both sides have one row per key."""
-    named = events.where("call_id IS NOT NULL")
-    calls = named.where("kind = 'call'").groupBy(*IDENTIFIER).agg(
-        F.min("node").alias("call"), F.min_by("tool", "node").alias("called_tool")
-    )
-    results = named.where("kind = 'result'").groupBy(*IDENTIFIER).agg(F.min("node").alias("result"))
-    return calls.join(results.hint("shuffle_hash"), IDENTIFIER, "full")
-
-
 def _serialise(
     kind: str, role: str | None, text: str | None, call_id: str | None, tool: str | None, arguments: str | None
 ) -> str:
     if kind == "call":
-        return canonical({"role": role, "tool_call": {"id": call_id, "name": tool, "arguments": parse(arguments)}})
+        call = {"id": call_id, "name": tool, "arguments": _read_arguments(arguments)[0]}
+        return canonical({"role": role, "tool_call": call})
     if kind == "result":
         return canonical({"role": "tool", "tool_call_id": call_id, "name": tool, "content": text})
     return canonical({"role": role, "content": text})
