@@ -19,6 +19,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of some thousands.
+DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset(
@@ -112,7 +114,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            text = unescape(text)
+            text = unescape(DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
             self.runs.append((self._current, text))
             if stripped := text.strip():
                 self._current.own_size += len(stripped)
@@ -203,7 +205,7 @@ class Page:
             around.append(around[-1].parent)
         articles = [element for element in self.elements if element.role == "article" and prose[element]]
         if titled := set(around).intersection(articles):
-            return min(titled, key=articles.index)
+            return next(article for article in articles if article in titled)
         if articles and (title is self.root or 3 * max(map(prose.get, articles)) > prose[self.root]):
             return max(articles, key=prose.get)
         for element in around[1:-1]:

@@ -86,6 +86,11 @@ def test_single_pages(html, text):
     assert Page(html).main_text()[0] == text
 
 
+def test_character_references_of_any_length_are_decoded():
+    html = f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#0; &#128512;"
+    assert Page(html).main_text()[0] == "\ufffd A \ufffd \ufffd 😀"
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <tr> <td> </td> <div> </div> <html> </html> <br> x".split())))
 def test_tag_soup_loses_no_text(parts):
