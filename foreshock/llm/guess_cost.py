@@ -10,12 +10,14 @@ import math
 import re
 import string
 from collections.abc import Mapping
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
 # Guessing which kind of piece comes next. A longer pattern is priced as several pieces.
 PIECE_BITS = 2.0
 PATTERN_LENGTHS = range(3, 25)
+CACHED_PIECES = 4096
 
 LOOK_ALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " ")
@@ -84,6 +86,7 @@ def cheapest_pattern(text: str, ranks: Mapping[str, int]) -> tuple[float, str] |
 def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Piece]]:
     """The bits of the cheapest segmentation of ``value`` and its pieces, in time linear in its length."""
     blind_bits = character_bits(value)
+    pattern_of = lru_cache(CACHED_PIECES)(partial(cheapest_pattern, ranks=ranks))
     # For each prefix: its least cost, and the start and kind of its last piece.
     best = [(0.0, 0, "")]
     # The least cost of the prefix if it ends inside a brute-force span, and where that span starts.
@@ -93,7 +96,7 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Piece]
         blind = (cost + blind_bits, start)
         options = [(*blind, "brute_force")]
         for start in (end - length for length in PATTERN_LENGTHS if length <= end):
-            if pattern := cheapest_pattern(value[start:end], ranks):
+            if pattern := pattern_of(value[start:end]):
                 options.append((best[start][0] + PIECE_BITS + pattern[0], start, pattern[1]))
         best.append(min(options))
 
