@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.frames import with_fields
@@ -22,10 +22,12 @@ from foreshock.llm.json_values import canonical, is_reference, parse, violations
 from foreshock.llm.tasks import per_row
 from foreshock.llm.topology import delayed_nodes
 from foreshock.operators.joins import SideTable, lookup, union_all
-from foreshock.operators.ordering import running_sorted, tally
+from foreshock.operators.ordering import running, tally
 from foreshock.sources.workspace import as_table
 
 IDENTIFIER = ["conversation", "call_id"]
+# What tells events apart. The number comes first, because Spark sorts by one far faster than by a struct.
+EVENT = ["digest", "origin"]
 CACHED_SCHEMAS = 256
 
 PROBLEMS = {
@@ -54,13 +56,12 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     least as text counts. No rows give no rows.
     """
     events = _events(messages)
-    places = _order(_diagnose(as_table(_outline(events, tools))))
-    contents = events.drop("conversation").dropDuplicates(["node"])
+    places = _order(_diagnose(_outline(events, tools)))
     tool = F.expr("if(kind = 'result', called_tool, tool)")
-    return contents.join(places, "node").select(
-        "node.conv_id",
+    return events.dropDuplicates(EVENT).join(places, EVENT).select(
+        "origin.conv_id",
         "position",
-        "node.turn",
+        "origin.turn",
         "kind",
         "call_id",
         tool.alias("tool"),
@@ -71,16 +72,17 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    """A row for each message's text or result and for each of its calls, with a ``node`` that sorts as the log does."""
-    content = ["role", "text", "tool_calls", "tool_call_id"]
+    """A row for each message's text or result and for each of its calls."""
+    envelope = ["role", "tool_calls", "tool_call_id"]
     is_result = "(tool_call_id IS NOT NULL OR role <=> 'tool')"
     calls = "coalesce(array_size(tool_calls), 0)"
     first_part = f"if({is_result} OR text IS NOT NULL OR {calls} = 0, -1, 0)"
-    hashed = messages.select("conv_id", "turn", *content, F.xxhash64(F.to_json(F.struct(*content))).alias("digest"))
+    digest = F.xxhash64(F.to_json(F.struct(*envelope)), "text").alias("digest")
+    hashed = messages.select("conv_id", "turn", "text", *envelope, digest)
     parts = hashed.selectExpr("*", f"explode(sequence({first_part}, {calls} - 1)) AS part")
     return parts.selectExpr(
-        "struct(conv_id) AS conversation",
-        "struct(conv_id, turn IS NULL AS unplaced, turn, digest, part) AS node",
+        "digest",
+        "struct(conv_id, turn, part) AS origin",
         f"CASE WHEN part >= 0 THEN 'call' WHEN {is_result} THEN 'result' ELSE 'text' END AS kind",
         "role",
         "if(part < 0, text, NULL) AS text",
@@ -91,7 +93,10 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _outline(events: DataFrame, tools: DataFrame) -> DataFrame:
-    """Each distinct event without its content, but with the ``references`` in its arguments and their ``faults``."""
+    """Each distinct event without its content, but with the ``references`` in its arguments and their ``faults``.
+
+    Its ``node`` is a number that rises through the log, one conversation after the other.
+    """
     # Inside a struct, the null of all events that call no tool is a key that can be salted like any other.
     schemas = tools.where("name IS NOT NULL").groupBy(F.struct(F.col("name").alias("tool")).alias("tool_key")).agg(
         F.coalesce(F.min("parameters"), F.lit("true")).alias("schema")
@@ -99,9 +104,15 @@ def _outline(events: DataFrame, tools: DataFrame) -> DataFrame:
     keyed = events.withColumn("tool_key", F.struct("tool"))
     with_schemas = SideTable(schemas, 256 + F.octet_length("schema")).join_to(keyed, ["tool_key"], ["node"])
     checked = per_row(_check, "references array<string>, faults array<string>", "kind", "arguments", "schema")
-    return with_fields(with_schemas, checked).select(
-        "conversation", "node", "kind", "call_id", "tool", "references", "faults"
-    ).distinct()
+    outline = with_fields(with_schemas, checked).select(*EVENT, "kind", "call_id", "tool", "references", "faults")
+    logged = ["origin.conv_id", F.asc_nulls_last("origin.turn"), "digest", "origin.part"]
+    return _numbered(outline.distinct(), "node", logged)
+
+
+def _numbered(events: DataFrame, number: str, order: list[Column | str]) -> DataFrame:
+    """``events``, stored with a ``number`` that rises in ``order``, and with a ``conversation`` that is never null."""
+    stored = as_table(events.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
+    return stored.withColumn("conversation", F.struct(F.col("origin.conv_id").alias("conv_id")))
 
 
 def _diagnose(outline: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def _diagnose(outline: DataFrame) -> DataFrame:
     edges = as_table(lookup(references, links, IDENTIFIER, ["node"]).selectExpr("node", "call AS before"))
     delays = delayed_nodes(edges.where("before IS NOT NULL"))
     dangling = edges.where("before IS NULL").selectExpr("node", "true AS dangling").distinct()
-    marks = SideTable(delays.join(dangling, "node", "full").withColumnRenamed("node", "home"), row_bytes=256)
+    marks = SideTable(delays.join(dangling, "node", "full").withColumnRenamed("node", "home"))
 
     named, weights = outline.where("call_id IS NOT NULL"), links.select(*IDENTIFIER, "weight")
     homed = union_all(lookup(named, links, IDENTIFIER, ["node"], weights), outline.where("call_id IS NULL")).withColumn(
@@ -120,8 +131,7 @@ def _diagnose(outline: DataFrame) -> DataFrame:
     flagged = marks.join_to(homed, ["home"], ["node"]).withColumn("dangling", F.expr("dangling AND kind = 'call'"))
     found = F.array(*[F.when(F.expr(condition), problem) for problem, condition in PROBLEMS.items()])
     return flagged.select(
-        "conversation",
-        "node",
+        *EVENT,
         F.coalesce("anchor", "home").alias("anchor"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "home",
@@ -148,8 +158,9 @@ def _link(outline: DataFrame) -> DataFrame:
 def _order(diagnosed: DataFrame) -> DataFrame:
     """Each event's ``position`` in its conversation, and whether that is ``sound``."""
     counts = {"earlier": tally().before(), "unsound": tally(F.size("problems") > 0).overall()}
-    ordered = running_sorted(diagnosed, ["conversation"], ["anchor", "depth", "home", "kind"], as_table, **counts)
-    return ordered.selectExpr("node", "earlier AS position", "called_tool", "problems", "unsound = 0 AS sound")
+    placed = _numbered(diagnosed, "place", ["anchor", "depth", "home", "kind"])
+    ordered = running(placed, ["conversation"], "place", **counts)
+    return ordered.selectExpr(*EVENT, "earlier AS position", "called_tool", "problems", "unsound = 0 AS sound")
 
 
 def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[list[str], list[str]]:
