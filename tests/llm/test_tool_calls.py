@@ -19,6 +19,7 @@ TOOLS = [
     ("add", '{"properties": {"n": {"type": "integer"}}, "required": ["n"]}'),
     ("any", None),
     ("broken", "[1]"),
+    ("endless", '{"pattern": "a{99999999999}"}'),
     (None, "{}"),
 ]
 
@@ -90,6 +91,7 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
             ("c", "add", '{"n": '),
             ("d", "nope", "{}"),
             ("e", "broken", "{}"),
+            ("f", "endless", '"a"'),
         ),
         *answered(2, call("a", "b"), call("b", "a", "z"), call("s", "s"), call("u", "unknown"), call("z")),
         (3, 0, "assistant", None, [call("a"), call("a"), None]),
@@ -105,6 +107,7 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
         (1, "c", ["bad_json"]),
         (1, "d", ["unknown_tool"]),
         (1, "e", ["bad_schema"]),
+        (1, "f", ["bad_schema"]),
         (2, "s", ["cycle"]),
         (2, "u", ["unknown_reference"]),
         (2, "a", ["cycle"]),
@@ -115,7 +118,7 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
         (4, "a", ["no_call"]),
         (4, "a", ["repeated_id", "no_call"]),
     ]
-    assert len(rows) == 27 and {row.conv_id for row in rows if row.sound} == {None}
+    assert len(rows) == 29 and {row.conv_id for row in rows if row.sound} == {None}
     assert [json.loads(row.json) for row in rows[:2]] == [
         {"role": "user", "content": "x" * 500_000}, {"role": None, "content": None}
     ]
