@@ -57,8 +57,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """
     events = _events(messages)
     places = _order(_diagnose(_outline(events, tools)))
+    # Stored fields are nullable. Were the types to differ, the join could not reuse the shuffle that drops repeats.
+    contents = events.withColumn("origin", F.col("origin").cast(places.schema["origin"].dataType)).dropDuplicates(EVENT)
     tool = F.expr("if(kind = 'result', called_tool, tool)")
-    return events.dropDuplicates(EVENT).join(places, EVENT).select(
+    return contents.join(places, EVENT).select(
         "origin.conv_id",
         "position",
         "origin.turn",
@@ -102,7 +104,7 @@ def _outline(events: DataFrame, tools: DataFrame) -> DataFrame:
         F.coalesce(F.min("parameters"), F.lit("true")).alias("schema")
     )
     keyed = events.withColumn("tool_key", F.struct("tool"))
-    with_schemas = SideTable(schemas, 256 + F.octet_length("schema")).join_to(keyed, ["tool_key"], ["node"])
+    with_schemas = SideTable(schemas, 256 + F.octet_length("schema")).join_to(keyed, ["tool_key"], EVENT)
     checked = per_row(_check, "references array<string>, faults array<string>", "kind", "arguments", "schema")
     outline = with_fields(with_schemas, checked).select(*EVENT, "kind", "call_id", "tool", "references", "faults")
     logged = ["origin.conv_id", F.asc_nulls_last("origin.turn"), "digest", "origin.part"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import re
 
 import pytest
 
@@ -124,6 +125,13 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
     ]
 
 
+def test_texts_are_shuffled_once(as_if_large, capsys):
+    messages = frame(as_if_large, MESSAGES, [(1, 0, "user", "Hello.")])
+    link_tool_calls(messages, frame(as_if_large, "name string, parameters string", TOOLS)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
+
+
 def test_empty_tables(small):
     assert linked(small, [], []) == []
 
