@@ -1,14 +1,33 @@
-"""Topological order for a graph whose nodes already have an order that is mostly right, such as that of a log."""
+"""Topological order for a graph whose nodes already have an order that is mostly right, such as that of a log.
+
+Nodes are integers, cut into *blocks* of consecutive ones. A task follows every path within a block, so Spark makes a
+further pass only where a delay is handed from one block to another, and only over the blocks that it reaches.
+"""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foreshock.operators.joins import SideTable, union_all
+from foreshock.functions.numeric import quotient
+from foreshock.operators.joins import SideTable, lookup, union_all
+from foreshock.session import block_size
 from foreshock.sources.workspace import materialize
 
-ROW_BYTES = 256
+BEHIND_ALL = 2**63 - 1
+
+
+class Edge(NamedTuple):
+    """``before`` precedes ``node``. ``given`` is what is known of ``before`` so far."""
+
+    node: int
+    before: int
+    given: int | None
 
 
 def delayed_nodes(edges: DataFrame) -> DataFrame:
@@ -19,31 +38,81 @@ def delayed_nodes(edges: DataFrame) -> DataFrame:
     and node is then topological. A node is ``cyclic`` if it is on a cycle or is delayed behind one; only edges between
     such nodes may point backward in that order.
 
-    The number of passes is that of the longest chain of delayed nodes. A chain that is in order costs none, however
-    long it is, and no pass gathers a graph or a node's successors in one task.
+    A chain that is in order costs no further pass, however long it is, and a delayed one costs a pass per block. No
+    pass gathers a graph or a node's successors in one task.
     """
-    anchors = SideTable(_anchors(edges), ROW_BYTES)
-    delayed = anchors.join_to(edges, ["node"], ["before"], "inner")
-    tied = SideTable(anchors.rows.toDF("before", "before_anchor"), ROW_BYTES).join_to(delayed, ["before"], ["node"])
-    waiting = materialize(tied.where("anchor = coalesce(before_anchor, before)").select("node", "before", "anchor"))
-
-    # Kahn's algorithm: each pass releases the edges whose source waits for nothing.
-    levels, earlier_count = [], None
-    while (blocked := SideTable(waiting.selectExpr("node AS before").distinct(), ROW_BYTES)).count != earlier_count:
-        levels.append(waiting.withColumn("depth", F.lit(len(levels) + 1)))
-        waiting, earlier_count = materialize(blocked.join_to(waiting, ["before"], ["node"], "semi")), blocked.count
-    stuck = waiting.withColumns({"depth": F.lit(len(levels)), "cyclic": F.lit(True)})
-    return union_all(*levels, stuck).groupBy("node", "anchor").agg(
-        F.max("depth").alias("depth"), (F.count("cyclic") > 0).alias("cyclic")
+    offers = edges.withColumn("given", F.col("before"))
+    anchors = SideTable(_settle(offers, _last_ancestors).withColumnRenamed("label", "anchor"))
+    sources = anchors.join_to(edges.selectExpr("node AS successor", "before AS node"), ["node"], ["successor"])
+    offered = sources.selectExpr(
+        "successor AS node",
+        "node AS before",
+        "coalesce(anchor, node) AS offer",
+        "if(anchor IS NULL, 0L, NULL) AS given",
+    )
+    tied = anchors.join_to(offered, ["node"], ["before"], "inner").where("anchor = offer")
+    depths = _settle(materialize(tied.select(*Edge._fields)), _longest_paths)
+    return anchors.rows.join(depths, "node", "left").selectExpr(
+        "node", "anchor", f"coalesce(label, {BEHIND_ALL}) AS depth", "label IS NULL AS cyclic"
     )
 
 
-def _anchors(edges: DataFrame) -> DataFrame:
-    """Start from the edges that point back in the order, and hand their sources on for as long as they delay a node."""
-    anchors = news = materialize(edges.where("before >= node").groupBy("node").agg(F.max("before").alias("anchor")))
-    while (raised := SideTable(news.toDF("before", "anchor"), ROW_BYTES)).count:
-        offered = raised.join_to(edges, ["before"], ["node"], "inner").where("anchor >= node")
-        both = union_all(anchors.withColumn("known", F.col("anchor")), offered)
-        merged = materialize(both.groupBy("node").agg(F.max("anchor").alias("anchor"), F.max("known").alias("known")))
-        anchors, news = merged.drop("known"), merged.where("NOT anchor <=> known").drop("known")
+def _settle(edges: DataFrame, solve: Callable[[Sequence[Edge]], dict[int, int]]) -> DataFrame:
+    """The ``label`` that ``solve`` gives each ``node`` once no block has news for another. Labels only ever rise."""
+
+    def solve_block(block: pa.Table) -> pa.Table:
+        found = solve(list(map(Edge, *(block[name].to_pylist() for name in Edge._fields))))
+        return pa.table({"node": pa.array(found.keys(), pa.int64()), "label": pa.array(found.values(), pa.int64())})
+
+    def solved(rows: DataFrame) -> DataFrame:
+        return rows.select("block", *Edge._fields).groupBy("block").applyInArrow(solve_block, "node long, label long")
+
+    def with_source_labels(rows: DataFrame, known: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, known.withColumnRenamed("node", "before"), ["before"], ["node"], how=how)
+
+    width = block_size(edges.sparkSession)
+    blocks = edges.withColumn("block", quotient("node", width))
+    crossing = blocks.where(F.col("block") != quotient("before", width))
+    labels = news = materialize(solved(blocks))
+    while (reached := SideTable(with_source_labels(crossing, news, "inner").select("block").distinct())).count:
+        informed = with_source_labels(reached.join_to(blocks, ["block"], ["node"], "semi"), labels, "left")
+        raised = solved(informed.withColumn("given", F.coalesce("label", "given")))
+        both = union_all(labels.withColumn("known", F.col("label")), raised)
+        merged = materialize(both.groupBy("node").agg(F.max("label").alias("label"), F.max("known").alias("known")))
+        labels, news = merged.drop("known"), merged.where("NOT label <=> known").drop("known")
+    return labels
+
+
+def _successors(edges: Sequence[Edge]) -> dict[int, list[int]]:
+    successors = defaultdict(list)
+    for edge in edges:
+        successors[edge.before].append(edge.node)
+    return successors
+
+
+def _last_ancestors(edges: Sequence[Edge]) -> dict[int, int]:
+    """Hand each given ancestor on for as long as it delays a node. The last goes first, so a node is labelled once."""
+    successors, anchors = _successors(edges), {}
+    for edge in sorted(edges, key=lambda edge: -edge.given):
+        reached = [edge.node]
+        while reached:
+            if (node := reached.pop()) <= edge.given and node not in anchors:
+                anchors[node] = edge.given
+                reached += successors[node]
     return anchors
+
+
+def _longest_paths(edges: Sequence[Edge]) -> dict[int, int]:
+    """Kahn's algorithm: a node gets its depth once all its sources have theirs, which on a cycle is never."""
+    waiting = [edge for edge in edges if edge.given is None]
+    successors, missing, depths = _successors(waiting), Counter(edge.node for edge in waiting), Counter()
+    for edge in edges:
+        depths[edge.node] = max(depths[edge.node], (edge.given or 0) + 1)
+    released = [node for node in depths if not missing[node]]
+    for before in released:
+        for node in successors[before]:
+            depths[node] = max(depths[node], depths[before] + 1)
+            missing[node] -= 1
+            if not missing[node]:
+                released.append(node)
+    return {node: depths[node] for node in released}
