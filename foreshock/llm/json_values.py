@@ -6,6 +6,10 @@ import json
 import operator
 import re
 from collections.abc import Iterator
+from fractions import Fraction
+from urllib.parse import unquote
+
+Schema = dict | bool
 
 TYPES = {
     "null": (type(None),),
@@ -23,12 +27,15 @@ LIMITS = {
     "maximum": ("number", operator.le),
     "exclusiveMinimum": ("number", operator.gt),
     "exclusiveMaximum": ("number", operator.lt),
+    "multipleOf": ("number", lambda value, unit: Fraction(str(value)) % Fraction(str(unit)) == 0),
     "minLength": ("string", lambda value, limit: len(value) >= limit),
     "maxLength": ("string", lambda value, limit: len(value) <= limit),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
     "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
+    "minProperties": ("object", lambda value, limit: len(value) >= limit),
+    "maxProperties": ("object", lambda value, limit: len(value) <= limit),
 }
 COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
 
@@ -63,15 +70,21 @@ def is_reference(value: object) -> bool:
     return isinstance(value, dict) and len(value) == 1 and isinstance(value.get("$ref"), str)
 
 
-def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[str]:
+def violations(value: object, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
     """``path: keyword`` for each rule of a JSON Schema that ``value`` breaks.
 
-    Known are ``type``, ``enum``, ``const``, ``properties``, ``required``, ``additionalProperties``, ``items`` and the
-    keywords of ``LIMITS`` and ``COMBINATIONS``. Others are not checked. A reference fits wherever a value may stand.
+    Known are ``type``, ``enum``, ``const``, ``not``, ``if``, ``required``, ``properties``, ``patternProperties``,
+    ``additionalProperties``, ``prefixItems``, ``items``, the keywords of ``LIMITS`` and ``COMBINATIONS``, and ``$ref``
+    to a part of the same schema, ``root``. Others are not checked. A reference fits wherever a value may stand.
     """
     if isinstance(schema, bool) or is_reference(value):
         yield from [f"{path}: not allowed"] if schema is False else []
         return
+    root = schema if root is None else root
+
+    def fits(part: Schema) -> bool:
+        return not any(violations(value, part, path, root))
+
     names = schema.get("type", list(TYPES))
     if not any(type(value) in TYPES[name] for name in ([names] if isinstance(names, str) else names)):
         yield f"{path}: type"
@@ -81,13 +94,40 @@ def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[
     for keyword, argument in schema.items():
         if keyword in LIMITS and type(value) in TYPES[LIMITS[keyword][0]] and not LIMITS[keyword][1](value, argument):
             yield f"{path}: {keyword}"
-        if keyword in COMBINATIONS and not COMBINATIONS[keyword](not any(violations(value, each)) for each in argument):
+        elif keyword in COMBINATIONS and not COMBINATIONS[keyword](map(fits, argument)):
             yield f"{path}: {keyword}"
+        elif keyword == "not" and fits(argument):
+            yield f"{path}: not"
+        elif keyword == "if":
+            yield from violations(value, schema.get("then" if fits(argument) else "else", True), path, root)
+        elif keyword == "$ref":
+            yield from violations(value, _pointed_at(argument, root), path, root)
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
+    for step, member, rules in _members(value, schema):
+        yield from violations(member, rules, path + step, root)
+
+
+def _members(value: object, schema: dict) -> Iterator[tuple[str, object, Schema]]:
+    """Each member of an object or array, with its step in a path, once for every schema that applies to it."""
+    if isinstance(value, dict):
+        named, patterns = schema.get("properties", {}), schema.get("patternProperties", {})
         for name in sorted(value):
-            rules = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], rules, f"{path}.{name}")
-    if isinstance(value, list):
+            applying = [named[name]] if name in named else []
+            applying += [rules for pattern, rules in patterns.items() if re.search(pattern, name)]
+            for rules in applying or [schema.get("additionalProperties", True)]:
+                yield f".{name}", value[name], rules
+    elif isinstance(value, list):
+        leading = schema.get("prefixItems", [])
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield f"[{index}]", item, leading[index] if index < len(leading) else schema.get("items", True)
+
+
+def _pointed_at(pointer: str, root: Schema) -> Schema:
+    """The part of ``root`` that a JSON pointer such as ``#/$defs/point`` names."""
+    document, *steps = unquote(pointer).split("/")
+    if document != "#":
+        raise ValueError(f"{pointer} lies outside the schema")
+    for step in steps:
+        root = root[int(step) if isinstance(root, list) else step.replace("~1", "/").replace("~0", "~")]
+    return root

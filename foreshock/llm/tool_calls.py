@@ -173,7 +173,7 @@ def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[list[s
         return [], ["bad_json"]
     try:
         return references, ["unknown_tool"] if schema is None else list(violations(value, _read_schema(schema)))
-    except (ValueError, TypeError, KeyError, AttributeError, OverflowError, RecursionError, re.error):
+    except (ValueError, TypeError, LookupError, AttributeError, ArithmeticError, RecursionError, re.error):
         return references, ["bad_schema"]
 
 

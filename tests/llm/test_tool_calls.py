@@ -125,6 +125,13 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
     ]
 
 
+def test_a_schema_that_cannot_be_followed_is_reported_and_not_passed(small):
+    schemas = [{"$ref": "#"}, {"$ref": "#/$defs/absent"}, {"$ref": "other.json"}, {"multipleOf": 0}]
+    tools = [(f"tool{at}", json.dumps(schema)) for at, schema in enumerate(schemas)]
+    rows = linked(small, [(1, 0, "assistant", None, [(name, name, "1") for name, _ in tools])], tools)
+    assert [row.problems for row in rows] == [["no_result", "bad_schema"]] * len(schemas)
+
+
 def test_texts_are_shuffled_once(as_if_large, capsys):
     messages = frame(as_if_large, MESSAGES, [(1, 0, "user", "Hello.")])
     link_tool_calls(messages, frame(as_if_large, "name string, parameters string", TOOLS)).explain("formatted")
@@ -149,6 +156,26 @@ def test_empty_tables(small):
             ["$.a[1]: enum", "$.b: not allowed"],
         ),
         (1, {"anyOf": [{"type": "string"}, {}], "oneOf": [{"minimum": 0}, {"maximum": 2}]}, ["$: oneOf"]),
+        ([0.3, 0.35], {"items": {"multipleOf": 0.1}}, ["$[1]: multipleOf"]),
+        ([1, 2, 3], {"prefixItems": [{}, {"type": "string"}], "items": False}, ["$[1]: type", "$[2]: not allowed"]),
+        (
+            {"x-a": 1, "x-b": "", "y": 1},
+            {"patternProperties": {"^x-": {"type": "integer"}}, "additionalProperties": False, "maxProperties": 2},
+            ["$: maxProperties", "$.x-b: type", "$.y: not allowed"],
+        ),
+        (
+            [1, "a", 7],
+            {"items": {"if": {"type": "integer"}, "then": {"minimum": 5}, "else": {"not": {"const": "a"}}}},
+            ["$[0]: minimum", "$[1]: not"],
+        ),
+        (
+            {"n": 1, "next": {"n": "2"}},
+            {
+                "$defs": {"a/b": {"type": "integer"}},
+                "properties": {"n": {"$ref": "#/$defs/a~1b"}, "next": {"$ref": "#"}},
+            },
+            ["$.next.n: type"],
+        ),
     ],
 )
 def test_schema_rules(value, schema, broken):
