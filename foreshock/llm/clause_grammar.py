@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from functools import reduce
 
-INPUTS = WORD, INSULT, VIOLENCE, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, PAUSE, STOP = range(11)
-MATCHES = ABUSE, THREAT = 11, 12
+INPUTS = range(14)
+WORD, INSULT, VIOLENCE, HARM, INTENT, TARGET, NEGATION, LIMITER, SPEAKER, REPORT, QUOTE, PAUSE, CONTRAST, STOP = INPUTS
+MATCHES = ABUSE, THREAT = 14, 15
+PHRASE_ENDS = PAUSE, CONTRAST, STOP
 
 # The closed word classes. Insults are an open class, which comes from a lexicon.
 WORD_CLASSES = {
@@ -20,9 +22,12 @@ WORD_CLASSES = {
     INTENT: "will i'll we'll you'll gonna going should must deserve deserves want wanna",
     TARGET: "you you're youre your yourself yourselves u ur him her them he's she's they're",
     NEGATION: "not never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't shouldn't ain't",
+    LIMITER: "only just merely",
+    SPEAKER: "i we i've we've",
     REPORT: "said says wrote writes called calls told claimed claims shouted yelled quoted reported threatened",
     QUOTE: '" “ ” „ « »',
-    PAUSE: ", : but",
+    PAUSE: ", :",
+    CONTRAST: "but however",
     STOP: ". ! ? ;",
 }
 
@@ -77,35 +82,42 @@ def _threat(state: tuple[str, int], symbol: int) -> Arc:
     elif symbol == TARGET and seen != "intent":
         following = "victim", 2
     else:
-        following = (seen, left - 1) if left and symbol not in (PAUSE, STOP) else ("", 0)
+        following = (seen, left - 1) if left and symbol not in PHRASE_ENDS else ("", 0)
     return following, symbol, 1.0
 
 
-def _scope(opener: int, weight: float) -> Callable[[int, int], Arc]:
-    """Weighs the matches that come within ``REACH`` tokens of ``opener``, in the same phrase."""
+def _scope(opener: int, closers: tuple[int, ...], weight: float) -> Callable[[int, int], Arc]:
+    """Weighs the matches that come within ``REACH`` tokens of ``opener``, and before any of ``closers``."""
 
     def step(left: int, symbol: int) -> Arc:
-        following = REACH if symbol == opener else 0 if symbol in (PAUSE, STOP) else max(left - 1, 0)
+        following = REACH if symbol == opener else 0 if symbol in closers else max(left - 1, 0)
         return following, symbol, weight if left and symbol in MATCHES else 1.0
 
     return step
 
 
 def _reported_speech(state: str, symbol: int) -> Arc:
-    """Weighs the matches between quotation marks, or between a verb of saying and the end of its clause."""
+    """Weighs the matches between quotation marks, or between a verb of saying and the end of its clause.
+
+    What follows 'I said' is the writer's own speech, and counts in full.
+    """
     if symbol == QUOTE:
         following = "" if state == "quoted" else "quoted"
+    elif state == "quoted" or (state == "reported" and symbol not in (CONTRAST, STOP)):
+        following = state
+    elif symbol == REPORT and state != "own":
+        following = "reported"
     else:
-        following = state if state == "quoted" else {REPORT: "reported", STOP: ""}.get(symbol, state)
-    return following, symbol, REPORTED if state and symbol in MATCHES else 1.0
+        following = "own" if symbol == SPEAKER else ""
+    return following, symbol, REPORTED if state in ("quoted", "reported") and symbol in MATCHES else 1.0
 
 
 def transducers() -> dict[str, Transducer]:
     return {
         "insult": Transducer(False, _insult),
         "threat": Transducer(("", 0), _threat),
-        "target": Transducer(0, _scope(TARGET, AIMED)),
-        "negation": Transducer(0, _scope(NEGATION, NEGATED)),
+        "target": Transducer(0, _scope(TARGET, PHRASE_ENDS, AIMED)),
+        "negation": Transducer(0, _scope(NEGATION, (*PHRASE_ENDS, LIMITER), NEGATED)),
         "reported speech": Transducer("", _reported_speech),
     }
 

@@ -14,6 +14,7 @@ from foreshock.llm.clause_grammar import (
     ABUSE,
     HARM,
     INSULT,
+    QUOTE,
     STOP,
     THREAT,
     VIOLENCE,
@@ -32,6 +33,8 @@ MAX_INSULT_EVIDENCE = 1.5
 THREAT_EVIDENCE = 2.5
 
 TOKEN = re.compile(rf"{WORD_PATTERN}|[\"“”„«»,:.!?;]|$")
+# Only marks that pair up within a line quote anything, so that a stray one cannot excuse all that follows it.
+QUOTATION = re.compile(r'(?<!\w)"[^"]*"|“[^“”]*”|„[^„“”]*[“”]|«[^«»]*»|»(?=\w)[^«»]*«')
 SCORED = "score double, clauses array<struct<start: int, end: int, kind: string, score: double>>"
 
 
@@ -58,9 +61,12 @@ class ClauseScorer:
 
     def _clauses(self, line: str, offset: int) -> Iterator[tuple[int, int, str, float]]:
         state, start, abuse, threat = 0, None, 0.0, 0.0
+        paired = {mark for quoted in QUOTATION.finditer(line) for mark in (quoted.start(), quoted.end() - 1)}
         for token in TOKEN.finditer(line):
             start = token.start() if start is None else start
             symbol, evidence = self._classify(fold(token[0]))
+            if symbol == QUOTE and token.start() not in paired:
+                continue
             state, output, weight = self.arcs[state][symbol]
             if output == ABUSE:
                 abuse += weight * evidence

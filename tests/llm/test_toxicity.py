@@ -36,6 +36,17 @@ def scorer() -> ClauseScorer:
         ("The witness said that he was an idiot.", False),
         ('The sign read "You idiot. I will kill you."', False),
         ('"Hello there" you moron', True),
+        ('A 5" nail. You are an idiot.', True),
+        ('A 5" nail, you idiot, and a 6" one.', True),
+        ("“Unclosed. You are an idiot.", True),
+        ("Das Schild: „you idiot“, le panneau : « you idiot »", False),
+        ('The sign read “no "idiot" here”', False),
+        ("I told you, you are an idiot.", True),
+        ("I was called an idiot.", False),
+        ("He said hello, but you are an idiot.", True),
+        ("He said I called you an idiot.", False),
+        ("You are not only an idiot.", True),
+        ("I said I will kill you.", True),
         ("I will kill you", True),
         ("I'm going to find you and hurt your family", True),
         ("You deserve to die.", True),
