@@ -7,14 +7,19 @@ tables and further columns are handled as the operator of each stage states.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.llm.decontamination import drop_contaminated
 from foreshock.llm.queries import SHARDS, standard_lexicon, standard_mixture
-from foreshock.llm.sharding import assign_shards
+from foreshock.llm.sharding import assign_shards, write_shards
 from foreshock.llm.simhash import drop_near_duplicates
 from foreshock.llm.tables import load
 from foreshock.llm.toxicity import drop_toxic
+from foreshock.session import build_session
+from foreshock.sources.folders import Folder
 from foreshock.sources.workspace import scratch_folder
 
 
@@ -60,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one sub-folder of Parquet files per shard")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    if Folder(spark, arguments.output).exists():
+        parser.error(f"{arguments.output} exists already")
+    write_shards(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
