@@ -28,6 +28,17 @@ def test_recorded_corpus_ends_up_clean_and_sharded(default_spark, corpus_dir):
     assert len(toxic.intersection(row[0] for row in rows)) <= 0.1 * len(toxic)
 
 
+def test_the_command_line_writes_a_folder_per_shard_and_overwrites_nothing(small, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    output = tmp_path / "shards"
+    corpus_pipeline.main([corpus_dir, str(output)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([corpus_dir, str(output)])
+    assert len(list(output.glob("shard=*"))) == 8
+    written = [row[:5] for row in small.read.parquet(str(output)).collect()]
+    assert sorted(written) == sorted(recorded(corpus_dir, "documents"))
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_each_stage_acts_on_odd_rows_and_keeps_their_columns(small, corpus_dir, tmp_path, empty):
     # The insult is made up for the test.
