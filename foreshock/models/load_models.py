@@ -24,7 +24,7 @@ from foreshock.defaults import FORECAST_STEPS, SAVE_EVERY, STEPS
 from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import Operand, clip, or_zero, quotient
 from foreshock.operators.forecast_errors import ERROR_SUMS, MATURED, PREDICTED, with_running_errors
-from foreshock.operators.joins import lookup, union_all
+from foreshock.operators.joins import SideTable, lookup, union_all
 from foreshock.operators.ordering import Accumulator, Neighbourhood, running, tally, up_to
 from foreshock.sources.workspace import materialize
 
@@ -125,8 +125,8 @@ def _encode(records: DataFrame, start: DataFrame | None = None, **further: Accum
     return running(encoded, ["series_id"], "line_id", start, r=tally(), **further).withColumn("is_new", F.lit(True))
 
 
-def _examples(records: DataFrame, save_every: int, *further: str) -> DataFrame:
-    """Per version, model and record: its context, and what it adds to the context's sums in that version.
+def _changes(records: DataFrame, save_every: int) -> DataFrame:
+    """Per version and record: its trend, and the changes of load after it that are learned in that version.
 
     A change is learned in the version of the record at which it ends. So the last records of a version
     appear in the next one too, there with ``is_new`` false.
@@ -143,8 +143,12 @@ def _examples(records: DataFrame, save_every: int, *further: str) -> DataFrame:
             **{name: near.ahead(learnable, step) - bucket for name, step in zip(CHANGES, STEPS)},
         }
     )
-    rows = rows.where(F.col("is_new") | F.coalesce(*CHANGES).isNotNull())
-    return rows.select("*", _contexts()).selectExpr(
+    return rows.where(F.col("is_new") | F.coalesce(*CHANGES).isNotNull())
+
+
+def _examples(changes: DataFrame, *further: str) -> DataFrame:
+    """Each row of :func:`_changes` once per model, with its context and what it adds to the context's sums."""
+    return changes.select("*", _contexts()).selectExpr(
         *CONTEXT,
         *RECORD,
         *further,
@@ -168,8 +172,8 @@ def _packed() -> Column:
 class Learned:
     """What training needs to carry on from an earlier run.
 
-    That is each model's last ``RECENT_RECORDS`` rows in ``SCORED_SCHEMA``, its newest row in ``HEADER_SCHEMA``, and the
-    sums of all its ``lessons`` per context.
+    That is each model's last ``RECENT_RECORDS`` rows in ``SCORED_SCHEMA``, its newest row in ``HEADER_SCHEMA``, and all
+    its ``lessons``: sums per context, in any number of rows that add up.
     """
 
     scored: DataFrame
@@ -201,7 +205,7 @@ def train(records: DataFrame, save_every: int = SAVE_EVERY, earlier: Learned | N
         recent = earlier.scored.where(one_model).selectExpr("series_id", "r", "bucket", "mem_bucket", "false AS is_new")
         numbered = union_all(_encode(records, start), recent)
 
-    examples = materialize(_examples(numbered, save_every))
+    examples = _examples(materialize(_changes(numbered, save_every)))
     totals = materialize(_totals(examples, earlier, save_every))
     judged = materialize(_judge(_outlooks(examples, totals), earlier))
     scored = with_running_errors(judged, MODEL, None if earlier is None else _last_scored(earlier))
@@ -222,13 +226,15 @@ def _totals(examples: DataFrame, earlier: Learned | None, save_every: int) -> Da
     """Per context and version, the sums learned in that version and, as ``all_<sum>``, up to its end.
 
     Of what was learned ``earlier``, only the contexts that occur again are taken up, and the models that are due to
-    be saved.
+    be saved. They are picked before they are added up, so a small batch shuffles none of the others.
     """
     lessons = _add_up(examples, "version").withColumn("is_new", F.lit(True))
     if earlier is not None:
-        due = examples.where(f"is_new AND r % {save_every} = 0").select(*MODEL).distinct()
-        again = earlier.lessons.join(lessons, CONTEXT, "semi").join(due, MODEL, "anti")
-        known = again.unionByName(earlier.lessons.join(due, MODEL, "semi"))
+        is_due = F.expr(f"bool_or(is_new AND r % {save_every} = 0) AS is_due")
+        met = examples.groupBy(*MODEL).agg(F.collect_set("context").alias("met"), is_due)
+        wanted = SideTable(met, 64 + F.octet_length("series_id") + 4 * F.size("met"))
+        offered = wanted.join_to(earlier.lessons, MODEL, ["context"], "inner")
+        known = _add_up(offered.where("is_due OR array_contains(met, context)"))
         lessons = lessons.unionByName(known.withColumns({"version": F.lit(0), "is_new": F.lit(False)}))
     in_order = Window.partitionBy(*CONTEXT).orderBy("version")
     so_far = {f"all_{name}": F.sum(name).over(up_to(in_order)) for name in SUMS}
@@ -299,7 +305,8 @@ def with_contexts(headers: DataFrame, sums: DataFrame, keys: Sequence[str]) -> D
 
 def fit(records: DataFrame, save_every: int = SAVE_EVERY, versions: int = 1) -> DataFrame:
     """The last ``versions`` of each model that :func:`train` would reach, without scoring any record on the way."""
-    examples = _examples(_encode(records, n=tally().overall()), save_every, "n").withColumnsRenamed(LAST_RECORD)
+    changes = _changes(_encode(records, n=tally().overall()), save_every)
+    examples = _examples(changes, "n").withColumnsRenamed(LAST_RECORD)
     newest = quotient(F.col("n") - 1, save_every) + 1
     counted = examples.withColumn(
         "version", F.explode(F.sequence(F.greatest("version", newest - versions + 1), newest))

@@ -127,9 +127,17 @@ class SummedTable(_ParquetCommits):
         return self.write(totals, number, since=number, **notes)
 
     def read(self, before: int | None = None) -> DataFrame:
+        numbers = self._current(before)
+        parts = self.read_commits(*numbers)
+        return self._totals(parts) if len(numbers) > 1 else parts
+
+    def parts(self, before: int | None = None) -> DataFrame:
+        """The rows that add up to :meth:`read`, for a reader that wants only some keys and no shuffle of the rest."""
+        return self.read_commits(*self._current(before))
+
+    def _current(self, before: int | None) -> range:
         last = self.last_before(before)
-        since = self.notes(last).get("since")
-        return self.read_commits(last) if since == last else self._totals(self.read_commits(*range(since, last + 1)))
+        return range(0) if last is None else range(self.notes(last)["since"], last + 1)
 
     def _totals(self, rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self._keys]
