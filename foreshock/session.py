@@ -18,6 +18,8 @@ BLOCKS_PER_ID_BLOCK = 128
 BROADCAST_SETTING = "spark.foreshock.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 2**20
 
+BATCH_BYTES_SETTING = "spark.foreshock.batchBytes"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -65,3 +67,9 @@ def id_block_size(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a side table is broadcast. It never changes a result."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def batch_bytes(spark: SparkSession) -> int | None:
+    """How many bytes of files a micro-batch takes from one folder. The rest wait for the next; by default none do."""
+    limit = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return None if limit is None else int(limit)

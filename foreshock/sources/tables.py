@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from foreshock.session import batch_bytes
 
 MESSAGE_SCHEMA = "msg_id bigint, series_id string, arrived_at timestamp, payload string"
 
@@ -42,9 +45,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*columns)
 
 
+def stream_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that appear below a folder.
+
+    With ``spark.foreshock.batchBytes`` set, a backlog is taken in several micro-batches, oldest file first. A stream
+    that relies on the order of its input then needs files that were written one after the other in that order.
+    """
+    reader, limit = spark.readStream.option("recursiveFileLookup", True), batch_bytes(spark)
+    return reader if limit is None else reader.option("maxBytesPerTrigger", limit)
+
+
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that appear below ``path``, as a stream with the schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    return stream_files(spark).schema(SCHEMAS[name]).parquet(path)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from foreshock.functions.text import folder_name
 from foreshock.operators.joins import SideTable
 from foreshock.operators.ordering import running_sorted, total
 from foreshock.sources.folders import Folder, newest_version
+from foreshock.sources.tables import stream_files
 
 # The files of a single server need not name it.
 ONLY_SERIES = "default"
@@ -27,7 +28,7 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """As :func:`read_lines`, for files that keep coming."""
-    return spark.readStream.options(recursiveFileLookup=True, lineSep="\n").text(path).selectExpr(*LINE_COLUMNS)
+    return stream_files(spark).text(path, lineSep="\n").selectExpr(*LINE_COLUMNS)
 
 
 def with_places(lines: DataFrame) -> DataFrame:
@@ -77,6 +78,5 @@ def write_by_series(texts: DataFrame, path: str, text: str, folders: Sequence[st
     named, layout = texts.withColumn("series", folder_name(F.col("series_id"))), ["series", *folders]
     dealt = named.repartition(texts.sparkSession.sparkContext.defaultParallelism, *layout)
     dealt.sortWithinPartitions(*layout, *order).select(*layout, text).write.partitionBy(*layout).text(path)
-    named.where("series != series_id").select("series", "series_id").distinct().write.json(
-        f"{path}/{NAMES_FOLDER}/names"
-    )
+    digested = named.where("series != series_id").select("series", "series_id").distinct()
+    digested.write.json(f"{path}/{NAMES_FOLDER}/names")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrameReader
 from foreshock import cli
 from foreshock.jobs import live
 from foreshock.plans.streams_sql import PERIODIC_STATS_STREAM
-from foreshock.sources import feed, storage
+from foreshock.session import BATCH_BYTES_SETTING
+from foreshock.sources import feed, storage, text_files
 from foreshock.sources.tables import load
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
@@ -85,6 +87,43 @@ def test_a_topic_that_is_an_hour_behind_changes_no_record(default_spark, respons
     assert held.count() == held.select("topic", "msg_id").distinct().count()
 
 
+@pytest.fixture
+def file_by_file(default_spark):
+    session = default_spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    return session
+
+
+def age_in_order_of_name(folder: str) -> None:
+    """Files that a test writes at once can share a millisecond, which would leave their order open."""
+    for age, file in enumerate(sorted(Path(folder).iterdir(), reverse=True), start=1):
+        os.utime(file, (file.stat().st_mtime - age,) * 2)
+
+
+def test_a_backlog_that_is_taken_file_by_file_gives_the_same_records(file_by_file, responses, stats, job_dir):
+    for inbox, payload, cut in ((responses, "80,{}", 900), (stats, "{},5,6", 100)):
+        for epochs in (range(cut), range(cut, 1000)):
+            inbox.send(*[(epoch, payload.format(epoch)) for epoch in epochs])
+        age_in_order_of_name(inbox.path)
+    sinks = f"{job_dir}/topic", f"{job_dir}/archive"
+    live.aggregate(file_by_file, responses.path, stats.path, *sinks, job_dir, input_ends=True, **EARLIEST)
+    expected = [("web", epoch, 5, 6, 80, 1, 80, 1, 80) for epoch in range(995)]
+    assert_same_rows(feed.read_archive(file_by_file, sinks[1]).collect(), expected)
+    steps = Progress(file_by_file, f"{job_dir}/progress").read().orderBy("step")
+    assert steps.select("rows_in", "rows_skipped").collect() == [(1000, 0), (1000, 0), (0, 0)]
+
+
+def test_text_files_are_taken_one_by_one_too(file_by_file, tmp_path, job_dir):
+    (tmp_path / "feed").mkdir()
+    for name in "ab":
+        (tmp_path / "feed" / name).write_text(f"{name}\r{name}\n")
+    age_in_order_of_name(f"{tmp_path}/feed")
+    batches, lines = [], text_files.stream_lines(file_by_file, f"{tmp_path}/feed").select("line")
+    writer = lines.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=job_dir).awaitTermination()
+    assert batches == [[("a\ra",)], [("b\rb",)]]
+
+
 def test_aggregator_across_split_instants_lag_and_a_crash(spark, responses, stats, job_dir, tmp_path, crash):
     topic, archive = str(tmp_path / "topic"), str(tmp_path / "archive")
 
