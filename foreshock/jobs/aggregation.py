@@ -61,12 +61,16 @@ def merge_late(
     def arrived_before(instant_us: int) -> Column:
         return F.col("arrived_at") < F.timestamp_micros(F.lit(instant_us))
 
+    def count_before(parts: list[DataFrame], instant_us: int) -> int:
+        return union_all(*parts).where(arrived_before(instant_us)).count()
+
     topics = [read_table(spark, path, "response_msgs") for path in (responses_path, stats_path)]
     clocks = ReplacedTable(spark, f"{table_dir}/clocks", "series_id string, epoch bigint")
     last_run = clocks.last_before(None)
     judged_until, judged_count = map(clocks.notes(last_run).get, ("until_us", "messages"))
-    if last_run is not None and union_all(*topics).where(arrived_before(judged_until)).count() > judged_count:
-        last_run = None
+    older = 0 if last_run is None else count_before(topics, judged_until)
+    if older and older > judged_count:
+        last_run, older = None, 0
     recent = topics if last_run is None else [topic.where(~arrived_before(judged_until)) for topic in topics]
     until_us = min(topic.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or judged_until or 0 for topic in recent)
     first_run = Document(spark, f"{table_dir}/first_run")
@@ -80,10 +84,9 @@ def merge_late(
     if not table.rows.numbers():
         table.rows.write(_with_sides_in_time(base), number=0)
     table.merge(others)
-    newest = union_all(
-        base, others.where(arrived_before(until_us))
-    ).groupBy("series_id").agg(F.max("epoch").alias("epoch"))
-    clocks.write(newest, until_us=until_us, messages=union_all(*topics).where(arrived_before(until_us)).count())
+    judged = union_all(base, others.where(arrived_before(until_us)))
+    newest = judged.groupBy("series_id").agg(F.max("epoch").alias("epoch"))
+    clocks.write(newest, until_us=until_us, messages=older + count_before(recent, until_us))
 
     was_complete = F.col("responses_in_time") & F.col("sample_in_time")
     action = F.when(F.col("late_count") == 0, "unchanged").when(was_complete, "updated").otherwise("inserted")
