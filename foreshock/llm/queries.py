@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foreshock.llm import credentials, decontamination, mixing, quality, sharding, simhash, site_templates, toxicity
+from foreshock.llm import (
+    credentials,
+    decontamination,
+    exact_duplicates,
+    infilling,
+    lexical_search,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    site_templates,
+    toxicity,
+)
 from foreshock.llm.lexicon import Lexicon, learn_lexicon
 from foreshock.llm.tables import load
 
@@ -96,6 +108,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    return lexical_search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of its reversal."""
+    return infilling.fill_in_middle(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, the one of them that stays, and a digest of the text."""
+    digest = F.sha2(exact_duplicates.normalised("text"), 256).alias("text_sha256")
+    judged = exact_duplicates.find_exact_duplicates(load(spark, data_dir, "documents").select("doc_id", "text", digest))
+    return judged.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "hashed")
+
+
 def standard_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The insults learned from the labels that are not held out."""
     return learn_lexicon(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql.types import DataType
 # Rows that are turned into Python objects at a time.
 SLICE_ROWS = 256
 
+# Bytes that numpy works on at a time, so that its temporaries stay in the processor's cache.
+STRETCH_BYTES = 2**19
+
 
 def per_row(function: Callable, result_type: str, *arguments: Column | str) -> Column:
     """``function`` of the values of ``arguments`` in each row. The row's other columns never leave the JVM."""
@@ -35,6 +39,26 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text), F.lit("")).cast("binary")
 
 
+def runs_within(before: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of rows that cost at most ``limit`` or are single. ``before`` is the cost up to each row and the end."""
+    start = 0
+    while start < len(before) - 1:
+        end = max(start + 1, int(np.searchsorted(before, before[start] + limit, side="right")) - 1)
+        yield slice(start, end)
+        start = end
+
+
+def stretches(values: pa.Array, limit: int = STRETCH_BYTES) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of whole binary ``values``, none null: their rows, their bytes end to end, and their offsets in those."""
+    if len(values):
+        values = values.cast(pa.large_binary())
+        _, ends, data = values.buffers()
+        offsets = np.frombuffer(ends, np.int64, values.offset + len(values) + 1)[values.offset :]
+        for rows in runs_within(offsets, limit):
+            own = offsets[rows.start : rows.stop + 1]
+            yield rows, np.frombuffer(data or b"", np.uint8)[own[0] : own[-1]], own - own[0]
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Re-cut batches that are sorted by ``key`` so that no key is split. The caller bounds the rows of a key."""
     held: list[pa.RecordBatch] = []

@@ -19,7 +19,8 @@ SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wé".split()
 # Names that operators use for results or along the way, and one that needs quoting.
 CLASHING = (
     "key row size score shard slot range weight count fingerprint component_id n_words kept target copies host path "
-    "features label secrets point group others rank part _salt _fields0 a.b"
+    "features label secrets point group others rank part _salt _fields0 a.b digest length opening cell marks keep_id "
+    "n m bag form cuts output"
 ).split()
 
 
