@@ -10,10 +10,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from foreshock.session import BLOCK_SIZE_SETTING, ID_BLOCK_SIZE_SETTING, build_session
+from foreshock.session import (
+    BATCH_BYTES_SETTING,
+    BLOCK_SIZE_SETTING,
+    BROADCAST_SETTING,
+    ID_BLOCK_SIZE_SETTING,
+    build_session,
+)
 from foreshock.sources.folders import Folder
 from foreshock.streaming.replay import SLICES_SETTING
 from tests import made_up
+from tests.inboxes import Inbox
 from tests.results import Results
 
 SETTINGS = {
@@ -64,6 +71,38 @@ def recorded(default_spark: SparkSession, pool: ThreadPoolExecutor) -> Results:
     return Results(default_spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"), pool)
 
 
+@pytest.fixture
+def responses(tmp_path) -> Inbox:
+    return Inbox(tmp_path / "responses", "response_msgs")
+
+
+@pytest.fixture
+def stats(tmp_path) -> Inbox:
+    return Inbox(tmp_path / "stats", "stats_msgs")
+
+
+@pytest.fixture
+def job_dir(tmp_path) -> str:
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def file_by_file(default_spark):
+    session = default_spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    return session
+
+
+@pytest.fixture(scope="session")
+def without_broadcasts(default_spark: SparkSession) -> SparkSession:
+    """A session that plans as for a fleet whose side tables are all too large to broadcast."""
+    session = default_spark.newSession()
+    for name in (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold"):
+        session.conf.set(name, "-1")
+    session.conf.set(BLOCK_SIZE_SETTING, "16")
+    return session
+
+
 class Crash:
     """Makes a job die at a chosen point, as it would if its machine were lost."""
 
