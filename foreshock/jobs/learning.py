@@ -12,11 +12,12 @@ from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVE
 from foreshock.functions.detection import alarm_notice, alarms, violates
 from foreshock.functions.numeric import quotient
 from foreshock.jobs import aggregation, judging
-from foreshock.models import load_models, rhythm, risk
+from foreshock.models import confidence, load_models, rhythm, risk
+from foreshock.models.context_tree import MAX_ORDER, MIN_SUPPORT, ContextTree
 from foreshock.models.load_models import VERSION
 from foreshock.models.saved_models import Choice, FrozenModels, ModelStore, encode, parse_choices
 from foreshock.models.transitions import TransitionModel
-from foreshock.operators import labels, lateness, seconds, sweep
+from foreshock.operators import bootstrap, labels, lateness, seconds, sweep
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.session import run_together
 from foreshock.sources import feed, training_logs
@@ -27,6 +28,8 @@ from foreshock.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+LAST_TWO_VERSIONS = "1,2,3,1@previous,2@previous,3@previous"
+
 
 def _report(spark: SparkSession, output_dir: str, **figures: float) -> None:
     """Log the figures of a run and keep them in ``<output_dir>/summary``."""
@@ -99,6 +102,38 @@ def evaluate_model(
     return labelled
 
 
+def compare_versions(
+    spark: SparkSession,
+    feed_dir: str,
+    model_dir: str,
+    output_dir: str,
+    models: str = LAST_TWO_VERSIONS,
+    block_records: int = bootstrap.BLOCK_RECORDS,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = 0,
+    threshold: float = ALARM_THRESHOLD,
+    lookahead: int = LOOKAHEAD,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+) -> DataFrame:
+    """Test saved models, and give each pair of them a 95 percent interval for their difference in F1, per series."""
+    labelled = evaluate_model(spark, feed_dir, model_dir, output_dir, threshold, lookahead, limit_ms, models)
+    intervals = bootstrap.f1_intervals(labelled, lookahead, block_records, resamples, seed)
+    return replace_table(intervals, f"{output_dir}/intervals")
+
+
+def fit_confidence(spark: SparkSession, feed_dir: str, model_dir: str) -> None:
+    """Add to a model store the classifiers that give the forecasts of models 1 and 2 their probabilities."""
+    confidence.Classifiers.fit(feed.read_records(spark, feed_dir, TRAIN)).save(model_dir)
+
+
+def forecast_with_confidence(spark: SparkSession, feed_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Forecast a feed seven steps ahead with saved classifiers, and report how well their confidence held."""
+    forecasts = confidence.Classifiers.load(spark, model_dir).forecast(feed.read_records(spark, feed_dir, TEST))
+    stored = replace_table(forecasts, f"{output_dir}/forecasts")
+    replace_table(confidence.calibration(stored), f"{output_dir}/calibration")
+    return stored
+
+
 def sweep_models(
     spark: SparkSession,
     feed_dir: str,
@@ -143,6 +178,20 @@ def fit_transitions(spark: SparkSession, readings_path: str, model_dir: str, ste
     return TransitionModel.load(spark, model_dir).probabilities()
 
 
+def fit_contexts(
+    spark: SparkSession, readings_path: str, model_dir: str, max_order: int = MAX_ORDER, min_support: int = MIN_SUPPORT
+) -> None:
+    """Save every run of processor levels that the training readings show often enough, with what followed it."""
+    readings = in_phase(read_table(spark, readings_path, "sensor_rows"), TRAIN)
+    ContextTree.fit(readings, max_order, min_support).save(model_dir)
+
+
+def forecast_by_context(spark: SparkSession, readings_path: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Forecast the level after each test reading from the longest saved context that ends with it."""
+    readings = in_phase(read_table(spark, readings_path, "sensor_rows"), TEST)
+    return replace_table(ContextTree.load(spark, model_dir).forecast(readings), output_dir)
+
+
 def forecast_load(spark: SparkSession, readings_path: str, output_dir: str) -> DataFrame:
     """Fit and save each series' rhythm, forecast its test readings, and report the error against two baselines."""
     readings = read_table(spark, readings_path, "sensor_rows")

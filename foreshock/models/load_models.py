@@ -38,6 +38,7 @@ RECORD = ["version", "r", "is_new", "line_id", "epoch", "actual", "bucket", "mem
 CPU_BAND = 10
 MEM_BAND = 20
 TREND_BAND = 15
+TREND_BANDS = 5
 TREND_RECORDS = 8
 
 # Scores are kept to millionths, so that their sums are exact.
@@ -72,11 +73,17 @@ SCORED_SCHEMA = ", ".join(
 )
 
 
+def trend_band(trend: Operand) -> Column:
+    """One of ``TREND_BANDS``, from 0 for a load that falls fast. An unknown trend counts as steady."""
+    steady = TREND_BANDS // 2
+    return clip(quotient(or_zero(trend), TREND_BAND), -steady, steady) + steady
+
+
 def context_of(model: int, bucket: Operand, mem_bucket: Operand, trend: Operand) -> Column:
     """The context into which ``model`` sorts a record."""
     second_level = {
         CPU_MODEL: F.lit(0),
-        TWO_LEVEL_MODEL: clip(quotient(or_zero(trend), TREND_BAND), -2, 2) + 2,
+        TWO_LEVEL_MODEL: trend_band(trend),
         CPU_MEM_MODEL: quotient(mem_bucket, MEM_BAND),
     }
     return (second_level[model] * 100 + quotient(bucket, CPU_BAND)).cast("int")

@@ -64,10 +64,28 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test records under the newest and the previous version of all three models, to decide on a rollout."""
     folders = *_feed_and_models(spark, data_dir, versions=2), scratch_folder(spark, "testing")
-    labelled = learning.evaluate_model(spark, *folders, models="1,2,3,1@previous,2@previous,3@previous")
+    labelled = learning.evaluate_model(spark, *folders, models=learning.LAST_TWO_VERSIONS)
     return labelled.drop("n", "at_risk", "gap")
 
 
+def saved_model_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one saved model or version really beats another: a 95 percent interval for their difference in F1."""
+    folders = *_feed_and_models(spark, data_dir, versions=2), scratch_folder(spark, "testing")
+    return learning.compare_versions(spark, *folders)
+
+
+def trained_forecast_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast of the trained models with its confidence, and the probability that they gave to what came."""
+    folder = scratch_folder(spark, "confidence")
+    test_feed, _ = run_together(
+        spark,
+        lambda: _feed_files(spark, data_dir, TEST),
+        lambda: learning.fit_confidence(spark, _feed_files(spark, data_dir, TRAIN), f"{folder}/models"),
+    )
+    forecasts = learning.forecast_with_confidence(spark, test_feed, f"{folder}/models", folder)
+    return forecasts.where("actual_bucket IS NOT NULL").drop("counted_probability")
+
+
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three trained models ranked on the test feed at each of 101 thresholds, to choose model and threshold."""
     return learning.sweep_models(spark, *_feed_and_models(spark, data_dir), scratch_folder(spark, "sweep"))

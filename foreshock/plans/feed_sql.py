@@ -1,5 +1,7 @@
 """The queries over the JSON feed that need no learned model, stated in plain SQL."""
 
+from foreshock.plans.sensors_sql import bucket_of
+
 _NUMBER = r"'-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
 
 # One row per line and field, with the text of the field's last occurrence.
@@ -46,3 +48,16 @@ SELECT series_id, floor(epoch / 3600)::BIGINT * 3600 AS hour_start, count(*) AS
        count(*) FILTER (mean >= 70 AND NOT violations > 0) AS by_mean_only,
        (records - violating) / records AS attainment
 FROM ({READ_FEED_RECORDS}) GROUP BY 1, 2"""
+
+# What plain transition counts make of each test record and step: the bar for the trained forecasts.
+COUNTED_PROBABILITIES = f"""
+WITH records AS (SELECT series_id, phase, r, {bucket_of("cpu")} AS bucket FROM ({READ_FEED_RECORDS})),
+pairs AS (
+    SELECT a.*, b.bucket AS actual_bucket FROM (SELECT *, unnest(range(1, 8))::INT AS step FROM records) a
+    JOIN records b ON b.series_id = a.series_id AND b.phase = a.phase AND b.r = a.r + step),
+counted AS (
+    SELECT *, count(*) FILTER (phase = 'train') OVER (PARTITION BY series_id, step, bucket, actual_bucket) AS alike,
+           count(*) FILTER (phase = 'train') OVER (PARTITION BY series_id, step, bucket) AS started
+    FROM pairs)
+SELECT series_id, r, step, actual_bucket, (alike + 1 / 480) / (started + 1) AS counted_probability
+FROM counted WHERE phase = 'test' AND series_id IN (SELECT series_id FROM records WHERE phase = 'train')"""

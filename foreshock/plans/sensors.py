@@ -65,6 +65,13 @@ def forecast_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return TransitionModel.fit(_train(spark, data_dir), FORECAST_STEPS).forecast(_test(spark, data_dir))
 
 
+def context_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next processor level after each test reading, from the longest history that training saw often enough."""
+    path, folder = table_path(data_dir, "sensor_rows"), scratch_folder(spark, "contexts")
+    learning.fit_contexts(spark, path, f"{folder}/model")
+    return learning.forecast_by_context(spark, path, f"{folder}/model", f"{folder}/forecasts")
+
+
 def score_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unexpected each test reading is after the one before it."""
     scored = TransitionModel.fit(_train(spark, data_dir)).score(_test(spark, data_dir))

@@ -136,3 +136,20 @@ WITH walk AS (
 SELECT reading_id, r, list(score ORDER BY step) AS scores, max(score) AS peak_score,
        count(*) FILTER (score > 0.85)::INT AS over_threshold, r > 1 AND over_threshold > 0 AS alarm
 FROM {with_novelty("walk")} GROUP BY reading_id, r"""
+
+CONTEXT_TREE_FORECAST = f"""
+WITH recent AS (
+    SELECT *, list(bucket) OVER (recording ROWS BETWEEN 8 PRECEDING AND CURRENT ROW) AS buckets
+    FROM {cpu_steps("sensor_rows")} WINDOW recording AS {_RECORDING}),
+orders AS (SELECT *, list_reverse(buckets) AS backward, unnest(range(9)) AS k FROM recent),
+counts AS (
+    SELECT series_id, backward[2:k + 1] AS context, bucket, count(*) AS n
+    FROM orders WHERE phase = 'train' AND k < r GROUP BY ALL),
+kept AS (
+    SELECT series_id, context, sum(n)::BIGINT AS total, first(bucket ORDER BY n DESC, bucket) AS best, max(n) AS top
+    FROM counts GROUP BY ALL HAVING total >= 5 OR len(context) = 0)
+SELECT reading_id, o.series_id, k::INT AS context_order, coalesce(total, 0) AS support, best AS forecast_bucket,
+       top / total AS confidence
+FROM orders o LEFT JOIN kept ON kept.series_id = o.series_id AND context = backward[1:k]
+WHERE phase = 'test' AND k <= r AND (k = 0 OR total IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY k DESC) = 1"""
