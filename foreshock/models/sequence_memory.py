@@ -27,7 +27,7 @@ from foreshock.defaults import FORECAST_STEPS, STEPS
 from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import Operand, clip, column, is_finite, or_zero, quotient, ratio
 from foreshock.models.load_models import CPU_MEM_MODEL, TWO_LEVEL_MODEL
-from foreshock.operators.joins import lookup, union_all
+from foreshock.operators.joins import key_weights, lookup, union_all
 from foreshock.operators.ordering import Neighbourhood, number_records, running, tally, total
 from foreshock.operators.readings import RECORDING, TEST, TRAIN
 from foreshock.sources.workspace import materialize
@@ -48,8 +48,12 @@ REACH = (ACTIVE_COLUMNS - ACTIVATION_THRESHOLD) // 2 // TILE
 # A cell stands for one of three short-range cases and one of four paces of the load.
 PACES = CELLS_PER_COLUMN // 3
 
-# The cells that were active at the reading before.
+# The cells that were active at the reading before, and those that are now.
 STATE = ["from_cell", "from_a", "from_b"]
+OWN_STATE = ["cell", "site_a", "site_b"]
+
+# Expected loads within so many tenths of a percent, the width of a run, share what was learned of later steps.
+REGION_TENTHS = 20
 
 # The upper level sees the mean of this many of the lower level's patterns.
 POOLED_READINGS = 4
@@ -99,13 +103,14 @@ def _predictions(steps: DataFrame, memory: Sequence[str]) -> DataFrame:
     cannot predict more runs than there are tiles.
     """
     state = [*memory, *STATE]
-    grown = steps.where(F.col("phase") == TRAIN).withColumn("run", F.explode(F.array(*_active_runs())))
+    learned = steps.where(F.col("phase") == TRAIN).dropna(subset=STATE)
+    grown = learned.withColumn("run", F.explode(F.array(*_active_runs())))
     segments = grown.groupBy(*state, "run").agg(F.min("r").alias("since"))
     sources = segments.withColumnsRenamed({"from_a": "source_a", "from_b": "source_b"})
 
     near_a = F.explode(F.sequence(F.col("from_a") - REACH, F.col("from_a") + REACH))
     near_b = F.abs(F.col("source_b") - F.col("from_b")) <= REACH
-    probes = steps.select(*state).distinct().withColumn("source_a", near_a)
+    probes = steps.select(*memory, *OWN_STATE).toDF(*state).distinct().withColumn("source_a", near_a)
     heard = probes.join(sources, [*memory, "from_cell", "source_a"]).where(near_b)
     runs = heard.groupBy(*state, "run").agg(F.min("since").alias("since"))
     return runs.groupBy(*state).agg(F.collect_list(F.struct("run", "since")).alias("runs"))
@@ -124,36 +129,53 @@ def _unpredicted_share(predicted: Column | str) -> Column:
     return (ACTIVE_COLUMNS - TILE * sum(_predicted_tiles(run, predicted) for run in _active_runs())) / ACTIVE_COLUMNS
 
 
-def remember(patterns: DataFrame, memory: Sequence[str]) -> DataFrame:
+def remember(patterns: DataFrame, memory: Sequence[str], ahead: bool = False) -> DataFrame:
     """Run one memory per value of the columns ``memory`` over patterns with ``site_a``, ``site_b`` and ``cell``.
 
-    Adds the runs that it ``predicted`` at the reading before, and the unpredicted share as ``anomaly_score``.
+    Adds the runs that it ``predicted`` at the reading before, and the unpredicted share as ``anomaly_score``. With
+    ``ahead``, also the runs that it ``expects`` at the next reading.
     """
     near = Neighbourhood(patterns, [*memory, "phase"], before=1)
     steps = materialize(
         near.with_columns(from_a=near.back("site_a"), from_b=near.back("site_b"), from_cell=near.back("cell"))
     )
-    predictions = _predictions(steps.dropna(subset=STATE), memory)
+    predictions = materialize(_predictions(steps, memory)) if ahead else _predictions(steps, memory)
     rows = lookup(steps, predictions, [*memory, *STATE], spread_by=["reading_id"])
     rows = rows.withColumn("predicted", F.filter("runs", lambda run: run["since"] < _time())["run"])
-    return rows.select(*patterns.columns, "predicted", _unpredicted_share("predicted").alias("anomaly_score"))
+    scored = rows.select(*patterns.columns, "predicted", _unpredicted_share("predicted").alias("anomaly_score"))
+    if not ahead:
+        return scored
+    from_here, own = predictions.withColumnsRenamed(dict(zip(STATE, OWN_STATE))), [*memory, *OWN_STATE]
+    rows = lookup(scored, from_here, own, ["reading_id"], key_weights(steps, *own))
+    return rows.withColumn("expects", F.filter("runs", lambda run: run["since"] <= _time())["run"]).drop("runs")
+
+
+def _decoded_tenths() -> Column:
+    """The load that the memory ``expects``, in tenths: that of its middle run in the first bank, or else no change."""
+    sites = F.sort_array(F.filter("expects", lambda run: run < BANK_TILES))
+    middle = F.get(sites, quotient(F.size(sites) - 1, 2).cast("int"))
+    return F.coalesce(quotient(middle * 1000, BANK_TILES - RUN_TILES), F.col("tenths"))
 
 
 def _with_forecasts(scored: DataFrame) -> DataFrame:
-    """Add ``forecasts``: the load plus the mean changes that have followed the same cells and nearby columns.
+    """Add ``forecasts``, decoded from the runs that the memory expects.
 
-    What followed a training reading is learned seven records later, when all of it is known.
+    Each is the expected load plus the mean distance from it of what came that many steps later, when the same cells
+    expected much the same. What followed a training reading is learned seven records later, when all of it is known.
     """
     changes = [f"change_{step}" for step in STEPS]
     key = ["series_id", "cell", "region"]
-    rows = materialize(scored.withColumn("region", quotient("site_a", RUN_TILES)))
+    beyond = {name: F.col(f"tenths_{step}") - F.col("decoded") for name, step in zip(changes, STEPS)}
+    decoded = scored.withColumn("decoded", _decoded_tenths()).withColumns(beyond)
+    kept = "reading_id", *RECORDING, "r", "cpu", "cell", "anomaly_score", "decoded", *changes
+    rows = materialize(decoded.select(*kept, quotient("decoded", REGION_TENTHS).alias("region")))
     complete = rows.where((F.col("phase") == TRAIN) & F.col(changes[-1]).isNotNull())
     lessons = complete.select(*key, *changes, (2 * (F.col("r") + FORECAST_STEPS)).alias("turn"))
     questions = rows.drop(*changes).withColumn("turn", 2 * _time() + 1)
     is_lesson = F.col("reading_id").isNull()
     sums = {f"sum_{name}": total(name) for name in changes}
     known = running(union_all(questions, lessons), key, "turn", lessons=tally(is_lesson), **sums).where(~is_lesson)
-    forecasts = [clip(F.col("cpu") + or_zero(ratio(name, "lessons")) / 10, 0.0, 100.0) for name in sums]
+    forecasts = [clip((F.col("decoded") + or_zero(ratio(name, "lessons"))) / 10, 0.0, 100.0) for name in sums]
     return known.withColumn("forecasts", F.array(*forecasts))
 
 
@@ -166,10 +188,11 @@ def single_level(readings: DataFrame) -> DataFrame:
     patterns = near.with_columns(
         site_b=_change_site(site - near.back(site)),
         cell=_cell(_direction(site - near.back(site)), _pace(site - near.back(site, 3))),
-        **{f"change_{step}": near.ahead(tenths, step) - tenths for step in STEPS},
+        tenths=tenths,
+        **{f"tenths_{step}": near.ahead(tenths, step) for step in STEPS},
     )
     predicted_columns = F.rint(ACTIVE_COLUMNS * (1 - F.col("anomaly_score"))).cast("int").alias("predicted_columns")
-    return _with_forecasts(remember(patterns, ["series_id"]).drop("predicted")).select(
+    return _with_forecasts(remember(patterns, ["series_id"], ahead=True)).select(
         "reading_id", *RECORDING, "r", "cpu", predicted_columns, "anomaly_score", "forecasts"
     )
 

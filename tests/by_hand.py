@@ -115,6 +115,18 @@ class SequenceMemory:
 
     def __init__(self) -> None:
         self.segments: dict[int, set[tuple[frozenset, frozenset]]] = defaultdict(set)
+        self.runs_after: dict[tuple[frozenset, frozenset], set[int]] = defaultdict(set)
+
+    def expectations(self, patterns: Sequence[tuple], learning: bool) -> list[list[int]]:
+        """After each pattern, the starts of the first bank's runs that have a segment which hears it."""
+        expected, heard = [], None
+        for pattern in patterns:
+            if learning and heard:
+                self.runs_after[heard].add(pattern[0])
+            heard = self._cells(pattern)
+            active = (runs for segment, runs in self.runs_after.items() if self._hears(segment, heard))
+            expected.append(sorted(set().union(*active)))
+        return expected
 
     def run(self, patterns: Sequence[tuple], learning: bool, asked: Sequence[tuple] | None = None) -> list[set[int]]:
         """The unpredicted columns of each pattern, given as the starts of its two runs and its cell.
@@ -127,12 +139,18 @@ class SequenceMemory:
             if learning and heard:
                 for column in (column for bank in self._banks(*pattern) for column in bank):
                     self.segments[column].add(heard)
-            heard = tuple(frozenset((column, pattern[2]) for column in bank) for bank in self._banks(*pattern))
+            heard = self._cells(pattern)
         return unpredicted
 
+    def _cells(self, pattern: tuple) -> tuple[frozenset, ...]:
+        return tuple(frozenset((column, pattern[2]) for column in bank) for bank in self._banks(*pattern))
+
+    def _hears(self, segment: tuple[frozenset, frozenset], heard: tuple[frozenset, frozenset]) -> bool:
+        return len(segment[0] & heard[0]) >= 6 and len(segment[1] & heard[1]) >= 6
+
     def _banks(self, site_a: int, site_b: int, cell: int) -> list[range]:
         assert 0 <= 4 * site_a <= 1004 and 0 <= 4 * site_b <= 1004 and 0 <= cell < 12
         return [range(first, first + 20) for first in (4 * site_a, 1024 + 4 * site_b)]
 
     def _predicts(self, column: int, heard: tuple[frozenset, frozenset] | None) -> bool:
-        return bool(heard) and any(len(a & heard[0]) >= 6 and len(b & heard[1]) >= 6 for a, b in self.segments[column])
+        return bool(heard) and any(self._hears(segment, heard) for segment in self.segments[column])
