@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.defaults import CLOSE_DELAY, VIOLATION_LIMIT_MS
 from foreshock.operators import lateness, seconds
 from foreshock.operators.joins import union_all
 from foreshock.sources import feed
-from foreshock.sources.folders import Commits, Document
-from foreshock.sources.messages import VALID_MESSAGE_SCHEMA, valid_messages
-from foreshock.sources.storage import MergedTable, ReplacedTable
+from foreshock.sources.folders import Commits
+from foreshock.sources.listings import Listing
+from foreshock.sources.messages import RESPONSES, STATS, VALID_MESSAGE_SCHEMA, valid_messages
+from foreshock.sources.storage import AppendedTable, MergedTable, ReplacedTable, UniqueTable
 from foreshock.sources.tables import read_table
 
 # Whether a second had each of its two sides before any late message, and the figure that counts that side.
 SIDES_IN_TIME = {"responses_in_time": "count", "sample_in_time": "samples"}
 CORRECTED_SCHEMA = f"{seconds.FIGURES_SCHEMA}, late_count bigint, responses_in_time boolean, sample_in_time boolean"
+ARRIVALS_SCHEMA = "series_id string, epoch bigint, arrived_at timestamp"
 
 
 def read_messages(spark: SparkSession, responses_path: str, stats_path: str) -> DataFrame:
@@ -47,10 +49,9 @@ def merge_late(
 ) -> DataFrame:
     """Merge late messages into a stored per-second table, so that it ends up as if none had been late.
 
-    The first run stores the figures of the messages that came in time. Every run then merges in the messages that
-    the table lacks: the late ones, and any that have arrived since the first run. The topics grow in order of
-    arrival, so a run judges only the messages from where the slower topic ended in the run before, against the
-    newest epoch that each series had sent by then. If older messages have been slipped in, it judges all again.
+    The first run stores the figures of the messages that came in time, and merges in the late ones. Every later run
+    reads only the files that are new or have changed, and merges in those of their messages that it has not had
+    before. Old files may be expired or rewritten, and messages may be slipped in among older ones.
     """
 
     def combine(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -58,41 +59,58 @@ def merge_late(
         sides = [F.bool_or(side).alias(side) for side in SIDES_IN_TIME]
         return seconds.merge_figures(union_all(stored, added), F.sum("late_count").alias("late_count"), *sides)
 
-    def arrived_before(instant_us: int) -> Column:
-        return F.col("arrived_at") < F.timestamp_micros(F.lit(instant_us))
-
-    def count_before(parts: list[DataFrame], instant_us: int) -> int:
-        return union_all(*parts).where(arrived_before(instant_us)).count()
-
-    topics = [read_table(spark, path, "response_msgs") for path in (responses_path, stats_path)]
-    clocks = ReplacedTable(spark, f"{table_dir}/clocks", "series_id string, epoch bigint")
-    last_run = clocks.last_before(None)
-    judged_until, judged_count = map(clocks.notes(last_run).get, ("until_us", "messages"))
-    older = 0 if last_run is None else count_before(topics, judged_until)
-    if older and older > judged_count:
-        last_run, older = None, 0
-    recent = topics if last_run is None else [topic.where(~arrived_before(judged_until)) for topic in topics]
-    until_us = min(topic.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or judged_until or 0 for topic in recent)
-    first_run = Document(spark, f"{table_dir}/first_run")
-    if not first_run.numbers():
-        first_run.save({"until_us": until_us})
-
-    newest_so_far = lateness.as_already_there(clocks.read_commits(last_run))
-    figures = union_all(seconds.as_figures(valid_messages(*recent), limit_ms), newest_so_far)
-    base, others = lateness.split_off_late(figures, first_run.load()["until_us"], delay)
     table = MergedTable(spark, table_dir, CORRECTED_SCHEMA, f"{VALID_MESSAGE_SCHEMA}, late_count bigint", combine)
-    if not table.rows.numbers():
-        table.rows.write(_with_sides_in_time(base), number=0)
-    table.merge(others)
-    judged = union_all(base, others.where(arrived_before(until_us)))
-    newest = judged.groupBy("series_id").agg(F.max("epoch").alias("epoch"))
-    clocks.write(newest, until_us=until_us, messages=older + count_before(recent, until_us))
+    listings = [Listing(spark, f"{table_dir}/files/{topic.name}") for topic in (RESPONSES, STATS)]
+    seen = UniqueTable(spark, f"{table_dir}/seen", VALID_MESSAGE_SCHEMA, ["topic", "msg_id"], "arrived_at")
+    history = _ArrivalHistory(spark, table_dir)
+    # A run that was cut short is finished first, with the files that it had listed.
+    for run in range(history.runs(), listings[0].next_number() + 1):
+        unread = [files.unread(path, "stats_msgs", run) for files, path in zip(listings, (responses_path, stats_path))]
+        new = seen.write(valid_messages(*unread), run)
+        judged = lateness.with_late_count(new, history.extend(new, run), delay)
+        if not run:
+            table.rows.write(combine(table.rows.read_commits(), judged.where("late_count = 0")), number=0)
+        table.merge(judged if run else judged.where("late_count = 1"), run)
+        history.close(run)
 
     was_complete = F.col("responses_in_time") & F.col("sample_in_time")
     action = F.when(F.col("late_count") == 0, "unchanged").when(was_complete, "updated").otherwise("inserted")
     return seconds.complete_records(table.read(), "late_count", action.alias("action"))
 
 
+class _ArrivalHistory:
+    """When each second got its first and last message, which is all that judging later messages takes.
+
+    What arrived before the slower topic's end is also summed up as each series' newest epoch. Topics grow in order of
+    arrival, so a run needs only that summary; the whole history is read only if older messages were slipped in.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str) -> None:
+        self._all = AppendedTable(spark, f"{table_dir}/arrivals", ARRIVALS_SCHEMA)
+        self._summary = ReplacedTable(spark, f"{table_dir}/clocks", ARRIVALS_SCHEMA)
+
+    def runs(self) -> int:
+        return self._summary.next_number()
+
+    def extend(self, new: DataFrame, run: int) -> DataFrame:
+        """Store the arrivals of the ``new`` messages, and return them with the earlier ones that bear on them."""
+        ends = self._all.notes(self._all.last_before(run)).get("ends", {})
+        spans = new.groupBy("topic").agg(*[F.unix_micros(end("arrived_at")) for end in (F.min, F.max)]).collect()
+        reached = ends | {topic: max(last, ends.get(topic, last)) for topic, _, last in spans}
+        own = self._all.write(lateness.first_and_last_arrivals(new), run, ends=reached)
+        if all(first >= min(ends.values(), default=first) for _, first, _ in spans):
+            return own.union(self._summary.read(before=run))
+        return own.union(self._all.read(before=run))
+
+    def close(self, run: int) -> None:
+        """Mark a run as done."""
+        until_us = min(self._all.notes(run)["ends"].values(), default=0)
+        known = self._summary.read(before=run).union(self._all.read_commits(run))
+        is_settled = F.unix_micros("arrived_at") < until_us
+        newest = known.where(is_settled).groupBy("series_id").agg(F.max("epoch").alias("epoch"))
+        self._summary.write(lateness.as_already_there(newest).union(known.where(~is_settled)), run)
+
+
 def _with_sides_in_time(figures: DataFrame) -> DataFrame:
     """For figures whose messages were either all in time or all late."""
     in_time = F.col("late_count") == 0

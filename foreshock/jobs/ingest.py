@@ -12,6 +12,7 @@ from foreshock.operators.training_progress import logged_records
 from foreshock.sources import feed, sweep_reports, training_logs
 from foreshock.sources.folders import Commits
 from foreshock.sources.messages import RESPONSES, STATS, VALID, Topic
+from foreshock.sources.partitioned import SEGMENT_MESSAGES, PartitionedTopic
 from foreshock.sources.storage import replace_tables
 from foreshock.sources.tables import read_table, use_all_cores
 from foreshock.sources.workspace import materialize
@@ -40,6 +41,18 @@ def parse_responses(spark: SparkSession, responses_path: str, output_dir: str) -
     return parsed.select("msg_id", "series_id", "status", "response_ms", "epoch", "ts")
 
 
+def fill_topic(
+    spark: SparkSession,
+    messages_path: str,
+    topic_dir: str,
+    partitions: int = 16,
+    segment_messages: int = SEGMENT_MESSAGES,
+) -> None:
+    """Append recorded messages to a partitioned folder topic, keyed by series, for an aggregator to catch up on."""
+    topic = PartitionedTopic.create_in(spark, topic_dir, partitions, segment_messages)
+    topic.append(topic.place(read_table(spark, messages_path, "response_msgs")))
+
+
 def load_feed(spark: SparkSession, lines_path: str, output_dir: str) -> DataFrame:
     """Write the feed's numbered records, and the count of skipped lines per series and phase."""
     lines = materialize(feed.parse_lines(use_all_cores(read_table(spark, lines_path, "feed_lines"))))

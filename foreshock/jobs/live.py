@@ -12,29 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
 from foreshock.operators.joins import union_all
+from foreshock.operators.lateness import BY_TIME
 from foreshock.operators.readings import TEST, TRAIN
 from foreshock.sources import feed, kafka, text_files
-from foreshock.sources.tables import stream_table
-from foreshock.sources.topics import LATEST, subscribe
+from foreshock.sources.messages import RESPONSES, STATS
+from foreshock.sources.partitioned import PartitionedTopic
+from foreshock.sources.tables import stream_files, stream_table, with_intake
+from foreshock.sources.topics import EARLIEST, LATEST, subscribe
 from foreshock.streaming.aggregator import Aggregator
-from foreshock.streaming.chain import STAGES, Chain
+from foreshock.streaming.chain import STAGES, Chain, chain_timings
+from foreshock.streaming.lanes import BY_PARTITION, BY_SERIES
+from foreshock.streaming.latency import Timings, latency_percentiles
 from foreshock.streaming.learning import Trainer, Watcher
+from foreshock.streaming.matching import FEEDBACK_SCHEMA, SCORES_SCHEMA, AlarmMatcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import Progress, sum_up_progress
+from foreshock.streaming.positions import ENDS_SCHEMA, PARTITION, StoredPositions, with_lag
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
 from foreshock.streaming.visits import Visits
 
+BATCH_MESSAGES = 2**26
+
 
 def _messages(spark: SparkSession, topic: str, job_dir: str, start: str) -> DataFrame:
     return subscribe(spark, topic, f"{job_dir}/position", start)
 
 
-def _feed(spark: SparkSession, source: str, job_dir: str, phase: str) -> DataFrame:
-    """The feed from a Kafka topic, or from a folder of JSON lines such as the aggregator's archive."""
-    if kafka.is_kafka(source):
-        return feed.messages_as_lines(_messages(spark, source, job_dir, LATEST), phase)
-    return text_files.stream_lines(spark, source)
+def _feed(
+    spark: SparkSession, source: str, job_dir: str, phase: str, timed: bool, folder_topic: bool = False
+) -> DataFrame:
+    """The feed from a topic, or from a folder of JSON lines such as the aggregator's archive."""
+    if folder_topic or kafka.is_kafka(source):
+        start = EARLIEST if folder_topic else LATEST
+        messages = subscribe(spark, source, f"{job_dir}/position", start, numbered=True, timed=timed)
+        return feed.messages_as_lines(messages, phase)
+    lines = text_files.stream_lines(spark, source)
+    return with_intake(lines) if timed else lines
 
 
 def aggregate(
@@ -48,15 +62,54 @@ def aggregate(
     delay: int = CLOSE_DELAY,
     max_wait_s: float = math.inf,
     max_ahead_s: float = math.inf,
+    close_by: str = BY_TIME,
+    ordered_by: str = BY_SERIES,
     start: str = LATEST,
     every: str | None = None,
     input_ends: bool = False,
+    timed: bool = False,
 ) -> None:
     """Turn the two topics into one closed record per series and second, published and archived as JSON."""
-    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, limit_ms, delay, max_wait_s, max_ahead_s)
-    job.start(job.subscribe(responses_topic, stats_topic, start), every).awaitTermination()
-    if input_ends:
-        job.drain()
+    rules = limit_ms, delay, max_wait_s, max_ahead_s, close_by, ordered_by
+    job = Aggregator(spark, job_dir, aggregate_topic, archive_dir, *rules, timed)
+    job.run(job.subscribe(responses_topic, stats_topic, start), every, input_ends)
+
+
+def catch_up(
+    spark: SparkSession,
+    responses_topic: str,
+    stats_topic: str,
+    aggregate_topic: str,
+    archive_dir: str,
+    job_dir: str,
+    max_messages: int = BATCH_MESSAGES,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+    delay: int = CLOSE_DELAY,
+    close_by: str = BY_TIME,
+    ordered_by: str = BY_PARTITION,
+    every: str | None = None,
+    input_ends: bool = False,
+) -> DataFrame:
+    """Aggregate two partitioned topics from their beginning, in batches of a bounded number of messages.
+
+    No message is lost because its partition lags. Returns each partition's stored position.
+    """
+    sinks = aggregate_topic, archive_dir
+    job = Aggregator(spark, job_dir, *sinks, limit_ms, delay, close_by=close_by, ordered_by=ordered_by)
+    job.run(job.subscribe(responses_topic, stats_topic, EARLIEST, max_messages), every, input_ends)
+    return job.positions.read()
+
+
+def show_lag(spark: SparkSession, responses_topic: str, stats_topic: str, job_dir: str) -> None:
+    """Show an aggregator's position in each partition and how far that is behind, whether or not it is running."""
+    ends = [
+        (name, partition_no, end)
+        for name, location in ((RESPONSES.name, responses_topic), (STATS.name, stats_topic))
+        if (topic := PartitionedTopic.find(spark, location))
+        for partition_no, end in enumerate(topic.end_offsets())
+    ]
+    lags = with_lag(StoredPositions.of_job(spark, job_dir).read(), spark.createDataFrame(ends, ENDS_SCHEMA))
+    lags.orderBy(*PARTITION).show(lags.count())
 
 
 def train(
@@ -67,10 +120,12 @@ def train(
     save_every: int = SAVE_EVERY,
     every: str | None = None,
     input_ends: bool = False,
+    folder_topic: bool = False,
+    timed: bool = False,
 ) -> None:
     """Keep training the three models of each series from the feed, saving versions as they fill."""
     job = Trainer(spark, job_dir, model_dir, save_every)
-    job.start(_feed(spark, feed_source, job_dir, TRAIN), every).awaitTermination()
+    job.start(_feed(spark, feed_source, job_dir, TRAIN, timed, folder_topic), every).awaitTermination()
     if input_ends:
         job.save_unsaved()
 
@@ -85,10 +140,17 @@ def watch(
     limit_ms: int = VIOLATION_LIMIT_MS,
     models: str = "1",
     every: str | None = None,
-) -> None:
-    """Watch the feed with the models pinned at the first start: announce alarms and violations, and report quality."""
+    input_ends: bool = False,
+    folder_topic: bool = False,
+    timed: bool = False,
+) -> DataFrame | None:
+    """Watch the feed with the models pinned at the first start: announce alarms and violations, and report quality.
+
+    When the input ends, this writes and returns the final report.
+    """
     job = Watcher(spark, job_dir, model_dir, threshold, lookahead, limit_ms, models=models)
-    job.start(_feed(spark, feed_source, job_dir, TEST), every).awaitTermination()
+    job.start(_feed(spark, feed_source, job_dir, TEST, timed, folder_topic), every).awaitTermination()
+    return job.finish() if input_ends else None
 
 
 def run_chain(
@@ -103,7 +165,7 @@ def run_chain(
 ) -> None:
     """Train on a fault-free feed, then aggregate the two topics and watch the records that this publishes."""
     chain = Chain(spark, job_dir, responses_topic, stats_topic, start)
-    chain.trainer.start(_feed(spark, training_feed, chain.trainer.job_dir, TRAIN)).awaitTermination()
+    chain.trainer.start(_feed(spark, training_feed, chain.trainer.job_dir, TRAIN, timed=True)).awaitTermination()
     chain.monitor(every, input_ends)
 
 
@@ -116,6 +178,12 @@ def show_progress(spark: SparkSession, job_dir: str) -> None:
     sum_up_progress(union_all(*tables)).show()
 
 
+def show_latency(spark: SparkSession, job_dir: str, slowest: int = 20) -> None:
+    """Show the stages and series whose records take longest through a timed stream or a chain."""
+    timings = union_all(Timings(spark, f"{job_dir}/timings").read(), chain_timings(spark, job_dir))
+    latency_percentiles(timings).orderBy("p99_ms", ascending=False).show(slowest)
+
+
 def announce_violations(
     spark: SparkSession,
     responses_topic: str,
@@ -198,10 +266,30 @@ def settle_alarms(
     threshold: float = ALARM_THRESHOLD,
     lateness_s: int = 0,
     every: str | None = None,
+    input_ends: bool = False,
 ) -> None:
     """Confirm or refute each alarm in the detector log as its feedback arrives."""
     log = stream_table(spark, log_dir, "detector_log")
-    AlarmOutcomes(spark, job_dir, threshold, lateness_s=lateness_s).start(log, every).awaitTermination()
+    AlarmOutcomes(spark, job_dir, threshold, lateness_s=lateness_s).run(log, every, input_ends)
+
+
+def match_alarms(
+    spark: SparkSession,
+    scores_dir: str,
+    feedback_dir: str,
+    job_dir: str,
+    threshold: float = ALARM_THRESHOLD,
+    horizon_s: int = LOOKAHEAD,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+    every: str | None = None,
+    input_ends: bool = False,
+) -> DataFrame:
+    """Match detectors' scores with separate service feedback: which alarms came true, which violations unwarned."""
+    scores = stream_files(spark).schema(SCORES_SCHEMA).parquet(scores_dir)
+    feedback = stream_files(spark).schema(FEEDBACK_SCHEMA).parquet(feedback_dir)
+    job = AlarmMatcher(spark, job_dir, threshold, horizon_s, limit_ms)
+    job.run(job.combine(scores, feedback), every, input_ends)
+    return job.read()
 
 
 def report_quality(
@@ -211,7 +299,8 @@ def report_quality(
     threshold: float = ALARM_THRESHOLD,
     lateness_s: int = 0,
     every: str | None = None,
+    input_ends: bool = False,
 ) -> None:
     """Report each logged detector's cumulative quality after every 60 records."""
     log = stream_table(spark, log_dir, "detector_log")
-    PeriodicStats(spark, job_dir, threshold, lateness_s=lateness_s).start(log, every).awaitTermination()
+    PeriodicStats(spark, job_dir, threshold, lateness_s=lateness_s).run(log, every, input_ends)

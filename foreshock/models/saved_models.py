@@ -26,6 +26,7 @@ from foreshock.models.load_models import (
 )
 from foreshock.operators.joins import SideTable, union_all
 from foreshock.operators.ordering import Neighbourhood, running, tally
+from foreshock.sources.buckets import BucketedTable
 from foreshock.sources.storage import AppendedTable
 from foreshock.sources.workspace import materialize
 
@@ -91,18 +92,25 @@ def encode(records: DataFrame, last: DataFrame | None = None) -> DataFrame:
 
 
 class FrozenModels:
-    """Loaded models that score and never learn. Each is kept as two maps by context."""
+    """Loaded models that score and never learn. Each is kept as two maps by context.
 
-    def __init__(self, models: DataFrame) -> None:
+    A stream names a folder to ``keep_in``. Models that are too many to broadcast are laid out there by series, once, so
+    that no micro-batch shuffles those of the whole fleet.
+    """
+
+    def __init__(self, models: DataFrame, keep_in: str | None = None) -> None:
         maps = {"expected": expectation(), "changes": mean_changes()}
-        kept = [*VERSION, "records_seen", "threshold"]
+        kept = [name for name in (*VERSION, "records_seen", "threshold") if name in models.columns]
         packed = models.select(*kept, F.inline("contexts")).groupBy(*kept).agg(
             *[
                 F.map_from_entries(F.collect_list(F.struct("context", value))).alias(name)
                 for name, value in maps.items()
             ]
         )
-        self._table = SideTable(packed, 256 + 128 * F.size("expected"), models=F.collect_set("model"))
+        row_bytes = 256 + 128 * F.size("expected")
+        table = SideTable(packed, row_bytes, models=F.collect_set("model"))
+        self._header, self._models = kept[1:], table.figures["models"] or MODELS
+        self._table = BucketedTable(table, "series_id", row_bytes, keep_in) if keep_in and not table.is_small else table
 
     def score(self, records: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """Each encoded record once per model of its series, with its ``score`` and its ``peak_score``.
@@ -120,9 +128,8 @@ class FrozenModels:
 
         def at_context(table: str, step: int) -> Column:
             inputs = load(step), "_mem_before" if step < 0 else "mem_bucket", load(step) - load(step - TREND_RECORDS)
-            models = self._table.figures["models"] or MODELS
-            context = F.coalesce(*[F.when(F.col("model") == model, context_of(model, *inputs)) for model in models])
-            return F.try_element_at(table, context)
+            contexts = [F.when(F.col("model") == model, context_of(model, *inputs)) for model in self._models]
+            return F.try_element_at(table, F.coalesce(*contexts))
 
         ahead = {
             f"_ahead_{step}": clip(load(0) + or_zero(F.get("_path", step - 1)), 0, PERCENT.last_bucket)
@@ -135,4 +142,4 @@ class FrozenModels:
         scored = rows.withColumn("score", surprise(F.col("_expected_0"), load(0) - load(-1), mem_change))
         to_come = [surprise(F.col(f"_expected_{step}"), load(step) - load(step - 1)) for step in STEPS]
         peak = F.when(sees_memory, F.col("score")).otherwise(F.greatest("score", *to_come)).alias("peak_score")
-        return scored.select(*records.columns, "model", "version", "records_seen", "threshold", "score", peak)
+        return scored.select(*records.columns, *self._header, "score", peak)

@@ -64,6 +64,20 @@ def lookup(
     return dealt.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_measured(
+    rows: DataFrame, table: DataFrame, table_bytes: int, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` of a known size: by a broadcast if that allows it, else as :func:`lookup`."""
+    if table_bytes <= broadcast_bytes(table.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, spread_by, how=how)
+
+
+def size_of(text_key: Column | str, row_bytes: int = 64) -> Column:
+    """An aggregate for the bytes of a table whose rows have a fixed width but for ``text_key``."""
+    return F.coalesce(F.sum(row_bytes + F.octet_length(text_key)), F.lit(0))
+
+
 class SideTable:
     """A table that is stored once, measured, and then joined to many rows.
 
@@ -81,9 +95,7 @@ class SideTable:
 
     def join_to(self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """``rows`` joined to this table. The rows of a heavy key are dealt out by a hash of ``spread_by``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(on), how)
-        return lookup(rows, self.rows, on, spread_by, how=how)
+        return join_measured(rows, self.rows, self.figures["bytes"], on, spread_by, how)
 
 
 def from_then_on(

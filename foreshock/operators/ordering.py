@@ -119,7 +119,11 @@ def with_blocks(rows: DataFrame, position: Operand) -> DataFrame:
 
 
 def running_sorted(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **accumulators: Accumulator
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    start: DataFrame | None = None,
+    **accumulators: Accumulator,
 ) -> DataFrame:
     """As :func:`running`, for any columns ``order`` that are together unique within a key.
 
@@ -127,7 +131,7 @@ def running_sorted(
     position. The positions are stored, because a second sort could cut its ranges elsewhere.
     """
     placed = materialize(rows.orderBy(*keys, *order).withColumn("_position", F.monotonically_increasing_id()))
-    return running(placed, keys, "_position", **accumulators).drop("_position")
+    return running(placed, keys, "_position", start, **accumulators).drop("_position")
 
 
 def _accumulate(
@@ -175,6 +179,35 @@ def up_to(window: WindowSpec, end: int = Window.currentRow) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def nth_lowest_before(rows: DataFrame, keys: Sequence[str], position: Operand, value: str, n: int) -> DataFrame:
+    """Add ``nth_lowest``: the ``n``-th lowest ``value`` of the key's rows at earlier positions, null if they are fewer.
+
+    The ``n`` lowest of a union are among the ``n`` lowest of its parts, so a block passes on only so many values.
+    """
+    blocks, block = with_blocks(rows, position), [*keys, BLOCK]
+    rank = F.row_number().over(Window.partitionBy(*block).orderBy(value)).alias("_rank")
+    summaries = blocks.select(*block, value, rank).where(F.col("_rank") <= n)
+    across = Window.partitionBy(*keys).orderBy(BLOCK, "_rank")
+    places = [f"_lowest_{place}" for place in range(n)]
+    carries = _lower(summaries.withColumns(dict.fromkeys(places, F.lit(None))), across, value, places)
+    seeded = blocks.join(carries.where("_rank = 1").select(*block, *places), block)
+    lowered = _lower(seeded, Window.partitionBy(*block).orderBy(column(position)), value, places)
+    return lowered.select(*rows.columns, F.col(places[-1]).alias("nth_lowest"))
+
+
+def _lower(rows: DataFrame, window: WindowSpec, value: str, places: Sequence[str]) -> DataFrame:
+    """Merge the values of the window's earlier rows into the sorted columns ``places``, as an insertion sort does.
+
+    Each place keeps the least of what it has been offered. A row offers the next place what it displaces or fails to
+    displace: the greater of its value and the place's holder. All these windows share one sort.
+    """
+    offered = F.col(value)
+    for place in places:
+        rows = rows.withColumn(place, F.least(F.col(place), F.min(offered).over(up_to(window, -1))))
+        offered = F.when(F.col(place).isNotNull(), F.greatest(value, place))
+    return rows
+
+
 def number_records(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``r``, which counts a key's rows from 1 in order of ``position``, and their number ``n``."""
     return running(rows, keys, position, r=tally(), n=tally().overall())

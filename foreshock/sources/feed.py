@@ -17,6 +17,7 @@ from foreshock.functions.text import matches, parse_as
 from foreshock.session import block_size
 from foreshock.sources import text_files
 from foreshock.sources.folders import newest_version
+from foreshock.sources.storage import shard_of
 from foreshock.sources.tables import use_all_cores
 from foreshock.sources.workspace import materialize
 
@@ -24,6 +25,9 @@ FIELDS = ("timestamp", "cpu", "mem", "summation", "count", "max", "violations",
 RECORD_FIELDS = ("timestamp", "cpu", "mem", "violations", "mean")
 ENVELOPE = ("line_id", "series_id", "phase", "payload")
 
+# What a line may bring along from its topic or file, to be told from a repeat and to be timed.
+NUMBERING, TIMING = ("msg_id", "sender", "seq"), ("intake_at",)
+
 # What producers write for a value that they don't have.
 MISSING_MARKS = ("", "None", "null")
 
@@ -31,7 +35,6 @@ JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 INTEGER = r"-?\d{1,10}"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-ARCHIVE_SHARDS = 16
 ARCHIVE_SCHEMA = (
     "series_id string, timestamp bigint, cpu int, mem int, summation bigint, count bigint, max bigint, "
     "violations bigint, mean bigint, shard int"
@@ -81,17 +84,10 @@ def record_json(*leading: str) -> Column:
     return F.to_json(F.struct(*leading, F.col("epoch").alias("timestamp"), *FIELDS[1:]))
 
 
-def _shard(series_id: Column) -> Column:
-    return F.pmod(F.xxhash64(series_id), F.lit(ARCHIVE_SHARDS)).cast("int")
-
-
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write aggregate records as JSON lines, in folders by a hash of the series.
-
-    A folder per series would mean millions of tiny files. A shard's stretches of time are written side by side.
-    """
+    """Write aggregate records as JSON lines, in a folder per shard. Its stretches of time are written side by side."""
     stretch = quotient("epoch", block_size(records.sparkSession))
-    sharded = records.withColumns({"shard": _shard(F.col("series_id")), "stretch": stretch})
+    sharded = records.withColumns({"shard": shard_of("series_id"), "stretch": stretch})
     ordered = sharded.hint("rebalance", "shard", "stretch").sortWithinPartitions("shard", "series_id", "epoch")
     ordered.select("shard", record_json("series_id").alias("line")).write.partitionBy("shard").text(path)
 
@@ -100,7 +96,7 @@ def read_archive(spark: SparkSession, path: str, series_id: str | None = None) -
     """The records that :func:`write_archive` wrote; for one series, only its shard is read."""
     lines = spark.read.schema(ARCHIVE_SCHEMA).json(newest_version(spark, path))
     if series_id is not None:
-        lines = lines.where((F.col("shard") == _shard(F.lit(series_id))) & (F.col("series_id") == series_id))
+        lines = lines.where((F.col("shard") == shard_of(F.lit(series_id))) & (F.col("series_id") == series_id))
     return lines.select("series_id", F.col("timestamp").alias("epoch"), *FIELDS[1:])
 
 
@@ -112,23 +108,29 @@ def read_records(spark: SparkSession, path: str, phase: str) -> DataFrame:
 def messages_as_lines(messages: DataFrame, phase: str) -> DataFrame:
     """The messages of the aggregate topic as feed lines, in the order in which the topic took them."""
     series_id = F.coalesce("series_id", F.lit(text_files.ONLY_SERIES)).alias("series_id")
-    return messages.select(F.col("msg_id").alias("line_id"), series_id, F.lit(phase).alias("phase"), "payload")
+    line = F.col("msg_id").alias("line_id"), series_id, F.lit(phase).alias("phase"), "payload"
+    return messages.select(*line, *_brought_along(messages))
+
+
+def _brought_along(rows: DataFrame) -> list[str]:
+    return [name for names in (NUMBERING, TIMING) if set(names) <= set(rows.columns) for name in names]
 
 
-def store_parsed(rows: DataFrame, phase: str) -> DataFrame:
+def store_parsed(rows: DataFrame, phase: str, lines_before: int = 0) -> DataFrame:
     """:func:`parse_lines` of one phase, computed once. ``rows`` are feed lines, or the lines of text files.
 
     A line of a plain file is a payload, and serves for either phase. Its series is its own ``series_id``, or else that
-    of the file's path. Its ``line_id`` is its number, going through the files by name, so late and repeated records
-    stay where they stand. Two kinds of file that this library writes have their order elsewhere: an exported line
-    carries its id, series and phase around its payload, and the sharded archive is ordered by timestamp.
+    of the file's path. Its ``line_id`` is its number, counting on from ``lines_before`` through the files by name, so
+    late and repeated records stay where they stand. Two kinds of file that this library writes have their order
+    elsewhere: an exported line carries its id, series and phase around its payload, and the sharded archive is ordered
+    by timestamp.
     """
     from_files = "file" in rows.columns
     lines = _as_lines(use_all_cores(text_files.with_places(rows)), phase) if from_files else use_all_cores(rows)
     parsed = materialize(parse_lines(lines.where(F.col("phase") == phase)))
     if from_files and not (plain := parsed.where("line_id IS NULL")).isEmpty():
-        numbered = text_files.number_lines(plain, ["phase"]).withColumn("line_id", F.col("line_no")).drop("line_no")
-        parsed = parsed.where("line_id IS NOT NULL").unionByName(numbered)
+        numbered = text_files.number_lines(plain, ["phase"]).withColumn("line_id", F.col("line_no") + lines_before)
+        parsed = parsed.where("line_id IS NOT NULL").unionByName(numbered.drop("line_no"))
     return parsed.drop("file", "split", "place")
 
 
@@ -144,4 +146,4 @@ def _as_lines(placed: DataFrame, phase: str) -> DataFrame:
             "phase": F.when(is_exported, F.col("texts.phase")).otherwise(phase),
             "payload": F.when(is_exported, F.col("texts.payload")).otherwise(F.col("payload")),
         }
-    ).select(*ENVELOPE, "file", "split", "place")
+    ).select(*ENVELOPE, *_brought_along(placed), "file", "split", "place")

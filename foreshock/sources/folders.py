@@ -8,6 +8,7 @@ The file system must rename folders atomically, as Spark's own streaming checkpo
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Callable, Collection
 from contextlib import closing
@@ -27,6 +28,9 @@ class Folder:
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        return self._files.makeQualified(self._root).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
@@ -41,15 +45,21 @@ class Folder:
         entries = self._files.globStatus(self._hadoop_path(self._root, f"{prefix}*")) or []
         return [entry.getPath().getName().removeprefix(prefix) for entry in entries]
 
-    def write_json(self, name: str, content: dict) -> None:
+    def write_json(self, name: str, content: dict | list) -> None:
         """Keep a few settings or figures as a file, without the cost of a Spark job."""
         with closing(self._files.create(self._hadoop_path(self._root, name), False)) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
 
-    def read_json(self, name: str) -> dict:
+    def read_json(self, name: str) -> dict | list:
         with closing(self._files.open(self._hadoop_path(self._root, name))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
+    def touch(self, instant_ms: int | None = None) -> None:
+        """Date the folder and its files to one instant, by default now. Streams order and time their input by it."""
+        instant_ms = instant_ms or time.time_ns() // 10**6
+        for path in (*(entry.getPath() for entry in self._files.listStatus(self._root)), self._root):
+            self._files.setTimes(path, instant_ms, -1)
+
     def adopt(self, source: str, name: str) -> None:
         """Make the finished folder ``source`` appear here, all at once, as ``name``."""
         if not self._files.rename(self._hadoop_path(source), self._hadoop_path(self._root, name)):
@@ -85,6 +95,10 @@ class Commits(Folder):
     def has(self, number: int) -> bool:
         return self.holds(self._name(number))
 
+    def written_ms(self, number: int) -> int:
+        """When a commit was finished, by the file system's clock. A retry finds the same instant."""
+        return self._files.getFileStatus(self._hadoop_path(self.path_of(number))).getModificationTime()
+
     def path_of(self, number: int) -> str:
         return f"{self.path}/{self._name(number)}"
 
@@ -95,13 +109,15 @@ class Commits(Folder):
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
         return self.path_of(numbers[-1])
 
-    def commit(self, write: Callable[[str], None], number: int | None = None, **notes: object) -> str:
-        """Let ``write`` fill the folder of commit ``number``, by default the next, unless it exists."""
+    def commit(self, write: Callable[[str], dict | None], number: int | None = None, **notes: object) -> str:
+        """Let ``write`` fill the folder of commit ``number``, by default the next, unless it exists.
+
+        What ``write`` returns is added to the ``notes``.
+        """
         number = self.next_number() if number is None else number
         if not self.has(number):
             pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-            write(pending)
-            if notes:
+            if notes := notes | (write(pending) or {}):
                 Folder(self.spark, pending).write_json(NOTES_FILE, notes)
             self.adopt(pending, self._name(number))
             self._written_here.add(number)
@@ -139,6 +155,12 @@ class Document(Commits):
     def load(self) -> dict:
         return Folder(self.spark, self.latest()).read_json(self.FILE)
 
+    def fixed_once(self, choose: Callable[[], dict]) -> dict:
+        """What ``choose`` gave at the first call for this folder."""
+        if not self.numbers():
+            self.save(choose())
+        return self.load()
+
 
 def newest_version(spark: SparkSession, path: str) -> str:
     """The newest version in ``path``, or ``path`` itself if it is not a folder of versions."""

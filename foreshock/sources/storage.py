@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,13 @@ COMPACT_EVERY = 64
 # An hour is dealt out to the writing tasks by the minute; Spark splits large minutes further and joins small ones.
 FILE_SPAN_S = 60
 
+# Folders that series are dealt out to. A folder per series would mean millions of tiny files.
+SHARDS = 16
+
+
+def shard_of(series_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(series_id), F.lit(SHARDS)).cast("int")
+
 
 def _hour(time: str) -> Column:
     return floor_div(F.col(time).cast("bigint"), HOUR_S).alias("hour")
@@ -40,19 +47,32 @@ class _ParquetCommits(Commits):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def write(self, rows: DataFrame, number: int | None = None, **notes: object) -> DataFrame:
-        """Store ``rows``, unless that commit exists, and return its rows as stored."""
-        return self._load([self.commit(self._conform(rows).write.parquet, number, **notes)])
+        """Store ``rows``, unless that commit exists, and return its rows as stored.
+
+        A note may be an aggregate of the rows. It is observed while they are written, which takes no job of its own.
+        """
+        figures = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
+
+        def save(path: str) -> dict | None:
+            observation = Observation()
+            self._save(self._conform(rows.observe(observation, *figures) if figures else rows), path)
+            return observation.get if figures else None
+
+        return self._load([self.commit(save, number, **notes)])
 
     def read_commits(self, *numbers: int | None) -> DataFrame:
         return self._load(self.path_of(number) for number in numbers if number is not None)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         return rows.selectExpr(*casts)
 
     def _load(self, paths: Iterable[str]) -> DataFrame:
         if paths := list(paths):
-            return self.spark.read.schema(self.schema).parquet(*paths)
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
         nulls = [f"NULL AS `{name}`" for name in self.schema.names]
         return self._conform(self.spark.range(1).selectExpr(*nulls)).limit(0)
 
@@ -64,6 +84,16 @@ class ReplacedTable(_ParquetCommits):
         return self.read_commits(self.last_before(before))
 
 
+class State(ReplacedTable):
+    """What one step of a job worked out, kept for its outputs to be written from and for the next step."""
+
+    def keep(self, rows: DataFrame, number: int, **notes: object) -> DataFrame:
+        """Store ``rows`` and return them as stored. The state before stays, in case this step is run again."""
+        stored = self.write(rows, number, **notes)
+        self.drop_own_commits(keep=[self.last_before(number), number])
+        return stored
+
+
 class AppendedTable(_ParquetCommits, Batches):
     """A table to which each write adds rows."""
 
@@ -131,10 +161,6 @@ class SummedTable(_ParquetCommits):
         parts = self.read_commits(*numbers)
         return self._totals(parts) if len(numbers) > 1 else parts
 
-    def parts(self, before: int | None = None) -> DataFrame:
-        """The rows that add up to :meth:`read`, for a reader that wants only some keys and no shuffle of the rest."""
-        return self.read_commits(*self._current(before))
-
     def _current(self, before: int | None) -> range:
         last = self.last_before(before)
         return range(0) if last is None else range(self.notes(last)["since"], last + 1)
@@ -144,6 +170,22 @@ class SummedTable(_ParquetCommits):
         return rows.groupBy(*self._keys).agg(*sums)
 
 
+class SeriesSums(SummedTable):
+    """Sums whose keys include ``series_id``, in a folder per shard of the series."""
+
+    def parts_in(self, shards: Collection[int], before: int) -> DataFrame:
+        """The rows of some ``shards`` that add up to :meth:`read`. No file of another shard is opened."""
+        commits = [Folder(self.spark, self.path_of(number)) for number in self._current(before)]
+        if len(shards) == SHARDS:
+            return self._load(commit.path for commit in commits)
+        stored = [(commit.path, shard) for commit in commits for shard in map(int, commit.names("shard="))]
+        return self._load(f"{path}/shard={shard}" for path, shard in stored if shard in shards)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        sharded = rows.withColumn("shard", shard_of("series_id"))
+        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+
 class HourlyTable(_ParquetCommits):
     """A table of per-second rows in which a write replaces only the hours that it holds.
 

@@ -9,6 +9,9 @@ from foreshock.session import batch_bytes
 
 MESSAGE_SCHEMA = "msg_id bigint, series_id string, arrived_at timestamp, payload string"
 
+# A publisher of this library signs its messages and numbers those of each series, so that repeats can be told.
+NUMBERED_SCHEMA = f"{MESSAGE_SCHEMA}, sender string, seq bigint"
+
 SCHEMAS = {
     "response_msgs": MESSAGE_SCHEMA,
     "stats_msgs": MESSAGE_SCHEMA,
@@ -49,7 +52,7 @@ def stream_files(spark: SparkSession) -> DataStreamReader:
     """A reader of the files that appear below a folder.
 
     With ``spark.foreshock.batchBytes`` set, a backlog is taken in several micro-batches, oldest file first. A stream
-    that relies on the order of its input then needs files that were written one after the other in that order.
+    that relies on order then needs each series' files to have been written one after the other in that order.
     """
     reader, limit = spark.readStream.option("recursiveFileLookup", True), batch_bytes(spark)
     return reader if limit is None else reader.option("maxBytesPerTrigger", limit)
@@ -60,6 +63,11 @@ def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return stream_files(spark).schema(SCHEMAS[name]).parquet(path)
 
 
+def with_intake(rows: DataFrame) -> DataFrame:
+    """Add ``intake_at`` to rows that are read from files: the file's date. A stream that finds it times its records."""
+    return rows.selectExpr("*", "_metadata.file_modification_time AS intake_at")
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` from a folder that holds one ``<name>.parquet`` per table."""
     return read_table(spark, table_path(data_dir, name), name)

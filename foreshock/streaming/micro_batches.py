@@ -21,8 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foreshock.functions.numeric import or_zero, ratio
 from foreshock.sources.folders import Commits, Folder
-from foreshock.sources.storage import AppendedTable, ReplacedTable
+from foreshock.sources.storage import AppendedTable, State
 from foreshock.sources.workspace import materialize
+from foreshock.streaming.latency import Timings
+from foreshock.streaming.redelivery import HighWaterMarks
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +72,10 @@ def sum_up_progress(progress: DataFrame) -> DataFrame:
 
 
 class MicroBatchJob(ABC):
-    """A stream that keeps its checkpoint, state, outputs and ``progress`` in sub-folders of ``job_dir``."""
+    """A stream that keeps its checkpoint, state, outputs and ``progress`` in sub-folders of ``job_dir``.
+
+    Where the input is numbered, :meth:`process` sees each message once, however often it is delivered.
+    """
 
     stage: str
 
@@ -78,6 +83,8 @@ class MicroBatchJob(ABC):
         self.spark = spark
         self.job_dir = job_dir
         self.progress = Progress(spark, f"{job_dir}/progress")
+        self.timings = Timings(spark, f"{job_dir}/timings")
+        self.marks = HighWaterMarks(spark, f"{job_dir}/marks")
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at the interval ``every``, or else take what is there and stop."""
@@ -94,20 +101,48 @@ class MicroBatchJob(ABC):
         """Handle one micro-batch."""
 
     def _measured(self, batch: DataFrame, batch_id: int) -> None:
-        self.progress.measure(self.stage, 2 * batch_id, partial(self.process, batch, batch_id))
+        self.progress.measure(self.stage, 2 * batch_id, partial(self._process_new, batch, batch_id))
+
+    def _process_new(self, batch: DataFrame, batch_id: int) -> Handled:
+        if "sender" not in batch.columns:
+            return self.process(batch, batch_id)
+        new, repeats = self.marks.admit(batch, batch_id)
+        handled = self.process(new, batch_id)
+        return Handled(handled.rows_in + repeats, handled.rows_out, **handled.skipped, redelivered=repeats)
 
     def _output(self, name: str, schema: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.job_dir}/{name}", schema)
 
 
-class State(ReplacedTable):
-    """What one micro-batch worked out, kept for its outputs to be written from and for the next batch."""
+class DrainingJob(MicroBatchJob):
+    """A stream in which rows wait for later input. Batch N commits as step 2N, and a drain after it as step 2N + 1."""
+
+    def __init__(self, spark: SparkSession, job_dir: str) -> None:
+        super().__init__(spark, job_dir)
+        self._drains = Commits(spark, f"{job_dir}/drains")
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A drain that was cut short is finished first, or the next batch would build on half of it.
+        if self._drains.next_number() > self.progress.next_number():
+            self.drain()
+        return super().start(rows, every)
+
+    def run(self, rows: DataFrame, every: str | None = None, input_ends: bool = False) -> None:
+        self.start(rows, every).awaitTermination()
+        if input_ends:
+            self.drain()
+
+    def drain(self) -> None:
+        """Settle all that waits. Call this when the stream has stopped and its input has ended."""
+        if (step := self.progress.next_number()) % 2:
+            if Folder(self.spark, f"{self.job_dir}/checkpoint/offsets").holds(str(step // 2 + 1)):
+                raise RuntimeError(f"A batch of {self.job_dir} is unfinished; run the stream before draining it")
+            self._drains.commit(lambda path: Folder(self.spark, path).create(), step)
+            self.progress.measure(self.stage, step, partial(self.settle, step))
 
-    def keep(self, rows: DataFrame, number: int, **notes: object) -> DataFrame:
-        """Store ``rows`` and return them as stored. The state before stays, in case this batch is run again."""
-        stored = self.write(rows, number, **notes)
-        self.drop_own_commits(keep=[self.last_before(number), number])
-        return stored
+    @abstractmethod
+    def settle(self, step: int) -> Handled:
+        """Do the work of a drain."""
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], position: str, count: int) -> DataFrame:

@@ -54,11 +54,12 @@ class Replay:
         return reader.option("recursiveFileLookup", True).parquet(self.path(name))
 
     def deliver(self) -> None:
-        """Let the next slice of every table appear."""
+        """Let the next slice of every table appear, dated to this moment."""
         part = f"slice={self._waiting.pop(0)}"
         for name in self._tables:
             staged = Folder(self._spark, f"{self._folder}/staged/{name}")
             if staged.holds(part):
+                Folder(self._spark, f"{staged.path}/{part}").touch()
                 Folder(self._spark, self.path(name)).adopt(f"{staged.path}/{part}", part)
 
     def deliveries(self) -> Iterator[bool]:

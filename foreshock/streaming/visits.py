@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.replies import is_error
 from foreshock.operators.requests import REQUEST, as_visits, merge_visits
-from foreshock.sources.storage import UniqueTable
-from foreshock.streaming.micro_batches import Handled, MicroBatchJob, State
+from foreshock.sources.storage import State, UniqueTable
+from foreshock.streaming.micro_batches import Handled, MicroBatchJob
 
 REQUEST_SCHEMA = "session_id string, seq bigint, thread_id bigint, ts timestamp, error boolean"
 VISIT_SCHEMA = "thread_id bigint, first_ts timestamp, last_ts timestamp, requests bigint, errors bigint"

@@ -12,6 +12,7 @@ from foreshock.sources.storage import (
     AppendedTable,
     HourlyTable,
     ReplacedTable,
+    State,
     SummedTable,
     UniqueTable,
     read_latest,
@@ -20,7 +21,6 @@ from foreshock.sources.storage import (
 from foreshock.sources.tables import SCHEMAS, read_table
 from foreshock.sources.topics import Publisher
 from foreshock.sources.workspace import scratch_folder, shared_folder
-from foreshock.streaming.micro_batches import State
 from tests.made_up import instant
 
 
@@ -126,9 +126,10 @@ def test_kafka_records_map_to_messages_and_back(spark):
 
 
 def test_a_batch_is_handed_to_kafka_once(spark, tmp_path):
+    messages = spark.range(1).toDF("seq")
     with patch.object(kafka, "publish_messages") as sent:
         for number in (0, 0, 1):
-            Publisher(spark, "kafka://broker:9092/aggregate", str(tmp_path)).publish(spark.range(1), number)
+            Publisher(spark, "kafka://broker:9092/aggregate", str(tmp_path)).publish(messages, number)
     assert sent.call_count == 2
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -15,57 +14,18 @@ from pyspark.sql import DataFrameReader
 from foreshock import cli
 from foreshock.jobs import live
 from foreshock.plans.streams_sql import PERIODIC_STATS_STREAM
-from foreshock.session import BATCH_BYTES_SETTING
 from foreshock.sources import feed, storage, text_files
 from foreshock.sources.tables import load
 from foreshock.streaming.aggregator import Aggregator
+from foreshock.streaming.learning import Trainer
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import Progress
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
 from foreshock.streaming.visits import Visits
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
-from tests.made_up import instant, write_table
-
-EARLIEST = {"start": "earliest"}
-
-
-class Inbox:
-    """A folder in which files of one table appear."""
-
-    def __init__(self, folder: Path, table: str) -> None:
-        folder.mkdir()
-        self.path, self._table, self._files, self._messages = str(folder), table, 0, 0
-
-    def put(self, *rows: tuple) -> None:
-        """The file is hidden until it is complete, in case a stream is looking."""
-        self._files += 1
-        Path(write_table(f"{self.path}/_writing", self._table, rows)).rename(f"{self.path}/{self._files}.parquet")
-
-    def send(self, *messages: tuple[float, str], series: str = "web") -> None:
-        """Messages as arrival second and payload."""
-        numbered = enumerate(messages, start=self._messages)
-        self._messages += len(messages)
-        self.put(*[(number, series, instant(arrival), payload) for number, (arrival, payload) in numbered])
-
-
-@pytest.fixture
-def responses(tmp_path) -> Inbox:
-    return Inbox(tmp_path / "responses", "response_msgs")
-
-
-@pytest.fixture
-def stats(tmp_path) -> Inbox:
-    return Inbox(tmp_path / "stats", "stats_msgs")
-
-
-@pytest.fixture
-def job_dir(tmp_path) -> str:
-    return str(tmp_path / "job")
-
-
-def progress(spark, job_dir: str, *counts: str) -> tuple:
-    return Progress(spark, f"{job_dir}/progress").read().selectExpr(*[f"sum({name})" for name in counts]).first()
+from tests.inboxes import EARLIEST, Inbox, age_in_order_of_name, feed_line, progress, write_lines
+from tests.made_up import instant
 
 
 @pytest.mark.parametrize("slow", ["responses", "stats"])
@@ -87,19 +47,6 @@ def test_a_topic_that_is_an_hour_behind_changes_no_record(default_spark, respons
     assert held.count() == held.select("topic", "msg_id").distinct().count()
 
 
-@pytest.fixture
-def file_by_file(default_spark):
-    session = default_spark.newSession()
-    session.conf.set(BATCH_BYTES_SETTING, "1")
-    return session
-
-
-def age_in_order_of_name(folder: str) -> None:
-    """Files that a test writes at once can share a millisecond, which would leave their order open."""
-    for age, file in enumerate(sorted(Path(folder).iterdir(), reverse=True), start=1):
-        os.utime(file, (file.stat().st_mtime - age,) * 2)
-
-
 def test_a_backlog_that_is_taken_file_by_file_gives_the_same_records(file_by_file, responses, stats, job_dir):
     for inbox, payload, cut in ((responses, "80,{}", 900), (stats, "{},5,6", 100)):
         for epochs in (range(cut), range(cut, 1000)):
@@ -278,6 +225,21 @@ def test_live_training_stores_what_a_batch_adds_and_not_whole_models(default_spa
     assert stored == {"lessons": 3, "headers": 3, "scored": 3 * 15}
 
 
+def test_live_training_counts_lines_across_batches_and_reads_only_its_own_series(default_spark, tmp_path, job_dir):
+    folders = f"{tmp_path}/feed", f"{tmp_path}/models", job_dir
+    write_lines(tmp_path / "feed" / "0.txt", [feed_line(line, series_id=f"web-{line % 10}") for line in range(20)])
+    live.train(default_spark, *folders)
+    write_lines(tmp_path / "feed" / "1.txt", [feed_line(line, series_id="web-0") for line in range(20, 30)])
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as opened:
+        live.train(default_spark, *folders, save_every=12)
+
+    saved = Trainer(default_spark, job_dir, folders[1]).read().where("model = 1")
+    assert saved.select("series_id", "records_seen", "last_line_id").collect() == [("web-0", 12, 30)]
+    first_sums = Path(f"{job_dir}/state/lessons/version-0000000000")
+    read = [path for call in opened.call_args_list for path in call.args[1:] if path.startswith(str(first_sums))]
+    assert len(read) == 1 < len(list(first_sums.glob("shard=*"))) and "shard=" in read[0]
+
+
 def test_open_windows_survive_a_crash_and_the_most_skewed_clocks(spark, responses, job_dir, crash):
     responses.send((1000, "80,1060"), (1000, "10,940"), (1000, "1,939"))
     live.roll_up(spark, responses.path, job_dir, **EARLIEST)
@@ -321,6 +283,20 @@ def test_a_late_violation_confirms_its_alarm_or_is_set_aside_and_counted(spark,
     assert progress(spark, job_dir, "rows_in", "skipped.repeated", "skipped.late") == (10, 1, 1)
 
 
+def test_records_that_wait_for_late_ones_are_judged_when_the_input_ends(default_spark, tmp_path, job_dir, crash):
+    spark, log = default_spark, Inbox(tmp_path / "log", "detector_log")
+    log.put(*[("web", 1, r, 1.0, None, [float(r == 50)], r // 60, 9) for r in range(1, 61)])
+    live.report_quality(spark, log.path, f"{job_dir}-quality", lateness_s=30, input_ends=True)
+    assert PeriodicStats(spark, f"{job_dir}-quality").read().collect() == [("web", 1, 60, 60, 0, 0, 9, 1, None, 0.9)]
+
+    live.settle_alarms(spark, log.path, job_dir, lateness_s=30)
+    assert AlarmOutcomes(spark, job_dir).read().collect() == []
+    with crash.before_writing(f"{job_dir}/outcomes"):
+        live.settle_alarms(spark, log.path, job_dir, lateness_s=30, input_ends=True)
+    live.settle_alarms(spark, log.path, job_dir, lateness_s=30)
+    assert AlarmOutcomes(spark, job_dir).read().collect() == [("web", 1, 50, "TP", 60, 40)]
+
+
 def test_the_first_quality_report_judges_ten_records(default_spark, tmp_path, job_dir):
     # Records 3 and 10 alarm, and only the tenth has the violation at record 60 within reach.
     log = Inbox(tmp_path / "log", "detector_log")
