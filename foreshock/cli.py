@@ -28,6 +28,7 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
     "parse-responses": ingest.parse_responses,
     "parse-stats": ingest.parse_stats,
+    "fill-topic": ingest.fill_topic,
     "load-feed": ingest.load_feed,
     "export-feed": ingest.export_feed,
     "load-training-logs": ingest.load_training_logs,
@@ -40,14 +41,20 @@ COMMANDS: dict[str, Callable] = {
     "train": learning.train_models,
     "fit": learning.fit_models,
     "evaluate": learning.evaluate_model,
+    "compare": learning.compare_versions,
+    "fit-confidence": learning.fit_confidence,
+    "forecast-confidence": learning.forecast_with_confidence,
     "sweep-models": learning.sweep_models,
     "verdicts": learning.messages_to_verdicts,
     "fit-transitions": learning.fit_transitions,
+    "fit-contexts": learning.fit_contexts,
+    "forecast-contexts": learning.forecast_by_context,
     "forecast": learning.forecast_load,
     "learn-risk": learning.learn_violation_risk,
     "raise-alarms": judging.raise_alarms,
     "sweep": judging.sweep_thresholds,
     "live-aggregate": live.aggregate,
+    "catch-up": live.catch_up,
     "live-train": live.train,
     "live-watch": live.watch,
     "live-chain": live.run_chain,
@@ -60,27 +67,44 @@ COMMANDS: dict[str, Callable] = {
     "live-transitions": live.learn_transitions,
     "live-novelty": live.alarm_on_novelty,
     "live-outcomes": live.settle_alarms,
+    "live-match": live.match_alarms,
     "live-quality": live.report_quality,
     "progress": live.show_progress,
+    "lag": live.show_lag,
+    "latency": live.show_latency,
 }
 
 OPTION_HELP = {
+    "block_records": "consecutive records that are resampled together",
+    "close_by": '"time" or "count": whether a second waits for a far enough one, or for enough later ones',
     "delay": "seconds that the aggregator holds open",
     "every": 'keep running and look for input at this interval, such as "10 seconds"',
+    "folder_topic": "the feed is a folder of published messages, and not of text files",
     "forward_to": "a further topic to send the messages to, such as kafka://host:9092/responsetime",
+    "horizon_s": "seconds within which a violation makes an alarm true",
     "input_ends": "no more input will come, so finish what is still waiting",
     "lateness_s": "seconds for which a record waits for older ones that may still come",
     "limit_ms": "response time from which a request breaks the service level",
     "lookahead": "records within which a violation makes an alarm true",
     "max_ahead_s": "a message stamped more than this after its arrival is invalid",
+    "max_messages": "the most messages that one batch takes from both topics together",
+    "max_order": "the most readings in a context",
     "max_pause_s": "a longer pause begins a new visit",
     "max_wait_s": "stop waiting for a silent topic after this long, and lose what it sends for closed seconds",
+    "min_support": "a context with fewer successors is pruned",
     "models": "a list of model[@version][:threshold], such as 1,2:0.99,3@4,1@previous",
+    "ordered_by": '"series", "partition" or "topic": within what the topics keep the order of arrival',
     "output_dir": "write the result here as a table",
+    "partitions": "how many partitions the topic has",
+    "resamples": "how often the blocks are weighed anew",
     "save_every": "records of a series per saved model version",
+    "seed": "chooses the resamples",
+    "segment_messages": "the most messages in one file, and so the least that a batch can be limited to",
+    "slowest": "how many rows to show",
     "start": '"earliest" or "latest": where to begin in a topic on the first run',
     "steps": "count pairs of readings up to this many places apart",
     "threshold": "a score above this raises an alarm",
+    "timed": "store each record's start and finish, for the command latency",
     "versions": "how many of the last versions to save",
 }
 
@@ -116,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     if command == "list":
         for name, query in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("foreshock").setLevel(logging.INFO)

@@ -8,16 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foreshock.jobs import ingest, learning
+from foreshock.jobs import ingest, learning, live
 from foreshock.models.load_models import MODEL
 from foreshock.models.saved_models import ModelStore
+from foreshock.operators.detectors import DETECTOR
 from foreshock.operators.joins import union_all
+from foreshock.operators.lateness import BY_COUNT, BY_TIME
 from foreshock.operators.readings import TEST, TRAIN, in_phase
 from foreshock.sources import topics
-from foreshock.sources.tables import load, table_path
+from foreshock.sources.tables import load, table_path, with_intake
 from foreshock.sources.workspace import scratch_folder
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.chain import Chain
+from foreshock.streaming.latency import latency_percentiles
 from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import MicroBatchJob
@@ -61,15 +64,34 @@ def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, name) for name in TOPICS}
 
 
-def aggregator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per series and closed second, as the live aggregator publishes and archives them."""
+def _aggregate(spark: SparkSession, data_dir: str, close_by: str) -> Aggregator:
     folder = scratch_folder(spark, "aggregator")
-    job = Aggregator(spark, folder, topic=f"{folder}/topic", archive_dir=f"{folder}/archive")
+    job = Aggregator(spark, folder, topic=f"{folder}/topic", archive_dir=f"{folder}/archive", close_by=close_by)
     replay = Replay(scratch_folder(spark, "replay"), _topics(spark, data_dir), F.expr(ARRIVAL))
     messages = job.subscribe(*map(replay.path, TOPICS), start=topics.EARLIEST)
     replay.play(lambda: job.start(messages))
     job.drain()
-    return job.records()
+    return job
+
+
+def _run_chain(spark: SparkSession, data_dir: str) -> Chain:
+    replay = Replay(scratch_folder(spark, "replay"), _topics(spark, data_dir), F.expr(ARRIVAL))
+    chain = Chain(spark, scratch_folder(spark, "chain"), *map(replay.path, TOPICS), start=topics.EARLIEST)
+    training = _replay(spark, data_dir, "feed_lines", TRAIN)
+    training.play(lambda: chain.trainer.start(with_intake(training.stream("feed_lines"))))
+    for is_last in replay.deliveries():
+        chain.monitor(input_ends=is_last)
+    return chain
+
+
+def aggregator_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per series and closed second, as the live aggregator publishes and archives them."""
+    return _aggregate(spark, data_dir, BY_TIME).records()
+
+
+def close_by_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records published when a series' oldest second closes once six are open, whatever their distance."""
+    return _aggregate(spark, data_dir, BY_COUNT).published()
 
 
 def topic_start_policy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +169,19 @@ def alarm_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def match_alarms_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which alarms came true and which violations came unwarned, from two streams of which the scores run ahead."""
+    log, job_dir = load(spark, data_dir, "detector_log"), scratch_folder(spark, "matching")
+    scores, feedback = (
+        Replay(scratch_folder(spark, "replay"), {"log": log.select(*DETECTOR, "epoch", *own)}, F.col("epoch"))
+        for own in (["scores"], ["violations", "mean_ms"])
+    )
+    for _ in scores.deliveries():
+        live.match_alarms(spark, scores.path("log"), feedback.path("log"), job_dir)
+        feedback.deliver()
+    return live.match_alarms(spark, scores.path("log"), feedback.path("log"), job_dir, input_ends=True)
+
+
 def periodic_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live detector's cumulative quality after every 60 records."""
     job = PeriodicStats(spark, scratch_folder(spark, "periodic"))
@@ -187,9 +222,9 @@ def watch_pinned_models_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_chain_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and times of training, aggregation and the watch run as chained streams, to see whether each keeps up."""
-    replay = Replay(scratch_folder(spark, "replay"), _topics(spark, data_dir), F.expr(ARRIVAL))
-    chain = Chain(spark, scratch_folder(spark, "chain"), *map(replay.path, TOPICS), start=topics.EARLIEST)
-    _play(spark, data_dir, chain.trainer, "feed_lines", TRAIN)
-    for is_last in replay.deliveries():
-        chain.monitor(input_ends=is_last)
-    return chain.progress()
+    return _run_chain(spark, data_dir).progress()
+
+
+def record_latency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records take from intake to verdict in the live chain, as percentiles per stage and series."""
+    return latency_percentiles(_run_chain(spark, data_dir).timings())

@@ -1,7 +1,14 @@
 """What the streams must have produced by the end of their input, stated in plain SQL."""
 
 from foreshock.plans.detectors_sql import LABELLED, LABEL_COUNTS
-from foreshock.plans.messages_sql import TIMED_MESSAGES, VALID_RESPONSES, VALID_STATS, last_samples, records_of
+from foreshock.plans.messages_sql import (
+    TIMED_MESSAGES,
+    VALID_MESSAGES,
+    VALID_RESPONSES,
+    VALID_STATS,
+    last_samples,
+    records_of,
+)
 from foreshock.plans.requests_sql import REQUESTS
 from foreshock.plans.sensors_sql import STEP_PAIRS, TEST_STEPS, with_novelty
 
@@ -9,6 +16,16 @@ AGGREGATOR_STREAM = f"""
 WITH kept AS (SELECT * FROM {TIMED_MESSAGES} WHERE NOT late AND epoch + 5 <= final_epoch)
 {records_of("kept")}"""
 
+CLOSE_BY_COUNT_STREAM = f"""
+WITH opened AS (SELECT series_id, epoch, min(arrived_at) AS opened_at FROM {VALID_MESSAGES} GROUP BY ALL),
+closed AS (
+    SELECT series_id, epoch, (SELECT later.opened_at FROM opened later
+                              WHERE later.series_id = own.series_id AND later.epoch > own.epoch
+                              ORDER BY later.opened_at LIMIT 1 OFFSET 4) AS closed_at
+    FROM opened own),
+kept AS (SELECT * FROM {VALID_MESSAGES} JOIN closed USING (series_id, epoch) WHERE arrived_at <= closed_at)
+SELECT * FROM closed JOIN ({records_of("kept")}) USING (series_id, epoch)"""
+
 TOPIC_START_POLICY_STREAM = """
 WITH messages AS (
     SELECT 'responsetime' AS topic, * FROM response_msgs UNION ALL SELECT 'stats' AS topic, * FROM stats_msgs),
@@ -59,6 +76,19 @@ SELECT series_id, model, epoch, if(confirmed IS NULL, 'FP', 'TP') AS label,
        coalesce(confirmed, refuted) AS settled_epoch, (50 - (confirmed - epoch))::INT AS lead_s
 FROM watched WHERE alarm AND settled_epoch IS NOT NULL"""
 
+MATCH_ALARMS_FEEDBACK_STREAM = f"""
+WITH matched AS (
+    SELECT series_id, model, epoch, alarm, violation, max(epoch) OVER (PARTITION BY series_id, model) AS last_epoch,
+           min(epoch) FILTER (violation) OVER (detector RANGE BETWEEN CURRENT ROW AND 50 FOLLOWING) AS confirmed,
+           min(epoch) FILTER (alarm) OVER (detector RANGE BETWEEN 50 PRECEDING AND CURRENT ROW) AS warned
+    FROM {LABELLED} WINDOW detector AS (PARTITION BY series_id, model ORDER BY epoch))
+SELECT series_id, model, 'alarm' AS kind, epoch, confirmed AS matched_epoch, (confirmed - epoch)::INT AS gap_s,
+       CASE WHEN confirmed IS NOT NULL THEN 'TP' WHEN epoch + 50 > last_epoch THEN 'PENDING' ELSE 'FP' END AS outcome
+FROM matched WHERE alarm
+UNION ALL
+SELECT series_id, model, 'violation', epoch, warned, (epoch - warned)::INT, if(warned IS NULL, 'missed', 'warned')
+FROM matched WHERE violation"""
+
 PERIODIC_STATS_STREAM = f"""
 WITH labelled AS {LABELLED},
 reports AS (SELECT series_id, model, r, epoch FROM labelled WHERE r % 60 = 0)
