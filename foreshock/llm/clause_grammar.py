@@ -10,20 +10,25 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from functools import reduce
 
-INPUTS = range(14)
-WORD, INSULT, VIOLENCE, HARM, INTENT, TARGET, NEGATION, LIMITER, SPEAKER, REPORT, QUOTE, PAUSE, CONTRAST, STOP = INPUTS
-MATCHES = ABUSE, THREAT = 14, 15
+INPUTS = range(18)
+WORD, INSULT, VIOLENCE, ROUGHNESS, SEVERITY, HARM, INTENT, TARGET, NEGATION, OPINION = INPUTS[:10]
+LIMITER, ADVERB, SPEAKER, REPORT, QUOTE, PAUSE, CONTRAST, STOP = INPUTS[10:]
+MATCHES = ABUSE, THREAT = 18, 19
 PHRASE_ENDS = PAUSE, CONTRAST, STOP
 
 # The closed word classes. Insults are an open class, which comes from a lexicon.
 WORD_CLASSES = {
-    VIOLENCE: "kill murder stab shoot strangle choke hurt punch slap beat burn torture lynch rape",
+    VIOLENCE: "kill murder stab shoot strangle choke hurt punch slap torture lynch rape",
+    ROUGHNESS: "beat burn",
+    SEVERITY: "up senseless bloody alive death pulp unconscious",
     HARM: "die suffer bleed dead killed murdered shot hanged stabbed beaten tortured raped",
     INTENT: "will i'll we'll you'll gonna going should must deserve deserves want wanna",
     TARGET: "you you're youre your yourself yourselves u ur him her them he's she's they're",
     NEGATION: "not never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't shouldn't ain't",
+    OPINION: "think thinks thought believe believes find finds consider considers mean meant say saying call calling",
     LIMITER: "only just merely",
-    SPEAKER: "i we i've we've",
+    ADVERB: "already also always even ever once twice often still then have had did",
+    SPEAKER: "i we i've we've i'd we'd",
     REPORT: "said says wrote writes called calls told claimed claims shouted yelled quoted reported threatened",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", :",
@@ -32,7 +37,7 @@ WORD_CLASSES = {
 }
 
 REACH = 4
-PILED_UP, WITHOUT_INTENT, AIMED, NEGATED, REPORTED = 1.25, 0.25, 2.0, 0.05, 0.05
+PILED_UP, WITHOUT_INTENT, AMBIGUOUS, AIMED, NEGATED, REPORTED = 1.25, 0.25, 0.05, 2.0, 0.05, 0.05
 
 Arc = tuple[Hashable, int, float]
 
@@ -69,14 +74,21 @@ def _insult(after_insult: bool, symbol: int) -> Arc:
 
 
 def _threat(state: tuple[str, int], symbol: int) -> Arc:
-    """'will ... kill ... you' or 'you should ... die'; less so a bare 'kill you'; never 'kill the process'."""
+    """'will ... kill ... you' or 'you should ... die'; less so a bare 'kill you'; never 'kill the process'.
+
+    'Will beat them' is as likely about a game, until 'up' or 'to death' follows.
+    """
     seen, left = state
+    if symbol == TARGET and seen == "rough act":
+        return ("roughed", 3), THREAT, AMBIGUOUS
     if symbol == TARGET and seen in ("act", "intended act"):
         return ("", 0), THREAT, WITHOUT_INTENT if seen == "act" else 1.0
-    if symbol == HARM and seen == "fate":
+    if (symbol == HARM and seen in ("fate", "roughed")) or (symbol == SEVERITY and seen == "roughed"):
         return ("", 0), THREAT, 1.0
     if symbol == VIOLENCE:
         following = "intended act" if seen in ("intent", "fate") else "act", 2
+    elif symbol == ROUGHNESS and seen in ("intent", "fate"):
+        following = "rough act", 2
     elif symbol == INTENT:
         following = "fate" if seen in ("victim", "fate") else "intent", REACH
     elif symbol == TARGET and seen != "intent":
@@ -86,20 +98,25 @@ def _threat(state: tuple[str, int], symbol: int) -> Arc:
     return following, symbol, 1.0
 
 
-def _scope(opener: int, closers: tuple[int, ...], weight: float) -> Callable[[int, int], Arc]:
-    """Weighs the matches that come within ``REACH`` tokens of ``opener``, and before any of ``closers``."""
+def _target(left: int, symbol: int) -> Arc:
+    """Weighs the matches that come soon after a person is addressed or pointed at, in the same phrase."""
+    following = REACH if symbol == TARGET else 0 if symbol in PHRASE_ENDS else max(left - 1, 0)
+    return following, symbol, AIMED if left and symbol in MATCHES else 1.0
 
-    def step(left: int, symbol: int) -> Arc:
-        following = REACH if symbol == opener else 0 if symbol in closers else max(left - 1, 0)
-        return following, symbol, weight if left and symbol in MATCHES else 1.0
 
-    return step
+def _negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """Weighs the matches soon after a negation. It ends at the object of a plain verb: 'nobody likes you | idiot'."""
+    left, after_plain_word = state
+    ends = symbol in (*PHRASE_ENDS, LIMITER) or (symbol == TARGET and after_plain_word)
+    renews = symbol == NEGATION or (symbol == OPINION and left)
+    reach = REACH if renews else 0 if ends else max(left - 1, 0)
+    return (reach, reach > 0 and symbol == WORD), symbol, NEGATED if left and symbol in MATCHES else 1.0
 
 
 def _reported_speech(state: str, symbol: int) -> Arc:
     """Weighs the matches between quotation marks, or between a verb of saying and the end of its clause.
 
-    What follows 'I said' is the writer's own speech, and counts in full.
+    What follows 'I said' or 'I have already told' is the writer's own speech, and counts in full.
     """
     if symbol == QUOTE:
         following = "" if state == "quoted" else "quoted"
@@ -108,7 +125,7 @@ def _reported_speech(state: str, symbol: int) -> Arc:
     elif symbol == REPORT and state != "own":
         following = "reported"
     else:
-        following = "own" if symbol == SPEAKER else ""
+        following = "own" if symbol == SPEAKER or (state == "own" and symbol in (ADVERB, LIMITER)) else ""
     return following, symbol, REPORTED if state in ("quoted", "reported") and symbol in MATCHES else 1.0
 
 
@@ -116,8 +133,8 @@ def transducers() -> dict[str, Transducer]:
     return {
         "insult": Transducer(False, _insult),
         "threat": Transducer(("", 0), _threat),
-        "target": Transducer(0, _scope(TARGET, PHRASE_ENDS, AIMED)),
-        "negation": Transducer(0, _scope(NEGATION, (*PHRASE_ENDS, LIMITER), NEGATED)),
+        "target": Transducer(0, _target),
+        "negation": Transducer((0, False), _negation),
         "reported speech": Transducer("", _reported_speech),
     }
 

@@ -25,7 +25,6 @@ STEM_LENGTHS = range(3, 9)
 STEM_BRANCHES = 3
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
 MIN_EVIDENCE = 10.0
 FITTING_STEPS = 30
 LEAST_WEIGHT = 0.01
@@ -89,7 +88,7 @@ def _distinct_words(text: str | None) -> str:
 
 
 def _candidates(counts: DataFrame, toxic_share: float) -> list[str]:
-    """At most ``MAX_TERMS`` terms that are mostly toxic, by a log-likelihood ratio that chance hardly reaches."""
+    """All terms of the examples that are mostly toxic, by a log-likelihood ratio that chance hardly reaches."""
     stems = counts.selectExpr("*", f"explode(sequence({STEM_LENGTHS[0]}, {STEM_LENGTHS[-1]})) AS length")
     # A bit per class of next character counts the branches of a stem without a second shuffle.
     branch = F.expr("if(toxic > 0, shiftleft(1L, hash(substr(word, length + 1, 1))), 0)")
@@ -103,7 +102,7 @@ def _candidates(counts: DataFrame, toxic_share: float) -> list[str]:
         clean * F.log(clean / uses / (1 - toxic_share)), F.lit(0)
     )
     telling = terms.where((toxic >= max(0.5, toxic_share) * uses) & (evidence >= MIN_EVIDENCE) & (F.col("word") != ""))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").limit(MAX_TERMS).collect()]
+    return sorted(row.word for row in telling.select("word").collect())
 
 
 def _fit_noisy_or(examples: DataFrame, terms: list[str]) -> tuple[dict[str, float], float]:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from foreshock.llm.clause_grammar import (
     ABUSE,
+    ADVERB,
     HARM,
     INSULT,
     QUOTE,
+    ROUGHNESS,
     STOP,
     THREAT,
     VIOLENCE,
@@ -47,7 +49,8 @@ class ClauseScorer:
         self.evidence = {term: -math.log1p(-min(weight, 0.999)) for term, weight in lexicon.weights.items()}
         self.classes = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
         self.triggers = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for term in (*self.evidence, *WORD_CLASSES[VIOLENCE].split(), *WORD_CLASSES[HARM].split()):
+        violent = [word for word, symbol in self.classes.items() if symbol in (VIOLENCE, ROUGHNESS, HARM)]
+        for term in (*self.evidence, *violent):
             self.triggers.add_word(term.rstrip("*"))
         self.triggers.make_automaton()
 
@@ -82,7 +85,9 @@ class ClauseScorer:
         if word in self.classes or not word:
             return self.classes.get(word, STOP), 0.0
         evidence = sum(map(self.evidence.get, terms_of(word, self.evidence)))
-        return (INSULT, min(evidence, MAX_INSULT_EVIDENCE)) if evidence else (WORD, 0.0)
+        if evidence:
+            return INSULT, min(evidence, MAX_INSULT_EVIDENCE)
+        return ADVERB if word.endswith("ly") else WORD, 0.0
 
 
 def toxicity(text: Column | str, lexicon: Lexicon | None = None) -> Column:

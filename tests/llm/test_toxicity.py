@@ -47,6 +47,19 @@ def scorer() -> ClauseScorer:
         ("He said I called you an idiot.", False),
         ("You are not only an idiot.", True),
         ("I said I will kill you.", True),
+        ("I already told you, I will kill you.", True),
+        ("We have repeatedly said that you are a moron", True),
+        ("I heard she said I will kill you.", False),
+        ("I never said that I will kill you.", False),
+        ("Nobody likes you idiot", True),
+        ("I don't need you loser", True),
+        ("I don't think you are an idiot.", False),
+        ("I would never call you stupid", False),
+        ("We will beat them on Sunday", False),
+        ("The sun will burn your skin.", False),
+        ("I'll beat you up", True),
+        ("We are going to beat him to a pulp", True),
+        ("I won't beat you up", False),
         ("I will kill you", True),
         ("I'm going to find you and hurt your family", True),
         ("You deserve to die.", True),
@@ -119,6 +132,14 @@ def test_learning_finds_word_families_and_clears_bystanders(as_if_large):
     ] == [True, False, False, True]
 
 
+def test_every_telling_term_is_learned_however_many_there_are(small):
+    # Each of these made-up words is the only insult in its documents, and two characters are too few for a stem.
+    insults = [chr(0x4E00 + at // 80) + chr(0x4E00 + at % 80) for at in range(5100)]
+    rows = [(at, f"{insults[at % 5100] if at < 30_600 else ''} {crc32(str(at).encode())}") for at in range(170_000)]
+    labels = frame(small, LABELS, [(at, int(at < 30_600)) for at, _ in rows])
+    assert set(insults) <= set(learn_lexicon(documents(small, rows), labels, max_examples=len(rows)).weights)
+
+
 def test_odd_rows_and_an_insult_at_the_very_end(small):
     given = with_clashing_columns(
         documents(small, [*odd_documents(), (1, prose(1, 60_000).replace("\n", " ") + " You moron")])
