@@ -3,17 +3,21 @@
 A document's key is the hash of its text, then that of its id, so key order is a repeatable shuffle of the corpus in
 which equal texts are neighbours. At first all keys form one range. From each overfull range, keys are sampled in
 proportion to their size and the sample's quantiles become splitters; the new ranges are measured exactly, and those
-still overfull are split again. A shard is a run of consecutive ranges.
+still overfull are split again. The few *bulky* texts, whose copies alone are more than a range, are dealt out to the
+shards first. Each shard is then filled up with a run of consecutive other ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import heapq
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from foreshock.llm.frames import packed, unpacked
-from foreshock.operators.joins import SideTable
-from foreshock.operators.ordering import up_to
+from foreshock.operators.joins import SideTable, union_all
+from foreshock.operators.ordering import running, tally, up_to
 from foreshock.sources.workspace import materialize
 
 RANGES_PER_SHARD = 32
@@ -30,14 +34,13 @@ def assign_shards(
 ) -> DataFrame:
     """``documents`` with ``size`` (UTF-8 bytes of the text, plus 1), ``shard`` and a gapless ``slot`` within it.
 
-    A range is overfull above ``max_range_bytes`` or a 32nd of a shard, and a shard misses its fair share by at most
-    one range or one document. Slots are numbered range by range, so no task sees a whole shard. Equal texts share a
-    range, and so a shard, unless they alone overfill one; then they are split by id.
+    A range is overfull above ``max_range_bytes`` or a 32nd of a shard, and a shard misses its fair share by about one
+    range or one document at most. Slots are numbered range by range, so no task sees a whole shard or all copies of a
+    text. Equal texts share a shard. Only if no shard has room for them does the balance come first, and they are split.
 
     A null or empty text has size 1, and a null id is an id. A very long text is never cut, so a small corpus may leave
-    shards empty. Rows equal in text and id all stay, in slots of no stated order; if very many of them overfill a
-    range, their place in the input splits them. Otherwise reruns agree however the input is partitioned. No rows give
-    no rows.
+    shards empty. Rows equal in text and id all stay, and share their slots in no stated order. Reruns agree however the
+    input is partitioned. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("shards must be 1 or more")
@@ -50,7 +53,7 @@ def assign_shards(
     total, heaviest = keys.agg(F.sum("bytes"), F.expr(f"max(if(count > {INSEPARABLE_REPEATS}, bytes, 0))")).first()
     limit = max(2, min(max_range_bytes, (total or 0) // (shards * RANGES_PER_SHARD)))
     if total and heaviest > limit:
-        rows = materialize(rows.withColumn("key", F.col("key").withField("member", F.monotonically_increasing_id())))
+        rows = _number_repeats(rows, keys.where(f"count > {INSEPARABLE_REPEATS} AND bytes > {limit}"))
         keys = _distinct_keys(rows)
 
     level = 0
@@ -74,6 +77,16 @@ def _distinct_keys(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("range", "key").agg(F.sum("size").alias("bytes"), F.count("*").alias("count")))
 
 
+def _number_repeats(rows: DataFrame, crowded_keys: DataFrame) -> DataFrame:
+    """Give each of the rows that share one of ``crowded_keys`` a key of its own, from its number among them."""
+    crowds, parted = SideTable(crowded_keys.select("key")), rows.withColumn("part", F.spark_partition_id())
+    repeats, others = (crowds.join_to(parted, ["key"], ["part"], how) for how in ("semi", "anti"))
+    placed = materialize(repeats.withColumn("place", F.monotonically_increasing_id()))
+    own_key = F.col("key").withField("member", F.expr("shiftrightunsigned(xxhash64(key.member, copy), 2)"))
+    numbered = running(placed, ["key"], "place", copy=tally()).withColumn("key", own_key)
+    return union_all(others, materialize(numbered)).select(*rows.columns)
+
+
 def _measure(keys: DataFrame) -> DataFrame:
     """The exact contents of each range, which is named by its lower bound."""
     figures = {"range_bytes": F.sum("bytes"), "range_rows": F.sum("count"), "low": F.min("key"), "high": F.max("key")}
@@ -122,8 +135,49 @@ def _descend(rows: DataFrame, splitters: SideTable) -> DataFrame:
 
 
 def _place(ranges: DataFrame, shards: int, total: int) -> SideTable:
-    """The ``shard`` that holds each range's middle byte, and its ``first_slot``. 100 TB make some 200,000 ranges."""
-    middle = F.sum("range_bytes").over(up_to(Window.orderBy("range"))) - F.col("range_bytes") / 2
-    dealt = ranges.withColumn("shard", F.least(F.floor(middle / total * shards), F.lit(shards - 1)).cast("int"))
+    """Each range's ``shard`` and ``first_slot``. They are worked out in one task: 100 TB make some 200,000 ranges."""
+    # The ranges into which one text was split are one unit, and any other range is its own.
+    unit = F.expr(f"if(low.group = high.group, named_struct('group', low.group, 'member', {LEAST}L), range)")
+    units = ranges.withColumn("unit", unit)
+    sizes = units.groupBy("unit").agg(F.sum("range_bytes").alias("bytes"), F.sum("range_rows").alias("rows"))
+    bulky = sizes.where(F.col("bytes") > total / shards / RANGES_PER_SHARD).collect()
+    homes, loads = _deal_out(bulky, shards, total / shards)
+
+    spark, unit_type = ranges.sparkSession, units.schema["unit"].dataType.simpleString()
+    dealt = spark.createDataFrame([(*home, True) for home in homes], f"unit {unit_type}, home int, is_bulky boolean")
+    # What has no home flows on by its middle byte, and is in the next shard once it has passed that one's border.
+    piece = Window.orderBy("unit", F.expr("if(is_bulky, range, unit)"))
+    flowing = F.sum(F.expr("if(home IS NULL, range_bytes, 0)"))
+    middle = flowing.over(piece) - flowing.over(piece.rangeBetween(Window.currentRow, Window.currentRow)) / 2
+    borders = spark.createDataFrame([(border, 1) for border in _borders(loads, total)], "middle double, border int")
+    lined_up = union_all(units.join(F.broadcast(dealt), "unit", "left").withColumn("middle", middle), borders)
+    shard = F.coalesce("home", F.count("border").over(Window.orderBy("middle"))).cast("int")
+    placed = lined_up.withColumn("shard", shard).where("border IS NULL")
     end_slot = F.sum("range_rows").over(up_to(Window.partitionBy("shard").orderBy("range")))
-    return SideTable(dealt.select("range", "shard", (end_slot - F.col("range_rows")).alias("first_slot")))
+    return SideTable(placed.select("range", "shard", (end_slot - F.col("range_rows")).alias("first_slot")))
+
+
+def _deal_out(bulky: list[Row], shards: int, fair: float) -> tuple[list[tuple[Row, int | None]], list[int]]:
+    """Each bulky unit's shard, none if it has to be split, and each shard's bytes. There are under 32 for each shard.
+
+    The largest go first, each to the emptiest shard. All shards together may be overfilled by one range.
+    """
+    emptiest, slack, homes = [(0, shard) for shard in range(shards)], fair / RANGES_PER_SHARD, []
+    for unit, size, rows in sorted(bulky, key=lambda each: (-each.bytes, each.unit)):
+        load, shard = emptiest[0]
+        excess = max(load + size - fair, 0)
+        fits = excess <= max(slack, 0) or rows == 1
+        homes.append((unit, shard if fits else None))
+        if fits:
+            slack -= excess
+            heapq.heapreplace(emptiest, (load + size, shard))
+    return homes, [load for load, _ in sorted(emptiest, key=lambda each: each[1])]
+
+
+def _borders(loads: list[int], total: int) -> list[float]:
+    """Where to cut the bytes that are not in ``loads`` yet, so that they raise the emptier shards to one level."""
+    left, shards = total, len(loads)
+    for load in sorted(loads, reverse=True)[:-1]:
+        if load * shards > left:
+            left, shards = left - load, shards - 1
+    return list(accumulate(max(left / shards - load, 0.0) for load in loads[:-1]))

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import accumulate
 from zlib import crc32
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from foreshock.llm import queries
 from foreshock.llm.sharding import RANGES_PER_SHARD, assign_shards, write_shards
@@ -49,11 +51,30 @@ def test_overfull_ranges_are_split_and_small_groups_of_copies_are_not(small, as_
     assert_same_rows(assign_shards(documents(as_if_large, rows[::-1]), 5).collect(), placed)
 
 
-def test_a_crowd_of_identical_rows_is_split_too(small):
+def test_large_groups_of_copies_stay_whole_although_their_ranges_are_split(small):
+    rows = [(at, f"{at % 40:02} " * 30) for at in range(2000)] + [(at, str(at // 9)) for at in range(2000, 2900)]
+    placed = assign_shards(documents(small, rows), 8, max_range_bytes=20).collect()
+    assert_balanced_and_gapless(placed, 8)
+    assert len({(row.text, row.shard) for row in placed}) == len({text for _, text in rows})
+
+
+def test_with_ranges_of_single_rows_the_shards_are_those_of_sorting_and_cutting(small):
+    given = documents(small, [(at, prose(at, 3 + at % 9)) for at in range(400)])
+    ordered = given.orderBy(F.expr("xxhash64(0, text)")).collect()
+    sizes, expected, taken = [len(row.text.encode()) + 1 for row in ordered], [], Counter()
+    for row, size, end in zip(ordered, sizes, accumulate(sizes)):
+        shard = int((end - size / 2) / sum(sizes) * 3)
+        expected.append((row.doc_id, shard, taken[shard]))
+        taken[shard] += 1
+    assert_same_rows(assign_shards(given, 3, max_range_bytes=2).select("doc_id", "shard", "slot").collect(), expected)
+
+
+def test_a_crowd_of_identical_rows_is_split_too_and_alike_in_a_rerun(small, as_if_large):
     rows = [(None, "same")] * 2000 + [(at, f"t{at}") for at in range(1000)]
     placed = assign_shards(documents(small, rows), 4).collect()
     assert len(placed) == len(rows)
     assert_balanced_and_gapless(placed, 4)
+    assert_same_rows(assign_shards(documents(as_if_large, rows[::-1]), 4).collect(), placed)
 
 
 def test_odd_rows_survive_the_round_trip_through_files(small, tmp_path):
