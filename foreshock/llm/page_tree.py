@@ -48,17 +48,30 @@ FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# Beside such a word, these only give its place or shape. Any other may make a topic of it, as in "social-history".
+LAYOUT_WORDS = frozenset(
+    """area bar block bottom box button buttons column container form icons inline inner item items left link links list
+    outer page panel posts primary reader right secondary section signup site slot stories thread top unit user wrap
+    wrapper""".split()
+)
 # Class names that begin so describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 QUALIFIERS = frozenset("category has is no tag with without".split())
 CONTENT_WORDS = frozenset("article blog body content entry main post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MOSTLY_LINKS = 0.7
 
+# How plainly an element's names call it furniture: in passing, beside a name for content, or as all that it is.
+HINTED, MIXED, NAMED = 1, 2, 3
+
+# An article with a first heading wins over one without that is up to this many times as long.
+TITLE_BONUS = 3
+
 
 class Element:
     """``slot`` hashes the tags and classes on the way to an element; a block's ``digest`` adds all that is in it."""
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
-        classes, self.role = _classify(tag, attributes)
+        classes, self.role, self.doubt = _classify(tag, attributes)
         self.tag, self.parent, self.is_block = tag, parent, tag in BLOCK_TAGS
         self.block = self if self.is_block else parent.block
         self.in_link = tag == "a" or bool(parent and parent.in_link)
@@ -72,8 +85,8 @@ def _hash(text: str, seed: int) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _classify(tag: str, attributes: str) -> tuple[str, str]:
-    """An element's class without its numbers, and what its markup says that it is."""
+def _classify(tag: str, attributes: str) -> tuple[str, str, int]:
+    """An element's class without its numbers, what its markup says that it is, and the doubt that its names cast."""
     found, names = {}, []
     if attributes and tag not in ("html", "body") and TELLING_ATTRIBUTE.search(attributes):
         found = {name.lower(): "".join(values) for name, *values in ATTRIBUTE.findall(attributes)}
@@ -85,15 +98,21 @@ def _classify(tag: str, attributes: str) -> tuple[str, str]:
         role = "furniture"
     elif tag == "main" or found.get("role") == "main":
         role = "main"
-    elif tag == "form" or any(words & FURNITURE_WORDS for words in names):
-        role = "suspect"
     elif tag == "article" or found.get("role") == "article":
         role = "article"
     elif tag == "header" or any("header" in words and not words & CONTENT_WORDS for words in names):
         role = "header"
     else:
         role = "content" if any(words <= CONTENT_WORDS for words in names) else ""
-    return " ".join(NAME_WORD.findall(found["class"])) if "class" in found else "", role
+    classes = " ".join(NAME_WORD.findall(found["class"])) if "class" in found else ""
+    return classes, role, NAMED if tag == "form" else 0 if role == "main" else _doubt(names)
+
+
+def _doubt(names: list[set[str]]) -> int:
+    telling = [words for words in names if words & FURNITURE_WORDS]
+    if not any(words <= FURNITURE_WORDS | LAYOUT_WORDS | CONTENT_WORDS for words in telling):
+        return HINTED if telling else 0
+    return MIXED if any(words & CONTENT_WORDS for words in names) else NAMED
 
 
 class Page:
@@ -175,52 +194,69 @@ class Page:
         sizes: dict[Element | None, int] = defaultdict(int)
         for element in reversed(self.elements):
             if element not in gone:
-                sizes[element] += 0 if element.in_link and element.block.tag != "h1" else element.own_size
+                sizes[element] += 0 if element.in_link and element.block.tag not in HEADINGS else element.own_size
                 sizes[element.parent] += sizes[element]
         return sizes
 
+    def _above(self, bottoms: set[Element]) -> set[Element]:
+        for element in reversed(self.elements) if bottoms else ():
+            if element in bottoms and element.parent:
+                bottoms.add(element.parent)
+        return bottoms
+
     def _furniture(self, template: set[Element]) -> set[Element]:
-        """What markup alone rules out. A form or a suspect class is spared if it wraps the article."""
-        prose, wrappers = self._prose(template), set()
-        for element in reversed(self.elements):
-            if element in wrappers or element.role == "main" or element.tag == "h1":
-                wrappers.add(element.parent)
+        """What markup alone rules out.
+
+        A name never rules out what wraps the title and most of the prose. Unless it is plainly one of furniture, it
+        rules out no article either, nor what is around one; and inside marked content, a mere hint counts for nothing.
+        """
+        prose = self._prose(template)
+        around_title = self._above({each for each in self.elements if each.role == "main" or each.tag == "h1"})
+        around_article = self._above({each for each in self.elements if each.role == "article"})
         content = self._below({each for each in self.elements if each.role in ("article", "main", "content")})
-        return self._below(
-            {
-                element
-                for element in self.elements
-                if element.role == "furniture"
-                or (element.role == "header" and element not in content)
-                or (element.role == "suspect" and not (element in wrappers and 2 * prose[element] > prose[self.root]))
-            }
-        )
+
+        def is_furniture(element: Element) -> bool:
+            if element.role == "furniture" or (element.role == "header" and element not in content):
+                return True
+            if not element.doubt or (element in around_title and 2 * prose[element] > prose[self.root]):
+                return False
+            return element.doubt > (MIXED if element in around_article else HINTED if element in content else 0)
+
+        return self._below(set(filter(is_furniture, self.elements)))
 
     def _region(self, gone: set[Element]) -> Element:
-        """The marked article with the title, or the largest; else the least element around the title and most prose."""
+        """The marked article with the most prose, of equals the first; else what holds the titles and most prose."""
         prose = self._prose(gone)
-        title = next((each for each in reversed(self.elements) if each.tag == "h1" and prose[each]), self.root)
-        around = [title]
-        while around[-1].parent:
-            around.append(around[-1].parent)
-        articles = [element for element in self.elements if element.role == "article" and prose[element]]
-        if titled := set(around).intersection(articles):
-            return next(article for article in articles if article in titled)
-        if articles and (title is self.root or 3 * max(map(prose.get, articles)) > prose[self.root]):
-            return max(articles, key=prose.get)
-        for element in around[1:-1]:
+        titles = [each for each in self.elements if each.tag == "h1" and prose[each]]
+        if articles := [each for each in self.elements if each.role == "article" and prose[each]]:
+            titled = self._above(set(titles))
+            best = max(articles, key=lambda each: prose[each] * (TITLE_BONUS if each in titled else 1))
+            if best in titled or not titles or TITLE_BONUS * prose[best] > prose[self.root]:
+                return best
+        element, title_size = self._around(titles, prose), max(map(prose.get, titles), default=0)
+        while element.parent:
             marked = element.role in ("main", "content") or 2 * prose[element] > prose[self.root]
-            if marked and prose[element] > prose[title]:
+            if marked and prose[element] > title_size:
                 return element
+            element = element.parent
         enough = {"main": 0, "content": prose[self.root] / 2}
         return next((each for each in self.elements if prose[each] > enough.get(each.role, math.inf)), self.root)
 
+    def _around(self, titles: list[Element], prose: dict[Element | None, int]) -> Element:
+        """The main element if it has a title; else the least one around all that, unlike a logo, have prose beside."""
+        titled = self._above(set(titles))
+        if main := next((each for each in self.elements if each.role == "main" and each in titled), None):
+            return main
+        heading_prose = [title for title in titles if prose[title.parent] > prose[title]] or titles[-1:]
+        common = self._above(set(heading_prose[:1])) & self._above(set(heading_prose[-1:]))
+        return next((element for element in reversed(self.elements) if element in common), self.root)
+
     def _link_blocks(self, kept: set[Element]) -> set[Element]:
         """The elements of blocks whose own text is mostly links: menus that nothing marks as such."""
         excess: dict[Element, float] = defaultdict(float)
         for element in kept:
             excess[element.block] += element.own_size * (element.in_link - MOSTLY_LINKS)
-        return {element for element in kept if excess[element.block] > 0.01 and element.block.tag != "h1"}
+        return {element for element in kept if excess[element.block] > 0.01 and element.block.tag not in HEADINGS}
 
 
 def _size(elements: set[Element] | list[Element]) -> int:

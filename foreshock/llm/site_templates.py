@@ -68,8 +68,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     is cheaper than storing them parsed, and are not shuffled while the templates are small enough to broadcast.
 
     Null or empty HTML gives an empty text. Pages of any length and depth are read whole, and damaged markup is
-    tolerated. A page without a host belongs to no site. Repeated rows get equal results and count once. Other
-    columns pass through, nulls included. No rows give no rows.
+    tolerated. Of equally long articles the first counts, and sections under equal headings all do. A page without a
+    host belongs to no site. Repeated rows get equal results and count once. Other columns pass through, nulls included.
+    No rows give no rows.
     """
     templates = find_templates(pages) if templates is None else templates
     per_host = templates.groupBy("host").agg(
@@ -77,7 +78,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
         _joined(F.collect_set(F.when(F.col("site_wide"), F.col("digest")))).alias("site_wide"),
     )
     table = SideTable(per_host, 64 + F.octet_length("host") + 2 * F.octet_length("recurring"))
-    sites = table.join_to(packed(pages, host=url_host("url"), html=F.col("html")), ["host"], ["html"])
+    sites = table.join_to(packed(pages, host=url_host("url"), html=F.col("html")), ["host"], ["row.url", "html"])
     extracted = per_row(
         _extract, "text string, template_chars bigint, furniture_chars bigint", "html", "recurring", "site_wide"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from foreshock.llm import queries
 from foreshock.llm.page_tree import Page
-from foreshock.llm.site_templates import extract_main_text
+from foreshock.llm.site_templates import extract_main_text, find_templates
 from foreshock.llm.tables import SCHEMAS
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, prose, recorded, with_clashing_columns
@@ -44,6 +45,27 @@ def test_recurrence_alone_removes_a_template_that_has_no_telling_markup(as_if_la
     )
 
 
+def test_the_templates_are_those_of_a_plain_count_per_host(as_if_large, corpus_dir):
+    rows = [(at, f"http://h{at % 3}.example.org/", html) for at, _, html in recorded(corpus_dir, "pages")]
+    articles, holders = defaultdict(set), defaultdict(set)
+    for _, url, html in rows:
+        page = Page(html)
+        articles[url[7:-1]].add(text := page.main_text()[0])
+        for slot, digest in page.subtrees():
+            holders[url[7:-1], slot, digest].add(text)
+    site_wide = {key for key, pages in holders.items() if len(pages) >= max(4, 0.8 * len(articles[key[0]]))}
+    balance = Counter()
+    for key in holders.keys() - site_wide:
+        balance[key[:2]] += len(holders[key]) * (1 if len(holders[key]) >= 4 else -1)
+    expected = [
+        (key[0], key[2], len(pages), key in site_wide)
+        for key, pages in holders.items()
+        if key in site_wide or (len(pages) >= 4 and balance[key[:2]] >= 0)
+    ]
+    assert expected
+    assert_same_rows(find_templates(frame(as_if_large, SCHEMAS["pages"], rows)).collect(), expected)
+
+
 def test_a_marked_article_loses_a_site_wide_notice_but_never_most_of_itself(small):
     own = [(at, "http://a.example.org/", f"<article><p>{prose(at, 20)}<p>Follow us!</article>") for at in range(6)]
     variants = [
@@ -79,6 +101,19 @@ def test_a_marked_article_loses_a_site_wide_notice_but_never_most_of_itself(smal
         ("<div class=post><h1>T</h1><p>Brief</div><div>A reader had a lot more to say</div>", "T Brief"),
         ("<div>Aside</div><div id=content><h2>Title</h2><p>No first heading</div>", "Title No first heading"),
         ("<nav>Menu</nav><div class=ad>Buy</div><article></article><footer>End</footer>", ""),
+        ("<article><h1>T</h1>The whole story</article><article><h1>Next</h1>Teaser.</article>", "T The whole story"),
+        ("<article><h1>A</h1>one</article><article><h1>B</h1>two</article>", "A one"),
+        ("<main><section><h1>A</h1>one</section><section><h1>B</h1>far more</section></main>x", "A one B far more"),
+        ("<div><div><h1>A</h1>one</div><div><h1>B</h1>far more</div></div><p>Imprint", "A one B far more"),
+        ("<div><h1>Logo</h1></div><div><h1>Title</h1>The story</div>", "Title The story"),
+        ('<article class="post comments-open"><h2>T</h2>Body</article>', "T Body"),
+        ("<div class=content-sidebar-wrap><article><h2>T</h2>Body</article><div class=sidebar>x</div></div>", "T Body"),
+        (
+            "<article><section id=social-history>Past</section><h2 id=related-work>Others</h2>"
+            "<div class=share-buttons>Tweet</div><div class=post-comments>First!</div></article>",
+            "Past Others",
+        ),
+        ("<main><h2><a href=/t>Linked title</a></h2><p>Body</main>", "Linked title Body"),
         ("</div></p>stray<p>cut <a href='x", "stray cut"),
     ],
 )
