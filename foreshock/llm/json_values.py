@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import math
 import operator
 import re
 from collections.abc import Iterator
+from decimal import MAX_PREC, MIN_EMIN, Context, Decimal
 from fractions import Fraction
 from urllib.parse import unquote
 
@@ -15,7 +17,7 @@ TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
     "integer": (int,),
-    "number": (int, float),
+    "number": (int, float, Decimal),
     "string": (str,),
     "array": (list,),
     "object": (dict,),
@@ -39,19 +41,28 @@ LIMITS = {
 }
 COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
 
-ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+# Rules that are not implemented. A schema that comes to one of them cannot vouch for a value.
+UNSUPPORTED = frozenset("unevaluatedItems unevaluatedProperties additionalItems dependencies $dynamicRef".split())
+
+ENCODER = json.JSONEncoder(ensure_ascii=False, allow_nan=False)
+EXACT = Context(prec=MAX_PREC, Emin=MIN_EMIN)
 
 
 def parse(text: str) -> object:
-    """The value of ``text``, whole numbers as integers. Repeated keys, NaN and half characters raise ``ValueError``."""
+    """The value of ``text``, with exact numbers. Repeated keys, NaN and half characters raise ``ValueError``."""
     value = json.loads(text, parse_float=_number, object_pairs_hook=_object)
     canonical(value).encode()
     return value
 
 
-def _number(text: str) -> int | float:
-    number = float(text)
-    return int(number) if number.is_integer() else number
+def _number(text: str) -> int | Decimal:
+    if math.isinf(float(text)):
+        raise ValueError("number out of range")
+    try:
+        number = Decimal(text)
+    except ArithmeticError as error:
+        raise ValueError("exponent out of range") from error
+    return int(number) if number == number.to_integral_value() else number
 
 
 def _object(pairs: list[tuple[str, object]]) -> dict:
@@ -62,7 +73,11 @@ def _object(pairs: list[tuple[str, object]]) -> dict:
 
 def canonical(value: object) -> str:
     """One spelling per value: keys sorted by code point, no spaces, shortest numbers, no needless escapes."""
-    return ENCODER.encode(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{ENCODER.encode(name)}:{canonical(value[name])}" for name in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(canonical, value)) + "]"
+    return str(value.normalize(EXACT)).lower() if isinstance(value, Decimal) else ENCODER.encode(value)
 
 
 def is_reference(value: object) -> bool:
@@ -74,12 +89,15 @@ def violations(value: object, schema: Schema, path: str = "$", root: Schema | No
     """``path: keyword`` for each rule of a JSON Schema that ``value`` breaks.
 
     Known are ``type``, ``enum``, ``const``, ``not``, ``if``, ``required``, ``properties``, ``patternProperties``,
-    ``additionalProperties``, ``prefixItems``, ``items``, the keywords of ``LIMITS`` and ``COMBINATIONS``, and ``$ref``
-    to a part of the same schema, ``root``. Others are not checked. A reference fits wherever a value may stand.
+    ``additionalProperties``, ``propertyNames``, ``dependentRequired``, ``dependentSchemas``, ``prefixItems``,
+    ``items``, ``contains``, the keywords of ``LIMITS`` and ``COMBINATIONS``, and ``$ref`` into the schema ``root``.
+    ``UNSUPPORTED`` ones raise ``ValueError``, and all others are remarks. A reference fits wherever a value may stand.
     """
     if isinstance(schema, bool) or is_reference(value):
         yield from [f"{path}: not allowed"] if schema is False else []
         return
+    if unsupported := UNSUPPORTED.intersection(schema):
+        raise ValueError(f"Cannot check {min(unsupported)}")
     root = schema if root is None else root
 
     def fits(part: Schema) -> bool:
@@ -102,8 +120,18 @@ def violations(value: object, schema: Schema, path: str = "$", root: Schema | No
             yield from violations(value, schema.get("then" if fits(argument) else "else", True), path, root)
         elif keyword == "$ref":
             yield from violations(value, _pointed_at(argument, root), path, root)
+    if isinstance(value, list) and "contains" in schema:
+        count = sum(not any(violations(item, schema["contains"], path, root)) for item in value)
+        if not schema.get("minContains", 1) <= count <= schema.get("maxContains", count):
+            yield f"{path}: contains"
     if isinstance(value, dict):
-        yield from (f"{path}.{name}: required" for name in schema.get("required", ()) if name not in value)
+        entailed = [other for name in value for other in schema.get("dependentRequired", {}).get(name, ())]
+        required = dict.fromkeys([*schema.get("required", ()), *sorted(entailed)])
+        yield from (f"{path}.{name}: required" for name in required if name not in value)
+        for name in sorted(value):
+            yield from violations(value, schema.get("dependentSchemas", {}).get(name, True), path, root)
+            if any(violations(name, schema.get("propertyNames", True), path, root)):
+                yield f"{path}.{name}: propertyNames"
     for step, member, rules in _members(value, schema):
         yield from violations(member, rules, path + step, root)
 

@@ -127,6 +127,7 @@ def test_every_problem_is_named_and_nothing_is_dropped(small):
 
 def test_a_schema_that_cannot_be_followed_is_reported_and_not_passed(small):
     schemas = [{"$ref": "#"}, {"$ref": "#/$defs/absent"}, {"$ref": "other.json"}, {"multipleOf": 0}]
+    schemas.append({"not": {"unevaluatedProperties": False}})
     tools = [(f"tool{at}", json.dumps(schema)) for at, schema in enumerate(schemas)]
     rows = linked(small, [(1, 0, "assistant", None, [(name, name, "1") for name, _ in tools])], tools)
     assert [row.problems for row in rows] == [["no_result", "bad_schema"]] * len(schemas)
@@ -148,6 +149,10 @@ def test_empty_tables(small):
     [
         (True, {"type": ["integer", "null"]}, ["$: type"]),
         (True, {"enum": [1]}, ["$: enum"]),
+        ({"card": 1}, {"dependentRequired": {"card": ["expiry"], "iban": ["bic"]}}, ["$.expiry: required"]),
+        ({"a": 1}, {"dependentSchemas": {"a": {"minProperties": 2}, "b": False}}, ["$: minProperties"]),
+        ({"ok": 1, "too long": 2}, {"propertyNames": {"maxLength": 2}}, ["$.too long: propertyNames"]),
+        ([1, "a"], {"contains": {"type": "string"}, "minContains": 2}, ["$: contains"]),
         (5, {"type": "number", "minimum": 5, "exclusiveMaximum": 5, "minLength": 9}, ["$: exclusiveMaximum"]),
         (["ab", "ab"], {"uniqueItems": True, "items": {"pattern": "^a", "maxLength": 2}}, ["$: uniqueItems"]),
         (
@@ -188,6 +193,19 @@ def test_doubtful_json_is_refused(text):
         parse(text)
 
 
+@pytest.mark.parametrize(
+    ("text", "spelling"),
+    [
+        ("1e23", "1" + "0" * 23),
+        ("9007199254740993.0", "9007199254740993"),
+        (f"0.1{'0' * 40}100", f"0.1{'0' * 40}1"),
+        ("-25E-1000", "-2.5e-999"),
+    ],
+)
+def test_numbers_keep_their_exact_value(text, spelling):
+    assert canonical(parse(text)) == canonical(parse(spelling)) == spelling
+
+
 def test_equal_values_have_one_spelling():
     assert canonical(
         parse('{"b": 1e2, "a": [-0.0, "\\/"]}')
