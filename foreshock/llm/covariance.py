@@ -17,7 +17,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foreshock.operators.joins import SideTable, union_all
@@ -28,6 +28,7 @@ REWEIGHTING_LEVEL = 0.975
 DRAWN_STARTS = 7
 TOLERANCE = 0.01
 RINGS_PER_UNIT = 64
+CELLS_PER_FLOOR = 2
 
 ESTIMATE_SCHEMA = (
     "group string, start int, n_points bigint, centre array<double>, whitening array<double>, "
@@ -92,11 +93,21 @@ class MinimumCovariance:
     def _stored(self, estimates: DataFrame) -> SideTable:
         return SideTable(estimates, F.octet_length("group") + 8 * (self.dimensions + 3) ** 2)
 
+    def _quartiles(self, points: DataFrame) -> DataFrame:
+        """Each group's ``n_points`` and ``quartiles`` by axis, from counts on a grid that is finer than the floors."""
+        widths = F.lit([floor / CELLS_PER_FLOOR for floor in self.floors])[F.col("axis")]
+        coordinates = points.select("group", F.posexplode("point").alias("axis", "value"))
+        cells = coordinates.groupBy("group", "axis", (F.rint(F.col("value") / widths) * widths).alias("cell")).count()
+        axis = Window.partitionBy("group", "axis")
+        shares = cells.withColumn("share", F.sum("count").over(axis.orderBy("cell")) / F.sum("count").over(axis))
+        quartiles = F.array(*[F.min(F.when(F.col("share") >= share, F.col("cell"))) for share in (0.25, 0.5, 0.75)])
+        axes = shares.groupBy("group", "axis").agg(F.sum("count").alias("count"), quartiles.alias("quartiles"))
+        listed = F.sort_array(F.collect_list(F.struct("axis", "quartiles")))["quartiles"].alias("quartiles")
+        return axes.groupBy("group").agg(F.max("count").alias("n_points"), listed)
+
     def _starts(self, points: DataFrame) -> SideTable:
         """Medians with interquartile ranges, and handfuls of points drawn by hash, of which some have no outlier."""
-        axes = range(self.dimensions)
-        quartiles = F.array(*[F.percentile_approx(F.col("point")[at], [0.25, 0.5, 0.75], 1000) for at in axes])
-        groups = self._stored(points.groupBy("group").agg(F.count("*").alias("n_points"), quartiles.alias("quartiles")))
+        axes, groups = range(self.dimensions), self._stored(self._quartiles(points))
 
         def precision(at: int) -> Column:
             low, high = (F.col("quartiles")[at][quartile] for quartile in (0, 2))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from functools import reduce
 from itertools import compress, count
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,12 @@ from foreshock.sources.workspace import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_GROUP_POINTS = 60
+PRIOR_POINTS = 20
 REJECTION_LEVEL = 0.9999
 
+CORPUS = "[]"
+ESTIMATE_BYTES = 1024
+
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_punctuation"
 )
@@ -74,19 +78,20 @@ def judge_quality(
     documents: DataFrame,
     level: float = REJECTION_LEVEL,
     support: float = SUPPORT,
-    min_group_points: int = MIN_GROUP_POINTS,
+    prior_points: float = PRIOR_POINTS,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, ``distance`` and ``scope``.
+    """One row per document: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, ``distance``, ``own_weight``.
 
     A document fails outright with under 50 words or with over half of them in repeats. The others are points, and an
     MCD estimate is made from all distinct points of each ``lang`` and ``source``. A document is rejected if its
-    Mahalanobis ``distance`` is beyond what a share ``level`` of normal points stay within. A source with under
-    ``min_group_points`` in a language cannot carry an estimate, so that of the whole language judges it; ``scope``
-    says which did. If the language has too few as well, its documents are kept and ``distance`` is null.
+    Mahalanobis ``distance`` is beyond what a share ``level`` of normal points stay within. Few points make a poor
+    estimate, so that of a source is shrunk toward its language's, and that toward the corpus's: with ``n`` points, a
+    group's ``own_weight`` is ``n / (n + prior_points)``. One rule thus judges the documents of groups of any size.
 
     A null or empty text has no words and fails. Texts of any length are read whole, and length is no coordinate. A
     null language or source is one of its own, and ids are only passed on. Repeated rows and copies get equal results
-    and count once in the estimate, which they could otherwise shrink to a point. No rows give no rows.
+    and count once in the estimate, which they could otherwise shrink to a point. Points that tie at the edge of the
+    support share what is left of it. Further columns are ignored. No rows give no rows.
     """
     estimator = MinimumCovariance(list(COORDINATES.values()), support)
     fails = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
@@ -96,27 +101,37 @@ def judge_quality(
         f"{fails} AS base_failed",
         f"if({fails}, NULL, array({', '.join(COORDINATES)})) AS point",
         "to_json(array(string(lang), string(source))) AS source_group",
-        "to_json(array(string(lang))) AS language_group",
     )
 
-    members = measured.where("NOT base_failed").selectExpr(
-        "explode(array(source_group, language_group)) AS group", "point"
-    )
-    points = materialize(members.distinct())
-    estimates = SideTable(estimator.fit(points).rows.where(F.col("n_points") >= min_group_points), row_bytes=1024)
-
-    estimated_sources = SideTable(estimates.rows.selectExpr("group AS source_group", "'source' AS scope"), 256)
-    scoped = estimated_sources.join_to(measured, ["source_group"], ["doc_id"])
-    grouped = scoped.withColumn("group", F.expr("if(scope IS NULL, language_group, source_group)"))
-    placed = estimates.join_to(grouped, ["group"], ["doc_id"]).withColumn(
-        "distance", F.sqrt(estimator.squared_distance())
-    )
+    groups = F.array("source_group", _parent("source_group"), F.lit(CORPUS))
+    points = materialize(measured.where("NOT base_failed").select(F.explode(groups).alias("group"), "point").distinct())
+    fitted = estimator.fit(points).rows.withColumn("own_weight", F.col("n_points") / (F.col("n_points") + prior_points))
+    levels = [fitted.where(F.json_array_length("group") == depth) for depth in range(3)]
+    estimates = SideTable(reduce(_shrunk, levels).withColumnRenamed("group", "source_group"), ESTIMATE_BYTES)
+
+    distance = F.sqrt(estimator.squared_distance())
+    placed = estimates.join_to(measured, ["source_group"], ["doc_id"]).withColumn("distance", distance)
     limit = chi_square_quantile(level, estimator.dimensions) ** 0.5
     return placed.selectExpr(
         "doc_id",
         *STATISTICS,
         "base_failed",
-        f"NOT base_failed AND coalesce(distance, 0) <= {limit} AS kept",
+        f"NOT base_failed AND distance <= {limit} AS kept",
         "distance",
-        "if(distance IS NULL, NULL, coalesce(scope, 'language')) AS scope",
+        "own_weight",
     )
+
+
+def _parent(group: str) -> Column:
+    """A group is named by a JSON list of its language and source. Without the last, that names the next wider one."""
+    path = F.from_json(group, "array<string>")
+    return F.to_json(F.slice(path, 1, F.size(path) - 1))
+
+
+def _shrunk(parents: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``estimates``, each moved toward its parent's by all but its ``own_weight``."""
+    wider = parents.select(F.col("group").alias("parent"), F.struct("centre", "whitening").alias("wider"))
+    children = estimates.withColumn("parent", _parent("group"))
+    both = SideTable(wider, ESTIMATE_BYTES).join_to(children, ["parent"], ["group"])
+    blend = "zip_with({0}, wider.{0}, (own, other) -> own_weight * own + (1 - own_weight) * other) AS {0}"
+    return both.selectExpr("group", "own_weight", blend.format("centre"), blend.format("whitening"))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -82,8 +83,34 @@ def test_each_source_is_judged_by_its_own_habits_and_odd_rows_have_results(as_if
     )
     assert {row.doc_id for row in judged if not row.kept and not row.base_failed} == {row[0] for row in misfits}
     assert not any(row.kept for row in judged if row.base_failed)
-    scopes = {row.doc_id: row.scope for row in judged}
-    assert [scopes[doc_id] for doc_id in (700, 701, 906, 901)] == ["source", "language", None, None]
+    assert all((row.distance is None) == row.base_failed for row in judged)
+    weights = {row.doc_id: row.own_weight for row in judged}
+    assert [weights[doc_id] for doc_id in (700, 701, 906)] == [71 / 91, 1 / 21, 2 / 22]
+
+
+def test_junk_is_judged_alike_in_languages_of_any_size(small):
+    sizes = (1, 3, 59, 60)
+    rows = [(100 * size + at, prose(at, 150 + at), f"l{size}", "web") for size in sizes for at in range(1, size)]
+    rows += [(size, " ".join("#$%&"[at % 4] * 3 + str(at) for at in range(80)), f"l{size}", "web") for size in sizes]
+    rejected = {row.doc_id: row.distance for row in judge_quality(documents(small, rows)).where("NOT kept").collect()}
+    assert set(rejected) == set(sizes) and rejected[59] == pytest.approx(rejected[60], rel=0.01)
+
+
+def test_the_estimate_rests_on_the_subset_that_an_exhaustive_search_finds(small):
+    draw, groups = np.random.default_rng(2), {}
+    for name in "abcd":
+        inliers = draw.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 9)
+        groups[name] = np.vstack([inliers, draw.normal(12, 4, (3, 2))])
+    rows = [(name, point) for name, points in groups.items() for point in points.tolist()]
+    estimates = MinimumCovariance([1e-2, 1e-2]).fit(frame(small, "group string, point array<double>", rows))
+    assert estimates.count == len(groups)
+    for estimate in estimates.rows.collect():
+        subsets = map(np.array, combinations(groups[estimate.group], 9))
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        whitening = np.reshape(estimate.whitening, (2, 2))
+        scale = np.linalg.inv(whitening.T @ whitening) / np.cov(best.T)
+        np.testing.assert_allclose(estimate.centre, best.mean(axis=0))
+        np.testing.assert_allclose(scale, scale[0, 0], rtol=0.01)
 
 
 def test_no_documents(small):
