@@ -2,27 +2,36 @@
 
 Three fixed shapes are always reported. Beyond those, every value that stands where a credential would is priced by
 its guess cost, whose segmentation tells a strong secret and a weak password from a placeholder or a plain word.
+
+The dictionary is a table of any size. The values are found first, their substrings are joined to it, and each distinct
+value is then priced once, knowing just the words that are in it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foreshock.llm.guess_cost import LOOK_ALIKES, PATTERN_LENGTHS, Piece, guess_cost
+from foreshock.llm.frames import document_key, packed, unpacked, with_fields
+from foreshock.llm.guess_cost import DISGUISES, LOOK_ALIKES, SHORTEST_PATTERN, Dictionary, Piece, guess_cost
 from foreshock.llm.tasks import per_row
+from foreshock.operators.joins import SideTable, lookup, union_all
+from foreshock.sources.workspace import materialize
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "strong", "weak")
-SECRETS = "array<struct<kind: string, start: int, end: int, bits: double, pieces: array<string>>>"
+FINDINGS = "array<struct<kind: string, start: int, end: int, value: string, may_be_prose: boolean>>"
+PRICE = "bits double, pieces array<string>, is_secret boolean, is_secret_in_prose boolean"
 
 STRONG_BITS = 40
 MIN_ASSIGNED_LENGTH = 6
 MIN_VALUE_LENGTH = 4
-DICTIONARY_WORDS = 30_000
+
+# A longer run of letters is no word of a language. A long value is searched for words in stretches.
+WORD_LENGTHS = range(SHORTEST_PATTERN, 33)
+STRETCH = 256
 
 ASSIGNED = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{24,}")}
@@ -54,30 +63,72 @@ NAME_WORDS = "the api key token value user name new old".split()
 TEMPLATE = re.compile(r"\$\{.*|\$[A-Z_]+|\{\{.*|\{\w*\}|<.*>|%\(\w+\)s|[A-Za-z_][\w.]*[(\[][\w.]*[)\]]?|[*xX•#._-]+")
 
 
-def frequent_words(documents: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``count`` words that most documents use, commonest first: a dictionary in the corpus's own languages."""
+def ranked_words(documents: DataFrame) -> DataFrame:
+    """A dictionary in the corpus's own languages: each ``word``, and as ``rank`` how many are at least as common."""
     words = documents.select(F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("word"))
-    spellings = words.where(F.length("word").between(PATTERN_LENGTHS[0], PATTERN_LENGTHS[-1])).groupBy("word").count()
+    spellings = words.where(F.length("word").between(WORD_LENGTHS[0], WORD_LENGTHS[-1])).groupBy("word").count()
     # A word of a single document may be the very secret that is looked for.
     shared = spellings.where("count > 1").groupBy(F.lower("word").alias("word")).agg(F.sum("count").alias("uses"))
-    return [row.word for row in shared.orderBy(F.desc("uses"), "word").limit(count).collect()]
+    counted = materialize(shared)
+    # With n uses in all, fewer than the root of 2n counts are distinct, so that ranking them is a small task.
+    rank = F.sum("count").over(Window.orderBy(F.desc("uses"))).alias("rank")
+    ranks = SideTable(counted.groupBy("uses").count().select("uses", rank), row_bytes=32)
+    return ranks.join_to(counted, ["uses"], ["word"]).select("word", "rank")
 
 
-def find_secrets(documents: DataFrame, dictionary: Sequence[str] = ()) -> DataFrame:
+def find_secrets(documents: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """``documents`` with the ``secrets`` in their ``text``, ordered by start and then as in ``KINDS``.
 
     Each has a ``kind``, and ``start`` and exclusive ``end`` in code points. ``assign`` is a value of six characters or
     more that is assigned to a password, secret, token or API key; ``access`` is a cloud access key; ``hex`` is a run
     of 24 or more hexadecimal digits. ``strong`` and ``weak`` are values in any credential context, with the ``bits``
     of their guess cost and the kinds of their ``pieces``. Spans of different kinds may overlap, and no secret is
-    copied into the result. ``dictionary`` lists ordinary words, commonest first; see :func:`frequent_words`.
+    copied into the result. ``dictionary`` has ordinary words in lower case; see :func:`ranked_words`.
 
-    A null or empty text has no secrets. Texts and values of any length are read whole. Rows are scanned one by one, so
-    repeats and nulls in other columns pass through. No rows give no rows.
+    A null or empty text has no secrets. Texts and values of any length are read whole. Repeated rows get equal results,
+    and other columns pass through, nulls included. No rows give no rows.
     """
-    words = dict.fromkeys((*COMMON_PASSWORDS, *STAND_INS, *NAME_WORDS, *dictionary))
-    ranks = {word: rank for rank, word in enumerate(words, 1)}
-    return documents.withColumn("secrets", per_row(lambda text: scan(text or "", ranks), SECRETS, "text"))
+    scanned = documents.select(document_key().alias("key"), F.inline(per_row(scan, FINDINGS, "text")))
+    findings = materialize(scanned.distinct())
+    candidates = findings.where("value IS NOT NULL")
+    prices = SideTable(_price(candidates.select("value").distinct(), dictionary), 64 + 8 * F.octet_length("value"))
+    priced = prices.join_to(candidates, ["value"], ["key"]).where("if(may_be_prose, is_secret_in_prose, is_secret)")
+    strength = F.when(F.col("bits") >= STRONG_BITS, "strong").otherwise("weak")
+
+    secret = F.struct("kind", "start", "end", "bits", "pieces").alias("secret")
+    precedence = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", precedence, secret)))
+    spans = union_all(findings.where("value IS NULL"), priced.withColumn("kind", strength))
+    listed = spans.groupBy("key").agg(in_order["secret"].alias("secrets"))
+    found = SideTable(listed, 64 + 2 * F.octet_length(F.to_json("secrets")))
+    rows = packed(documents, key=document_key(), part=F.spark_partition_id())
+    return unpacked(found.join_to(rows, ["key"], ["part"]).selectExpr("row", "coalesce(secrets, array()) AS secrets"))
+
+
+def _price(values: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """Each ``value`` with the columns of ``PRICE``."""
+    if dictionary is None:
+        informed = values.withColumn("words", F.lit(None).cast("string"))
+    else:
+        known = lookup(materialize(_substrings(values)), dictionary, ["word"], ["digest"], how="inner")
+        words = known.groupBy("digest").agg(F.collect_list(F.struct("word", "rank")).alias("words"))
+        # Should two values share a digest, each merely gets to know some words that are not in it.
+        informed = values.withColumn("digest", F.xxhash64("value")).join(words, "digest", "left")
+    return with_fields(informed, per_row(price, PRICE, "value", "words")).drop("digest", "words")
+
+
+def _substrings(values: DataFrame) -> DataFrame:
+    """The ``digest`` of each value with every ``word`` that may be in it, plainly or in disguise."""
+    shortest, longest = WORD_LENGTHS[0], WORD_LENGTHS[-1]
+    spelling = F.explode(F.array_distinct(F.array(F.lower("value"), F.translate(F.lower("value"), *DISGUISES))))
+    spellings = values.select(F.xxhash64("value").alias("digest"), spelling.alias("spelling"))
+    stretch = F.lit(rf"(?=(\p{{L}}{{{shortest},{STRETCH + longest}}}))\p{{L}}{{1,{STRETCH}}}")
+    stretches = spellings.select("digest", F.explode(F.regexp_extract_all("spelling", stretch)).alias("letters"))
+    last_start = f"least({STRETCH}, length(letters) - {shortest - 1})"
+    starts = stretches.selectExpr("*", f"explode(sequence(1, {last_start})) AS start")
+    tails = starts.selectExpr("digest", f"substr(letters, start, {longest}) AS tail")
+    lengths = tails.selectExpr("*", f"explode(sequence({shortest}, length(tail))) AS length")
+    return lengths.selectExpr("digest", "left(tail, length) AS word").distinct()
 
 
 def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -94,28 +145,32 @@ def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", per_row(cover, "string", "text", "secrets")).drop("secrets")
 
 
-def scan(text: str, ranks: Mapping[str, int]) -> list[tuple]:
+def scan(text: str | None) -> list[tuple]:
+    """The ``FINDINGS`` of a text: the fixed shapes with their kind, and the values in a credential's place."""
+    text = text or ""
     found = [(kind, *match.span(), None, None) for kind, shape in SHAPES.items() for match in shape.finditer(text)]
     lowered = text.lower()
     if any(cue in lowered for cue in CUES):
         assigned = (match for match in ASSIGNED.finditer(text) if len(match[2]) >= MIN_ASSIGNED_LENGTH)
         found += [("assign", *match.span(2), None, None) for match in assigned]
-        found += _priced_values(text, ranks)
-    return sorted(found, key=lambda secret: (secret[1], KINDS.index(secret[0]), secret[2]))
-
-
-def _priced_values(text: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
-    places = {
-        match.span(match.lastindex): context is LOOSE_CONTEXT
-        for context in (LOOSE_CONTEXT, *CONTEXTS)
-        for match in context.finditer(text)
-    }
-    for (start, end), loose in places.items():
-        value = text[start:end]
-        if len(value) >= MIN_VALUE_LENGTH and not TEMPLATE.fullmatch(value):
-            bits, pieces = guess_cost(value, ranks)
-            if _is_secret(pieces, may_be_prose=loose and value.isalpha()):
-                yield "strong" if bits >= STRONG_BITS else "weak", start, end, bits, [piece.kind for piece in pieces]
+        places = {
+            match.span(match.lastindex): context is LOOSE_CONTEXT
+            for context in (LOOSE_CONTEXT, *CONTEXTS)
+            for match in context.finditer(text)
+        }
+        for (start, end), loose in places.items():
+            if end - start >= MIN_VALUE_LENGTH and not TEMPLATE.fullmatch(value := text[start:end]):
+                found.append((None, start, end, value, loose and value.isalpha()))
+    return found
+
+
+def price(value: str, words: list[dict] | None) -> tuple[float, list[str], bool, bool]:
+    """The ``PRICE`` of a value, given the ordinary ``words`` in it. They rank after the common passwords."""
+    listed = {word: rank for rank, word in enumerate((*COMMON_PASSWORDS, *STAND_INS, *NAME_WORDS), 1)}
+    spellings = f"{value.lower()} {value.lower().translate(LOOK_ALIKES)}"
+    ranks = {entry["word"]: len(listed) + entry["rank"] for entry in words or ()}
+    bits, pieces = guess_cost(value, Dictionary(ranks | {word: listed[word] for word in listed if word in spellings}))
+    return bits, [piece.kind for piece in pieces], _is_secret(pieces, False), _is_secret(pieces, True)
 
 
 def _is_secret(pieces: list[Piece], may_be_prose: bool) -> bool:

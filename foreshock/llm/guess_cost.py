@@ -9,17 +9,25 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Mapping
-from functools import lru_cache, partial
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import cache
+from itertools import accumulate, chain, groupby, pairwise
 from typing import NamedTuple
 
-# Guessing which kind of piece comes next. A longer pattern is priced as several pieces.
+# Guessing which kind of piece comes next.
 PIECE_BITS = 2.0
-PATTERN_LENGTHS = range(3, 25)
-CACHED_PIECES = 4096
+SHORTEST_PATTERN = 3
+DATE_LENGTHS = range(4, 11)
 
-LOOK_ALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
+# Repeats and walks have any length. Each may leave this much of either end to a neighbouring piece.
+TRIM = 24
+
+# A repeat with a longer period is found by a stretch of this length that has occurred before.
+SHORT_PERIOD = 8
+
+DISGUISES = "4@31!05$7", "aaeiiosst"
+LOOK_ALIKES = str.maketrans(*DISGUISES)
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " ")
 OTHER_CHARACTERS = 100
 
@@ -46,6 +54,17 @@ KEYS = {
 SHIFTED = set("".join(shifted for _, shifted, _ in KEYBOARD))
 MOVES = {1, -1, 0.5 + 1j, 0.5 - 1j, -0.5 + 1j, -0.5 - 1j}
 
+# A pattern in a value: its start, its end, its bits and its kind.
+Match = tuple[int, int, float, str]
+
+
+class Dictionary:
+    """Words in lower case with their ``ranks``, from 1 for the commonest."""
+
+    def __init__(self, ranks: Mapping[str, int]) -> None:
+        self.ranks = ranks
+        self.openings = {word[:end] for word in ranks for end in range(SHORTEST_PATTERN, len(word) + 1)}
+
 
 class Piece(NamedTuple):
     kind: str
@@ -60,33 +79,95 @@ def character_bits(value: str) -> float:
     return math.log2(max(2, min(size, 16) if used <= set("0123456789abcdef") else size))
 
 
-def cheapest_pattern(text: str, ranks: Mapping[str, int]) -> tuple[float, str] | None:
-    """The bits and kind of the cheapest pattern that makes all of ``text``. ``ranks`` counts words from 1."""
-    options = []
-    lowered = text.lower()
+def patterns(value: str, dictionary: Dictionary) -> Iterator[Match]:
+    return chain(_words(value, dictionary), _dates(value), _walks(value), _repeats(value, dictionary))
+
+
+def _words(value: str, dictionary: Dictionary) -> Iterator[Match]:
+    # A capital whose lower case is longer would shift all places after it.
+    lowered = "".join(character.lower()[0] for character in value)
     for spelling, disguise_bits in ((lowered, 0), (lowered.translate(LOOK_ALIKES), 2)):
-        if spelling in ranks:
-            case_bits = 0 if text == lowered else 1 if text in (text.capitalize(), text.upper()) else len(text)
-            options.append((math.log2(ranks[spelling]) + disguise_bits + case_bits, "word"))
-    if text[0].isdigit() and (YEAR.fullmatch(text) or DATE.fullmatch(text)):
-        options.append((math.log2(LIKELY_YEARS if YEAR.fullmatch(text) else 365 * LIKELY_YEARS), "date"))
-    if (period := (text + text).find(text, 1)) < len(text):
-        unit = text[:period]
-        known = period in PATTERN_LENGTHS and cheapest_pattern(unit, ranks)
-        unit_bits = min(period * character_bits(unit), known[0] if known else math.inf)
-        options.append((unit_bits + math.log2(len(text) / period), "repeat"))
-    if all(KEYS.get(key, math.inf) - KEYS.get(before, -math.inf) in MOVES for before, key in pairwise(text)):
-        moves = [KEYS[key] - KEYS[before] for before, key in pairwise(text)]
-        legs = 1 + sum(move != before for before, move in pairwise(moves))
-        shifts = sum((key in SHIFTED) != (before in SHIFTED) for before, key in pairwise("a" + text))
-        options.append((math.log2(len(KEYS) / 2) + legs * math.log2(len(MOVES) * len(text) / legs) + shifts, "walk"))
-    return min(options, default=None)
-
-
-def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Piece]]:
-    """The bits of the cheapest segmentation of ``value`` and its pieces, in time linear in its length."""
-    blind_bits = character_bits(value)
-    pattern_of = lru_cache(CACHED_PIECES)(partial(cheapest_pattern, ranks=ranks))
+        for start in range(len(value)):
+            end = start + SHORTEST_PATTERN
+            while end <= len(value) and (word := spelling[start:end]) in dictionary.openings:
+                if word in dictionary.ranks:
+                    bits = math.log2(dictionary.ranks[word]) + disguise_bits + _case_bits(value[start:end])
+                    yield start, end, bits, "word"
+                end += 1
+
+
+def _case_bits(word: str) -> int:
+    return 0 if word == word.lower() else 1 if word in (word.capitalize(), word.upper()) else len(word)
+
+
+def _dates(value: str) -> Iterator[Match]:
+    for digits in re.finditer(r"\d[-/._\d]{3,}", value):
+        for start in range(*digits.span()):
+            for end in (start + length for length in DATE_LENGTHS if start + length <= digits.end()):
+                if YEAR.fullmatch(value, start, end):
+                    yield start, end, math.log2(LIKELY_YEARS), "date"
+                elif DATE.fullmatch(value, start, end):
+                    yield start, end, math.log2(365 * LIKELY_YEARS), "date"
+
+
+def _walks(value: str) -> Iterator[Match]:
+    moves = [KEYS.get(key, math.inf) - KEYS.get(before, -math.inf) for before, key in pairwise(value)]
+    turns = [0, *accumulate(move != before for before, move in pairwise(moves))]
+    shifts = [0, *accumulate((key in SHIFTED) != (before in SHIFTED) for before, key in pairwise(value))]
+    first = 0
+    for is_walk, run in groupby(moves, MOVES.__contains__):
+        last = first + sum(1 for _ in run)
+        for start, end in _trimmed(first, last + 1) if is_walk else ():
+            legs = 1 + turns[end - 2] - turns[start]
+            path_bits = math.log2(len(KEYS) / 2) + legs * math.log2(len(MOVES) * (end - start) / legs)
+            yield start, end, path_bits + (value[start] in SHIFTED) + shifts[end - 1] - shifts[start], "walk"
+        first = last
+
+
+def _repeats(value: str, dictionary: Dictionary) -> Iterator[Match]:
+    @cache
+    def unit_bits(unit: str) -> float:
+        inner = chain(_words(unit, dictionary), _dates(unit), _walks(unit))
+        whole = [bits for start, end, bits, _ in inner if end - start == len(unit)]
+        return min([len(unit) * character_bits(unit), *whole])
+
+    for first, stop, period in _periodic_runs(value):
+        for start, end in _trimmed(first, stop):
+            if (copies := (end - start) // period) > 1 and copies * period >= SHORTEST_PATTERN:
+                bits = unit_bits(value[start : start + period]) + math.log2(copies)
+                yield start, start + copies * period, bits, "repeat"
+
+
+def _periodic_runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """Start, end and least period of each maximal stretch that holds its period at least twice, in one pass."""
+    seen_at: dict[str, int] = {}
+    checked_to: dict[int, int] = defaultdict(int)
+    for at in range(len(value)):
+        stretch = value[at : at + SHORT_PERIOD]
+        periods = {*range(1, min(at, SHORT_PERIOD) + 1), at - seen_at.get(stretch, at)} - {0}
+        seen_at[stretch] = at
+        for period in (each for each in periods if value[at] == value[at - each] and at >= checked_to[each]):
+            first, stop = at - period, at
+            while stop < len(value) and value[stop] == value[stop - period]:
+                stop += 1
+            while first and value[first - 1] == value[first - 1 + period]:
+                first -= 1
+            checked_to[period] = stop
+            if stop - first >= 2 * period and value.find(value[first : first + period], first + 1) == first + period:
+                yield first, stop, period
+
+
+def _trimmed(first: int, stop: int) -> Iterator[tuple[int, int]]:
+    for start in range(first, min(first + TRIM + 1, stop)):
+        for end in range(max(stop - TRIM, start + SHORTEST_PATTERN), stop + 1):
+            yield start, end
+
+
+def guess_cost(value: str, dictionary: Dictionary) -> tuple[float, list[Piece]]:
+    """The bits of the cheapest segmentation of ``value`` and its pieces, in time about linear in its length."""
+    blind_bits, ending_at = character_bits(value), defaultdict(set)
+    for start, end, bits, kind in patterns(value, dictionary):
+        ending_at[end].add((start, bits, kind))
     # For each prefix: its least cost, and the start and kind of its last piece.
     best = [(0.0, 0, "")]
     # The least cost of the prefix if it ends inside a brute-force span, and where that span starts.
@@ -94,11 +175,8 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> tuple[float, list[Piece]
     for end in range(1, len(value) + 1):
         cost, start = min(blind, (best[-1][0] + PIECE_BITS, end - 1))
         blind = (cost + blind_bits, start)
-        options = [(*blind, "brute_force")]
-        for start in (end - length for length in PATTERN_LENGTHS if length <= end):
-            if pattern := pattern_of(value[start:end]):
-                options.append((best[start][0] + PIECE_BITS + pattern[0], start, pattern[1]))
-        best.append(min(options))
+        known = [(best[start][0] + PIECE_BITS + bits, start, kind) for start, bits, kind in ending_at.get(end, ())]
+        best.append(min([(*blind, "brute_force"), *known]))
 
     pieces, end = [], len(value)
     while end:
