@@ -17,6 +17,7 @@ from foreshock.llm import (
     simhash,
     site_templates,
     toxicity,
+    urls,
 )
 from foreshock.llm.lexicon import Lexicon, learn_lexicon
 from foreshock.llm.tables import load
@@ -24,6 +25,14 @@ from foreshock.llm.tables import load
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 8
 
+URL_RULES = (
+    urls.Rule("allow", "com", "/"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+)
+
 # A quarter of the labels is never learned from, so that the toxicity scores can be judged on it.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 <=> 2"
 
@@ -31,7 +40,7 @@ HELD_OUT = "crc32(cast(doc_id AS string)) % 4 <=> 2"
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is kept among those of its language and source."""
     return quality.judge_quality(load(spark, data_dir, "documents")).select(
-        "doc_id", *quality.STATISTICS[:5], "base_failed", "kept", "distance", "scope"
+        "doc_id", *quality.STATISTICS[:5], "base_failed", "kept", "distance", "own_weight"
     )
 
 
@@ -49,10 +58,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Whether each page is allowed: by ``URL_RULES``, or else by a classifier that learns from ``labelled`` URLs."""
+    judged = urls.judge_urls(load(spark, data_dir, "pages"), urls.UrlClassifier(labelled), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that have a fixed shape."""
     documents = load(spark, data_dir, "documents")
-    scanned = credentials.find_secrets(documents, credentials.frequent_words(documents))
+    scanned = credentials.find_secrets(documents, credentials.ranked_words(documents))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))

@@ -18,7 +18,7 @@ from foreshock.sources.workspace import materialize
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 2**16
 MAX_EXAMPLES = 100_000
-REGULARISATION = 1e-4
+REGULARISATION = 1e-6
 THRESHOLD = 0.5
 
 
