@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
+    # As on a cluster, the Python workers cannot import the package from the working folder.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
 }
 
 
