@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,14 +80,14 @@ def search(
 
 
 def bag_classes(bags: DataFrame, top: int) -> DataFrame:
-    """One row per class of ``bags`` (``doc_id``, ``m``, ``bag``), with its first ``members``.
+    """One row per class of ``bags`` (``m``, ``bag``, sorted ``members``), with its first ``top`` members.
 
-    Members tie in every score, so only the first ``top`` of them can be listed. Spark drops the others before the
-    shuffle, and a class of any size sends no more than that from each task.
+    Members tie in every score, so no others can be listed, and these lie in the ``top`` lists that begin lowest.
     """
-    hashed = bags.where("doc_id IS NOT NULL AND length(bag) > 0").withColumn("digest", F.xxhash64("m", "bag"))
-    members = F.sort_array(F.collect_list("doc_id")).alias("members")
-    return _first(hashed.select(*CLASS, "doc_id"), CLASS, top, F.col("doc_id")).groupBy(*CLASS).agg(members)
+    named = bags.withColumn("members", F.array_compact("members")).where("size(members) > 0 AND length(bag) > 0")
+    hashed = named.withColumn("digest", F.xxhash64("m", "bag")).select(*CLASS, "members")
+    members = F.slice(F.sort_array(F.flatten(F.collect_list("members"))), 1, top).alias("members")
+    return _first(hashed, CLASS, top, F.col("members")[0]).groupBy(*CLASS).agg(members)
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
@@ -103,38 +102,36 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
 
 
 def _search_block(documents: DataFrame, block: QueryBlock, items: DataFrame, top: int, scoring: Bm25) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(block)
-
-    def count_terms(texts: pa.Array) -> pa.Array:
-        return shared.value.bags(texts)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from block.tally(*batch.columns, top).to_batches()
 
-    counted = F.arrow_udf(count_terms, "n bigint, bag binary")(utf8("text")).alias("counted")
-    bags = materialize(documents.select(F.col("doc_id").cast("bigint"), counted).select("doc_id", "counted.*"))
-    n_documents, n_terms = bags.agg(F.count_if(F.col("n") > 0), F.sum("n")).fillna(0).first()
+    # However many copies a text has, each batch of documents stores and shuffles its bag once.
+    texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
+    bags = materialize(texts.mapInArrow(tally, "n bigint, bag binary, documents bigint, members array<bigint>"))
+    n_documents, n_terms = bags.where("n > 0").selectExpr("sum(documents)", "sum(n * documents)").fillna(0).first()
     weights = scoring.weights(n_documents, _document_frequencies(bags, len(block.vocabulary)))
 
     classes = bag_classes(bags.withColumn("m", scoring.length_norm(n_documents, n_terms)), top)
-    scored = _score(classes, shared, weights, scoring, top, items.schema["item_id"].dataType.simpleString())
+    scored = _score(classes, block, weights, scoring, top, items.schema["item_id"].dataType.simpleString())
     # A class that is beaten by so many classes is beaten by their first members, so none of its own can be listed.
     best = _first(scored, ["item_id"], top, F.desc("score"), F.col("members")[0])
     expanded = best.select("item_id", "score", F.explode("members").alias("doc_id"))
     ranked = _first(expanded, ["item_id"], top, F.desc("score"), F.col("doc_id"))
-    found = materialize(ranked.select("item_id", "rank", "doc_id", "score"))
-    shared.unpersist()
-    return found
+    return materialize(ranked.select("item_id", "rank", "doc_id", "score"))
 
 
 def _document_frequencies(bags: DataFrame, size: int) -> np.ndarray:
-    """How many bags hold each of the ``size`` terms. A task sends one count per term."""
+    """How many documents hold each of the ``size`` terms. A task sends one count per term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(size, np.int64)
         for batch in batches:
-            for _, _, terms, _ in unpack_bags(batch["bag"]):
-                np.add.at(holders, terms, 1)
+            for rows, owners, terms, _ in unpack_bags(batch["bag"]):
+                np.add.at(holders, terms, batch["documents"][rows].to_numpy()[owners])
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    counts = bags.select("bag").mapInArrow(count, "term bigint, holders bigint")
+    counts = bags.select("bag", "documents").mapInArrow(count, "term bigint, holders bigint")
     summed = counts.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     frequencies = np.zeros(size, np.int64)
     frequencies[summed["term"].to_numpy()] = summed["holders"].to_numpy()
@@ -142,13 +139,11 @@ def _document_frequencies(bags: DataFrame, size: int) -> np.ndarray:
 
 
 def _score(
-    classes: DataFrame, shared: Broadcast, weights: np.ndarray, scoring: Bm25, top: int, id_type: str
+    classes: DataFrame, block: QueryBlock, weights: np.ndarray, scoring: Bm25, top: int, id_type: str
 ) -> DataFrame:
     """From each task, its ``top`` classes for each query: ``item_id``, ``score`` and ``members``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = shared.value
-
         def score_tables() -> Iterator[tuple[np.ndarray, pa.Array]]:
             for batch in batches:
                 for rows, owners, terms, tf in unpack_bags(batch["bag"]):

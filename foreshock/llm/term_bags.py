@@ -43,8 +43,15 @@ class QueryBlock:
         listed, self._askers = np.unique(np.stack([numbers, queries]), axis=1)
         self._first_asker = np.searchsorted(listed, np.arange(len(self.vocabulary) + 1))
 
-    def bags(self, texts: pa.Array) -> pa.StructArray:
-        """For each text, ``n``, the number of all its terms, and the ``bag`` of those in the vocabulary."""
+    def tally(self, ids: pa.Array, texts: pa.Array, top: int) -> pa.Table:
+        """One row per length ``n`` and ``bag`` among ``texts``: its number of ``documents`` and first ``members``."""
+        counted = pa.table([ids, *self._count(texts)], ["doc_id", "n", "bag"]).sort_by("doc_id")
+        alike = counted.group_by(["n", "bag"], use_threads=False).aggregate([([], "count_all"), ("doc_id", "list")])
+        members = pc.list_slice(alike["doc_id_list"], 0, top)
+        return pa.table([alike["n"], alike["bag"], alike["count_all"], members], ["n", "bag", "documents", "members"])
+
+    def _count(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """For each text, the number of all its terms, and the bag of those in the vocabulary."""
         lengths, bags = np.zeros(len(texts), np.int64), [pa.array([], pa.binary())]
         for rows, data, offsets in stretches(texts, TEXT_BYTES):
             (terms, owners), count = split_terms(data, offsets), len(offsets) - 1
@@ -54,7 +61,7 @@ class QueryBlock:
             pairs = np.rec.fromarrays([uses & 0xFFFFFFFF, tf], PAIR)
             starts = (PAIR.itemsize * np.searchsorted(uses, np.arange(count + 1) << 32)).astype(np.int32)
             bags.append(pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, (starts, pairs))]))
-        return pa.StructArray.from_arrays([lengths, pa.concat_arrays(bags)], ["n", "bag"])
+        return lengths, pa.concat_arrays(bags)
 
     def add_up(
         self, count: int, owners: np.ndarray, terms: np.ndarray, gains: np.ndarray
