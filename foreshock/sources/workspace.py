@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from foreshock.session import is_local
 
@@ -36,6 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, figure: Column) -> tuple[DataFrame, object]:
+    """As :func:`materialize`, with an aggregate that is observed on the way and so takes no job of its own."""
+    observation = Observation()
+    return materialize(rows.observe(observation, figure.alias("figure"))), observation.get["figure"]
+
+
 def as_table(rows: DataFrame) -> DataFrame:
     """As :func:`materialize`, in Parquet: far smaller for wide rows, and each reader takes only its own columns.
 

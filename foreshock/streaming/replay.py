@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foreshock.operators.joins import union_all
 from foreshock.session import run_together
 from foreshock.sources.folders import Folder
+from foreshock.sources.tables import use_all_cores
 
 SLICES_SETTING = "spark.foreshock.replaySlices"
 DEFAULT_SLICES = 2
@@ -41,7 +42,7 @@ class Replay:
         run_together(self._spark, *[partial(self._stage, name, slice_no) for name in tables])
 
     def _stage(self, name: str, slice_no: Column) -> None:
-        staged = self._tables[name].withColumn("slice", slice_no)
+        staged = use_all_cores(self._tables[name]).withColumn("slice", slice_no)
         staged.write.partitionBy("slice").parquet(f"{self._folder}/staged/{name}")
         Folder(self._spark, self.path(name)).create()
 
