@@ -30,6 +30,7 @@ from foreshock.streaming.micro_batches import Progress, sum_up_progress
 from foreshock.streaming.positions import ENDS_SCHEMA, PARTITION, StoredPositions, with_lag
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
+from foreshock.streaming.triggers import Triggers, sum_up_triggers
 from foreshock.streaming.visits import Visits
 
 BATCH_MESSAGES = 2**26
@@ -102,12 +103,14 @@ def catch_up(
 
 def show_lag(spark: SparkSession, responses_topic: str, stats_topic: str, job_dir: str) -> None:
     """Show an aggregator's position in each partition and how far that is behind, whether or not it is running."""
-    ends = [
-        (name, partition_no, end)
-        for name, location in ((RESPONSES.name, responses_topic), (STATS.name, stats_topic))
-        if (topic := PartitionedTopic.find(spark, location))
-        for partition_no, end in enumerate(topic.end_offsets())
-    ]
+
+    def end_offsets(location: str) -> dict[int, int]:
+        if kafka.is_kafka(location):
+            return Triggers(spark, f"{job_dir}/triggers").kafka_ends(kafka.split_location(location)[1])
+        return dict(enumerate(topic.end_offsets())) if (topic := PartitionedTopic.find(spark, location)) else {}
+
+    locations = {RESPONSES.name: responses_topic, STATS.name: stats_topic}
+    ends = [(name, *end) for name, location in locations.items() for end in end_offsets(location).items()]
     lags = with_lag(StoredPositions.of_job(spark, job_dir).read(), spark.createDataFrame(ends, ENDS_SCHEMA))
     lags.orderBy(*PARTITION).show(lags.count())
 
@@ -125,7 +128,7 @@ def train(
 ) -> None:
     """Keep training the three models of each series from the feed, saving versions as they fill."""
     job = Trainer(spark, job_dir, model_dir, save_every)
-    job.start(_feed(spark, feed_source, job_dir, TRAIN, timed, folder_topic), every).awaitTermination()
+    job.run(_feed(spark, feed_source, job_dir, TRAIN, timed, folder_topic), every)
     if input_ends:
         job.save_unsaved()
 
@@ -149,7 +152,7 @@ def watch(
     When the input ends, this writes and returns the final report.
     """
     job = Watcher(spark, job_dir, model_dir, threshold, lookahead, limit_ms, models=models)
-    job.start(_feed(spark, feed_source, job_dir, TEST, timed, folder_topic), every).awaitTermination()
+    job.run(_feed(spark, feed_source, job_dir, TEST, timed, folder_topic), every)
     return job.finish() if input_ends else None
 
 
@@ -165,17 +168,18 @@ def run_chain(
 ) -> None:
     """Train on a fault-free feed, then aggregate the two topics and watch the records that this publishes."""
     chain = Chain(spark, job_dir, responses_topic, stats_topic, start)
-    chain.trainer.start(_feed(spark, training_feed, chain.trainer.job_dir, TRAIN, timed=True)).awaitTermination()
+    chain.trainer.run(_feed(spark, training_feed, chain.trainer.job_dir, TRAIN, timed=True))
     chain.monitor(every, input_ends)
 
 
 def show_progress(spark: SparkSession, job_dir: str) -> None:
     """Show the rows and times of a stream's batches so far, or of each stream of a chain."""
-    folders = [f"{job_dir}{stage}/progress" for stage in ("", *(f"/{name}" for name in STAGES))]
-    tables = [table.read() for table in (Progress(spark, folder) for folder in folders) if table.numbers()]
-    if not tables:
+    folders = [job_dir, *(f"{job_dir}/{stage}" for stage in STAGES)]
+    streams = [folder for folder in folders if Progress(spark, f"{folder}/progress").numbers()]
+    if not streams:
         raise FileNotFoundError(f"No stream has finished a batch in {job_dir}")
-    sum_up_progress(union_all(*tables)).show()
+    sum_up_progress(union_all(*[Progress(spark, f"{folder}/progress").read() for folder in streams])).show()
+    sum_up_triggers(union_all(*[Triggers(spark, f"{folder}/triggers").read() for folder in streams])).show()
 
 
 def show_latency(spark: SparkSession, job_dir: str, slowest: int = 20) -> None:
@@ -194,28 +198,28 @@ def announce_violations(
 ) -> None:
     """Write a notice for each request that reaches the response-time limit."""
     messages = _messages(spark, responses_topic, job_dir, start)
-    ViolationNotices(spark, job_dir, limit_ms).start(messages, every).awaitTermination()
+    ViolationNotices(spark, job_dir, limit_ms).run(messages, every)
 
 
 def roll_up(
     spark: SparkSession, responses_topic: str, job_dir: str, start: str = LATEST, every: str | None = None
 ) -> None:
     """Track each series' traffic over the last minute, refreshed every ten seconds."""
-    SlidingRollup(spark, job_dir).start(_messages(spark, responses_topic, job_dir, start), every).awaitTermination()
+    SlidingRollup(spark, job_dir).run(_messages(spark, responses_topic, job_dir, start), every)
 
 
 def dedupe_samples(
     spark: SparkSession, stats_topic: str, job_dir: str, start: str = LATEST, every: str | None = None
 ) -> None:
     """Pass on at most one host sample per series and second."""
-    FirstSamples(spark, job_dir).start(_messages(spark, stats_topic, job_dir, start), every).awaitTermination()
+    FirstSamples(spark, job_dir).run(_messages(spark, stats_topic, job_dir, start), every)
 
 
 def upsert_samples(
     spark: SparkSession, stats_topic: str, job_dir: str, start: str = LATEST, every: str | None = None
 ) -> None:
     """Keep a table of the last host sample per series and second up to date."""
-    LatestSamples(spark, job_dir).start(_messages(spark, stats_topic, job_dir, start), every).awaitTermination()
+    LatestSamples(spark, job_dir).run(_messages(spark, stats_topic, job_dir, start), every)
 
 
 def count_messages(
@@ -235,7 +239,7 @@ def cut_visits(
 ) -> None:
     """Cut each client's requests into visits at long pauses."""
     requests = stream_table(spark, request_log_dir, "request_log")
-    Visits(spark, job_dir, max_pause_s).start(requests, every).awaitTermination()
+    Visits(spark, job_dir, max_pause_s).run(requests, every)
 
 
 def learn_transitions(
@@ -243,7 +247,7 @@ def learn_transitions(
 ) -> None:
     """Merge arriving training readings into the stored seven-step transition model."""
     readings = stream_table(spark, readings_dir, "sensor_rows")
-    TransitionLearner(spark, job_dir, model_dir).start(readings, every).awaitTermination()
+    TransitionLearner(spark, job_dir, model_dir).run(readings, every)
 
 
 def alarm_on_novelty(
@@ -256,7 +260,7 @@ def alarm_on_novelty(
 ) -> None:
     """Raise an alarm for each arriving test reading that surprises the saved transition model."""
     readings = stream_table(spark, readings_dir, "sensor_rows")
-    NoveltyAlarms(spark, job_dir, model_dir, threshold).start(readings, every).awaitTermination()
+    NoveltyAlarms(spark, job_dir, model_dir, threshold).run(readings, every)
 
 
 def settle_alarms(

@@ -51,8 +51,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def stream_files(spark: SparkSession) -> DataStreamReader:
     """A reader of the files that appear below a folder.
 
-    With ``spark.foreshock.batchBytes`` set, a backlog is taken in several micro-batches, oldest file first. A stream
-    that relies on order then needs each series' files to have been written one after the other in that order.
+    With ``spark.foreshock.batchBytes`` set, a backlog is taken in several micro-batches, oldest file first. Streams
+    other than the aggregator then need each series' files to have been written one after the other, in its order.
     """
     reader, limit = spark.readStream.option("recursiveFileLookup", True), batch_bytes(spark)
     return reader if limit is None else reader.option("maxBytesPerTrigger", limit)

@@ -12,6 +12,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timezone
 from functools import partial
 
@@ -25,6 +26,7 @@ from foreshock.sources.storage import AppendedTable, State
 from foreshock.sources.workspace import materialize
 from foreshock.streaming.latency import Timings
 from foreshock.streaming.redelivery import HighWaterMarks
+from foreshock.streaming.triggers import Triggers
 
 log = logging.getLogger(__name__)
 
@@ -83,14 +85,23 @@ class MicroBatchJob(ABC):
         self.spark = spark
         self.job_dir = job_dir
         self.progress = Progress(spark, f"{job_dir}/progress")
+        self.triggers = Triggers(spark, f"{job_dir}/triggers")
         self.timings = Timings(spark, f"{job_dir}/timings")
         self.marks = HighWaterMarks(spark, f"{job_dir}/marks")
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at the interval ``every``, or else take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.option("checkpointLocation", f"{self.job_dir}/checkpoint")
-        return writer.trigger(**trigger).outputMode("update").foreachBatch(self._measured).start()
+        writer = self.prepare(rows).writeStream.trigger(**trigger).outputMode("update").foreachBatch(self._measured)
+        return writer.start(queryName=self.job_dir, checkpointLocation=f"{self.job_dir}/checkpoint")
+
+    def run(self, rows: DataFrame, every: str | None = None) -> None:
+        """As :meth:`start`, but wait until the stream has stopped, and keep its ``triggers``."""
+        with self.recording_triggers():
+            self.start(rows, every).awaitTermination()
+
+    def recording_triggers(self) -> AbstractContextManager:
+        return self.triggers.recording(self.stage, self.job_dir)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of the job that is done on the stream itself, before it is handed over in batches."""
@@ -123,12 +134,12 @@ class DrainingJob(MicroBatchJob):
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         # A drain that was cut short is finished first, or the next batch would build on half of it.
-        if self._drains.next_number() > self.progress.next_number():
+        if (step := self._drains.last_before(None)) is not None and not self.progress.has(step):
             self.drain()
         return super().start(rows, every)
 
     def run(self, rows: DataFrame, every: str | None = None, input_ends: bool = False) -> None:
-        self.start(rows, every).awaitTermination()
+        super().run(rows, every)
         if input_ends:
             self.drain()
 

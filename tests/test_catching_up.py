@@ -17,7 +17,8 @@ from foreshock.sources.partitioned import PartitionedTopic
 from foreshock.sources.tables import MESSAGE_SCHEMA
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.micro_batches import Progress
-from foreshock.streaming.positions import Position
+from foreshock.streaming.positions import Position, Positions, StoredPositions
+from foreshock.streaming.triggers import Triggers
 from tests.comparing import assert_same_rows
 from tests.inboxes import EARLIEST, age_in_order_of_name, progress
 from tests.made_up import instant, write_table
@@ -51,6 +52,18 @@ def test_a_server_whose_file_comes_a_batch_later_loses_nothing(request, response
     assert progress(spark, job_dir, "rows_in", "rows_skipped") == (400, 0)
 
 
+def test_files_that_overlap_in_time_give_the_same_records_one_by_one(file_by_file, responses, stats, job_dir):
+    sinks = f"{job_dir}/topic", f"{job_dir}/archive"
+    for inbox, form in zip((responses, stats), PAYLOADS.values()):
+        for epochs in ([*range(50), *range(51, 100, 2)], range(50, 100, 2)):
+            inbox.send(*[(epoch, form.format(epoch)) for epoch in epochs], series="a")
+        age_in_order_of_name(inbox.path)
+    live.aggregate(file_by_file, responses.path, stats.path, *sinks, job_dir, **EARLIEST)
+    assert_same_rows(feed.read_archive(file_by_file, sinks[1]).collect(), records_of("a", range(94)))
+    steps = Progress(file_by_file, f"{job_dir}/progress").read().orderBy("step")
+    assert steps.select("rows_in", "rows_out").collect() == [(150, 45), (50, 49)]
+
+
 def test_a_partition_that_is_an_hour_late_and_out_of_order_changes_no_record(default_spark, tmp_path, job_dir, crash):
     spark, folders = default_spark, [str(tmp_path / name) for name in (*PAYLOADS, "topic", "archive")]
     # The junk and the late message are made up for the test.
@@ -137,6 +150,16 @@ def test_what_would_lose_messages_or_exceed_the_limit_is_refused(default_spark,
         PartitionedTopic.create_in(spark, topic.path, partitions=3)
 
 
+def test_the_lag_behind_kafka_comes_from_sparks_last_report(default_spark, job_dir, capsys):
+    source = {"description": "KafkaV2[Subscribe[hosts]]", "latestOffset": {"hosts": {"0": 70, "1": 9}}}
+    report = {"batchId": 0, "timestamp": "2025-01-01T00:00:00.000Z", "durationMs": {"addBatch": 5}, "sources": [source]}
+    Triggers(default_spark, f"{job_dir}/triggers").add("aggregate", report)
+    StoredPositions.of_job(default_spark, job_dir).keep(Positions.starting_at({"stats": [30, 9]}), 0)
+    live.show_lag(default_spark, "kafka://broker:9092/times", "kafka://broker:9092/hosts", job_dir)
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|stats|0|30|NULL|0|0|70|40|" in shown and "|stats|1|9|NULL|0|0|9|0|" in shown
+
+
 def test_kafka_is_asked_to_limit_its_batches():
     assert kafka.reader_options("kafka://broker:9092/stats", "earliest", 500)["maxOffsetsPerTrigger"] == "500"
     assert "maxOffsetsPerTrigger" not in kafka.reader_options("kafka://broker:9092/stats", "earliest")

@@ -17,6 +17,7 @@ from foreshock.plans.streams_sql import AGGREGATOR_STREAM
 from foreshock.streaming.chain import chain_timings
 from foreshock.streaming.latency import Timings, latency_percentiles
 from foreshock.streaming.learning import Watcher
+from foreshock.streaming.triggers import Triggers
 from tests.comparing import assert_same_rows
 from tests.inboxes import EARLIEST, feed_line, write_lines
 from tests.made_up import instant
@@ -77,6 +78,8 @@ def test_waiting_and_a_slow_batch_show_in_the_records_that_they_held_up(
     assert {stage: row.records for stage, row in report.items()} == dict(train=30, aggregate=24, watch=24, total=24)
     assert report["aggregate"].p50_ms < HOUR_MS < report["aggregate"].p95_ms
     assert 2000 < report["watch"].p50_ms <= report["watch"].max_ms < HOUR_MS
+    triggers = Triggers(default_spark, f"{job_dir}/aggregate/triggers").read().orderBy("started_at").collect()
+    assert [row.batch for row in triggers] == [0, 1] and all(row.working_ms > row.logging_ms > 0 for row in triggers)
     cli.main(["latency", job_dir, "--slowest=1"])
     assert "|total|web|24|" in capsys.readouterr().out.replace(" ", "")
 
