@@ -113,9 +113,14 @@ class Classifiers:
         return left.cogroup(right).applyInArrow(apply, FORECAST_SCHEMA)
 
 
-def calibration(forecasts: DataFrame) -> DataFrame:
+def reliability(forecasts: DataFrame) -> DataFrame:
+    """:func:`calibration` per tenth of confidence, which shows whether bold and timid forecasts are each as honest."""
+    return calibration(forecasts, F.expr("int(least(floor(10 * confidence), 9) * 10) AS confidence_from_pct"))
+
+
+def calibration(forecasts: DataFrame, by: Column | str = "step") -> DataFrame:
     """Per model and step: the log loss beside that of plain counts, and the mean confidence beside the share right."""
-    return forecasts.where("actual_bucket IS NOT NULL").groupBy("model", "step").agg(
+    return forecasts.where("actual_bucket IS NOT NULL").groupBy("model", by).agg(
         F.count("*").alias("forecasts"),
         F.avg(-F.log("actual_probability")).alias("log_loss"),
         F.avg(-F.log("counted_probability")).alias("counted_log_loss"),

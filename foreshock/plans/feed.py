@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foreshock.jobs import ingest, learning
+from foreshock.models import confidence
 from foreshock.models.load_models import CPU_MODEL
 from foreshock.operators import audits, faults, service_levels
 from foreshock.operators.readings import TEST, TRAIN
@@ -34,6 +35,17 @@ def _feed_and_models(spark: SparkSession, data_dir: str, versions: int = 1) -> t
     return test_feed, model_dir
 
 
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test feed under the classifiers that were fitted on the training feed and saved."""
+    folder = scratch_folder(spark, "confidence")
+    test_feed, _ = run_together(
+        spark,
+        lambda: _feed_files(spark, data_dir, TEST),
+        lambda: learning.fit_confidence(spark, _feed_files(spark, data_dir, TRAIN), f"{folder}/models"),
+    )
+    return learning.forecast_with_confidence(spark, test_feed, f"{folder}/models", folder)
+
+
 def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's complete lines as typed records, numbered per series and phase."""
     return ingest.load_feed(spark, table_path(data_dir, "feed_lines"), scratch_folder(spark, "feed"))
@@ -76,14 +88,12 @@ def saved_model_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_forecast_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast of the trained models with its confidence, and the probability that they gave to what came."""
-    folder = scratch_folder(spark, "confidence")
-    test_feed, _ = run_together(
-        spark,
-        lambda: _feed_files(spark, data_dir, TEST),
-        lambda: learning.fit_confidence(spark, _feed_files(spark, data_dir, TRAIN), f"{folder}/models"),
-    )
-    forecasts = learning.forecast_with_confidence(spark, test_feed, f"{folder}/models", folder)
-    return forecasts.where("actual_bucket IS NOT NULL").drop("counted_probability")
+    return _forecasts(spark, data_dir).where("actual_bucket IS NOT NULL").drop("counted_probability")
+
+
+def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the trained models' forecasts come true at each level of confidence, to see from where to trust one."""
+    return confidence.reliability(_forecasts(spark, data_dir))
 
 
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,11 @@ def close_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_sweep(_messages(spark, data_dir))
 
 
+def closing_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What closing by time and by count each publish and drop per series, to choose between the two."""
+    return lateness.compare_closing_rules(_messages(spark, data_dir))
+
+
 def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-second table after late messages were merged in, with what they did to each second."""
     return aggregation.merge_late(spark, *_topic_paths(data_dir), scratch_folder(spark, "corrected"))

@@ -34,6 +34,13 @@ TIMED_MESSAGES = f"""(
                     max(epoch) OVER (PARTITION BY series_id) AS final_epoch
           FROM {VALID_MESSAGES}))"""
 
+CLOSED_BY_COUNT = f"""(
+    WITH opened AS (SELECT series_id, epoch, min(arrived_at) AS opened_at FROM {VALID_MESSAGES} GROUP BY ALL)
+    SELECT series_id, epoch, (SELECT later.opened_at FROM opened later
+                              WHERE later.series_id = own.series_id AND later.epoch > own.epoch
+                              ORDER BY later.opened_at LIMIT 1 OFFSET 4) AS closed_at
+    FROM opened own)"""
+
 
 def _response_figures(messages: str) -> str:
     return f"""(
@@ -148,3 +155,16 @@ correlations AS (
 SELECT series_id, lead_s, pairs,
        if(abs(by_cpu) < 1e-9, 0, by_cpu) AS cpu_corr, if(abs(by_mem) < 1e-9, 0, by_mem) AS mem_corr
 FROM correlations"""
+
+CLOSING_RULE_LOSSES = f"""
+WITH judged AS (
+    SELECT series_id, 'time' AS close_by, epoch, topic, late, epoch + 5 <= final_epoch AS closed FROM {TIMED_MESSAGES}
+    UNION ALL
+    SELECT series_id, 'count', epoch, topic, coalesce(arrived_at > closed_at, false), closed_at IS NOT NULL
+    FROM {VALID_MESSAGES} JOIN {CLOSED_BY_COUNT} USING (series_id, epoch))
+SELECT series_id, close_by, count(*) FILTER (closed AND topics = 2) AS records,
+       count(*) FILTER (NOT closed) AS open_seconds, sum(lost)::BIGINT AS dropped
+FROM (SELECT series_id, close_by, epoch, closed, count(DISTINCT topic) FILTER (NOT late) AS topics,
+             count(*) FILTER (late) AS lost
+      FROM judged GROUP BY ALL)
+GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 from foreshock.plans.detectors_sql import LABELLED, LABEL_COUNTS
 from foreshock.plans.messages_sql import (
+    CLOSED_BY_COUNT,
     TIMED_MESSAGES,
     VALID_MESSAGES,
     VALID_RESPONSES,
@@ -17,12 +18,7 @@ WITH kept AS (SELECT * FROM {TIMED_MESSAGES} WHERE NOT late AND epoch + 5 <= fin
 {records_of("kept")}"""
 
 CLOSE_BY_COUNT_STREAM = f"""
-WITH opened AS (SELECT series_id, epoch, min(arrived_at) AS opened_at FROM {VALID_MESSAGES} GROUP BY ALL),
-closed AS (
-    SELECT series_id, epoch, (SELECT later.opened_at FROM opened later
-                              WHERE later.series_id = own.series_id AND later.epoch > own.epoch
-                              ORDER BY later.opened_at LIMIT 1 OFFSET 4) AS closed_at
-    FROM opened own),
+WITH closed AS {CLOSED_BY_COUNT},
 kept AS (SELECT * FROM {VALID_MESSAGES} JOIN closed USING (series_id, epoch) WHERE arrived_at <= closed_at)
 SELECT * FROM closed JOIN ({records_of("kept")}) USING (series_id, epoch)"""
 

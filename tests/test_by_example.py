@@ -266,6 +266,13 @@ EXPECTED = {
     "confusion_stats": [("web", 1, 4, 1, 1, 2, 0, 0.0, 0.75, 0.5, 1.0, 2 / 3)],
     "score_ranking_quality": [(1, 1, 2, 1.0, 1.0)],
     "alarm_outcomes_stream": [("web", 1, 3, "FP", 54, None), ("web", 1, 4, "TP", 54, 0)],
+    "match_alarms_feedback_stream": [
+        ("web", 1, "alarm", 3, None, None, "FP"),
+        ("web", 1, "alarm", 4, 54, 50, "TP"),
+        ("web", 1, "violation", 54, 4, 50, "warned"),
+    ],
+    "closing_rule_losses": [("web", "time", 2, 1, 1), ("web", "count", 0, 5, 0)],
+    "context_tree_forecast": [(at, "web", 0, 4, 48, 0.5) for at in (4, 5, 7)],
     "injection_detection": [(2, 1, None, None, None, "quiet"), (3, 1, None, 54, None, "missed")],
     "running_horizon_error": [
         ("web", 1, 1, 1, [0] * 7, [None] * 7),

@@ -29,6 +29,7 @@ CELLS = st.lists(st.tuples(st.integers(0, 1), st.integers(0, 4), BUCKET, BUCKET,
 def start_queries(odd, recorded):
     for results in (odd, recorded):
         results.start("trained_forecast_confidence")
+    odd.start("forecast_reliability")
 
 
 def records(spark, **loads: list[float]):
@@ -98,3 +99,12 @@ def test_confidence_is_calibrated_and_beats_the_plain_counts_on_the_test_feed(re
         assert rows.confidence.mean() == pytest.approx((rows.forecast_bucket == rows.actual_bucket).mean(), abs=0.04)
     for _, rows in both.groupby(["model", "step"]):
         assert np.log(rows.actual_probability).mean() > np.log(rows.counted_probability).mean()
+
+
+def test_reliability_sorts_every_forecast_into_its_tenth_of_confidence(odd):
+    forecasts = odd.frame("trained_forecast_confidence")
+    expected = [
+        (*key, len(rows), rows.confidence.mean(), (rows.forecast_bucket == rows.actual_bucket).mean())
+        for key, rows in forecasts.groupby(["model", (10 * forecasts.confidence).astype(int) * 10])
+    ]
+    assert_same_rows([(*row[:3], *row[5:]) for row in odd.rows("forecast_reliability")], expected)
