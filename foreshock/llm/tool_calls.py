@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,10 @@ from foreshock.sources.workspace import as_table
 IDENTIFIER = ["conversation", "call_id"]
 # What tells events apart. The number comes first, because Spark sorts by one far faster than by a struct.
 EVENT = ["digest", "origin"]
+
+# A task keeps the schemas that it has parsed. With ``lru_cache``, it would have to import this package to find them.
 CACHED_SCHEMAS = 256
+_parsed_schemas: dict[str, object] = {}
 
 PROBLEMS = {
     "missing_id": "kind != 'text' AND call_id IS NULL",
@@ -177,9 +179,12 @@ def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[list[s
         return references, ["bad_schema"]
 
 
-@lru_cache(CACHED_SCHEMAS)
 def _read_schema(schema: str) -> object:
-    return parse(schema)
+    if schema not in _parsed_schemas:
+        if len(_parsed_schemas) == CACHED_SCHEMAS:
+            _parsed_schemas.clear()
+        _parsed_schemas[schema] = parse(schema)
+    return _parsed_schemas[schema]
 
 
 def _read_arguments(arguments: str | None) -> tuple[object, list[str] | None]:
