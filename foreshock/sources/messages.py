@@ -39,11 +39,11 @@ class Topic:
         fields = {name: F.when(F.col("status") == VALID, self._field(name)) for name in self.fields}
         return messages.withColumn("status", status).withColumns(fields).withColumn("ts", F.timestamp_seconds("epoch"))
 
-    def valid(self, messages: DataFrame) -> DataFrame:
-        """The valid messages, with typed fields in place of the payload."""
+    def valid(self, messages: DataFrame, *further: str) -> DataFrame:
+        """The valid messages, with typed fields in place of the payload, and any ``further`` of their columns."""
         usable = messages.where(F.col("series_id").isNotNull() & self._well_formed() & self._in_range())
         fields = [self._field(name).alias(name) for name in self.fields]
-        return usable.select(F.lit(self.name).alias("topic"), "msg_id", "series_id", "arrived_at", *fields)
+        return usable.select(F.lit(self.name).alias("topic"), "msg_id", "series_id", "arrived_at", *fields, *further)
 
     def payload(self) -> Column:
         """The payload for a row that has the topic's fields as columns."""

@@ -14,6 +14,7 @@ from foreshock.sources import topics
 from foreshock.sources.messages import RESPONSES, STATS, VALID, VALID_STATS_SCHEMA, Topic, arrival_rank
 from foreshock.sources.storage import MergedTable, UniqueTable
 from foreshock.streaming.micro_batches import Handled, MicroBatchJob
+from foreshock.streaming.redelivery import numbering_of, without_repeats
 
 
 def _handled(topic: Topic, batch: DataFrame, written: DataFrame) -> Handled:
@@ -84,6 +85,8 @@ class SlidingRollup(MicroBatchJob):
     Messages whose clock is more than ``max_skew_s`` off are dropped. The rest can be at most twice that out
     of order, so a watermark of that length frees old windows without ever losing a message. Spark itself keeps the
     windows, so the rows that this stream's progress counts are updates of windows.
+
+    A numbered message counts once. Its number is forgotten only when a repeat would be dropped for its clock anyway.
     """
 
     stage = "rollup"
@@ -110,10 +113,11 @@ class SlidingRollup(MicroBatchJob):
         plausible = F.abs(F.unix_seconds("arrived_at") - F.col("epoch")) <= self._max_skew_s
         slow = F.count_if(F.col("response_ms") >= self._limit_ms)
         return (
-            RESPONSES.valid(rows)
+            RESPONSES.valid(rows, *numbering_of(rows))
             .where(plausible)
             .withColumn("ts", F.timestamp_seconds("epoch"))
             .withWatermark("ts", f"{2 * self._max_skew_s + 1} seconds")
+            .transform(without_repeats, "ts")
             .groupBy("series_id", F.window("ts", f"{self._width_s} seconds", f"{self._slide_s} seconds"))
             .agg(
                 F.count("*").alias("requests"),

@@ -14,6 +14,22 @@ SOURCE = ["sender", "series_id"]
 IS_NUMBERED = "sender IS NOT NULL AND series_id IS NOT NULL AND seq IS NOT NULL"
 
 
+def numbering_of(messages: DataFrame) -> list[str]:
+    """The columns that tell a repeat; none if the topic has no numbers."""
+    return [name for name in ("sender", "seq") if name in messages.columns]
+
+
+def without_repeats(messages: DataFrame, time: str) -> DataFrame:
+    """A stream with each numbered message once, for a job that aggregates before it is handed its batches.
+
+    The column ``time`` must have a watermark and be the same in a repeat. Spark keeps a number until that has passed.
+    """
+    if not numbering_of(messages):
+        return messages
+    keyed = messages.withColumn("unnumbered", F.when(~F.expr(IS_NUMBERED), F.col("msg_id")))
+    return keyed.dropDuplicates([*SOURCE, "seq", "unnumbered", time]).drop("unnumbered")
+
+
 class HighWaterMarks(State):
     """Per sender and series: the highest number taken, and how many messages came and how many were repeats.
 

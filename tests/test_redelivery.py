@@ -18,6 +18,7 @@ from foreshock.sources.storage import read_latest
 from foreshock.sources.tables import MESSAGE_SCHEMA, NUMBERED_SCHEMA
 from foreshock.sources.topics import Publisher
 from foreshock.streaming.learning import Watcher
+from foreshock.streaming.messages import SlidingRollup
 from foreshock.streaming.redelivery import HighWaterMarks
 from tests.comparing import assert_same_rows
 from tests.inboxes import feed_line, progress, write_lines
@@ -116,6 +117,21 @@ def test_the_aggregator_counts_resent_responses_once_and_numbers_its_records(def
     assert [row.seq for row in published] == [0, 1, 2] and len({row.sender for row in published} - {None}) == 1
 
 
+def test_the_rollup_counts_resent_responses_once_and_unnumbered_ones_each_time(default_spark, broker, tmp_path, crash):
+    spark, topic, job_dir = default_spark, f"{broker}/responsetime", f"{tmp_path}/job"
+    clients, responses = Publisher(spark, topic, f"{tmp_path}/receipts"), messages_of(spark, ["80,5", "80,5", "20,6"])
+    for _ in range(2):
+        with crash.before_writing("receipts"):
+            clients.publish(responses, 0)
+    live.roll_up(spark, topic, job_dir)
+    clients.publish(responses, 0)
+    unnumbered = messages_of(spark, ["10,7", "10,7"]).withColumns({"sender": F.lit(None), "seq": F.lit(None)})
+    kafka.publish_messages(unnumbered, topic)
+    live.roll_up(spark, topic, job_dir)
+    windows = SlidingRollup(spark, job_dir).read().select("requests", "violations", "avg_ms")
+    assert windows.collect() == [(5, 2, 40.0)] * 6
+
+
 def test_marks_are_kept_per_sender_and_unnumbered_messages_pass(default_spark, tmp_path):
     batches = [(1, "a", 7), (2, "a", 7), (3, None, None)], [(4, "a", 7), (5, "a", 90), (6, "b", 1), (7, None, None)]
     marks, outcomes = HighWaterMarks(default_spark, str(tmp_path)), []
