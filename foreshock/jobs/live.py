@@ -21,6 +21,7 @@ from foreshock.sources.tables import stream_files, stream_table, with_intake
 from foreshock.sources.topics import EARLIEST, LATEST, subscribe
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.chain import STAGES, Chain, chain_timings
+from foreshock.streaming.interval_join import LATENESS_S, AlarmJoin
 from foreshock.streaming.lanes import BY_PARTITION, BY_SERIES
 from foreshock.streaming.latency import Timings, latency_percentiles
 from foreshock.streaming.learning import Trainer, Watcher
@@ -52,6 +53,13 @@ def _feed(
     return with_intake(lines) if timed else lines
 
 
+def _scores_and_feedback(spark: SparkSession, scores_dir: str, feedback_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        stream_files(spark).schema(SCORES_SCHEMA).parquet(scores_dir),
+        stream_files(spark).schema(FEEDBACK_SCHEMA).parquet(feedback_dir),
+    )
+
+
 def aggregate(
     spark: SparkSession,
     responses_topic: str,
@@ -289,10 +297,29 @@ def match_alarms(
     input_ends: bool = False,
 ) -> DataFrame:
     """Match detectors' scores with separate service feedback: which alarms came true, which violations unwarned."""
-    scores = stream_files(spark).schema(SCORES_SCHEMA).parquet(scores_dir)
-    feedback = stream_files(spark).schema(FEEDBACK_SCHEMA).parquet(feedback_dir)
     job = AlarmMatcher(spark, job_dir, threshold, horizon_s, limit_ms)
-    job.run(job.combine(scores, feedback), every, input_ends)
+    job.run(job.combine(*_scores_and_feedback(spark, scores_dir, feedback_dir)), every, input_ends)
+    return job.read()
+
+
+def join_alarms(
+    spark: SparkSession,
+    scores_dir: str,
+    feedback_dir: str,
+    job_dir: str,
+    threshold: float = ALARM_THRESHOLD,
+    horizon_s: int = LOOKAHEAD,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+    lateness_s: int = LATENESS_S,
+    every: str | None = None,
+    input_ends: bool = False,
+) -> DataFrame:
+    """Match scores with feedback by the fleet's clock, where records come out of order or servers fall silent."""
+    job = AlarmJoin(spark, job_dir, threshold, horizon_s, limit_ms, lateness_s)
+    joined = job.combine(*_scores_and_feedback(spark, scores_dir, feedback_dir))
+    job.run(joined, every)
+    if input_ends:
+        job.finish(joined)
     return job.read()
 
 

@@ -182,6 +182,17 @@ def match_alarms_feedback_stream(spark: SparkSession, data_dir: str) -> DataFram
     return live.match_alarms(spark, scores.path("log"), feedback.path("log"), job_dir, input_ends=True)
 
 
+def join_alarms_feedback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alarm's violations and each violation's alarms, from two streams that are settled by the fleet's clock."""
+    log, job_dir = load(spark, data_dir, "detector_log"), scratch_folder(spark, "joining")
+    sides = {"scores": ["scores"], "feedback": ["violations", "mean_ms"]}
+    recorded = {name: log.select(*DETECTOR, "epoch", *own) for name, own in sides.items()}
+    replay = Replay(scratch_folder(spark, "replay"), recorded, F.col("epoch"))
+    for is_last in replay.deliveries():
+        outcomes = live.join_alarms(spark, *map(replay.path, sides), job_dir, input_ends=is_last)
+    return outcomes
+
+
 def periodic_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live detector's cumulative quality after every 60 records."""
     job = PeriodicStats(spark, scratch_folder(spark, "periodic"))

@@ -85,6 +85,22 @@ UNION ALL
 SELECT series_id, model, 'violation', epoch, warned, (epoch - warned)::INT, if(warned IS NULL, 'missed', 'warned')
 FROM matched WHERE violation"""
 
+JOIN_ALARMS_FEEDBACK_STREAM = f"""
+WITH records AS {LABELLED},
+events AS (
+    SELECT series_id, model, 'alarm' AS kind, epoch, epoch AS first_epoch FROM records WHERE alarm
+    UNION ALL
+    SELECT series_id, model, 'violation', epoch, epoch - 50 FROM records WHERE violation),
+matched AS (
+    SELECT e.series_id, e.model, e.kind, e.epoch, min(p.epoch) AS matched_epoch, count(p.epoch)::INT AS matches
+    FROM events e LEFT JOIN events p ON p.series_id = e.series_id AND p.model = e.model AND p.kind != e.kind
+                                    AND p.epoch BETWEEN e.first_epoch AND e.first_epoch + 50
+    GROUP BY ALL)
+SELECT series_id, model, kind, epoch, matched_epoch, abs(matched_epoch - epoch)::INT AS gap_s,
+       CASE WHEN kind = 'violation' THEN if(matches > 0, 'warned', 'missed') WHEN matches > 0 THEN 'TP'
+            WHEN epoch + 50 > (SELECT max(epoch) FROM records) THEN 'PENDING' ELSE 'FP' END AS outcome, matches
+FROM matched"""
+
 PERIODIC_STATS_STREAM = f"""
 WITH labelled AS {LABELLED},
 reports AS (SELECT series_id, model, r, epoch FROM labelled WHERE r % 60 = 0)

@@ -79,8 +79,8 @@ class AlarmMatcher(DrainingJob):
         events = union_all(batch.where("is_event").select(*EVENT).dropna().distinct(), self.remembered.read(step))
         placed = join_measured(events, places, measured["bytes"], DETECTOR, ["epoch"], "inner")
         # No model can expect a detector's first record, so that one never alarms.
-        flagged = placed.where(_by_kind(epoch != F.col("first_scored"), F.lit(True)))
-        is_stale = F.col("is_settled").isNull() & is_true(epoch <= _by_kind("scored_before", "fed_before"))
+        flagged = placed.where(by_kind(epoch != F.col("first_scored"), F.lit(True)))
+        is_stale = F.col("is_settled").isNull() & is_true(epoch <= by_kind("scored_before", "fed_before"))
         judged = materialize(self._judge(flagged.withColumn("is_stale", is_stale)))
 
         is_decided, was_settled = F.col("outcome").isNotNull(), is_true(F.col("is_settled"))
@@ -99,7 +99,7 @@ class AlarmMatcher(DrainingJob):
     def settle(self, step: int) -> Handled:
         remembered = self.remembered.read(before=step)
         unmatched = {"matched_epoch": F.lit(None), "gap_s": F.lit(None)}
-        outcome = _by_kind(F.lit("PENDING"), F.lit("missed"))
+        outcome = by_kind(F.lit("PENDING"), F.lit("missed"))
         waiting = remembered.where("NOT is_settled").withColumns({**unmatched, "outcome": outcome})
         self._outcomes.write(waiting, step, written=F.count("*"))
         self.remembered.keep(remembered.withColumn("is_settled", F.lit(True)), step)
@@ -133,13 +133,13 @@ class AlarmMatcher(DrainingJob):
             return F.min(theirs).over(near.window().rangeBetween(first, last))
 
         matched = near.with_columns(
-            matched_epoch=_by_kind(earliest(VIOLATION, 0, horizon), earliest(ALARM, -horizon, 0)),
-            is_passed=is_true(_by_kind(F.col("fed_to") - epoch >= horizon, F.col("scored_to") >= epoch)),
+            matched_epoch=by_kind(earliest(VIOLATION, 0, horizon), earliest(ALARM, -horizon, 0)),
+            is_passed=is_true(by_kind(F.col("fed_to") - epoch >= horizon, F.col("scored_to") >= epoch)),
         )
-        if_matched, if_not = _by_kind(F.lit("TP"), F.lit("warned")), _by_kind(F.lit("FP"), F.lit("missed"))
+        if_matched, if_not = by_kind(F.lit("TP"), F.lit("warned")), by_kind(F.lit("FP"), F.lit("missed"))
         outcome = F.when(F.col("matched_epoch").isNotNull(), if_matched).when(F.col("is_passed"), if_not)
         return matched.withColumns({"gap_s": F.abs(F.col("matched_epoch") - epoch), "outcome": outcome})
 
 
-def _by_kind(of_alarm: Column | str, of_violation: Column | str) -> Column:
+def by_kind(of_alarm: Column | str, of_violation: Column | str) -> Column:
     return F.when(F.col("kind") == ALARM, column(of_alarm)).otherwise(column(of_violation))

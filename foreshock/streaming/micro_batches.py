@@ -80,6 +80,7 @@ class MicroBatchJob(ABC):
     """
 
     stage: str
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         self.spark = spark
@@ -92,8 +93,8 @@ class MicroBatchJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for input at the interval ``every``, or else take what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.trigger(**trigger).outputMode("update").foreachBatch(self._measured)
-        return writer.start(queryName=self.job_dir, checkpointLocation=f"{self.job_dir}/checkpoint")
+        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self._measured)
+        return writer.trigger(**trigger).start(queryName=self.job_dir, checkpointLocation=f"{self.job_dir}/checkpoint")
 
     def run(self, rows: DataFrame, every: str | None = None) -> None:
         """As :meth:`start`, but wait until the stream has stopped, and keep its ``triggers``."""

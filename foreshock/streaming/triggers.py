@@ -30,6 +30,9 @@ PHASES = {
     "logging_ms": ("walCommit", "commitOffsets"),
 }
 
+# What Spark's state stores hold, and what its watermark kept from them. A record may count once in each store.
+STATE = {"state_rows": "numRowsTotal", "state_bytes": "memoryUsedBytes", "late_rows": "numRowsDroppedByWatermark"}
+
 # Spark tells its listeners in its own time. A stream that has ended waits this long for the last of their news.
 LAST_NEWS_S = 30
 
@@ -38,7 +41,7 @@ class Triggers(Batches):
     """One JSON row per micro-batch. That of a batch just before a crash may be missing."""
 
     SCHEMA = (
-        f"stage string, started_at timestamp, {', '.join(f'{name} bigint' for name in PHASES)}, "
+        f"stage string, started_at timestamp, {', '.join(f'{name} bigint' for name in (*PHASES, *STATE))}, "
         "kafka_ends array<struct<topic: string, partition_no: int, end_offset: bigint>>, batch bigint"
     )
 
@@ -57,6 +60,7 @@ class Triggers(Batches):
     def add(self, stage: str, progress: dict) -> None:
         """Store a batch from the JSON form of Spark's report on it."""
         row = {name: sum(progress["durationMs"].get(part, 0) for part in parts) for name, parts in PHASES.items()}
+        row |= {name: sum(store[own] for store in progress["stateOperators"]) for name, own in STATE.items()}
         from_kafka = (source for source in progress["sources"] if source["description"].startswith("Kafka"))
         ends = [
             {"topic": topic, "partition_no": int(partition), "end_offset": end}
@@ -78,9 +82,10 @@ class Triggers(Batches):
 
 
 def sum_up_triggers(triggers: DataFrame) -> DataFrame:
-    """Per stage, the mean milliseconds of each part of a micro-batch."""
+    """Per stage, the mean milliseconds of each part of a micro-batch, the largest state and all late rows."""
     means = [F.round(F.avg(name)).alias(name) for name in PHASES]
-    return triggers.groupBy("stage").agg(F.count("*").alias("batches"), *means)
+    state = F.max("state_rows").alias("max_state_rows"), F.sum("late_rows").alias("late_rows")
+    return triggers.groupBy("stage").agg(F.count("*").alias("batches"), *means, *state)
 
 
 class _Listener(StreamingQueryListener):
