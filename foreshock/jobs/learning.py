@@ -192,6 +192,18 @@ def forecast_by_context(spark: SparkSession, readings_path: str, model_dir: str,
     return replace_table(ContextTree.load(spark, model_dir).forecast(readings), output_dir)
 
 
+def score_by_context(spark: SparkSession, readings_path: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Score how surprising each test reading is after the longest saved context that led up to it."""
+    readings = in_phase(read_table(spark, readings_path, "sensor_rows"), TEST)
+    return replace_table(ContextTree.load(spark, model_dir).score(readings), output_dir)
+
+
+def choose_context_order(spark: SparkSession, readings_path: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Find the order at which each series' saved contexts explain its test readings best."""
+    readings = in_phase(read_table(spark, readings_path, "sensor_rows"), TEST)
+    return replace_table(ContextTree.load(spark, model_dir).losses_by_order(readings), output_dir)
+
+
 def forecast_load(spark: SparkSession, readings_path: str, output_dir: str) -> DataFrame:
     """Fit and save each series' rhythm, forecast its test readings, and report the error against two baselines."""
     readings = read_table(spark, readings_path, "sensor_rows")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock.functions.encoding import PERCENT, ScalarEncoder
@@ -106,6 +106,55 @@ class ContextTree:
             (F.col("found.count") / F.col("found.support")).alias("confidence"),
         )
 
+    def chances(self, readings: DataFrame) -> DataFrame:
+        """Per reading, the ``chances`` of its ``bucket`` after each kept context that led up to it, shortest first.
+
+        A context blends its counts with its parent's chance, and trusts them less the more different successors it has
+        had (Witten and Bell, 1991). The root blends with an even chance for all buckets, so no chance is 0 and those of
+        one context add up to 1. The readings of a series without a tree are left out.
+        """
+        row_bytes = _node_bytes() + 32 * F.size("successors")
+        tree = SideTable(self.nodes, row_bytes, depth=F.max(F.size("context")))
+        rows = _histories(readings, (tree.figures["depth"] or 0) + 1, self.encoder)
+        orders = rows.withColumn("order", F.explode(F.sequence(F.lit(0), F.size("history") - 1)))
+        probed = orders.withColumn("context", F.slice("history", 2, "order")).drop("history")
+        known = tree.join_to(probed if tree.is_small else materialize(probed), NODE, ["reading_id"], "inner")
+
+        count = or_zero(F.get(F.filter("successors", lambda each: each["bucket"] == F.col("bucket")), 0)["count"])
+        evidence = F.struct("order", count.alias("count"), "support", F.size("successors").alias("kinds"))
+        paths = known.groupBy("reading_id", "series_id", "bucket").agg(F.collect_list(evidence).alias("path"))
+
+        def blend(so_far: Column, node: Column) -> Column:
+            inherited = node["kinds"] * F.element_at(so_far, -1)
+            return F.array_append(so_far, (node["count"] + inherited) / (node["support"] + node["kinds"]))
+
+        even = F.lit([1 / (self.encoder.last_bucket + 1)]).cast("array<double>")
+        chances = F.slice(F.aggregate(F.sort_array("path"), even, blend), 2, F.size("path"))
+        return paths.select("reading_id", "series_id", "bucket", chances.alias("chances"))
+
+    def score(self, readings: DataFrame) -> DataFrame:
+        """Per reading, its ``probability`` after the longest kept context, and its ``surprise_bits``."""
+        probability = F.element_at("chances", -1)
+        figures = {"context_order": F.size("chances") - 1, "probability": probability}
+        return self.chances(readings).withColumns({**figures, "surprise_bits": -F.log2(probability)}).drop("chances")
+
+    def losses_by_order(self, readings: DataFrame) -> DataFrame:
+        """Per series and ``max_order``, the mean surprise of ``readings`` had the tree been cut off at that order.
+
+        One pass serves all orders: a reading adds to each what it gains or loses there against the order before. Only
+        orders that some readings reach are listed, and of those with the least loss the lowest is ``chosen``.
+        """
+        steps = self.chances(readings).select("series_id", "chances", F.posexplode("chances").alias("max_order", "own"))
+        before = F.coalesce(F.get("chances", F.col("max_order") - 1), F.lit(1.0))
+        changes = steps.groupBy("series_id", "max_order").agg(
+            F.count("*").alias("reached"), F.sum(F.log2(before / F.col("own"))).alias("change")
+        )
+        series = Window.partitionBy("series_id")
+        so_far = series.orderBy("max_order")
+        losses = changes.withColumn("loss_bits", F.sum("change").over(so_far) / F.first("reached").over(so_far))
+        chosen = F.row_number().over(series.orderBy(F.round("loss_bits", 9), "max_order")) == 1
+        return losses.select("series_id", "max_order", "reached", "loss_bits", chosen.alias("chosen"))
+
 
 def _histories(readings: DataFrame, length: int, encoder: ScalarEncoder) -> DataFrame:
     """Each usable reading's ``bucket``, and as ``history`` that and those before it, up to ``length`` in all."""

@@ -25,6 +25,13 @@ def _test(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.in_phase(_all(spark, data_dir), readings.TEST)
 
 
+def _fit_contexts(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    """The paths of the readings, of a context tree that was fitted on them, and for a result."""
+    path, folder = table_path(data_dir, "sensor_rows"), scratch_folder(spark, "contexts")
+    learning.fit_contexts(spark, path, f"{folder}/model")
+    return path, f"{folder}/model", f"{folder}/result"
+
+
 def profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, mean, missing and out-of-range values of each sensor field, per series and phase."""
     return audits.profile_fields(_all(spark, data_dir))
@@ -67,9 +74,17 @@ def forecast_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_tree_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next processor level after each test reading, from the longest history that training saw often enough."""
-    path, folder = table_path(data_dir, "sensor_rows"), scratch_folder(spark, "contexts")
-    learning.fit_contexts(spark, path, f"{folder}/model")
-    return learning.forecast_by_context(spark, path, f"{folder}/model", f"{folder}/forecasts")
+    return learning.forecast_by_context(spark, *_fit_contexts(spark, data_dir))
+
+
+def context_tree_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each test reading was after the longest known history, and its surprise in bits."""
+    return learning.score_by_context(spark, *_fit_contexts(spark, data_dir))
+
+
+def context_order_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' loss on the test readings for every length of history, to choose how much it should remember."""
+    return learning.choose_context_order(spark, *_fit_contexts(spark, data_dir))
 
 
 def score_novelty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,35 @@ SELECT reading_id, o.series_id, k::INT AS context_order, coalesce(total, 0) AS s
 FROM orders o LEFT JOIN kept ON kept.series_id = o.series_id AND context = backward[1:k]
 WHERE phase = 'test' AND k <= r AND (k = 0 OR total IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY k DESC) = 1"""
+
+_CONTEXT_CHANCES = f"""
+WITH RECURSIVE recent AS (
+    SELECT *, list_reverse(list(bucket) OVER (recording ROWS BETWEEN 8 PRECEDING AND CURRENT ROW)) AS backward
+    FROM {cpu_steps("sensor_rows")} WINDOW recording AS {_RECORDING}),
+orders AS (SELECT *, backward[2:k + 1] AS context FROM (SELECT *, unnest(range(9)) AS k FROM recent) WHERE k < r),
+counts AS (SELECT series_id, context, bucket, count(*) AS n FROM orders WHERE phase = 'train' GROUP BY ALL),
+kept AS (
+    SELECT series_id, context, sum(n)::BIGINT AS total, count(*) AS kinds
+    FROM counts GROUP BY ALL HAVING total >= 5 OR len(context) = 0),
+known AS MATERIALIZED (
+    SELECT reading_id, series_id, bucket, k, coalesce(n, 0) AS n, total, kinds
+    FROM orders JOIN kept USING (series_id, context) LEFT JOIN counts USING (series_id, context, bucket)
+    WHERE phase = 'test'),
+chances AS (
+    SELECT reading_id, series_id, bucket, k, (n + kinds / 480) / (total + kinds) AS chance FROM known WHERE k = 0
+    UNION ALL
+    SELECT own.reading_id, own.series_id, own.bucket, own.k, (n + kinds * parent.chance) / (total + kinds)
+    FROM chances parent JOIN known own ON own.reading_id = parent.reading_id AND own.k = parent.k + 1)"""
+
+CONTEXT_TREE_SURPRISE = f"""{_CONTEXT_CHANCES}
+SELECT reading_id, series_id, bucket, k::INT AS context_order, chance AS probability, -log2(chance) AS surprise_bits
+FROM chances QUALIFY k = max(k) OVER (PARTITION BY reading_id)"""
+
+CONTEXT_ORDER_CHOICE = f"""{_CONTEXT_CHANCES},
+limits AS (SELECT series_id, k::INT AS max_order, count(*) AS reached FROM chances GROUP BY ALL),
+cut AS (
+    SELECT series_id, max_order, reached, reading_id, max_by(chance, k) AS chance
+    FROM limits JOIN chances USING (series_id) WHERE k <= max_order GROUP BY ALL),
+losses AS (SELECT series_id, max_order, reached, avg(-log2(chance)) AS loss_bits FROM cut GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY round(loss_bits, 9), max_order) = 1 AS chosen
+FROM losses"""

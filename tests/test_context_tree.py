@@ -73,8 +73,29 @@ def test_a_deep_tree_foretells_a_rhythm_that_order_two_cannot(default_spark):
     assert right == {2: {1: 59}, 5: {1: 59, 8: 12}}
 
 
+def test_the_chances_of_all_levels_after_one_history_add_up_to_one(without_broadcasts):
+    spark, loads = without_broadcasts, Random(1).choices(range(3), k=200)
+    tree = ContextTree.fit(readings(spark, web=loads), 2, encoder=DIGITS)
+    every_level = [load for level in range(10) for load in (0, 1, level)]
+    chances = [row.chances for row in tree.chances(readings(spark, web=every_level)).collect() if row[0] % 3 == 2]
+    assert list(map(sum, zip(*chances))) == pytest.approx([1, 1, 1]) and min(map(min, chances)) > 0
+
+
+def test_a_rhythm_calls_for_its_length_and_noise_for_no_history(default_spark):
+    def made_up(seed: int):
+        return readings(default_spark, rhythm=[1, 1, 1, 8] * 50, noise=Random(seed).choices(range(4), k=400))
+
+    tree = ContextTree.fit(made_up(1), 3, encoder=DIGITS)
+    chosen = tree.losses_by_order(made_up(2)).where("chosen").select("series_id", "max_order")
+    assert dict(chosen.collect()) == {"rhythm": 3, "noise": 0}
+    # Every level and every pair of levels is usual here; only the missing peak is not.
+    broken = tree.score(readings(default_spark, rhythm=[1, 1, 1, 8, 1, 1, 1, 1])).collect()
+    assert [row.reading_id for row in broken if row.surprise_bits > 5] == [7]
+
+
 def test_no_training_and_no_store(default_spark, tmp_path):
     tree = ContextTree.fit(readings(default_spark))
     assert tree.forecast(readings(default_spark, web=[3])).collect() == [(0, "web", 0, 0, None, None)]
+    assert tree.losses_by_order(readings(default_spark, web=[3])).collect() == []
     with pytest.raises(FileNotFoundError):
         ContextTree.load(default_spark, str(tmp_path))
