@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +49,8 @@ COMMANDS: dict[str, Callable] = {
     "fit-transitions": learning.fit_transitions,
     "fit-contexts": learning.fit_contexts,
     "forecast-contexts": learning.forecast_by_context,
+    "score-contexts": learning.score_by_context,
+    "choose-order": learning.choose_context_order,
     "forecast": learning.forecast_load,
     "learn-risk": learning.learn_violation_risk,
     "raise-alarms": judging.raise_alarms,
@@ -68,6 +70,7 @@ COMMANDS: dict[str, Callable] = {
     "live-novelty": live.alarm_on_novelty,
     "live-outcomes": live.settle_alarms,
     "live-match": live.match_alarms,
+    "live-join": live.join_alarms,
     "live-quality": live.report_quality,
     "progress": live.show_progress,
     "lag": live.show_lag,
@@ -109,12 +112,12 @@ OPTION_HELP = {
 }
 
 
-def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable) -> None:
+def add_command(commands: argparse._SubParsersAction, name: str, job: Callable, option_help: Mapping[str, str]) -> None:
     description = inspect.getdoc(job)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        meaning = OPTION_HELP.get(parameter.name, "")
+        meaning = option_help.get(parameter.name, "")
         if default is parameter.empty:
             choices = QUERIES if job is run_query and parameter.name == "name" else None
             parser.add_argument(parameter.name, choices=choices, metavar=parameter.name)
@@ -131,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.")
     for name, job in COMMANDS.items():
-        _add_command(commands, name, job)
+        add_command(commands, name, job, OPTION_HELP)
     return parser
 
 
