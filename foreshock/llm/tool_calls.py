@@ -61,17 +61,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     places = _order(_diagnose(_outline(events, tools)))
     # Stored fields are nullable. Were the types to differ, the join could not reuse the shuffle that drops repeats.
     contents = events.withColumn("origin", F.col("origin").cast(places.schema["origin"].dataType)).dropDuplicates(EVENT)
-    tool = F.expr("if(kind = 'result', called_tool, tool)")
-    return contents.join(places, EVENT).select(
-        "origin.conv_id",
-        "position",
-        "origin.turn",
-        "kind",
-        "call_id",
-        tool.alias("tool"),
-        per_row(_serialise, "string", "kind", "role", "text", "call_id", tool, "arguments").alias("json"),
-        "problems",
-        "sound",
+    placed = contents.join(places, EVENT).withColumn("tool", F.expr("if(kind = 'result', called_tool, tool)"))
+    return _with_json(placed).select(
+        "origin.conv_id", "position", "origin.turn", "kind", "call_id", "tool", "json", "problems", "sound"
     )
 
 
@@ -167,6 +159,30 @@ def _order(diagnosed: DataFrame) -> DataFrame:
     return ordered.selectExpr(*EVENT, "earlier AS position", "called_tool", "problems", "unsound = 0 AS sound")
 
 
+def _with_json(events: DataFrame) -> DataFrame:
+    """Add each event's canonical ``json``. Only calls need Python for that, so no text leaves the JVM."""
+
+    def written(**fields: Column) -> Column:
+        members = [value.alias(name) for name, value in sorted(fields.items())]
+        return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
+
+    kind, text = F.col("kind"), F.col("text")
+    result = written(role=F.lit("tool"), tool_call_id=F.col("call_id"), name=F.col("tool"), content=text)
+    quoted = F.when(kind == "result", result).when(kind == "text", written(role=F.col("role"), content=text))
+    call = per_row(_serialise_call, "string", "kind", "role", "call_id", "tool", "arguments")
+    return events.withColumn("json", quoted).withColumn("json", F.coalesce(_with_small_escapes(F.col("json")), call))
+
+
+def _with_small_escapes(json: Column) -> Column:
+    """Spark escapes control characters with capital hexadecimal digits, where the canonical form has small ones."""
+    escapes = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in range(32) if code % 16 > 9]
+    # JSON holds no raw NUL, so one can stand in for each escaped backslash meanwhile.
+    respelled = json
+    for old, new in [("\\\\", "\0"), *escapes, ("\0", "\\\\")]:
+        respelled = F.replace(respelled, F.lit(old), F.lit(new))
+    return F.when(json.contains("\\u00"), respelled).otherwise(json)
+
+
 def _check(kind: str, arguments: str | None, schema: str | None) -> tuple[list[str], list[str]]:
     if kind != "call":
         return [], []
@@ -204,12 +220,10 @@ def _references(value: object) -> Iterator[str]:
             yield from _references(member)
 
 
-def _serialise(
-    kind: str, role: str | None, text: str | None, call_id: str | None, tool: str | None, arguments: str | None
-) -> str:
-    if kind == "call":
-        call = {"id": call_id, "name": tool, "arguments": _read_arguments(arguments)[0]}
-        return canonical({"role": role, "tool_call": call})
-    if kind == "result":
-        return canonical({"role": "tool", "tool_call_id": call_id, "name": tool, "content": text})
-    return canonical({"role": role, "content": text})
+def _serialise_call(
+    kind: str, role: str | None, call_id: str | None, tool: str | None, arguments: str | None
+) -> str | None:
+    if kind != "call":
+        return None
+    call = {"id": call_id, "name": tool, "arguments": _read_arguments(arguments)[0]}
+    return canonical({"role": role, "tool_call": call})

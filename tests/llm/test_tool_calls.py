@@ -36,6 +36,64 @@ def linked(spark, messages: list[tuple], tools: list[tuple] = TOOLS) -> list:
     ).orderBy("conv_id", "position").collect()
 
 
+def link_in_turn(messages: list[tuple]) -> list[tuple]:
+    """The JSON and problems of one conversation without cycles or tied turns, by searching it for every event."""
+    events = []
+    for _, _, role, text, calls, answers in sorted(messages, key=lambda message: message[1]):
+        if answers or text is not None or not calls:
+            events.append(("result", answers, text) if answers else ("text", role, text))
+        events += [("call", call_id, json.loads(arguments)) for call_id, _, arguments in calls or []]
+
+    def first(kind: str, call_id: str) -> int | None:
+        return next((at for at, event in enumerate(events) if event[:2] == (kind, call_id)), None)
+
+    def needs(at: int) -> list[int | None]:
+        return [first("call", need["$ref"]) for need in events[at][2]["inputs"]] if events[at][0] == "call" else []
+
+    def waits_for(at: int) -> tuple[int, int]:
+        behind = [waits_for(need) for need in needs(at) if need is not None]
+        return max([(at, 0), *[(anchor, depth + 1) for anchor, depth in behind]])
+
+    placed = []
+    for at, (kind, name, content) in enumerate(events):
+        asked, answered = first("call", name), first("result", name)
+        home = asked if at == answered and asked is not None else at
+        message = {
+            "text": {"role": name, "content": content},
+            "call": {"role": "assistant", "tool_call": {"id": name, "name": "any", "arguments": content}},
+            "result": dict(role="tool", tool_call_id=name, name=None if asked is None else "any", content=content),
+        }[kind]
+        faults = {
+            "repeated_id": kind != "text" and at != first(kind, name),
+            "no_result": kind == "call" and answered is None,
+            "no_call": kind == "result" and asked is None,
+            "unknown_reference": None in needs(at),
+        }
+        written = json.dumps(message, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        placed.append((waits_for(home), home, kind, written, [fault for fault in faults if faults[fault]]))
+    return [each[-2:] for each in sorted(placed)]
+
+
+def test_scrambled_and_damaged_logs_come_out_as_from_a_sequential_linker(as_if_large):
+    draw, conversations = random.Random(1), []
+    texts = [None, "", "".join(map(chr, range(160))), "\\u001F \\\x1f \\\\\x0b", "é😀\u2028\uffff</a>"]
+    for conv_id in range(40):
+        names, logged = [f"c{at}" for at in range(draw.randint(1, 9))], [("user", draw.choice(texts), None, None)]
+        for at, name in enumerate(names):
+            asking = [call(name, *draw.choices([*names[:at] * 4, "absent"], k=draw.randint(0, 2)))]
+            logged += [("assistant", draw.choice(texts), asking, None)] * draw.choice([0, 1, 1, 1, 1, 1, 2])
+            logged += [("tool", draw.choice(texts), None, name)] * draw.choice([0, 1, 1, 1, 1, 1, 2])
+        conversations.append([(conv_id, turn, *each) for turn, each in enumerate(draw.sample(logged, len(logged)))])
+
+    expected = [
+        (conv_id, position, *event, not any(problems for _, problems in events))
+        for conv_id, events in enumerate(map(link_in_turn, conversations))
+        for position, event in enumerate(events)
+    ]
+    rows = linked(as_if_large, [message for messages in conversations for message in messages])
+    assert [(row.conv_id, row.position, row.json, row.problems, row.sound) for row in rows] == expected
+
+
 def test_results_follow_their_calls_in_canonical_json(small):
     messages = [
         (1, 0, "user", 'Add "é"\n'),
@@ -133,10 +191,13 @@ def test_a_schema_that_cannot_be_followed_is_reported_and_not_passed(small):
     assert [row.problems for row in rows] == [["no_result", "bad_schema"]] * len(schemas)
 
 
-def test_texts_are_shuffled_once(as_if_large, capsys):
+def test_texts_are_shuffled_once_and_never_sent_to_python(as_if_large, capsys):
     messages = frame(as_if_large, MESSAGES, [(1, 0, "user", "Hello.")])
     link_tool_calls(messages, frame(as_if_large, "name string, parameters string", TOOLS)).explain("formatted")
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    sent = re.findall(r"\) ArrowEvalPython\n.*\nArguments: (.*)", plan)
+    assert sent and not any("text#" in arguments for arguments in sent)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
 
 
