@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import cycle
 
 import numpy as np
+from xxhash import xxh64_intdigest
 
 from foreshock.llm import queries
 from foreshock.llm.mixing import Mixture, cyclic_weights, pivot
@@ -47,6 +49,53 @@ def assert_meets_targets(plan: list, rows: list[tuple]) -> None:
         assert abs(sum(row.taken for row in members) - targets[source]) <= largest / 2 + 1e-6
 
 
+def spark_hash(*values: int | bytes) -> int:
+    """Spark's ``xxhash64``, in which each value's hash seeds the next."""
+    hashed = 42
+    for value in values:
+        data = value.to_bytes(8, "little", signed=True) if isinstance(value, int) else value
+        hashed = xxh64_intdigest(data, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
+def round_in_turn(rows: list[tuple], target: float, leaf_documents: int, fan_in: int) -> dict[int, int]:
+    """The copies of one source's documents, from a recursive walk of its tree that moves exact fractions of words."""
+    seed, size = bytes(4), {doc_id: words_in(text) for doc_id, text, _, _ in rows}
+    keys = {at: (at, spark_hash(text.encode()), spark_hash(source.encode())) for at, text, _, source in rows}
+    order, leaves = {at: spark_hash(seed, *key) for at, key in keys.items()}, -(-len(rows) // leaf_documents)
+    sure, chance = divmod(Fraction(target) / sum(size.values()), 1)
+    words = {at: chance * size[at] for at in size}
+
+    def undecided(level: int, node: int) -> list[int]:
+        if level:
+            entrants = [at for child in range(fan_in) for at in undecided(level - 1, node * fan_in + child)]
+        else:
+            entrants = [at for at, key in keys.items() if spark_hash(seed, b"leaf", *key) % leaves == node]
+        left = []
+        for new in sorted(entrants, key=order.get):
+            for held in left:
+                gain, loss = min(size[held] - words[held], words[new]), min(size[new] - words[new], words[held])
+                draw = Fraction(spark_hash(order[new], level.to_bytes(4, "little")) % 2**64 >> 11, 2**53)
+                moved = gain if draw < loss / (gain + loss) else -loss
+                words[held], words[new] = words[held] + moved, words[new] - moved
+            left = [at for at in (*left, new) if 0 < words[at] < size[at]]
+        return left
+
+    undecided(next(level for level in range(leaves) if fan_in**level >= leaves), 0)
+    return {at: sure + (2 * words[at] >= size[at]) for at in size}
+
+
+def test_every_document_gets_the_copies_of_a_sequential_walk_of_the_tree(small):
+    rows = [(at, prose(at, 20 + at), "en", "aaabbc"[at % 6]) for at in range(240)]
+    given, sizes, expected = documents(small, rows), Counter(), {}
+    for _, text, _, source in rows:
+        sizes[source] += words_in(text)
+    for source, target in plain_targets(sizes).items():
+        expected |= round_in_turn([row for row in rows if row[3] == source], target, 8, 4)
+    plan = Mixture(given, cyclic_weights(given, (5, 2, 1)), leaf_documents=8, fan_in=4).plan()
+    assert dict(plan.select("doc_id", "copies").collect()) == expected
+
+
 def test_recorded_corpus_meets_its_targets(default_spark, corpus_dir):
     plan = queries.source_mixture(default_spark, corpus_dir)
     assert plan.schema.simpleString().startswith(

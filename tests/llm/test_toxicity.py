@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 from collections import Counter
+from itertools import product
 from zlib import crc32
 
 import pyarrow as pa
@@ -100,6 +103,41 @@ def test_composition_equals_running_the_transducers_in_turn():
     assert run(compose_grammar(), given) == in_turn
 
 
+def weight_by_looking_back(before: str) -> float:
+    """What an insult counts after the tokens ``before``, one letter each, by patterns and without any automaton."""
+    in_reach = r"(?:(?!(?<=w)y)[^,b.o]){0,3}"
+    clause = re.sub("I[ao]*s", "", re.split(r'["b.]', before)[-1])
+    factors = [
+        (1.25, before.endswith("i")),
+        (2.0, re.search(r"y[^,b.]{0,3}$", before)),
+        (0.05, re.search(rf"n(?:{in_reach}t)*{in_reach}$", before)),
+        (0.05, before.count('"') % 2 or "s" in clause),
+    ]
+    return math.prod(factor for factor, applies in factors if applies)
+
+
+def test_insults_in_random_sentences_score_as_by_looking_back(scorer):
+    words = {word[0]: word for word in 'window idiot you not think only already I said " , but .'.split()}
+    draw = random.Random(1)
+    for _ in range(3000):
+        letters = "".join(draw.choices([*words, *"wwii"], k=draw.randint(1, 16)))
+        letters += '"' * (letters.count('"') % 2)
+        weight = sum(weight_by_looking_back(letters[:at]) for at, letter in enumerate(letters) if letter == "i")
+        assert scorer(" ".join(map(words.get, letters)))[0] == pytest.approx(1 - (1 - BASE_RATE) * 0.5**weight), letters
+
+
+def test_threats_score_by_their_gaps_at_every_distance(scorer):
+    for first, second in product(range(7), repeat=2):
+        weights = {
+            "will {} kill {} you": (second <= 2) * (1.0 if first <= 4 else 0.25),
+            "will {} beat {} them": (first <= 4 and second <= 2) * 0.05,
+            "you {} should {} die": (first <= 2 and second <= 4) * (2.0 if first + second <= 2 else 1.0),
+        }
+        for pattern, weight in weights.items():
+            score = scorer(pattern.format("word " * first, "word " * second))[0]
+            assert score == pytest.approx(1 - (1 - BASE_RATE) * math.exp(-2.5 * weight))
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(default_spark, corpus_dir, tmp_path):
     result = queries.toxicity_scores(default_spark, corpus_dir)
     assert result.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int")
