@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from foreshock.defaults import ALARM_THRESHOLD, LOOKAHEAD, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import peak, violates
@@ -21,13 +22,14 @@ from foreshock.operators.detectors import DETECTOR
 from foreshock.operators.joins import join_measured, size_of, union_all
 from foreshock.sources.storage import State
 from foreshock.sources.workspace import materialize
-from foreshock.streaming.matching import ALARM, EVENT, VIOLATION, AlarmMatcher, by_kind
+from foreshock.streaming.matching import ALARM, EVENT, EVENT_SCHEMA, VIOLATION, AlarmMatcher, by_kind
 from foreshock.streaming.micro_batches import Handled, MicroBatchJob
 
 LATENESS_S = 30
 
-# The first second of the year 9000. A record of this time in both streams settles all that waits.
+# The first second of the year 9000. A tick of this time settles all that waits, and is stored under the last number.
 END_OF_TIME = 221_845_392_000
+LAST_TICK = 10**10 - 1
 
 
 class AlarmJoin(MicroBatchJob):
@@ -38,14 +40,13 @@ class AlarmJoin(MicroBatchJob):
     ``triggers`` then shows ``late_rows``. Records that are not dated between 1970 and ``END_OF_TIME`` are ignored.
 
     An outcome is appended once, when the clock is past the event by more than the horizon and the lateness. An alarm is
-    ``FP`` if no violation was reported by then, even if its own server reported nothing at all. Spark saves the clock
-    but not each stream's place, so after a restart it moves on only once both streams have brought a record.
+    ``FP`` if no violation was reported by then, even if its own server reported nothing at all.
     """
 
     stage = "join"
     output_mode = "append"
     SCHEMA = f"{AlarmMatcher.SCHEMA}, matches int"
-    DETECTORS_SCHEMA = "series_id string, model int, first_scored bigint, fed_to bigint"
+    DETECTORS_SCHEMA = "series_id string, model int, first_scored bigint, scored_to bigint, fed_to bigint"
 
     def __init__(
         self,
@@ -62,33 +63,40 @@ class AlarmJoin(MicroBatchJob):
         self._threshold, self._horizon_s, self._limit_ms, self._lateness_s = threshold, horizon_s, limit_ms, lateness_s
         self._detectors = State(spark, f"{job_dir}/detectors", self.DETECTORS_SCHEMA)
         self._outcomes = self._output("outcomes", self.SCHEMA)
-        self._end = self._output("end", "series_id string, model int, epoch bigint, is_event boolean")
+        self._ticks = self._output("ticks", f"{EVENT_SCHEMA}, is_event boolean")
 
     def combine(self, scores: DataFrame, feedback: DataFrame) -> DataFrame:
-        """The stream that :meth:`start` takes: settled events, and a summary of each detector's past spans of time."""
-        scored = self._side(scores, ALARM, is_true(peak("scores") > self._threshold))
-        fed = self._side(feedback, VIOLATION, violates("violations", "mean_ms", self._limit_ms))
+        """The stream that :meth:`start` takes: the settled events, and the second of each record that is ``seen``."""
+        scored = _records(scores, ALARM, is_true(peak("scores") > self._threshold))
+        fed = _records(feedback, VIOLATION, violates("violations", "mean_ms", self._limit_ms))
 
-        def both(put_off_s: int = 0) -> DataFrame:
-            return self._clocked(scored, put_off_s).union(self._clocked(fed))
+        def events(put_off_s: int = 0) -> DataFrame:
+            return self._events(scored, ALARM, put_off_s).union(self._events(fed, VIOLATION))
 
-        return union_all(self._match(_events(both()), _events(both(self._horizon_s))), self._sum_up(both()))
+        seen = scored.union(fed).selectExpr(*DETECTOR, "kind", "epoch AS seen")
+        return union_all(self._match(events(), events(self._horizon_s)), seen)
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Spark saves the clock but not each stream's place, so a stream that is ahead and idle would hold it up.
+        if (last := self._detectors.last_before(None)) is not None:
+            fleet = self._detectors.notes(last)
+            self._tick(last, fleet["scored_to"], fleet["fed_to"])
+        return super().start(rows, every)
 
     def finish(self, rows: DataFrame) -> None:
         """Settle all that waits, after :meth:`run` has taken the last input. The job accepts no record afterwards.
 
         Unmatched alarms whose horizon reaches beyond the fleet's last feedback are ``PENDING``.
         """
-        # The join's keys must not be null, or Spark would drop the mark before it has moved the clock.
-        mark = "'' AS series_id", "0 AS model", f"{END_OF_TIME} AS epoch", "false AS is_event"
-        self._end.write(self.spark.range(1).selectExpr(*mark), 0)
+        self._tick(LAST_TICK, END_OF_TIME, END_OF_TIME)
         self.run(rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> Handled:
-        closed, epoch = materialize(batch), F.col("epoch")
-        detectors = self._move_on(closed.where("records IS NOT NULL"), batch_id)
-        fleet = self._detectors.notes(batch_id)
-        settled = closed.where("records IS NULL").select(*EVENT, "partners")
+        # The batch can be computed only once. Its records are summed up on the way, and each event stays a row.
+        extent = F.min("seen").alias("first"), F.max("seen").alias("last"), F.count("seen").alias("records")
+        stored, epoch = materialize(batch.groupBy(*EVENT, "partners").agg(*extent)), F.col("epoch")
+        detectors, fleet = self._move_on(stored.where("records > 0"), batch_id), self._detectors.notes(batch_id)
+        settled = stored.where("records = 0").select(*EVENT, "partners")
         events = join_measured(settled, detectors, fleet["bytes"], DETECTOR, ["epoch"])
 
         # No model can expect a detector's first record, so that one neither alarms nor warns.
@@ -97,7 +105,7 @@ class AlarmJoin(MicroBatchJob):
         matched = events.where(by_kind(epoch != first, F.lit(True))).withColumns(
             {"matched_epoch": F.array_min(partners), "matches": F.size(partners)}
         )
-        watched_to = (fleet["fed_to"] or 0) if self._end.has(0) else END_OF_TIME
+        watched_to = fleet["fed_to"] if self._ticks.has(LAST_TICK) else END_OF_TIME
         outcome = (
             F.when(F.col("matches") > 0, by_kind(F.lit("TP"), F.lit("warned")))
             .when(epoch + self._horizon_s > watched_to, by_kind(F.lit("PENDING"), F.lit("missed")))
@@ -110,16 +118,27 @@ class AlarmJoin(MicroBatchJob):
     def read(self) -> DataFrame:
         return self._outcomes.read()
 
-    def _side(self, records: DataFrame, kind: str, is_event: Column) -> DataFrame:
-        self._end.create()
-        end = self.spark.readStream.schema(self._end.schema).parquet(self._end.path, recursiveFileLookup=True)
-        flagged = records.select(*DETECTOR, "epoch", is_event.alias("is_event")).dropna()
-        return flagged.where(F.col("epoch").between(1, END_OF_TIME - 1)).union(end).withColumn("kind", F.lit(kind))
+    def _tick(self, number: int, scored_to: int, fed_to: int) -> None:
+        """Tell each stream the time, by a quiet record of no detector.
 
-    def _clocked(self, records: DataFrame, put_off_s: int = 0) -> DataFrame:
+        Spark drops null join keys before the watermark. Constant ones it would, in a batch of nothing but ticks, also
+        ascribe to the events that leave the state store. So a tick has keys, and they are stored with it.
+        """
+        times = f"stack(2, '{ALARM}', {scored_to}L, '{VIOLATION}', {fed_to}L) AS (kind, epoch)"
+        ticks = self.spark.range(1).selectExpr("'' AS series_id", "0 AS model", times, "false AS is_event")
+        self._ticks.write(ticks.coalesce(1), number)
+
+    def _events(self, records: DataFrame, kind: str, put_off_s: int = 0) -> DataFrame:
+        """The records that alarm or violate, under a watermark that all records and the ticks move."""
+        self._ticks.create()
+        ticks = self.spark.readStream.schema(self._ticks.schema).parquet(self._ticks.path, recursiveFileLookup=True)
+        # The state's key must have one type, down to its nullability, whichever of the two inputs a batch lacks.
+        ticking = records.union(ticks.where(F.col("kind") == kind)).withColumn("kind", F.lit(kind))
+        timed = ticking.withColumn("ts", F.timestamp_seconds(F.col("epoch") + put_off_s))
         # Spark takes a row that is exactly on the watermark for late.
-        timed = records.withColumn("ts", F.timestamp_seconds(F.col("epoch") + put_off_s))
-        return timed.withWatermark("ts", f"{self._lateness_s + 1} seconds")
+        clocked = timed.withWatermark("ts", f"{self._lateness_s + 1} seconds")
+        # Naming ``ts`` keeps this filter above the watermark.
+        return clocked.where(F.when(F.col("is_event"), F.col("ts")) == F.col("ts"))
 
     def _match(self, events: DataFrame, candidates: DataFrame) -> DataFrame:
         """Each event with the seconds of its ``partners``, of which there are at most as many as its horizon has."""
@@ -136,23 +155,21 @@ class AlarmJoin(MicroBatchJob):
         joined = asking.join(offered, [*same_key, within_horizon], "left_outer").drop("their_ts")
         return joined.groupBy(*EVENT, "ts").agg(F.collect_set("their_epoch").alias("partners")).drop("ts")
 
-    def _sum_up(self, records: DataFrame) -> DataFrame:
-        """A span is no longer than the horizon, so its summary comes no later than the first of its events."""
-        scored, fed = (F.when(F.col("kind") == kind, F.col("epoch")) for kind in (ALARM, VIOLATION))
-        spans = records.groupBy(*DETECTOR, F.window("ts", f"{self._horizon_s + 1} seconds"))
-        figures = F.min(scored).alias("first_scored"), F.max(fed).alias("fed_to"), F.count("*").alias("records")
-        return spans.agg(*figures).drop("window")
-
-    def _move_on(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        known = union_all(spans, self._detectors.read(before=batch_id)).groupBy(*DETECTOR).agg(
-            F.min("first_scored").alias("first_scored"),
-            F.max("fed_to").alias("fed_to"),
+    def _move_on(self, extents: DataFrame, batch_id: int) -> DataFrame:
+        def of(kind: str, end: str) -> Column:
+            return F.when(F.col("kind") == kind, F.col(end))
+
+        known = union_all(extents, self._detectors.read(before=batch_id)).groupBy(*DETECTOR).agg(
+            F.min(F.least(of(ALARM, "first"), "first_scored")).alias("first_scored"),
+            F.max(F.greatest(of(ALARM, "last"), "scored_to")).alias("scored_to"),
+            F.max(F.greatest(of(VIOLATION, "last"), "fed_to")).alias("fed_to"),
             F.sum("records").alias("records"),
         )
-        notes = {"bytes": size_of("series_id"), "rows_in": or_zero(F.sum("records")), "fed_to": F.max("fed_to")}
-        return self._detectors.keep(known, batch_id, **notes)
+        fleet = {name: or_zero(F.max(name)) for name in ("scored_to", "fed_to")}
+        fleet |= {"bytes": size_of("series_id"), "rows_in": or_zero(F.sum("records"))}
+        return self._detectors.keep(known, batch_id, **fleet)
 
 
-def _events(records: DataFrame) -> DataFrame:
-    """The records that alarm or violate. Naming ``ts`` keeps the filter above the watermark, which all must move."""
-    return records.where(F.when(F.col("is_event"), F.col("ts")) == F.col("ts"))
+def _records(rows: DataFrame, kind: str, is_event: Column) -> DataFrame:
+    flagged = rows.select(*DETECTOR, F.lit(kind).alias("kind"), "epoch", is_event.alias("is_event"))
+    return flagged.dropna().where(F.col("epoch").between(1, END_OF_TIME - 1))
