@@ -68,6 +68,7 @@ COMMANDS: dict[str, Callable] = {
     "live-visits": live.cut_visits,
     "live-transitions": live.learn_transitions,
     "live-novelty": live.alarm_on_novelty,
+    "live-contexts": live.alarm_on_context,
     "live-outcomes": live.settle_alarms,
     "live-match": live.match_alarms,
     "live-join": live.join_alarms,
@@ -106,6 +107,7 @@ OPTION_HELP = {
     "slowest": "how many rows to show",
     "start": '"earliest" or "latest": where to begin in a topic on the first run',
     "steps": "count pairs of readings up to this many places apart",
+    "surprise_bits": "a reading alarms if its chance was less than one in 2 to this power",
     "threshold": "a score above this raises an alarm",
     "timed": "store each record's start and finish, for the command latency",
     "versions": "how many of the last versions to save",

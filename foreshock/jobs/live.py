@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
+from foreshock.models.context_tree import SURPRISE_BITS
 from foreshock.operators.joins import union_all
 from foreshock.operators.lateness import BY_TIME
 from foreshock.operators.readings import TEST, TRAIN
@@ -30,7 +31,7 @@ from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRol
 from foreshock.streaming.micro_batches import Progress, sum_up_progress
 from foreshock.streaming.positions import ENDS_SCHEMA, PARTITION, StoredPositions, with_lag
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
-from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
+from foreshock.streaming.sensors import ContextAlarms, NoveltyAlarms, TransitionLearner
 from foreshock.streaming.triggers import Triggers, sum_up_triggers
 from foreshock.streaming.visits import Visits
 
@@ -271,6 +272,19 @@ def alarm_on_novelty(
     NoveltyAlarms(spark, job_dir, model_dir, threshold).run(readings, every)
 
 
+def alarm_on_context(
+    spark: SparkSession,
+    readings_dir: str,
+    model_dir: str,
+    job_dir: str,
+    surprise_bits: float = SURPRISE_BITS,
+    every: str | None = None,
+) -> None:
+    """Raise an alarm for each arriving test reading that breaks the runs of levels in the saved context tree."""
+    readings = stream_table(spark, readings_dir, "sensor_rows")
+    ContextAlarms(spark, job_dir, model_dir, surprise_bits).run(readings, every)
+
+
 def settle_alarms(
     spark: SparkSession,
     log_dir: str,

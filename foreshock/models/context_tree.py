@@ -11,6 +11,7 @@ a level has at most ``n / min_support`` contexts.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from foreshock.sources.workspace import materialize
 MAX_ORDER = 8
 MIN_SUPPORT = 5
 
+# A reading alarms if its chance was less than one in 2 to this power.
+SURPRISE_BITS = 14.0
+
 # The first pass counts this many levels, and each further one twice as many as the one before.
 FIRST_LEVELS = 3
 
@@ -43,6 +47,15 @@ class ContextTree:
     nodes: DataFrame
     encoder: ScalarEncoder = PERCENT
 
+    @cached_property
+    def _measured(self) -> SideTable:
+        return SideTable(self.nodes, _node_bytes() + 32 * F.size("successors"), depth=F.max(F.size("context")))
+
+    @property
+    def depth(self) -> int:
+        """The order of the longest kept context."""
+        return self._measured.figures["depth"] or 0
+
     @classmethod
     def fit(
         cls,
@@ -113,16 +126,17 @@ class ContextTree:
         had (Witten and Bell, 1991). The root blends with an even chance for all buckets, so no chance is 0 and those of
         one context add up to 1. The readings of a series without a tree are left out.
         """
-        row_bytes = _node_bytes() + 32 * F.size("successors")
-        tree = SideTable(self.nodes, row_bytes, depth=F.max(F.size("context")))
-        rows = _histories(readings, (tree.figures["depth"] or 0) + 1, self.encoder)
+        return self._blend(_numbered(readings, self.encoder)).drop("phase", "r")
+
+    def _blend(self, numbered: DataFrame) -> DataFrame:
+        tree, rows = self._measured, _with_history(numbered, self.depth + 1)
         orders = rows.withColumn("order", F.explode(F.sequence(F.lit(0), F.size("history") - 1)))
         probed = orders.withColumn("context", F.slice("history", 2, "order")).drop("history")
         known = tree.join_to(probed if tree.is_small else materialize(probed), NODE, ["reading_id"], "inner")
 
         count = or_zero(F.get(F.filter("successors", lambda each: each["bucket"] == F.col("bucket")), 0)["count"])
         evidence = F.struct("order", count.alias("count"), "support", F.size("successors").alias("kinds"))
-        paths = known.groupBy("reading_id", "series_id", "bucket").agg(F.collect_list(evidence).alias("path"))
+        paths = known.groupBy(*numbered.columns).agg(F.collect_list(evidence).alias("path"))
 
         def blend(so_far: Column, node: Column) -> Column:
             inherited = node["kinds"] * F.element_at(so_far, -1)
@@ -130,13 +144,17 @@ class ContextTree:
 
         even = F.lit([1 / (self.encoder.last_bucket + 1)]).cast("array<double>")
         chances = F.slice(F.aggregate(F.sort_array("path"), even, blend), 2, F.size("path"))
-        return paths.select("reading_id", "series_id", "bucket", chances.alias("chances"))
+        return paths.select(*numbered.columns, chances.alias("chances"))
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Per reading, its ``probability`` after the longest kept context, and its ``surprise_bits``."""
+        return self.score_numbered(_numbered(readings, self.encoder)).drop("phase", "r")
+
+    def score_numbered(self, numbered: DataFrame) -> DataFrame:
+        """As :meth:`score`, for readings that have their ``bucket`` and number ``r``. They keep all their columns."""
         probability = F.element_at("chances", -1)
         figures = {"context_order": F.size("chances") - 1, "probability": probability}
-        return self.chances(readings).withColumns({**figures, "surprise_bits": -F.log2(probability)}).drop("chances")
+        return self._blend(numbered).withColumns({**figures, "surprise_bits": -F.log2(probability)}).drop("chances")
 
     def losses_by_order(self, readings: DataFrame) -> DataFrame:
         """Per series and ``max_order``, the mean surprise of ``readings`` had the tree been cut off at that order.
@@ -158,10 +176,18 @@ class ContextTree:
 
 def _histories(readings: DataFrame, length: int, encoder: ScalarEncoder) -> DataFrame:
     """Each usable reading's ``bucket``, and as ``history`` that and those before it, up to ``length`` in all."""
+    return _with_history(_numbered(readings, encoder), length).select("reading_id", "series_id", "bucket", "history")
+
+
+def _numbered(readings: DataFrame, encoder: ScalarEncoder) -> DataFrame:
     buckets = cpu_buckets(readings, encoder).select("reading_id", *RECORDING, "bucket")
-    near = Neighbourhood(running(buckets, RECORDING, "reading_id", r=tally()), RECORDING, before=length - 1)
+    return running(buckets, RECORDING, "reading_id", r=tally()).select(*buckets.columns, "r")
+
+
+def _with_history(numbered: DataFrame, length: int) -> DataFrame:
+    near = Neighbourhood(numbered, RECORDING, before=length - 1)
     history = F.reverse(F.collect_list("bucket").over(near.window().rowsBetween(1 - length, 0)))
-    return near.with_columns(history=history).select("reading_id", "series_id", "bucket", "history")
+    return near.with_columns(history=history)
 
 
 def _count(paths: DataFrame, first: int, last: int) -> DataFrame:

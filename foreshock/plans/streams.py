@@ -26,7 +26,7 @@ from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRol
 from foreshock.streaming.micro_batches import MicroBatchJob
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.replay import Replay
-from foreshock.streaming.sensors import NoveltyAlarms, TransitionLearner
+from foreshock.streaming.sensors import ContextAlarms, NoveltyAlarms, TransitionLearner
 from foreshock.streaming.visits import Visits
 
 TOPICS = ("response_msgs", "stats_msgs")
@@ -162,6 +162,15 @@ def novelty_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def context_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alarm for each arriving test reading that is improbable after the longest known history."""
+    folder = scratch_folder(spark, "contexts")
+    learning.fit_contexts(spark, table_path(data_dir, "sensor_rows"), f"{folder}/model")
+    job = ContextAlarms(spark, folder, f"{folder}/model")
+    _play(spark, data_dir, job, "sensor_rows", TEST)
+    return job.read()
+
+
 def alarm_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live alarm as it is confirmed or refuted by the following 50 seconds."""
     job = AlarmOutcomes(spark, scratch_folder(spark, "outcomes"))

@@ -11,7 +11,7 @@ from foreshock.plans.messages_sql import (
     records_of,
 )
 from foreshock.plans.requests_sql import REQUESTS
-from foreshock.plans.sensors_sql import STEP_PAIRS, TEST_STEPS, with_novelty
+from foreshock.plans.sensors_sql import CONTEXT_TREE_SURPRISE, STEP_PAIRS, TEST_STEPS, with_novelty
 
 AGGREGATOR_STREAM = f"""
 WITH kept AS (SELECT * FROM {TIMED_MESSAGES} WHERE NOT late AND epoch + 5 <= final_epoch)
@@ -62,6 +62,10 @@ MERGE_TRANSITIONS_STREAM = STEP_PAIRS
 NOVELTY_ALARMS_STREAM = f"""
 SELECT reading_id, series_id, r, epoch, score FROM {with_novelty(TEST_STEPS)} WHERE r > 1 AND score > 0.85"""
 
+CONTEXT_ALARMS_STREAM = f"""
+SELECT reading_id, series_id, r, epoch, context_order, surprise_bits
+FROM ({CONTEXT_TREE_SURPRISE}) JOIN {TEST_STEPS} USING (reading_id, series_id) WHERE r > 1 AND surprise_bits > 14"""
+
 ALARM_OUTCOMES_STREAM = f"""
 WITH watched AS (
     SELECT series_id, model, epoch, alarm,

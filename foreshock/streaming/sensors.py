@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from foreshock.defaults import ALARM_THRESHOLD, FORECAST_STEPS, STEPS
 from foreshock.functions.detection import alarms
 from foreshock.functions.encoding import PERCENT, ScalarEncoder
+from foreshock.models.context_tree import SURPRISE_BITS, ContextTree
 from foreshock.models.transitions import COUNTS_SCHEMA, TransitionModel, count_pairs, stored_encoder, transition_store
 from foreshock.operators.ordering import Neighbourhood, running, tally
 from foreshock.operators.readings import RECORDING, TEST, TRAIN, cpu_buckets, in_phase
+from foreshock.sources.folders import Commits
 from foreshock.streaming.micro_batches import Handled, MicroBatchJob, Tail
 
 
@@ -73,3 +75,34 @@ class NoveltyAlarms(MicroBatchJob):
 
     def read(self) -> DataFrame:
         return self._alarms.read()
+
+
+class ContextAlarms(MicroBatchJob):
+    """Writes an alarm for each test reading that is too surprising after the longest known run of levels before it.
+
+    The job copies its tree at its first start, and carries as many readings per series as that is deep.
+    """
+
+    stage = "contexts"
+    SCHEMA = "reading_id bigint, series_id string, r bigint, epoch bigint, context_order int, surprise_bits double"
+    TAIL_SCHEMA = "reading_id bigint, series_id string, phase string, r bigint, epoch bigint, bucket int"
+
+    def __init__(self, spark: SparkSession, job_dir: str, model_dir: str, surprise_bits: float = SURPRISE_BITS) -> None:
+        super().__init__(spark, job_dir)
+        pinned = f"{job_dir}/pinned"
+        if not Commits(spark, pinned).numbers():
+            ContextTree.load(spark, model_dir).save(pinned)
+        self._tree, self._surprise_bits = ContextTree.load(spark, pinned), surprise_bits
+        self._tail = Tail(spark, f"{job_dir}/state", self.TAIL_SCHEMA, RECORDING, max(self._tree.depth, 1))
+        self._alarms = self._output("alarms", self.SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> Handled:
+        buckets, start = cpu_buckets(in_phase(batch, TEST), self._tree.encoder), self._tail.last_before(batch_id)
+        numbered = running(buckets, RECORDING, "reading_id", start.select(*RECORDING, "r"), r=tally())
+        readings = self._tail.extend(numbered, batch_id)
+        is_alarm = F.col("is_new") & alarms("r", "surprise_bits", self._surprise_bits)
+        raised = self._tree.score_numbered(readings).where(is_alarm)
+        return _handled(batch, readings, self._alarms.write(raised, batch_id))
+
+    def read(self) -> DataFrame:
+        return self._alarms.read()

@@ -8,9 +8,12 @@ from random import Random
 import pytest
 
 from foreshock.functions.encoding import ScalarEncoder
+from foreshock.jobs import live
 from foreshock.models.context_tree import ContextTree
 from foreshock.sources.tables import SCHEMAS
+from foreshock.streaming.sensors import ContextAlarms
 from tests.comparing import assert_same_rows
+from tests.inboxes import Inbox
 
 # One bucket per whole load.
 DIGITS = ScalarEncoder(0, 9, active_bits=1, width=10)
@@ -18,7 +21,7 @@ DIGITS = ScalarEncoder(0, 9, active_bits=1, width=10)
 
 def readings(spark, **loads: list[int]):
     listed = [(series, load) for series in loads for load in loads[series]]
-    rows = [(n, series, "any", 1, False, n, float(load), 0.0) for n, (series, load) in enumerate(listed)]
+    rows = [(n, series, "test", 1, False, n, float(load), 0.0) for n, (series, load) in enumerate(listed)]
     return spark.createDataFrame(rows, SCHEMAS["sensor_rows"])
 
 
@@ -93,6 +96,19 @@ def test_a_rhythm_calls_for_its_length_and_noise_for_no_history(default_spark):
     assert [row.reading_id for row in broken if row.surprise_bits > 5] == [7]
 
 
+def test_a_live_context_outlasts_batches_a_crash_and_a_newer_tree(default_spark, tmp_path, job_dir, crash):
+    spark, inbox, model_dir = default_spark, Inbox(tmp_path / "readings", "sensor_rows"), f"{tmp_path}/model"
+    ContextTree.fit(readings(spark, web=[1, 1, 1, 8] * 50), 3, encoder=DIGITS).save(model_dir)
+    arriving = readings(spark, web=[1, 1, 1, 8, 1, 1, 1, 1]).collect()
+    inbox.put(*arriving[:7])
+    with crash.before_writing(f"{job_dir}/alarms"):
+        live.alarm_on_context(spark, inbox.path, model_dir, job_dir, 5)
+    ContextTree(ContextTree.load(spark, model_dir).nodes.limit(0)).save(model_dir)
+    inbox.put(*arriving[7:])
+    live.alarm_on_context(spark, inbox.path, model_dir, job_dir, 5)
+    assert ContextAlarms(spark, job_dir, model_dir).read().drop("surprise_bits").collect() == [(7, "web", 8, 7, 3)]
+
+
 def test_no_training_and_no_store(default_spark, tmp_path):
     tree = ContextTree.fit(readings(default_spark))
     assert tree.forecast(readings(default_spark, web=[3])).collect() == [(0, "web", 0, 0, None, None)]
