@@ -45,8 +45,9 @@ def find_exact_duplicates(
     has one, and ``keep_id`` is then null. Repeated rows all count and get equal results, ``kept`` included. Further
     columns pass through, unless they have a result's name. No rows give no rows.
     """
-    digested = _digest_survivors(documents, prefix_chars, bitmap_cells)
-    rows = materialize(digested.withColumn("row", F.col("row").dropFields("text")))
+    marked = _mark_survivors(documents, prefix_chars, bitmap_cells)
+    digest = F.when(F.col("survived"), _digest()).alias("digest")
+    rows = materialize(marked.select(F.col("row").dropFields("text").alias("row"), digest))
     candidates = rows.where("digest IS NOT NULL")
     groups = candidates.groupBy("digest").agg(F.max("row.doc_id").alias("keep_id"), F.count("*").alias("weight"))
     copied = materialize(groups.where("weight > 1"))
@@ -64,18 +65,23 @@ def find_exact_duplicates(
 def drop_exact_duplicates(documents: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Exactly one row of each group of :func:`find_exact_duplicates`, with all its columns.
 
-    Of several rows with the greatest id, the one that sorts first as JSON stays. Only texts that were hashed in full
-    are shuffled, and of those only one per group and task.
+    Of several rows with the greatest id, the one that sorts first as JSON stays, with a hash in place of its text. Only
+    texts that survive the cheap steps are hashed in full, once, and of those only one per group and task is shuffled.
     """
-    digested = _digest_survivors(documents, prefix_chars, BITMAP_CELLS)
-    candidates = digested.where("digest IS NOT NULL").withColumn("json", F.to_json("row"))
+    marked = _mark_survivors(documents, prefix_chars, BITMAP_CELLS)
+    tie_break = F.to_json(F.col("row").withField("text", F.xxhash64("row.text")))
+    candidates = marked.where("survived").withColumns({"digest": _digest(), "json": tie_break})
     rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc_nulls_last("row.doc_id"), "json"))
     firsts = candidates.withColumn("rank", rank).where("rank = 1")
-    return digested.where("digest IS NULL").select("row.*").union(firsts.select("row.*"))
+    return marked.where("NOT survived").select("row.*").union(firsts.select("row.*"))
 
 
-def _digest_survivors(documents: DataFrame, prefix_chars: int, bitmap_cells: int) -> DataFrame:
-    """Each ``row`` with the ``digest`` of its text, which is null if length and opening prove the text unique."""
+def _digest() -> Column:
+    return F.unhex(F.sha2(normalised("row.text"), 256))
+
+
+def _mark_survivors(documents: DataFrame, prefix_chars: int, bitmap_cells: int) -> DataFrame:
+    """Each ``row``, and whether it ``survived``. One that did not is proved unique by its length and opening."""
     length = F.coalesce(F.octet_length("text"), F.lit(0))
     rows = packed(documents, length=length, opening=F.xxhash64(normalised(F.left("text", F.lit(prefix_chars)))))
     sketches = materialize(rows.drop("row"))
@@ -88,8 +94,7 @@ def _digest_survivors(documents: DataFrame, prefix_chars: int, bitmap_cells: int
     mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     bitmap = survivors.groupBy(cell.alias("cell")).agg(F.bit_or(mark).alias("marks"))
     marked = rows.withColumn("cell", cell).join(F.broadcast(bitmap), "cell", "left")
-    digest = F.when(F.bit_get("marks", bit) == 1, F.unhex(F.sha2(normalised("row.text"), 256)))
-    return marked.select("row", digest.alias("digest"))
+    return marked.select("row", F.bit_get("marks", bit).eqNullSafe(1).alias("survived"))
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:

@@ -64,6 +64,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(as_if_large):
     assert {row.doc_id for row in found} == {verdict[1] for verdict in plainly(rows)}
 
 
+def test_dropping_hashes_a_text_once_and_breaks_ties_in_any_order_of_rows(small):
+    rows = [(7, "Same"), (7, "sAME"), (7, "same"), (3, "SAME"), (1, "another")]
+    forward, backward = (drop_exact_duplicates(documents(small, given)) for given in (rows, rows[::-1]))
+    assert forward._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
+    kept = sorted(forward.collect())
+    assert [row.doc_id for row in kept] == [1, 7] and kept == sorted(backward.collect())
+
+
 def test_clashing_columns_and_no_rows(small):
     rows = [(1, "a"), (2, "A")]
     found = find_exact_duplicates(with_clashing_columns(documents(small, rows))).collect()
