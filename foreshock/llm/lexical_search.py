@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foreshock.llm.exact_duplicates import normalised
 from foreshock.llm.tasks import utf8
 from foreshock.llm.term_bags import QueryBlock, best_per_query, unpack_bags
 from foreshock.operators.joins import union_all
@@ -32,8 +33,9 @@ from foreshock.operators.ordering import running_sorted, total
 from foreshock.sources.workspace import materialize
 
 TOP = 50
+TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Queries are sent to the tasks in blocks of this much text, which is some 20,000 questions of a benchmark.
+# Queries are sent to the tasks in blocks of this many bytes of terms, which is some 20,000 questions of a benchmark.
 BLOCK_BYTES = 8 * 2**20
 QUERY_OVERHEAD_BYTES = 128
 
@@ -67,8 +69,8 @@ def search(
     """The ``top`` documents for the ``text`` of each of ``items``: ``item_id``, ``rank``, ``doc_id`` and ``score``.
 
     Terms are runs of ASCII letters and digits and of characters beyond ASCII, with A to Z in lower case. Only scores
-    above 0 are listed, and ties go to the smaller ``doc_id``. Every ``block_bytes`` of queries take one pass over the
-    documents; that size changes no result.
+    above 0 are listed, and ties go to the smaller ``doc_id``. Every ``block_bytes`` of the queries' distinct terms take
+    one pass over the documents; that size changes no result.
 
     A null or empty text has no terms, on either side. Texts of any length are read whole. Repeated documents count and
     are listed each time. One without an id counts in the statistics but is not listed. Rows of one ``item_id``, null
@@ -91,8 +93,13 @@ def bag_classes(bags: DataFrame, top: int) -> DataFrame:
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[QueryBlock]:
-    """The queries, a block at a time. A block exceeds ``block_bytes`` by at most its last query."""
-    queries = items.groupBy("item_id").agg(F.array_join(F.collect_set("text"), " ").alias("text"))
+    """The queries, a block at a time. A block exceeds ``block_bytes`` by at most its last query.
+
+    A query is cut down to its distinct terms before it is gathered, so neither long texts nor many rows swell it.
+    """
+    terms = F.array_distinct(F.regexp_extract_all(normalised("text"), F.lit(TERM), 0))
+    asked = items.select("item_id", F.explode(terms).alias("term"))
+    queries = asked.groupBy("item_id").agg(F.array_join(F.collect_set("term"), " ").alias("text"))
     sized = queries.withColumns({"bytes": F.octet_length("text") + QUERY_OVERHEAD_BYTES, "all": F.lit(0)})
     placed = running_sorted(sized, ["all"], ["item_id"], before=total("bytes").before())
     numbered = materialize(placed.selectExpr("item_id", "binary(text) AS text", f"before div {block_bytes} AS block"))
