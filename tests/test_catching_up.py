@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from foreshock import cli
 from foreshock.jobs import live
 from foreshock.sources import feed, kafka, topics
+from foreshock.sources.folders import Folder
 from foreshock.sources.partitioned import PartitionedTopic
 from foreshock.sources.tables import MESSAGE_SCHEMA
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.micro_batches import Progress
-from foreshock.streaming.positions import Position, Positions, StoredPositions
+from foreshock.streaming.positions import ENDS_SCHEMA, Position, Positions, StoredPositions, with_lag, with_status
 from foreshock.streaming.triggers import Triggers
 from tests.comparing import assert_same_rows
 from tests.inboxes import EARLIEST, age_in_order_of_name, progress
@@ -104,6 +105,29 @@ def test_a_position_is_the_same_in_whatever_order_the_segments_come():
         assert position == Position(next_offset=9, frontier_us=90, beyond_gap=[[12, 15, 150]])
 
 
+def test_a_partitions_status_follows_from_its_lag_and_its_recent_pace(default_spark, job_dir):
+    spark, stored = default_spark, StoredPositions.of_job(default_spark, job_dir)
+    ends = spark.createDataFrame([("stats", *end) for end in enumerate([1200, 1300, 1700, 500, 900])], ENDS_SCHEMA)
+
+    def statuses() -> list:
+        judged = with_status(with_lag(stored.read(), ends), stored.pace()).orderBy("partition_no")
+        return judged.select("status", "missing", "speed", "left_s").collect()
+
+    assert statuses() == []
+    for batch in range(1, 13):
+        moving = [Position(100 * batch, seconds * batch * 10**6) for seconds in (10, 30, 5)]
+        # This one last moved before the recent steps began.
+        stuck = Position(100 * min(batch, 4), min(batch, 4))
+        partitions = enumerate([*moving, stuck, Position(beyond_gap=[[70, 900, 1]])])
+        stored.keep(Positions({("stats", number): position for number, position in partitions}), 2 * batch)
+        Folder(spark, stored.path_of(2 * batch)).touch(10_000 * batch)
+        if batch == 1:
+            assert [row.status for row in statuses()] == [*["unknown"] * 4, "blocked"]
+    expected = [("caught_up", 0, 1, 0), ("catching_up", 0, 3, 10), ("falling_behind", 0, 0.5, 50)]
+    assert statuses() == [*expected, ("stalled", 0, 0, None), ("blocked", 70, None, None)]
+    assert len(stored.numbers()) == 9
+
+
 def test_topics_are_filled_caught_up_on_and_their_lag_shown_from_the_command_line(default_spark, tmp_path, capsys):
     def fill(name: str, epochs: range) -> None:
         rows = [(-epoch, "web", instant(epoch), PAYLOADS[name].format(epoch)) for epoch in epochs]
