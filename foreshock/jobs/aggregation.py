@@ -12,8 +12,9 @@ from foreshock.sources import feed
 from foreshock.sources.folders import Commits
 from foreshock.sources.listings import Listing
 from foreshock.sources.messages import RESPONSES, STATS, VALID_MESSAGE_SCHEMA, valid_messages
-from foreshock.sources.storage import AppendedTable, MergedTable, ReplacedTable, UniqueTable
+from foreshock.sources.storage import AppendedTable, MergedTable, ReplacedTable, UniqueTable, replace_table
 from foreshock.sources.tables import read_table
+from foreshock.streaming.hold_times import hold_percentiles, release_times
 
 # Whether a second had each of its two sides before any late message, and the figure that counts that side.
 SIDES_IN_TIME = {"responses_in_time": "count", "sample_in_time": "samples"}
@@ -39,6 +40,21 @@ def backfill(
     return feed.read_archive(spark, replace_archive(records, archive_dir))
 
 
+def audit_holding(
+    spark: SparkSession,
+    responses_path: str,
+    stats_path: str,
+    output_dir: str,
+    delay: int = CLOSE_DELAY,
+    close_by: str = lateness.BY_TIME,
+    partitions: int = 1,
+) -> DataFrame:
+    """Work out how long the live aggregator would hold each record for the slower topic, in each kind of lane."""
+    responses, stats = read_table(spark, responses_path, "response_msgs"), read_table(spark, stats_path, "stats_msgs")
+    releases = replace_table(release_times(responses, stats, delay, close_by, partitions), f"{output_dir}/releases")
+    return replace_table(hold_percentiles(releases), f"{output_dir}/percentiles")
+
+
 def merge_late(
     spark: SparkSession,
     responses_path: str,
