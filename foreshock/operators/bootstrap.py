@@ -9,6 +9,7 @@ rerun repeats it, and a long series is resampled in many tasks at once.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate, combinations
 
 from pyspark.sql import Column, DataFrame
@@ -61,8 +62,7 @@ def f1_intervals(
         def summed(name: str, place: int) -> Column:
             return F.sum(weight * F.get("counts", place)[name])
 
-        hits_and_errors = [(2 * summed("tp", place), summed("errors", place)) for place in places]
-        return F.array(*[F.when(hits > 0, hits / (hits + errors)).otherwise(0.0) for hits, errors in hits_and_errors])
+        return F.array(*[_f1(summed("tp", place), summed("errors", place)) for place in places])
 
     observed = blocks.groupBy("series_id").agg(
         F.sum("records").alias("judged"), F.count("*").alias("blocks"), f1_scores(F.lit(1)).alias("f1")
@@ -77,7 +77,7 @@ def f1_intervals(
     series = observed.join(gathered, "series_id").join(blocks.where("block = 0"), "series_id")
     listed = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(places, 2))
     pairs = series.selectExpr("*", f"inline(array({listed}))").where("b < size(counts)")
-    tail = max(round(resamples * (1 - level) / 2), 1)
+    tail = _tail(resamples, level)
     bounded = pairs.withColumn("spread", F.expr("sort_array(transform(resampled, f -> f[b] - f[a]))")).selectExpr(
         "series_id",
         *[f"counts[{side}].{name} AS {name}_{side}" for side in "ab" for name in ("model", "version")],
@@ -89,17 +89,69 @@ def f1_intervals(
         f"element_at(spread, {tail}) AS low",
         f"element_at(spread, {-tail}) AS high",
     )
-    better = F.when(F.col("low") > 0, "b").when(F.col("high") < 0, "a").otherwise("undecided")
-    return bounded.withColumn("better", better)
+    return bounded.withColumn("better", _better())
+
+
+def hits_and_errors(labelled: DataFrame, keys: Sequence[str], lookahead: int = LOOKAHEAD) -> DataFrame:
+    """Per key, the true alarms ``tp`` among its judged records, and its ``errors`` of either kind."""
+    return labelled.where(is_judged(lookahead)).groupBy(*keys).agg(*_outcomes())
+
+
+def fleet_intervals(counts: DataFrame, resamples: int = RESAMPLES, seed: int = 0, level: float = LEVEL) -> DataFrame:
+    """Per pair of candidates, their F1 over all series that ran both, and an interval for b's less a's.
+
+    ``counts`` has the :func:`hits_and_errors` of each series under each of a few names of a ``candidate``. Whole series
+    are resampled, so one busy server cannot decide for the fleet, and three series or fewer decide nothing at the
+    default level. ``won_a`` and ``won_b`` count the series on which each has the greater F1.
+    """
+    if resamples < 1 or not 0 < level < 1:
+        raise ValueError("resamples must be 1 or more, and level between 0 and 1")
+    pair = ["candidate_a", "candidate_b"]
+    listed = F.sort_array(F.collect_list(F.struct("candidate", "tp", "errors"))).alias("counts")
+    firsts = counts.groupBy("series_id").agg(listed).selectExpr("*", "posexplode(counts) AS (place, a)")
+    paired = firsts.selectExpr("series_id", "a", "explode(slice(counts, place + 2, size(counts))) AS b")
+    pairs = materialize(paired.selectExpr("*", *[f"{side}.candidate AS candidate_{side}" for side in "ab"]))
+
+    def pooled(side: str, weight: Column) -> Column:
+        return _f1(F.sum(weight * F.col(f"{side}.tp")), F.sum(weight * F.col(f"{side}.errors")))
+
+    of_a, of_b = (_f1(F.col(f"{side}.tp"), F.col(f"{side}.errors")) for side in "ab")
+    observed = pairs.groupBy(*pair).agg(
+        F.count("*").alias("series"),
+        F.count_if(of_a > of_b).alias("won_a"),
+        F.count_if(of_b > of_a).alias("won_b"),
+        *[pooled(side, F.lit(1)).alias(f"f1_{side}") for side in "ab"],
+    )
+    dealt = pairs.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "series_id")
+    drawn = dealt.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    weighed = drawn.withColumn("weight", poisson_weight(seed, "series_id", "resample"))
+    gain = (pooled("b", F.col("weight")) - pooled("a", F.col("weight"))).alias("gain")
+    spread, tail = F.sort_array(F.collect_list("gain")), _tail(resamples, level)
+    ends = [F.element_at(spread, place).alias(name) for name, place in (("low", tail), ("high", -tail))]
+    bounds = weighed.groupBy(*pair, "resample").agg(gain).groupBy(*pair).agg(*ends)
+    return observed.withColumn("difference", F.expr("f1_b - f1_a")).join(bounds, pair).withColumn("better", _better())
+
+
+def _f1(tp: Column, errors: Column) -> Column:
+    return F.when(tp > 0, 2 * tp / (2 * tp + errors)).otherwise(0.0)
+
+
+def _tail(resamples: int, level: float) -> int:
+    """The rank, from either end, of the resample that bounds the interval."""
+    return max(round(resamples * (1 - level) / 2), 1)
+
+
+def _better() -> Column:
+    return F.when(F.col("low") > 0, "b").when(F.col("high") < 0, "a").otherwise("undecided")
+
+
+def _outcomes() -> list[Column]:
+    return [F.expr("count_if(label = 'TP') AS tp"), F.expr("count_if(label IN ('FP', 'FN')) AS errors")]
 
 
 def _count_blocks(judged: DataFrame, block_records: int) -> DataFrame:
     """One row per series and ``block``, with the ``counts`` of all candidates in their order."""
     block = quotient(F.col("r") - 1, block_records).alias("block")
-    by_candidate = judged.groupBy("series_id", block, "model", "version").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.col("label") == "TP").alias("tp"),
-        F.count_if(F.col("label").isin("FP", "FN")).alias("errors"),
-    )
+    by_candidate = judged.groupBy("series_id", block, "model", "version").agg(F.count("*").alias("records"), *_outcomes())
     counts = F.sort_array(F.collect_list(F.struct("model", "version", "tp", "errors"))).alias("counts")
     return by_candidate.groupBy("series_id", "block").agg(F.max("records").alias("records"), counts)
