@@ -59,7 +59,7 @@ class Classifiers:
         pairs = _with_surroundings(records).select("*", fold, F.posexplode("ahead").alias("index", "later"))
         cells = pairs.groupBy("series_id", (F.col("index") + 1).alias("step"), *CELL).agg(F.count("*").alias("pairs"))
         listed = F.sort_array(F.collect_list(F.when(F.col("later").isNotNull(), F.struct(*CELL, "pairs"))))
-        tasks = _tasks(records.sparkSession)
+        tasks = task_count(records.sparkSession)
         counted = cells.repartition(tasks, "series_id", "step").groupBy("series_id", "step").agg(listed.alias("counts"))
 
         def weigh(steps: pa.Array, counts: pa.Array) -> pa.Array:
@@ -74,12 +74,15 @@ class Classifiers:
     def save(self, model_dir: str) -> None:
         _store(self.rows.sparkSession, model_dir).write(self.rows)
 
+    @staticmethod
+    def are_saved(spark: SparkSession, model_dir: str) -> bool:
+        return bool(_store(spark, model_dir).numbers())
+
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Classifiers:
-        store = _store(spark, model_dir)
-        if not store.numbers():
+        if not cls.are_saved(spark, model_dir):
             raise FileNotFoundError(f"No classifiers have been saved in {model_dir}")
-        return cls(store.read())
+        return cls(_store(spark, model_dir).read())
 
     def forecast(self, records: DataFrame) -> DataFrame:
         """Per model, step and record of a series with classifiers: the most probable bucket and its ``confidence``.
@@ -109,7 +112,7 @@ class Classifiers:
                     parts.append(pa.table(columns, schema=layout))
             return pa.concat_tables([layout.empty_table(), *parts])
 
-        left, right = (side.repartition(_tasks(spark), *block).groupBy(*block) for side in (rows, copies))
+        left, right = (side.repartition(task_count(spark), *block).groupBy(*block) for side in (rows, copies))
         return left.cogroup(right).applyInArrow(apply, FORECAST_SCHEMA)
 
 
@@ -134,16 +137,20 @@ def _store(spark: SparkSession, model_dir: str) -> ReplacedTable:
     return ReplacedTable(spark, f"{model_dir}/_classifiers", CLASSIFIER_SCHEMA)
 
 
-def _tasks(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
     """Spark would merge these shuffles' partitions by their bytes, which are few for the work that they bring."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def surroundings(near: Neighbourhood) -> dict[str, Column]:
+    """A record's band of ``trend``, and the buckets ``ahead`` of it, null beyond the end."""
+    return {
+        "trend": trend_band(F.col("bucket") - near.back("bucket", TREND_RECORDS)).cast("int"),
+        "ahead": F.array(*[near.ahead("bucket", step) for step in STEPS]),
+    }
+
+
 def _with_surroundings(records: DataFrame) -> DataFrame:
-    """Each record's number, bucket and band of ``trend``, and the buckets ``ahead`` of it, null beyond the end."""
     numbered = encode(records).select("series_id", "r", "bucket")
     near = Neighbourhood(numbered, ["series_id"], before=TREND_RECORDS, after=FORECAST_STEPS)
-    return near.with_columns(
-        trend=trend_band(F.col("bucket") - near.back("bucket", TREND_RECORDS)).cast("int"),
-        ahead=F.array(*[near.ahead("bucket", step) for step in STEPS]),
-    )
+    return near.with_columns(**surroundings(near))

@@ -75,6 +75,14 @@ def probabilities(
     return mixed[:, LEVEL_OF] * _within_levels(np.asarray(cells.field("later")), np.asarray(cells.field("pairs")))
 
 
+def read_off(chances: np.ndarray, coverage: float, overload: int) -> tuple[np.ndarray, ...]:
+    """Per row: the best bucket and its chance, the central range and its chance, and that of ``overload`` or more."""
+    up_to, tail, rows = chances.cumsum(axis=1), (1 - coverage) / 2, np.arange(len(chances))
+    low, high = (up_to <= tail).sum(axis=1), (up_to[:, :-1] < 1 - tail).sum(axis=1)
+    within = up_to[rows, high] - up_to[rows, low] + chances[rows, low]
+    return chances.argmax(axis=1), chances.max(axis=1), low, high, within, chances[:, overload:].sum(axis=1)
+
+
 def plainly_counted(cells: pa.StructArray, bucket: np.ndarray, later: np.ndarray) -> np.ndarray:
     """The share of the pairs from each ``bucket`` that ended in ``later``, with one more pair spread over all."""
     starts, ends, pairs = map(np.asarray, cells.flatten()[2:])
