@@ -38,12 +38,15 @@ COMMANDS: dict[str, Callable] = {
     "report-run": clients.report_run,
     "backfill": aggregation.backfill,
     "merge-late": aggregation.merge_late,
+    "audit-holding": aggregation.audit_holding,
     "train": learning.train_models,
     "fit": learning.fit_models,
     "evaluate": learning.evaluate_model,
     "compare": learning.compare_versions,
+    "compare-fleet": learning.compare_for_fleet,
     "fit-confidence": learning.fit_confidence,
     "forecast-confidence": learning.forecast_with_confidence,
+    "outlook": learning.forecast_outlook,
     "sweep-models": learning.sweep_models,
     "verdicts": learning.messages_to_verdicts,
     "fit-transitions": learning.fit_transitions,
@@ -59,6 +62,7 @@ COMMANDS: dict[str, Callable] = {
     "catch-up": live.catch_up,
     "live-train": live.train,
     "live-watch": live.watch,
+    "live-forecast": live.forecast,
     "live-chain": live.run_chain,
     "live-violations": live.announce_violations,
     "live-rollup": live.roll_up,
@@ -76,11 +80,13 @@ COMMANDS: dict[str, Callable] = {
     "progress": live.show_progress,
     "lag": live.show_lag,
     "latency": live.show_latency,
+    "drift": live.show_drift,
 }
 
 OPTION_HELP = {
     "block_records": "consecutive records that are resampled together",
     "close_by": '"time" or "count": whether a second waits for a far enough one, or for enough later ones',
+    "coverage": "the least chance with which the load stays in its forecast range",
     "delay": "seconds that the aggregator holds open",
     "every": 'keep running and look for input at this interval, such as "10 seconds"',
     "folder_topic": "the feed is a folder of published messages, and not of text files",
@@ -99,6 +105,7 @@ OPTION_HELP = {
     "models": "a list of model[@version][:threshold], such as 1,2:0.99,3@4,1@previous",
     "ordered_by": '"series", "partition" or "topic": within what the topics keep the order of arrival',
     "output_dir": "write the result here as a table",
+    "overload_cpu": "processor load, in whole percent, from which a server is overloaded",
     "partitions": "how many partitions the topic has",
     "resamples": "how often the blocks are weighed anew",
     "save_every": "records of a series per saved model version",
@@ -111,6 +118,7 @@ OPTION_HELP = {
     "threshold": "a score above this raises an alarm",
     "timed": "store each record's start and finish, for the command latency",
     "versions": "how many of the last versions to save",
+    "worst": "how many rows to show",
 }
 
 

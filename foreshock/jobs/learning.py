@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
 from foreshock.functions.detection import alarm_notice, alarms, violates
 from foreshock.functions.numeric import quotient
 from foreshock.jobs import aggregation, judging
-from foreshock.models import confidence, load_models, rhythm, risk
+from foreshock.models import confidence, load_models, outlook, rhythm, risk
 from foreshock.models.context_tree import MAX_ORDER, MIN_SUPPORT, ContextTree
-from foreshock.models.load_models import VERSION
-from foreshock.models.saved_models import Choice, FrozenModels, ModelStore, encode, parse_choices
+from foreshock.models.load_models import MODEL, VERSION
+from foreshock.models.saved_models import PREVIOUS, Choice, FrozenModels, ModelStore, encode, parse_choices
 from foreshock.models.transitions import TransitionModel
 from foreshock.operators import bootstrap, labels, lateness, seconds, sweep
 from foreshock.operators.readings import TEST, TRAIN, in_phase
@@ -121,6 +121,28 @@ def compare_versions(
     return replace_table(intervals, f"{output_dir}/intervals")
 
 
+def compare_for_fleet(
+    spark: SparkSession,
+    feed_dir: str,
+    model_dir: str,
+    output_dir: str,
+    resamples: int = bootstrap.RESAMPLES,
+    seed: int = 0,
+    threshold: float = ALARM_THRESHOLD,
+    lookahead: int = LOOKAHEAD,
+    limit_ms: int = VIOLATION_LIMIT_MS,
+) -> DataFrame:
+    """Tell which model, in its newest or its previous version, the whole fleet should run, with 95 percent intervals.
+
+    Series number their versions apart, so the candidates are named as a watch takes them: ``2`` or ``2@previous``.
+    """
+    labelled = evaluate_model(spark, feed_dir, model_dir, output_dir, threshold, lookahead, limit_ms, LAST_TWO_VERSIONS)
+    is_older = F.col("version") < F.max("version").over(Window.partitionBy(*MODEL))
+    candidate = F.concat_ws("@", "model", F.when(is_older, PREVIOUS))
+    counts = bootstrap.hits_and_errors(labelled, VERSION, lookahead).withColumn("candidate", candidate)
+    return replace_table(bootstrap.fleet_intervals(counts, resamples, seed), f"{output_dir}/fleet_intervals")
+
+
 def fit_confidence(spark: SparkSession, feed_dir: str, model_dir: str) -> None:
     """Add to a model store the classifiers that give the forecasts of models 1 and 2 their probabilities."""
     confidence.Classifiers.fit(feed.read_records(spark, feed_dir, TRAIN)).save(model_dir)
@@ -134,6 +156,21 @@ def forecast_with_confidence(spark: SparkSession, feed_dir: str, model_dir: str,
     return stored
 
 
+def forecast_outlook(
+    spark: SparkSession,
+    feed_dir: str,
+    model_dir: str,
+    output_dir: str,
+    coverage: float = outlook.COVERAGE,
+    overload_cpu: int = outlook.OVERLOAD_CPU,
+) -> DataFrame:
+    """Give each record of a feed a range for its next loads and the chance of an overload; return how they held."""
+    frozen = outlook.Outlook(confidence.Classifiers.load(spark, model_dir), coverage, overload_cpu)
+    records = encode(feed.read_records(spark, feed_dir, TEST)).withColumn("is_new", F.lit(True))
+    stored = replace_table(frozen.forecast(records).drop("is_new"), f"{output_dir}/outlook")
+    return replace_table(outlook.outlook_quality(frozen.sums(stored)), f"{output_dir}/outlook_quality")
+
+
 def sweep_models(
     spark: SparkSession,
     feed_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foreshock.defaults import ALARM_THRESHOLD, CLOSE_DELAY, LOOKAHEAD, SAVE_EVERY, VIOLATION_LIMIT_MS
 from foreshock.models.context_tree import SURPRISE_BITS
+from foreshock.models.outlook import COVERAGE, OVERLOAD_CPU
 from foreshock.operators.joins import union_all
 from foreshock.operators.lateness import BY_TIME
 from foreshock.operators.readings import TEST, TRAIN
@@ -22,6 +23,7 @@ from foreshock.sources.tables import stream_files, stream_table, with_intake
 from foreshock.sources.topics import EARLIEST, LATEST, subscribe
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.chain import STAGES, Chain, chain_timings
+from foreshock.streaming.forecasts import Forecaster, running_quality
 from foreshock.streaming.interval_join import LATENESS_S, AlarmJoin
 from foreshock.streaming.lanes import BY_PARTITION, BY_SERIES
 from foreshock.streaming.latency import Timings, latency_percentiles
@@ -29,7 +31,7 @@ from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.matching import FEEDBACK_SCHEMA, SCORES_SCHEMA, AlarmMatcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
 from foreshock.streaming.micro_batches import Progress, sum_up_progress
-from foreshock.streaming.positions import ENDS_SCHEMA, PARTITION, StoredPositions, with_lag
+from foreshock.streaming.positions import ENDS_SCHEMA, PARTITION, StoredPositions, with_lag, with_status
 from foreshock.streaming.quality import AlarmOutcomes, PeriodicStats
 from foreshock.streaming.sensors import ContextAlarms, NoveltyAlarms, TransitionLearner
 from foreshock.streaming.triggers import Triggers, sum_up_triggers
@@ -111,7 +113,7 @@ def catch_up(
 
 
 def show_lag(spark: SparkSession, responses_topic: str, stats_topic: str, job_dir: str) -> None:
-    """Show an aggregator's position in each partition and how far that is behind, whether or not it is running."""
+    """Show an aggregator's position in each partition, its lag and whether it is catching up, running or not."""
 
     def end_offsets(location: str) -> dict[int, int]:
         if kafka.is_kafka(location):
@@ -120,8 +122,9 @@ def show_lag(spark: SparkSession, responses_topic: str, stats_topic: str, job_di
 
     locations = {RESPONSES.name: responses_topic, STATS.name: stats_topic}
     ends = [(name, *end) for name, location in locations.items() for end in end_offsets(location).items()]
-    lags = with_lag(StoredPositions.of_job(spark, job_dir).read(), spark.createDataFrame(ends, ENDS_SCHEMA))
-    lags.orderBy(*PARTITION).show(lags.count())
+    positions = StoredPositions.of_job(spark, job_dir)
+    lags = with_lag(positions.read(), spark.createDataFrame(ends, ENDS_SCHEMA))
+    with_status(lags, positions.pace()).orderBy(*PARTITION).show(lags.count())
 
 
 def train(
@@ -165,6 +168,28 @@ def watch(
     return job.finish() if input_ends else None
 
 
+def forecast(
+    spark: SparkSession,
+    feed_source: str,
+    model_dir: str,
+    job_dir: str,
+    coverage: float = COVERAGE,
+    overload_cpu: int = OVERLOAD_CPU,
+    every: str | None = None,
+    folder_topic: bool = False,
+    timed: bool = False,
+) -> None:
+    """Forecast each arriving record's next loads, with a confidence, a range and the chance of an overload."""
+    job = Forecaster(spark, job_dir, model_dir, coverage, overload_cpu)
+    job.run(_feed(spark, feed_source, job_dir, TEST, timed, folder_topic), every)
+
+
+def show_drift(spark: SparkSession, job_dir: str, worst: int = 20) -> None:
+    """Show the series whose loads leave their live forecasts' ranges most often beyond what was promised."""
+    quality = running_quality(spark, job_dir)
+    quality.orderBy(quality["coverage"] - quality["promised"]).show(worst)
+
+
 def run_chain(
     spark: SparkSession,
     training_feed: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foreshock.functions.numeric import or_zero
 from foreshock.jobs import judging
-from foreshock.operators import forecast_errors, labels, sweep
+from foreshock.operators import bootstrap, forecast_errors, labels, sweep
 from foreshock.operators.detectors import DETECTOR, flagged_records
 from foreshock.sources.tables import load, table_path
 from foreshock.sources.workspace import materialize, scratch_folder
@@ -61,6 +61,12 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.compare_models(materialize(_swept(spark, data_dir)))
 
 
+def detector_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one logged model beats another across the fleet: a 95 percent interval for their difference in F1."""
+    counts = bootstrap.hits_and_errors(_labelled(spark, data_dir), DETECTOR)
+    return bootstrap.fleet_intervals(counts.withColumnRenamed("model", "candidate"))
+
+
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best threshold per series and model for accuracy and for F1, and whether it beats never alarming."""
     return sweep.best_thresholds(_swept(spark, data_dir))

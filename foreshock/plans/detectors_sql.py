@@ -79,6 +79,15 @@ pooled AS (
     FROM {_labelled("range(101)")} JOIN kept USING (series_id) WHERE r <= n - 50 GROUP BY 1, 2)
 SELECT *, rank() OVER (PARTITION BY threshold_pct ORDER BY coalesce(f1, 0) DESC)::INT AS place FROM pooled"""
 
+# The differences between the logged models that the bootstrap puts its intervals around.
+POOLED_F1_DIFFERENCES = f"""
+WITH rated AS (SELECT * REPLACE (coalesce(f1, 0) AS f1) FROM ({CONFUSION_STATS}) WHERE judged > 0)
+SELECT a.model AS candidate_a, b.model AS candidate_b, count(*) AS series,
+       count(*) FILTER (a.f1 > b.f1) AS won_a, count(*) FILTER (b.f1 > a.f1) AS won_b,
+       sum(2 * a.tp) / greatest(sum(2 * a.tp + a.fp + a.fn), 1) AS f1_a,
+       sum(2 * b.tp) / greatest(sum(2 * b.tp + b.fp + b.fn), 1) AS f1_b, f1_b - f1_a AS difference
+FROM rated a JOIN rated b ON a.series_id = b.series_id AND a.model < b.model GROUP BY 1, 2"""
+
 TUNE_THRESHOLD = f"""
 WITH rated AS (
     SELECT *, if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1, unnest(['accuracy', 'f1']) AS goal

@@ -35,15 +35,20 @@ def _feed_and_models(spark: SparkSession, data_dir: str, versions: int = 1) -> t
     return test_feed, model_dir
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test feed under the classifiers that were fitted on the training feed and saved."""
-    folder = scratch_folder(spark, "confidence")
+def _feed_and_classifiers(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The folders of the test feed, and of the classifiers fitted on the training feed."""
+    model_dir = scratch_folder(spark, "models")
     test_feed, _ = run_together(
         spark,
         lambda: _feed_files(spark, data_dir, TEST),
-        lambda: learning.fit_confidence(spark, _feed_files(spark, data_dir, TRAIN), f"{folder}/models"),
+        lambda: learning.fit_confidence(spark, _feed_files(spark, data_dir, TRAIN), model_dir),
     )
-    return learning.forecast_with_confidence(spark, test_feed, f"{folder}/models", folder)
+    return test_feed, model_dir
+
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    folders = *_feed_and_classifiers(spark, data_dir), scratch_folder(spark, "confidence")
+    return learning.forecast_with_confidence(spark, *folders)
 
 
 def read_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,12 @@ def saved_model_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.compare_versions(spark, *folders)
 
 
+def fleet_rollout_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one saved model or version beats another for the fleet as a whole, and not only on its busiest server."""
+    folders = *_feed_and_models(spark, data_dir, versions=2), scratch_folder(spark, "testing")
+    return learning.compare_for_fleet(spark, *folders)
+
+
 def trained_forecast_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast of the trained models with its confidence, and the probability that they gave to what came."""
     return _forecasts(spark, data_dir).where("actual_bucket IS NOT NULL").drop("counted_probability")
@@ -96,6 +107,11 @@ def forecast_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence.reliability(_forecasts(spark, data_dir))
 
 
+def forecast_range_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series' load stayed in its forecast range, and how well its overloads were foreseen."""
+    return learning.forecast_outlook(spark, *_feed_and_classifiers(spark, data_dir), scratch_folder(spark, "outlook"))
+
+
 def compare_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three trained models ranked on the test feed at each of 101 thresholds, to choose model and threshold."""
     return learning.sweep_models(spark, *_feed_and_models(spark, data_dir), scratch_folder(spark, "sweep"))

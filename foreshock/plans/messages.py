@@ -9,6 +9,7 @@ from foreshock.operators import incidents, lateness, seconds, service_levels
 from foreshock.sources.messages import RESPONSES
 from foreshock.sources.tables import load, table_path
 from foreshock.sources.workspace import scratch_folder
+from foreshock.streaming.hold_times import release_times
 
 
 def _topic_paths(data_dir: str) -> tuple[str, str]:
@@ -68,6 +69,16 @@ def closing_rule_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.compare_closing_rules(_messages(spark, data_dir))
 
 
+def record_release_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each record closes, and when both topics have passed that instant so that it can be published."""
+    return release_times(load(spark, data_dir, "response_msgs"), load(spark, data_dir, "stats_msgs"))
+
+
+def lane_hold_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each series' records wait for the slower topic, in lanes by series and by topic."""
+    return aggregation.audit_holding(spark, *_topic_paths(data_dir), scratch_folder(spark, "holding"))
+
+
 def late_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored per-second table after late messages were merged in, with what they did to each second."""
     return aggregation.merge_late(spark, *_topic_paths(data_dir), scratch_folder(spark, "corrected"))

@@ -168,3 +168,37 @@ FROM (SELECT series_id, close_by, epoch, closed, count(DISTINCT topic) FILTER (N
              count(*) FILTER (late) AS lost
       FROM judged GROUP BY ALL)
 GROUP BY ALL"""
+
+
+def _in_lanes(rows: str) -> str:
+    return f"""(
+    SELECT *, if(ordered_by = 'series', series_id, '') AS lane
+    FROM (SELECT *, unnest(['series', 'topic']) AS ordered_by FROM {rows}))"""
+
+
+def _next_arrival(table: str, name: str) -> str:
+    same_lane = f"{name}.ordered_by = p.ordered_by AND {name}.lane = p.lane"
+    return f"ASOF LEFT JOIN {_in_lanes(table)} {name} ON {same_lane} AND p.closed_at < {name}.arrived_at"
+
+
+RECORD_RELEASE_TIMES = f"""
+WITH closed AS (
+    SELECT *, min(arrived_at) OVER (PARTITION BY series_id ORDER BY epoch
+                                    RANGE BETWEEN 5 FOLLOWING AND UNBOUNDED FOLLOWING) AS closed_at
+    FROM {VALID_MESSAGES}),
+published AS (
+    SELECT series_id, epoch, closed_at FROM closed WHERE arrived_at <= closed_at
+    GROUP BY ALL HAVING count(DISTINCT topic) = 2)
+SELECT p.ordered_by, p.series_id, epoch, closed_at,
+       CASE WHEN r.arrived_at > s.arrived_at THEN r.arrived_at
+            WHEN r.arrived_at <= s.arrived_at THEN s.arrived_at END AS released_at
+FROM {_in_lanes("published")} p {_next_arrival("response_msgs", "r")} {_next_arrival("stats_msgs", "s")}"""
+
+LANE_HOLD_PERCENTILES = f"""
+SELECT ordered_by, series_id, records, records - len(times) AS still_held, list_avg(times) AS mean_ms,
+       times[(50 * len(times) + 99) // 100] AS p50_ms, times[(95 * len(times) + 99) // 100] AS p95_ms,
+       times[(99 * len(times) + 99) // 100] AS p99_ms, times[-1] AS max_ms
+FROM (SELECT ordered_by, series_id, count(*) AS records,
+             coalesce(list(ms ORDER BY ms) FILTER (ms IS NOT NULL), []) AS times
+      FROM (SELECT *, (epoch_us(released_at) - epoch_us(closed_at)) / 1000 AS ms FROM ({RECORD_RELEASE_TIMES}))
+      GROUP BY ALL)"""

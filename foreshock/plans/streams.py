@@ -20,6 +20,7 @@ from foreshock.sources.tables import load, table_path, with_intake
 from foreshock.sources.workspace import scratch_folder
 from foreshock.streaming.aggregator import Aggregator
 from foreshock.streaming.chain import Chain
+from foreshock.streaming.forecasts import Forecaster
 from foreshock.streaming.latency import latency_percentiles
 from foreshock.streaming.learning import Trainer, Watcher
 from foreshock.streaming.messages import FirstSamples, LatestSamples, SlidingRollup, TopicConsumer, ViolationNotices
@@ -240,6 +241,16 @@ def watch_pinned_models_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().drop("violations_so_far")
 
 
+def forecast_outlook_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live forecast with its confidence, range and chance of an overload, beside the load that then came."""
+    folder = scratch_folder(spark, "forecasting")
+    training_feed = ingest.export_feed(spark, table_path(data_dir, "feed_lines"), f"{folder}/feed", TRAIN)
+    learning.fit_confidence(spark, training_feed, f"{folder}/models")
+    job = Forecaster(spark, folder, f"{folder}/models")
+    _play(spark, data_dir, job, "feed_lines", TEST)
+    return job.settled.read()
+
+
 def live_chain_progress_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and times of training, aggregation and the watch run as chained streams, to see whether each keeps up."""
     return _run_chain(spark, data_dir).progress()

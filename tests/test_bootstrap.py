@@ -10,15 +10,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foreshock.operators.bootstrap import f1_intervals, poisson_weight
-from tests.comparing import assert_same_rows
+from foreshock.operators.bootstrap import f1_intervals, fleet_intervals, poisson_weight
+from foreshock.plans.detectors_sql import POOLED_F1_DIFFERENCES
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
 LABELLED = "series_id string, model int, version bigint, r bigint, n bigint, label string"
+COUNTS = "series_id string, candidate string, tp bigint, errors bigint"
 
 
 @pytest.fixture(scope="module", autouse=True)
 def start_queries(recorded):
-    recorded.start("saved_model_f1_intervals", "evaluate_saved_models")
+    recorded.start("saved_model_f1_intervals", "evaluate_saved_models", "fleet_rollout_intervals")
 
 
 def f1_by_resample(labelled: pd.DataFrame, weights: np.ndarray, block: int) -> dict[tuple, np.ndarray]:
@@ -75,3 +77,59 @@ def test_the_ends_lie_near_the_true_percentiles_for_the_saved_models(recorded):
             assert (row.f1_a, row.f1_b) == (of_a[0], of_b[0])
             assert bounds[0] <= row.low <= bounds[1] and bounds[2] <= row.high <= bounds[3]
     assert checked == len(found) > 0
+
+
+def plain_fleet_intervals(spark, counts: pd.DataFrame, resamples: int, seed: int) -> list[tuple]:
+    """The bootstrap over whole series, with the library's draws."""
+    names = sorted(set(counts.series_id))
+    cells = spark.createDataFrame([(name, n + 1) for n in range(resamples) for name in names], "s string, r int")
+    drawn = np.reshape(cells.select(poisson_weight(seed, "s", "r")).collect(), (resamples, len(names)))
+    weights, tail, expected = pd.DataFrame(drawn, columns=names), resamples // 40, []
+    for (a, of_a), (b, of_b) in combinations(counts.set_index("series_id").groupby("candidate"), 2):
+        if both := sorted(set(of_a.index) & set(of_b.index)):
+            # First each series alone, then the fleet as it is, then the resamples.
+            n, rows = len(both), np.vstack([np.eye(len(both)), np.ones(len(both)), weights[both]])
+            sums = [(rows @ side.loc[both, ["tp", "errors"]].to_numpy()).T for side in (of_a, of_b)]
+            f1_a, f1_b = (2 * tp / np.maximum(2 * tp + errors, 1) for tp, errors in sums)
+            gain = f1_b - f1_a
+            low, high = np.sort(gain[n + 1 :])[[tail - 1, -tail]]
+            better = "b" if low > 0 else "a" if high < 0 else "undecided"
+            won = sum(gain[:n] < 0), sum(gain[:n] > 0)
+            expected.append((a, b, n, *won, f1_a[n], f1_b[n], gain[n], low, high, better))
+    return expected
+
+
+def test_one_busy_server_does_not_decide_for_the_fleet(spark):
+    rows = [("busy", "old", 5000, 5000), ("busy", "lucky", 9000, 1000), ("busy", "sound", 6000, 4000)]
+    rows += [(f"web-{n}", *counts) for n in range(20) for counts in (("old", 50, 50 + n), ("lucky", 40, 60 + n))]
+    rows += [(f"web-{n}", "sound", 60, 40 + n) for n in range(15)] + [("alone", "other", 0, 0), ("web-0", "mute", 0, 0)]
+    counts = spark.createDataFrame(rows, COUNTS)
+    found = fleet_intervals(counts, resamples=200, seed=3).collect()
+    assert_same_rows(found, plain_fleet_intervals(spark, counts.toPandas(), 200, 3))
+    pairs = {row[:2]: row for row in found}
+    assert pairs["lucky", "old"].difference < -0.2 and pairs["lucky", "old"].better == "undecided"
+    assert (pairs["old", "sound"].series, pairs["old", "sound"].better) == (16, "b")
+    assert pairs["mute", "old"].better == "undecided"
+    assert fleet_intervals(counts.limit(0)).collect() == []
+
+
+def test_the_fleet_compares_each_series_newest_version_with_its_own_previous_one(recorded, default_spark):
+    records = recorded.frame("evaluate_saved_models")
+    judged = records[records.r <= records.groupby("series_id").r.transform("max") - 50]
+    is_older = judged.version < judged.groupby(["series_id", "model"]).version.transform("max")
+    named = judged.assign(
+        candidate=judged.model.astype(str) + np.where(is_older, "@previous", ""),
+        tp=judged.label == "TP",
+        errors=judged.label.isin(["FP", "FN"]),
+    )
+    counts = named.groupby(["series_id", "candidate"], as_index=False)[["tp", "errors"]].sum()
+    assert is_older.any()
+    assert_same_rows(recorded.rows("fleet_rollout_intervals"), plain_fleet_intervals(default_spark, counts, 1000, 0))
+
+
+@pytest.mark.parametrize("tables", ["odd", "recorded"])
+def test_the_logged_models_pooled_differences_match_their_statement(request, tables):
+    results = request.getfixturevalue(tables)
+    found, expected = results.table("detector_f1_intervals"), run_sql(POOLED_F1_DIFFERENCES, results.data_dir)
+    assert_same_table(found.select(expected.column_names), expected)
+    assert len(found.to_pandas().query("low <= difference <= high")) == found.num_rows > 0
