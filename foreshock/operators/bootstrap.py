@@ -151,7 +151,7 @@ def _outcomes() -> list[Column]:
 
 def _count_blocks(judged: DataFrame, block_records: int) -> DataFrame:
     """One row per series and ``block``, with the ``counts`` of all candidates in their order."""
-    block = quotient(F.col("r") - 1, block_records).alias("block")
-    by_candidate = judged.groupBy("series_id", block, "model", "version").agg(F.count("*").alias("records"), *_outcomes())
+    block, records = quotient(F.col("r") - 1, block_records).alias("block"), F.count("*").alias("records")
+    by_candidate = judged.groupBy("series_id", block, "model", "version").agg(records, *_outcomes())
     counts = F.sort_array(F.collect_list(F.struct("model", "version", "tp", "errors"))).alias("counts")
     return by_candidate.groupBy("series_id", "block").agg(F.max("records").alias("records"), counts)
