@@ -38,10 +38,10 @@ class Forecaster(MicroBatchJob):
         overload_cpu: int = outlook.OVERLOAD_CPU,
     ) -> None:
         super().__init__(spark, job_dir)
-        if not Classifiers.are_saved(spark, job_dir):
-            Classifiers.load(spark, model_dir).save(job_dir)
-        asked = {"coverage": coverage, "overload_cpu": overload_cpu}
-        self._outlook = outlook.Outlook(Classifiers.load(spark, job_dir), **asked, keep_in=f"{job_dir}/frozen")
+        pinned, asked = f"{job_dir}/pinned", {"coverage": coverage, "overload_cpu": overload_cpu}
+        if not Classifiers.are_saved(spark, pinned):
+            Classifiers.load(spark, model_dir).save(pinned)
+        self._outlook = outlook.Outlook(Classifiers.load(spark, pinned), **asked, keep_in=f"{job_dir}/frozen")
         if (first := Document(spark, f"{job_dir}/settings").fixed_once(lambda: asked)) != asked:
             raise ValueError(f"{job_dir} keeps its account for {first}; name a new folder for other settings")
         self._tail = Tail(spark, f"{job_dir}/state", self.TAIL_SCHEMA, ["series_id"], outlook.HISTORY)
