@@ -177,7 +177,7 @@ def test_what_would_lose_messages_or_exceed_the_limit_is_refused(default_spark,
 def test_the_lag_behind_kafka_comes_from_sparks_last_report(default_spark, job_dir, capsys):
     source = {"description": "KafkaV2[Subscribe[hosts]]", "latestOffset": {"hosts": {"0": 70, "1": 9}}}
     report = {"batchId": 0, "timestamp": "2025-01-01T00:00:00.000Z", "durationMs": {"addBatch": 5}, "sources": [source]}
-    Triggers(default_spark, f"{job_dir}/triggers").add("aggregate", report)
+    Triggers(default_spark, f"{job_dir}/triggers").add("aggregate", report | {"stateOperators": []})
     StoredPositions.of_job(default_spark, job_dir).keep(Positions.starting_at({"stats": [30, 9]}), 0)
     live.show_lag(default_spark, "kafka://broker:9092/times", "kafka://broker:9092/hosts", job_dir)
     shown = capsys.readouterr().out.replace(" ", "")
