@@ -41,6 +41,16 @@ def test_percentiles_are_those_of_the_nearest_rank(spark):
     assert_same_rows(latency_percentiles(spark.createDataFrame(rows, Timings.SCHEMA)).collect(), expected)
 
 
+def test_timings_are_not_broadcast_however_well_they_compress(default_spark, job_dir, capsys):
+    records = default_spark.range(1000).selectExpr("'web' AS series_id", "id AS epoch", "timestamp(0) AS intake_at")
+    for stage in ("aggregate", "watch"):
+        Timings(default_spark, f"{job_dir}/{stage}/timings").add(stage, records, 0, 5)
+    total = chain_timings(default_spark, job_dir).where("stage = 'total'")
+    assert len(total.collect()) == 1000
+    total.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_waiting_and_a_slow_batch_show_in_the_records_that_they_held_up(
     default_spark, responses, stats, tmp_path, job_dir, crash, capsys
 ):
