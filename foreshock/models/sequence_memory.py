@@ -11,15 +11,17 @@ with fixed rules in place of the parts that would force one reading after anothe
   is predicted when a segment of it hears at least ``ACTIVATION_THRESHOLD`` cells, half of them in each bank.
 
 Segments never fade, so all there is to know of one is the record at which it first grew. That makes learning a
-grouping, and prediction a join between nearby states. The memory learns during the training phase, where each
-reading is scored before it is learned, and is frozen in the test phase.
+grouping. For prediction, readings and segments meet by cell, so that what each state predicts, which is far more than
+either, is never shuffled. The memory learns during the training phase, where each reading is scored before it is
+learned, and is frozen in the test phase.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import permutations
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,30 +29,30 @@ from foreshock.defaults import FORECAST_STEPS, STEPS
 from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import Operand, clip, column, is_finite, or_zero, quotient, ratio
 from foreshock.models.load_models import CPU_MEM_MODEL, TWO_LEVEL_MODEL
-from foreshock.operators.joins import key_weights, lookup, union_all
+from foreshock.models.segments import (
+    ACTIVE_COLUMNS,
+    BANK_TILES,
+    RUN_TILES,
+    STRIDE_A,
+    STRIDE_B,
+    TILE,
+    covered_tiles,
+    middle_site,
+)
+from foreshock.operators.joins import SideTable, union_all
 from foreshock.operators.ordering import Neighbourhood, number_records, running, tally, total
 from foreshock.operators.readings import RECORDING, TEST, TRAIN
-from foreshock.sources.workspace import materialize
+from foreshock.session import id_block_size
+from foreshock.sources.workspace import as_table, materialize
 
-COLUMNS = 2048
-ACTIVE_COLUMNS = 40
 CELLS_PER_COLUMN = 12
-ACTIVATION_THRESHOLD = 12
-
-# Runs start at every fourth column, so four neighbouring columns always act alike and are kept as one *tile*.
-TILE = 4
-BANK_TILES = COLUMNS // 2 // TILE
-RUN_TILES = ACTIVE_COLUMNS // 2 // TILE
-
-# Two runs share enough cells for a segment if they start at most this many tiles apart.
-REACH = (ACTIVE_COLUMNS - ACTIVATION_THRESHOLD) // 2 // TILE
 
 # A cell stands for one of three short-range cases and one of four paces of the load.
 PACES = CELLS_PER_COLUMN // 3
 
-# The cells that were active at the reading before, and those that are now.
-STATE = ["from_cell", "from_a", "from_b"]
-OWN_STATE = ["cell", "site_a", "site_b"]
+# The sites of both banks that a reading activates, and their means over the last readings.
+SITES = ("site_a", "site_b")
+POOLED_SITES = ("pooled_a", "pooled_b")
 
 # Expected loads within so many tenths of a percent, the width of a run, share what was learned of later steps.
 REGION_TENTHS = 20
@@ -91,70 +93,73 @@ def _time() -> Column:
     return F.when(F.col("phase") == TRAIN, F.col("r")).otherwise(F.col("r") + TEST_PHASE_START)
 
 
-def _active_runs() -> list[Column]:
-    """The first tile of each bank's active run, counted across both banks."""
-    return [F.col("site_a"), F.col("site_b") + BANK_TILES]
+def _state(site_a: Operand, site_b: Operand) -> Column:
+    """The sites of both banks as one number."""
+    return column(site_a) * STRIDE_A + column(site_b) * STRIDE_B
 
 
-def _predictions(steps: DataFrame, memory: Sequence[str]) -> DataFrame:
-    """Per state that occurs, the ``runs`` of columns that it predicts, each with the record ``since`` which it does.
+def _segments(steps: DataFrame, memory: Sequence[str], sites: Sequence[str]) -> DataFrame:
+    """Each ``segment`` that training grows on the active runs, with the record ``since`` which it is there."""
+    learned = steps.where((F.col("phase") == TRAIN) & F.col("from_state").isNotNull())
+    runs = F.col(sites[0]), F.col(sites[1]) + BANK_TILES
+    grown = learned.withColumn("segment", F.explode(F.array(*[F.col("from_state") + run for run in runs])))
+    return grown.groupBy(*memory, "from_cell", "segment").agg(F.min("r").alias("since"))
 
-    A state hears the segments of the at most ``(2 * REACH + 1) ** 2`` learned states that lie near it, and it
-    cannot predict more runs than there are tiles.
-    """
-    state = [*memory, *STATE]
-    learned = steps.where(F.col("phase") == TRAIN).dropna(subset=STATE)
-    grown = learned.withColumn("run", F.explode(F.array(*_active_runs())))
-    segments = grown.groupBy(*state, "run").agg(F.min("r").alias("since"))
-    sources = segments.withColumnsRenamed({"from_a": "source_a", "from_b": "source_b"})
 
-    near_a = F.explode(F.sequence(F.col("from_a") - REACH, F.col("from_a") + REACH))
-    near_b = F.abs(F.col("source_b") - F.col("from_b")) <= REACH
-    probes = steps.select(*memory, *OWN_STATE).toDF(*state).distinct().withColumn("source_a", near_a)
-    heard = probes.join(sources, [*memory, "from_cell", "source_a"]).where(near_b)
-    runs = heard.groupBy(*state, "run").agg(F.min("since").alias("since"))
-    return runs.groupBy(*state).agg(F.collect_list(F.struct("run", "since")).alias("runs"))
+def _consult(
+    rows: DataFrame, segments: DataFrame, stretches: DataFrame, name: str, read: Callable, *inputs: str, later: int = 0
+) -> DataFrame:
+    """Replace ``from_cell`` and ``from_state`` by ``name``: what ``read`` makes of the segments that listen to them.
 
+    Those count that had grown before the row, or so many records ``later``. A group is one cell's rows in one of the
+    ``stretches`` of its memory, with a copy of that cell's segments, so a long series is spread over many tasks.
+    """
+    memory, test_start, training = stretches.columns[:-1], TEST_PHASE_START, TRAIN
+    copies = SideTable(stretches, 64 + F.octet_length("series_id")).join_to(segments, memory, ["segment"], "inner")
+    result = rows.drop("from_cell", "from_state").withColumn(name, F.lit(None).cast("int")).schema
+    kept = result.names[:-1]
 
-def _predicted_tiles(active_run: Column, predicted: Column | str) -> Column:
-    """The tiles of an active run that the ``predicted`` runs cover. Only the nearest on either side matters."""
-    offsets = F.transform(predicted, lambda run: run - active_run)
-    from_below = RUN_TILES + F.array_max(F.filter(offsets, lambda offset: offset <= 0))
-    from_above = RUN_TILES - F.array_min(F.filter(offsets, lambda offset: offset > 0))
-    return F.least(F.greatest(from_below, F.lit(0)) + F.greatest(from_above, F.lit(0)), F.lit(RUN_TILES))
+    def apply(readings: pa.Table, known: pa.Table) -> pa.Table:
+        state, r, *further = (readings[each].fill_null(0).to_numpy() for each in ("from_state", "r", *inputs))
+        is_test = pc.not_equal(readings["phase"], training).to_numpy()
+        return readings.select(kept).append_column(name, read(known, state, r + test_start * is_test + later, *further))
 
+    group = [*memory, "from_cell", "stretch"]
+    return rows.groupBy(*group).cogroup(copies.toDF(*copies.columns).groupBy(*group)).applyInArrow(apply, result)
 
-def _unpredicted_share(predicted: Column | str) -> Column:
-    """The share of the active columns that none of the ``predicted`` runs covers."""
-    return (ACTIVE_COLUMNS - TILE * sum(_predicted_tiles(run, predicted) for run in _active_runs())) / ACTIVE_COLUMNS
 
+def _unpredicted_share(covered: Column | str) -> Column:
+    """The share of the active columns whose tiles are not among the ``covered``."""
+    return (ACTIVE_COLUMNS - TILE * F.bit_count(covered)) / ACTIVE_COLUMNS
 
-def remember(patterns: DataFrame, memory: Sequence[str], ahead: bool = False) -> DataFrame:
-    """Run one memory per value of the columns ``memory`` over patterns with ``site_a``, ``site_b`` and ``cell``.
 
-    Adds the runs that it ``predicted`` at the reading before, and the unpredicted share as ``anomaly_score``. With
-    ``ahead``, also the runs that it ``expects`` at the next reading.
+def remember(
+    patterns: DataFrame,
+    memory: Sequence[str],
+    ahead: bool = False,
+    sites: Sequence[str] = SITES,
+    asked: Sequence[str] | None = None,
+) -> DataFrame:
+    """Run one memory per value of the columns ``memory`` over patterns with the two ``sites`` and a ``cell``.
+
+    Adds ``covered``, with a bit for each active tile that it predicted at the reading before, and the unpredicted share
+    as ``anomaly_score``. Both are of the sites ``asked`` about, by default its own. With ``ahead``, also the middle
+    site of the first bank that it ``expects`` at the next reading.
     """
     near = Neighbourhood(patterns, [*memory, "phase"], before=1)
-    steps = materialize(
-        near.with_columns(from_a=near.back("site_a"), from_b=near.back("site_b"), from_cell=near.back("cell"))
-    )
-    predictions = materialize(_predictions(steps, memory)) if ahead else _predictions(steps, memory)
-    rows = lookup(steps, predictions, [*memory, *STATE], spread_by=["reading_id"])
-    rows = rows.withColumn("predicted", F.filter("runs", lambda run: run["since"] < _time())["run"])
-    scored = rows.select(*patterns.columns, "predicted", _unpredicted_share("predicted").alias("anomaly_score"))
-    if not ahead:
-        return scored
-    from_here, own = predictions.withColumnsRenamed(dict(zip(STATE, OWN_STATE))), [*memory, *OWN_STATE]
-    rows = lookup(scored, from_here, own, ["reading_id"], key_weights(steps, *own))
-    return rows.withColumn("expects", F.filter("runs", lambda run: run["since"] <= _time())["run"]).drop("runs")
+    stored = as_table(near.with_columns(from_state=_state(*map(near.back, sites)), from_cell=near.back("cell")))
+    steps = stored.withColumn("stretch", quotient("r", id_block_size(patterns.sparkSession)))
+    known = _segments(steps, memory, sites), steps.select(*memory, "stretch").distinct()
+    rows = _consult(steps, *known, "covered", covered_tiles, *(asked or sites))
+    if ahead:
+        from_here = rows.withColumns({"from_state": _state(*sites), "from_cell": F.col("cell")})
+        rows = _consult(from_here, *known, "expects", middle_site, later=1)
+    return rows.drop("stretch").withColumn("anomaly_score", _unpredicted_share("covered"))
 
 
 def _decoded_tenths() -> Column:
-    """The load that the memory ``expects``, in tenths: that of its middle run in the first bank, or else no change."""
-    sites = F.sort_array(F.filter("expects", lambda run: run < BANK_TILES))
-    middle = F.get(sites, quotient(F.size(sites) - 1, 2).cast("int"))
-    return F.coalesce(quotient(middle * 1000, BANK_TILES - RUN_TILES), F.col("tenths"))
+    """The load at the site that the memory ``expects``, in tenths, or else no change."""
+    return F.coalesce(quotient(F.col("expects") * 1000, BANK_TILES - RUN_TILES), F.col("tenths"))
 
 
 def _with_forecasts(scored: DataFrame) -> DataFrame:
@@ -221,22 +226,15 @@ def two_levels(readings: DataFrame, feedback: bool = True) -> DataFrame:
     pooled = near.rows.withColumn("site_b", second_bank).withColumns(means)
     pace = _pace(F.col("pooled_a") - near.back("pooled_a", POOLED_READINGS))
     cell = _cell(_direction(site - near.back(site)), pace)
-    lower = remember(near.trim(pooled.withColumns({"pace": pace, "cell": cell})), memory)
-
-    # Swapping the sites with the pooled ones turns a row of one level into that of the other.
-    other_level = {
-        f"{one}_{bank}": F.col(f"{other}_{bank}") for one, other in permutations(["site", "pooled"]) for bank in "ab"
-    }
+    reading = ["reading_id", *recording, "r"]
+    patterns = near.trim(pooled.withColumn("cell", cell)).select(*reading, *SITES, *POOLED_SITES, "cell")
+    lower = remember(patterns, memory)
 
-    def run_upper(below: DataFrame, lower_score: Column) -> DataFrame:
-        scored = below.withColumn("lower_score", lower_score).drop("anomaly_score", "predicted")
-        return remember(
-            scored.withColumns({**other_level, "cell": _cell(F.floor(2 * F.col("lower_score")), "pace")}), memory
-        )
+    def run_upper(below: DataFrame, *asked: str) -> DataFrame:
+        picked = _cell(F.floor(2 * _unpredicted_share("covered")), F.col("cell") % PACES).alias("cell")
+        seen = below.select(*reading, *asked, *POOLED_SITES, picked, F.col("covered").alias("covered_below"))
+        return remember(seen, memory, sites=POOLED_SITES, asked=asked)
 
-    upper = run_upper(lower.withColumn("predicted_below", F.col("predicted")), F.col("anomaly_score"))
     if feedback:
-        helped = F.flatten(F.array_compact(F.array("predicted_below", "predicted")))
-        lower = upper.withColumns({**other_level, "predicted": helped}).drop("predicted_below")
-        upper = run_upper(lower, _unpredicted_share("predicted"))
-    return upper.select("reading_id", *recording, "r", "lower_score", "anomaly_score")
+        lower = run_upper(lower, *SITES).withColumn("covered", F.col("covered").bitwiseOR(F.col("covered_below")))
+    return run_upper(lower).select(*reading, _unpredicted_share("covered_below").alias("lower_score"), "anomaly_score")
