@@ -7,6 +7,7 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from foreshock.jobs import live
 from foreshock.operators import lateness, seconds
@@ -68,3 +69,13 @@ def test_a_wild_clock_costs_one_place_and_a_pause_nothing_across_a_restart(defau
     closed = [(0, 4, 1), (1, 900, 1), (2, 901, 2), (3, 902, 1), (4, 903, 1), (900, 904, 1), (901, 905, 1)]
     assert_same_rows(published.collect(), closed)
     assert progress(spark, job_dir, "rows_out", "skipped.late") == (7, 1)
+
+
+def test_holding_more_seconds_open_takes_no_more_sorts(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id AS epoch", "id % 7 AS value")
+
+    def sorts(n: int) -> int:
+        nth_lowest_before(rows, ["key"], -F.col("epoch"), "value", n).explain()
+        return capsys.readouterr().out.count("Sort [")
+
+    assert sorts(5) == sorts(1)
