@@ -187,3 +187,13 @@ def test_the_lag_behind_kafka_comes_from_sparks_last_report(default_spark, job_d
 def test_kafka_is_asked_to_limit_its_batches():
     assert kafka.reader_options("kafka://broker:9092/stats", "earliest", 500)["maxOffsetsPerTrigger"] == "500"
     assert "maxOffsetsPerTrigger" not in kafka.reader_options("kafka://broker:9092/stats", "earliest")
+
+
+def test_sorted_messages_get_their_offsets_without_another_shuffle(default_spark, tmp_path, capsys):
+    session = default_spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    _, placed = placed_in(session, tmp_path, [(str(n % 2), 200 - n, "") for n in range(200)], segment=8)
+    offsets = sorted((row.msg_id, row.partition_no, row.offset) for row in placed.collect())
+    assert offsets == [(n, n % 2, 99 - n // 2) for n in range(200)]
+    placed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
