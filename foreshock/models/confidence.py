@@ -23,7 +23,7 @@ from foreshock.defaults import FORECAST_STEPS, STEPS
 from foreshock.functions.numeric import quotient
 from foreshock.models.load_models import CPU_MODEL, TREND_BANDS, TREND_RECORDS, TWO_LEVEL_MODEL, trend_band
 from foreshock.models.saved_models import encode
-from foreshock.models.voters import LEVEL_OF, fit_weights, plainly_counted, probabilities, tabulate
+from foreshock.models.voters import LEVEL_OF, distinct_states, fit_weights, plainly_counted, probabilities, tabulate
 from foreshock.operators.ordering import Neighbourhood
 from foreshock.session import block_size
 from foreshock.sources.storage import ReplacedTable
@@ -104,7 +104,7 @@ class Classifiers:
                 later, unknown = actual.fill_null(0).to_numpy(), actual.is_null().to_numpy()
                 counted = pa.array(plainly_counted(counts.values, bucket, later), mask=unknown)
                 for (model, trends), mixture in zip(TRENDS.items(), weights.as_py()):
-                    states, own = np.unique([trend % trends, LEVEL_OF[bucket]], axis=1, return_inverse=True)
+                    states, own = distinct_states(trend % trends, LEVEL_OF[bucket])
                     chances = probabilities(counts.values, trends, step, mixture, *states)
                     named = seen["series_id"], np.full(len(seen), model), seen["r"], np.full(len(seen), step), actual
                     best = chances.argmax(axis=1)[own], chances.max(axis=1)[own]

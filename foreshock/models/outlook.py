@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from foreshock.functions.encoding import PERCENT
 from foreshock.functions.numeric import quotient, ratio
 from foreshock.models.confidence import TRENDS, Classifiers, surroundings, task_count
 from foreshock.models.load_models import TREND_RECORDS
-from foreshock.models.voters import CENTRES, LEVEL_OF, LEVELS, probabilities, read_off
+from foreshock.models.voters import CENTRES, LEVEL_OF, LEVELS, distinct_states, probabilities, read_off
 from foreshock.operators.joins import SideTable
 from foreshock.operators.ordering import Neighbourhood
 from foreshock.session import block_size
@@ -112,7 +111,7 @@ class Outlook:
                 (r, epoch, bucket, trend, ahead, first_new), step = records.values.flatten(), step.as_py()
                 actual, level = pc.list_element(ahead, step - 1), LEVEL_OF[bucket.to_numpy()]
                 for (model, trends), mixture in zip(TRENDS.items(), weights.as_py()):
-                    states, own = np.unique([trend.to_numpy() % trends, level], axis=1, return_inverse=True)
+                    states, own = distinct_states(trend.to_numpy() % trends, level)
                     chances = probabilities(counts.values, trends, step, mixture, *states)
                     named = [pa.repeat(value, len(r)) for value in (series, model, step)]
                     figures = [figure[own] for figure in read_off(chances, coverage, overload)]

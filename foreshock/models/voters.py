@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 from foreshock.functions.encoding import PERCENT
@@ -38,26 +39,43 @@ def tabulate(cells: pa.StructArray, folds: int, trends: int) -> np.ndarray:
     return counts
 
 
-def votes(counts: np.ndarray, step: int) -> np.ndarray:
-    """One table of probabilities for each of ``VOTERS``. Where a voter has seen little, it leans on a broader one."""
-    changes = np.stack([np.bincount(CHANGE.ravel(), each.ravel()) for each in counts])
-    guess = _backed(_at_every_level(1 / (1 + (np.arange(1 - LEVELS, LEVELS) / (1 + step / 2)) ** 2)), 0, 0)
-    anywhere = _by_trend(_at_every_level(changes), guess)
+def votes(counts: np.ndarray, step: int, trend: np.ndarray, level: np.ndarray, *later: np.ndarray) -> list[np.ndarray]:
+    """The probabilities of each of ``VOTERS``. Where a voter has seen little, it leans on a broader one.
+
+    They are worked out only for the given pairs of ``trend`` and ``level``: of one ``later`` level each, or of all.
+    """
+
+    def backed(table: np.ndarray, fallback: np.ndarray | float, strength: float = 1) -> np.ndarray:
+        row = (trend, level)[3 - table.ndim :]
+        cases = table.sum(axis=-1, keepdims=not later)[row]
+        return (table[row + later] + strength * fallback) / (cases + strength)
+
+    def by_trend(table: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+        pooled = backed(table.sum(axis=0), fallback)
+        return pooled if len(table) == 1 else backed(table, pooled, strength=len(table))
+
+    filled = np.flatnonzero(counts > 0)
+    (trends, starts, ends), pairs = np.unravel_index(filled, counts.shape), counts.ravel()[filled]
+    changes = _added((len(counts), 2 * LEVELS - 1), trends * (2 * LEVELS - 1) + CHANGE[starts, ends], pairs)
+    guess = backed(_at_every_level(1 / (1 + (np.arange(1 - LEVELS, LEVELS) / (1 + step / 2)) ** 2)), 0, 0)
+    anywhere = by_trend(_at_every_level(changes), guess)
 
     # Each active bit of the present load votes for what followed the records that had it too.
     shared = OVERLAP @ counts
-    moved = np.zeros_like(counts)
-    for distance in np.flatnonzero(OVERLAP[LEVELS // 2]) - LEVELS // 2:
-        source, target = (slice(max(shift, 0), LEVELS + min(shift, 0)) for shift in (distance, -distance))
-        moved[:, target, target] += OVERLAP[LEVELS // 2, LEVELS // 2 + distance] * counts[:, source, source]
-    near, alike = _by_trend(shared, anywhere), _by_trend(moved, anywhere)
-    usual = shared.sum(axis=(0, 2))[:, None] * _backed(counts.sum(axis=(0, 1)) @ OVERLAP, 1 / LEVELS)
-    return np.stack(np.broadcast_arrays(_backed(counts, near), near, alike, anywhere, _backed(usual, guess), guess))
+    distance = np.flatnonzero(OVERLAP[LEVELS // 2])[:, None] - LEVELS // 2
+    fits = (np.minimum(starts, ends) >= distance) & (np.maximum(starts, ends) - distance < LEVELS)
+    shares = OVERLAP[LEVELS // 2, LEVELS // 2 + distance] * pairs
+    moved = _added(counts.shape, (filled - distance * (LEVELS + 1))[fits], shares[fits])
+    near, alike = by_trend(shared, anywhere), by_trend(moved, anywhere)
+    overall = counts.sum(axis=(0, 1)) @ OVERLAP
+    usual = shared.sum(axis=(0, 2))[:, None] * ((overall + 1 / LEVELS) / (overall.sum() + 1))
+    return [backed(counts, near), near, alike, anywhere, backed(usual, guess), guess]
 
 
 def fit_weights(folds: np.ndarray, step: int) -> np.ndarray:
     """The mixture under which each fold of counts is likeliest given the others, by expectation maximisation."""
-    held_out = [votes(folds.sum(axis=0) - fold, step)[:, fold > 0] for fold in folds]
+    in_all = folds.sum(axis=0)
+    held_out = [np.stack(votes(in_all - fold, step, *np.nonzero(fold > 0)), axis=1).T for fold in folds]
     chances, cases = np.concatenate(held_out, axis=1), folds[folds > 0]
     weights = np.full(len(VOTERS), 1 / len(VOTERS))
     for _ in range(FITTING_STEPS):
@@ -66,12 +84,18 @@ def fit_weights(folds: np.ndarray, step: int) -> np.ndarray:
     return weights
 
 
+def distinct_states(trend: np.ndarray, level: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """The distinct pairs of ``trend`` and ``level``, and each record's place among them."""
+    states, own = np.unique(trend * LEVELS + level, return_inverse=True)
+    return np.divmod(states, LEVELS), own
+
+
 def probabilities(
     cells: pa.StructArray, trends: int, step: int, weights: Sequence[float], trend: np.ndarray, level: np.ndarray
 ) -> np.ndarray:
     """For each ``trend`` and ``level``, the probability of every bucket. All are positive, and they add up to 1."""
-    tables = votes(tabulate(cells, 1, trends)[0], step)
-    mixed = sum(weight * table[trend, level] for weight, table in zip(weights, tables))
+    tables = votes(tabulate(cells, 1, trends)[0], step, trend, level)
+    mixed = sum(weight * table for weight, table in zip(weights, tables))
     return mixed[:, LEVEL_OF] * _within_levels(np.asarray(cells.field("later")), np.asarray(cells.field("pairs")))
 
 
@@ -99,19 +123,15 @@ def _within_levels(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return believed / np.bincount(LEVEL_OF, believed)[LEVEL_OF]
 
 
-def _backed(counts: np.ndarray, fallback: np.ndarray | float, strength: float = 1) -> np.ndarray:
-    """Probabilities along the last axis, as if ``strength`` further cases had come from ``fallback``."""
-    return (counts + strength * fallback) / (counts.sum(axis=-1, keepdims=True) + strength)
-
-
-def _by_trend(counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    pooled = _backed(counts.sum(axis=0, keepdims=True), fallback)
-    return pooled if len(counts) == 1 else _backed(counts, pooled, strength=len(counts))
+def _added(shape: tuple[int, ...], places: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A table of the sums of ``values`` at their flat ``places``."""
+    return np.bincount(places, values, np.prod(shape)).reshape(shape)
 
 
 def _at_every_level(changes: np.ndarray) -> np.ndarray:
     """Weights by change as weights by present and later level. A change that overshoots the range stops at its end."""
     running = changes.cumsum(axis=-1)
-    up_to = running[..., CHANGE]
-    up_to[..., -1] = running[..., -1:]
-    return np.diff(up_to, prepend=0, axis=-1)
+    weights = sliding_window_view(np.diff(running, prepend=0, axis=-1), LEVELS, axis=-1)[..., ::-1, :].copy()
+    weights[..., 0] = running[..., CHANGE[:, 0]]
+    weights[..., -1] = running[..., -1:] - running[..., CHANGE[:, -2]]
+    return weights

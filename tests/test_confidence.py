@@ -108,3 +108,13 @@ def test_reliability_sorts_every_forecast_into_its_tenth_of_confidence(odd):
         for key, rows in forecasts.groupby(["model", (10 * forecasts.confidence).astype(int) * 10])
     ]
     assert_same_rows([(*row[:3], *row[5:]) for row in odd.rows("forecast_reliability")], expected)
+
+
+def test_votes_are_worked_out_for_the_asked_states_alone():
+    random = np.random.default_rng(1)
+    counts = random.poisson(0.05, (5, voters.LEVELS, voters.LEVELS)).astype(float)
+    trend, level, later = np.array([[4, 0, 4, 2], [100, 0, 100, 50], [0, 100, 99, 50]])
+    states, own = voters.distinct_states(trend, level)
+    for rows, cells in zip(voters.votes(counts, 3, *states), voters.votes(counts, 3, trend, level, later)):
+        assert rows.sum(axis=1) == pytest.approx([1, 1, 1])
+        assert list(rows[own, later]) == list(cells)
