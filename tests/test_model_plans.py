@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from foreshock.models import load_models
-from foreshock.models.saved_models import ModelStore
+from foreshock.models.saved_models import FrozenModels, ModelStore, encode
 from foreshock.sources import feed
 from foreshock.sources.tables import SCHEMAS
 from tests.inboxes import feed_line
@@ -33,3 +33,10 @@ def test_training_sorts_its_examples_once(lines, capsys):
     judge.call_args.args[0].explain()
     # The other sort is that of the contexts' sums.
     assert capsys.readouterr().out.count("Sort [") == 2
+
+
+def test_scoring_runs_in_methods_that_the_jvm_compiles(lines, store, capsys):
+    scored = FrozenModels(store.read()).score(encode(feed.store_parsed(lines, "test")))
+    assert len(scored.collect()) == 90
+    scored.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
