@@ -11,6 +11,7 @@ from foreshock.models import load_models
 from foreshock.models.saved_models import FrozenModels, ModelStore, encode
 from foreshock.sources import feed
 from foreshock.sources.tables import SCHEMAS
+from foreshock.streaming.learning import Watcher
 from tests.inboxes import feed_line
 
 
@@ -27,6 +28,15 @@ def store(lines, tmp_path_factory):
     return saved
 
 
+def test_a_watch_with_one_model_times_its_records_without_a_shuffle(lines, store, job_dir, capsys):
+    watcher = Watcher(lines.sparkSession, job_dir, store.path)
+    with patch.object(watcher.timings, "add") as add:
+        assert watcher.process(lines, 0).rows_out == 30
+    timed = add.call_args.args[1]
+    timed.explain()
+    assert "Exchange" not in capsys.readouterr().out and timed.count() == 30
+
+
 def test_training_sorts_its_examples_once(lines, capsys):
     with patch.object(load_models, "_judge", wraps=load_models._judge) as judge:
         load_models.train(feed.store_parsed(lines, "test"))
