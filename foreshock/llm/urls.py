@@ -6,14 +6,14 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foreshock.llm.frames import packed, unpacked
-from foreshock.sources.workspace import materialize
+from foreshock.sources.workspace import materialize, scratch_folder
 
 GRAM_LENGTHS = (3, 4, 5)
 FEATURES = 2**16
@@ -56,7 +56,11 @@ class UrlClassifier:
         self._model = None
         if 0 < self._blocked_share < 1:
             examples = _with_features(drawn.withColumns({"host": url_host("url"), "path": url_path("url")}))
-            self._model = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(examples)
+            fitted = LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-4).fit(examples)
+            # A fresh model's training summary holds the session, which cannot be sent to tasks once it has observed
+            # a metric. A loaded model has no summary.
+            fitted.save(path := scratch_folder(labelled.sparkSession, "url-classifier"))
+            self._model = LogisticRegressionModel.load(path)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``urls``, which has ``host`` and ``path``, with the chance ``score`` that each should be blocked."""
